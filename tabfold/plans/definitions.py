@@ -1,0 +1,26 @@
+"""The SQL statements of the jobs' results."""
+
+from __future__ import annotations
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_PACKAGE = Path(__file__).resolve().parent.parent
+
+# {{name}} in a statement stands for the statement in name.sql, as a subquery.
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _statement(file: Path) -> str:
+    def included(match: re.Match) -> str:
+        return f"(\n{_statement(next(_PACKAGE.rglob(f'{match[1]}.sql')))})"
+
+    return _INCLUDE.sub(included, file.read_text(encoding="utf-8"))
+
+
+def sql_definition(job: Callable) -> str | None:
+    """What a job returns with its default arguments, as one DuckDB query over the input tables; None if unstated."""
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return _statement(file) if file.exists() else None
