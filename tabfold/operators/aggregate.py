@@ -66,7 +66,8 @@ class AggSpec(Mapping[str, tuple[Entry, ...]]):
     """Which statistics to take of which columns; the outputs are named ``column_statistic``.
 
     An entry is the name of a built-in statistic, a ``Statistic`` or a named function from ``Column`` to an
-    aggregate ``Column``. ``spec | {...}`` gives a new specification in which later entries replace earlier ones.
+    aggregate ``Column``. In ``spec | {...}`` a column's later statistics replace its earlier ones; ``spec + other``
+    takes those of both.
     """
 
     def __init__(self, entries: Mapping[str, Sequence[Entry]]):
@@ -92,6 +93,9 @@ class AggSpec(Mapping[str, tuple[Entry, ...]]):
     def __or__(self, later: Mapping[str, Sequence[Entry]]) -> AggSpec:
         return AggSpec({**self, **later})
 
+    def __add__(self, other: AggSpec) -> AggSpec:
+        return AggSpec({x: tuple(dict.fromkeys(self.get(x, ()) + other.get(x, ()))) for x in {**self, **other}})
+
     def statistic_names(self, column: str) -> list[str]:
         """The names of the statistics taken of one column."""
         return [entry.name if isinstance(entry, Statistic) else entry.__name__ for entry in self[column]]
@@ -110,61 +114,88 @@ class AggSpec(Mapping[str, tuple[Entry, ...]]):
 
 def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``occurrences`` of each value of each column per key; a row fills one of the columns and leaves the rest null."""
-    if len(columns) == 1:
-        groups = rows.groupBy(*keys, *columns)
-    else:
-        groups = rows.groupingSets([[*keys, column] for column in columns], *keys, *columns)
-    return measure(groups, {"occurrences": "count(1)"})
+    one_each = ", ".join(other if other == column else "NULL" for column in columns for other in columns)
+    cells = rows.selectExpr(*keys, f"stack({len(columns)}, {one_each}) AS ({', '.join(columns)})")
+    return measure(cells.groupBy(*keys, *columns), {"occurrences": "count(1)"})
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], spec: AggSpec) -> DataFrame:
     """One row per key with the statistics of the specification. Rows with a null key belong to no group.
 
     Statistics skip nulls. Every stage combines rows before it shuffles them and keeps a fixed amount of state per
-    group, so one huge key costs no more than many small ones. Distinct counts and modes come from a separate, narrow
-    count per key and value rather than from a set held in memory.
+    group, so one huge key costs no more than many small ones. Spark would copy the whole row for each of several
+    distinct counts; these, and modes, come from a separate, narrow count per key and value instead.
     """
     rows = rows.dropna(subset=list(keys))
-    direct, counted, slots = [], {}, {}
+    direct, counted = [], {}
     for output, column, entry in spec.each_output():
         if not isinstance(entry, Statistic):
             direct.append(entry(F.col(quoted(column))).alias(output))
         elif entry.over_counts:
-            counted[output] = entry.of(slots.setdefault(quoted(column), f"_value{len(slots)}"))
+            counted[output] = (quoted(column), entry)
         else:
             direct.append(F.expr(f"{entry.of(quoted(column))} AS {quoted(output)}"))
+    if [entry for _, entry in counted.values()] == [STATISTICS["nunique"]]:
+        output, (column, _) = counted.popitem()
+        direct.append(F.expr(f"count(DISTINCT {column}) AS {quoted(output)}"))
 
     result = rows.groupBy(*keys).agg(*direct) if direct else None
     if counted:
+        slots = {column: f"_value{i}" for i, (column, _) in enumerate(counted.values())}
         narrow = rows.selectExpr(*keys, *(f"{column} AS {slot}" for column, slot in slots.items()))
-        from_counts = measure(value_counts(narrow, keys, list(slots.values())).groupBy(*keys), counted)
+        statistics = {output: entry.of(slots[column]) for output, (column, entry) in counted.items()}
+        from_counts = measure(value_counts(narrow, keys, list(slots.values())).groupBy(*keys), statistics)
         result = from_counts if result is None else result.join(from_counts, list(keys), "left")
     return result.selectExpr(*keys, *map(quoted, spec.outputs))
 
 
-def with_group_statistics(
-    rows: DataFrame, categories: Sequence[str], value: str, statistics: Sequence[str], prefix: str
-) -> DataFrame:
-    """Give every row the table-wide statistics of ``value`` in each of its categories, as ``PREFIX_category_stat``.
+def aggregate_melted(cells: DataFrame, keys: Sequence[str], statistics: Mapping[str, str], output: str) -> DataFrame:
+    """The same statistics of many melted columns, per key, readable as ``output[column_no].statistic``.
 
-    A window would send each category to one task. Here one scan computes all statistics, and they are joined back.
+    Hundreds of aggregates side by side are too wide for Spark to compile; in this form they are a few narrow ones.
     """
-    groups = rows.groupingSets([[category] for category in categories], *categories)
-    lookup = Lookup.of(measure(groups, {f"_{name}": STATISTICS[name].of(value) for name in statistics}))
-    for category in categories:
-        outputs = named({f"{prefix}_{category}_{name}": f"_{name}" for name in statistics})
-        rows = lookup.part(f"{category} IS NOT NULL", category, *outputs).attach_to(rows, [category])
-    return rows
+    per_column = measure(cells.groupBy(*keys, "column_no"), statistics)
+    entries = f"sort_array(collect_list(struct(column_no, {', '.join(statistics)})))"
+    return measure(per_column.groupBy(*keys), {output: entries})
 
 
-def pooled_moments(count: str, mean: str, squares: str) -> dict[str, str]:
+@dataclass(frozen=True)
+class CategoryStatistics:
+    """Table-wide statistics of one column within each value of several categories, ready to attach to rows.
+
+    A window would send each category to one task. Here one scan computes all statistics, and they are joined back.
+    """
+
+    lookup: Lookup
+    categories: Sequence[str]
+    within: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, value: str, statistics: Sequence[str], categories: Sequence[str], within: Sequence[str] = ()
+    ) -> CategoryStatistics:
+        """Compute the statistics, separately for each value of the ``within`` columns."""
+        groups = rows.groupingSets([[*within, category] for category in categories], *within, *categories)
+        figures = measure(groups, {name: STATISTICS[name].of(value) for name in statistics})
+        return cls(Lookup.of(figures), categories, within)
+
+    def attach_to(self, rows: DataFrame, prefix: str) -> DataFrame:
+        """Add the columns ``PREFIX_category_statistic``; they are null where the category is."""
+        statistics = [name for name in self.lookup.table.columns if name not in (*self.within, *self.categories)]
+        for category in self.categories:
+            keys, outputs = [*self.within, category], named({f"{prefix}_{category}_{name}": name for name in statistics})
+            rows = self.lookup.part(f"{category} IS NOT NULL", *keys, *outputs).attach_to(rows, keys)
+        return rows
+
+
+def pooled_moments(count: str, mean: str, variance: str) -> dict[str, str]:
     """Aggregates for the ``mean`` and sample ``std`` of values that arrive already summarised in parts.
 
-    Each row is a part with its count, mean and sum of squared deviations. The weighted spread between the parts is
+    Each row is a part with its count, mean and population variance. The weighted spread between the parts is
     written with covariances, which Spark accumulates stably; raw sums of squares would cancel.
     """
     total = f"sum({count})"
     pooled_mean = f"try_divide(sum({count} * {mean}), {total})"
     between = f"count({mean}) * (covar_pop({count} * {mean}, {mean}) - {pooled_mean} * covar_pop({count}, {mean}))"
-    spread = f"sum({squares}) + IF(min({mean}) = max({mean}), 0, greatest({between}, 0))"
+    spread = f"sum({count} * {variance}) + IF(min({mean}) = max({mean}), 0, greatest({between}, 0))"
     return {"mean": pooled_mean, "std": f"IF({total} > 1, sqrt(try_divide({spread}, {total} - 1)), NULL)"}

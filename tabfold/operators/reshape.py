@@ -68,6 +68,12 @@ def gather(rows: DataFrame, bundles: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.selectExpr(*named({n: packed(bundles[n]) if n in bundles else quoted(n) for n in outputs}))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], array: str, outputs: Mapping[str, str]) -> DataFrame:
+    """One row per key. Each ``output: condition`` holds the array of the key's one row that meets it, or null."""
+    picks = {output: f"first({array}) FILTER (WHERE {condition})" for output, condition in outputs.items()}
+    return measure(rows.groupBy(*keys), picks)
+
+
 def melt(rows: DataFrame, array: str, *keep: str) -> DataFrame:
     """One ``column_no, value`` row per entry of an array expression.
 

@@ -1,9 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and per-key work that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,10 +36,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: number for key, number in tasks.items() if number > 1}
 
 
+def _is_hot(keys: Sequence[str], hot: Collection[int]) -> str:
+    return f"({_key_hash(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in hot)}))"
+
+
 def _tasks_of_key(keys: Sequence[str], hot: dict[int, int]) -> str:
-    key = _key_hash(keys)
     tasks = ", ".join(f"{key_hash}L, {number}" for key_hash, number in hot.items())
-    return f"IF({key} IN ({', '.join(f'{key_hash}L' for key_hash in hot)}), map({tasks})[{key}], 1)"
+    return f"IF({_is_hot(keys, hot)}, map({tasks})[{_key_hash(keys)}], 1)"
+
+
+@dataclass(frozen=True)
+class KeySplit:
+    """Runs a plan that never mixes the rows of different keys, in the way that suits each key.
+
+    An ordinary key has a few rows strewn over the input. Aggregating them where they lie saves nothing and shuffles
+    a wide buffer for each, so they are shuffled raw, once, after which every level of the plan is local. The rows
+    of a hot key stay where they are and are aggregated there first, so no task ever receives them all.
+    """
+
+    key: str
+    hot: frozenset[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeySplit:
+        """Find the hot keys of a table."""
+        return cls(key, frozenset(hot_keys(rows, [key])))
+
+    def run(self, plan: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """The same rows as ``plan(*tables)``."""
+        if not self.hot:
+            return plan(*(table.repartition(self.key) for table in tables))
+        is_hot = _is_hot([self.key], self.hot)
+        ordinary = plan(*(table.where(f"NOT {is_hot}").repartition(self.key) for table in tables))
+        return ordinary.union(plan(*(table.where(is_hot) for table in tables)))
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

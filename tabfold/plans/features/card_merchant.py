@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.dates import days_between, days_until, epoch_seconds
-from tabfold.functions.numeric import ratio
-from tabfold.operators.aggregate import STATISTICS, AggSpec, aggregate
-from tabfold.operators.reshape import derive, gather, measure, with_prefix
-from tabfold.plans.features.purchase_rows import BASE_DATE, HIST, NEW, PERIODS, read_all_purchases, read_described
+from tabfold.functions.numeric import finite, ratio
+from tabfold.operators.aggregate import STATISTICS, AggSpec, aggregate, aggregate_melted
+from tabfold.operators.reshape import derive, gather, named, packed, spread
+from tabfold.plans.features.purchase_rows import (
+    BASE_DATE,
+    HIST,
+    PERIODS,
+    Period,
+    clean_purchases,
+    describe_purchases,
+    per_card,
+    read_all_purchases,
+)
 
 PAIR_KEYS = ["card_id", "merchant_id"]
 
@@ -28,18 +37,10 @@ PAIR_SPEC = AggSpec(
 RECENCY_COLUMNS = [f"purchase_date_{name}" for name in ("diff", "average", "uptonow", "uptomin")]
 PAIR_COLUMNS = [*PAIR_SPEC.outputs, "clv", *RECENCY_COLUMNS]
 
+# The ways to look at one pair statistic. The last two are null unless the merchant occurs in both periods.
+_VIEWS = {"hist": "hist", "new": "new", "sum": "new + hist", "ratio": ratio("new", "hist")}
 _ACROSS_MERCHANTS = ("mean", "std")
 
-# The per-card summaries of the pair statistics, and of their comparison between the periods, by array name.
-ROLLUP_BUNDLES = {
-    f"merchant_card_{statistic}": [f"{name}_merchant_card_{statistic}" for name in PAIR_SPEC.outputs]
-    for statistic in _ACROSS_MERCHANTS
-}
-COMPARISON_BUNDLES = {
-    f"pair_{name}": [f"pair_{name}_{how}_{statistic}" for how in ("sum", "ratio") for statistic in _ACROSS_MERCHANTS]
-    for name in PAIR_COLUMNS
-}
-
 
 def lifetime_value(purchases: str) -> str:
     """Number of purchases times total spend, per month of their mean age."""
@@ -55,37 +56,58 @@ def with_value_and_recency(aggregates: DataFrame, purchases: str) -> DataFrame:
     return derive(in_seconds, {"clv": lifetime_value(purchases), **dict(zip(RECENCY_COLUMNS, spans))})
 
 
-def summarise_pairs(described: DataFrame) -> DataFrame:
-    """One row per card and merchant, from purchases with their row features."""
-    return with_value_and_recency(aggregate(described, PAIR_KEYS, PAIR_SPEC), "subsector_id_count")
+def summarise_pairs(purchases: DataFrame) -> DataFrame:
+    """One row per period, card and merchant, from raw purchases."""
+    described = describe_purchases(clean_purchases(purchases))
+    return with_value_and_recency(aggregate(described, ["source", *PAIR_KEYS], PAIR_SPEC), "subsector_id_count")
 
 
 def roll_up_pairs(pairs: DataFrame) -> DataFrame:
-    """Per card, the number of its merchants and the mean and deviation of each pair statistic across them."""
-    summaries = {
-        output: STATISTICS[statistic].of(name)
-        for statistic, outputs in zip(_ACROSS_MERCHANTS, ROLLUP_BUNDLES.values())
-        for name, output in zip(PAIR_SPEC.outputs, outputs)
-    }
-    return measure(pairs.groupBy("card_id"), {"merchant_id_nunique": "count(1)", **summaries})
+    """Per card, the mean and deviation across its merchants of every view of every pair statistic.
 
+    They are held in one array column, which ``rollup_columns`` and ``comparison_columns`` know how to read.
+    """
+    merchants = spread(pairs, PAIR_KEYS, packed(PAIR_COLUMNS), {period.name: period.is_source for period in PERIODS})
+    places = merchants.selectExpr("*", f"explode(sequence(0, {len(PAIR_COLUMNS) - 1})) AS column_no")
+    cells = derive(places, {period.name: f"{period.name}[column_no]" for period in PERIODS})
+    figures = {f"{view}_{s}": finite(STATISTICS[s].of(x)) for view, x in _VIEWS.items() for s in _ACROSS_MERCHANTS}
+    counts = {f"{period.name}_count": f"count({period.name})" for period in PERIODS}
+    return aggregate_melted(cells, ["card_id"], figures | counts, "across_merchants")
 
-def compare_periods(numerator: DataFrame, denominator: DataFrame) -> DataFrame:
-    """Add and divide two periods' statistics at each shared merchant, then take mean and deviation per card.
 
-    Only cards with a merchant in both periods get a row.
-    """
-    shared = with_prefix(numerator, "top_", PAIR_KEYS).join(with_prefix(denominator, "bottom_", PAIR_KEYS), PAIR_KEYS)
-    summaries = {}
-    for name, outputs in zip(PAIR_COLUMNS, COMPARISON_BUNDLES.values()):
-        combinations = (f"top_{name} + bottom_{name}", ratio(f"top_{name}", f"bottom_{name}"))
-        summaries.update(zip(outputs, (STATISTICS[s].of(x) for x in combinations for s in _ACROSS_MERCHANTS)))
-    return measure(shared.groupBy("card_id"), summaries)
+def _rolled_up(name: str, view: str, statistic: str) -> str:
+    return f"across_merchants[{PAIR_COLUMNS.index(name)}].{view}_{statistic}"
+
+
+def merchant_count(period: Period) -> str:
+    """The number of a card's merchants in a period, read from the roll-up; null if it has none."""
+    return f"nullif({_rolled_up('subsector_id_count', period.name, 'count')}, 0)"
+
+
+def rollup_columns(period: Period, statistic: str) -> dict[str, str]:
+    """One period's ``mean`` or ``std`` of each pair statistic, read from the roll-up."""
+    return {f"{name}_merchant_card_{statistic}": _rolled_up(name, period.name, statistic) for name in PAIR_SPEC.outputs}
+
+
+def comparison_columns(*names: str) -> dict[str, str]:
+    """Mean and deviation of new plus earlier, and of new over earlier, for pair statistics, read from the roll-up."""
+    return {
+        f"pair_{name}_{view}_{statistic}": _rolled_up(name, view, statistic)
+        for name in names
+        for view in ("sum", "ratio")
+        for statistic in _ACROSS_MERCHANTS
+    }
+
+
+def compare_periods(purchases: DataFrame) -> DataFrame:
+    """The 112 comparison features of every buying card, one column each; null without a merchant in both periods."""
+    rolled_up = per_card(purchases, lambda rows: roll_up_pairs(summarise_pairs(rows)))
+    return rolled_up.selectExpr("card_id", *named(comparison_columns(*PAIR_COLUMNS)))
 
 
 def card_merchant_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's history with each merchant: amounts, approvals, month ratios, lifetime value and recency."""
-    return summarise_pairs(read_described(spark, data_dir, HIST))
+    return per_card(HIST.read(spark, data_dir), summarise_pairs).drop("source")
 
 
 def hist_new_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +115,5 @@ def hist_new_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each array holds the mean and deviation of new plus earlier, then those of new over earlier.
     """
-    pairs = {period: summarise_pairs(read_described(spark, data_dir, period)) for period in PERIODS}
-    buyers = read_all_purchases(spark, data_dir).select("card_id").distinct()
-    return gather(buyers.join(compare_periods(pairs[NEW], pairs[HIST]), "card_id", "left"), COMPARISON_BUNDLES)
+    bundles = {f"pair_{name}": list(comparison_columns(name)) for name in PAIR_COLUMNS}
+    return gather(compare_periods(read_all_purchases(spark, data_dir)), bundles)

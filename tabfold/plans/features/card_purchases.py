@@ -1,20 +1,24 @@
-"""One period's purchases reduced to one row of features per card."""
+"""Each period's purchases reduced to one row of features per card."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfold.operators.aggregate import SMALL_NUNIQUE, AggSpec, aggregate, with_group_statistics
-from tabfold.operators.encoding import Indicator, indicator_columns
-from tabfold.operators.reshape import derive, gather, with_prefix
+from tabfold.functions.literals import array_of
+from tabfold.functions.numeric import finite
+from tabfold.operators.aggregate import SMALL_NUNIQUE, AggSpec, CategoryStatistics, aggregate
+from tabfold.operators.encoding import fit_indicators, indicator_columns
+from tabfold.operators.reshape import derive, gather, named, spread
+from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import (
     RECENCY_COLUMNS,
-    ROLLUP_BUNDLES,
+    merchant_count,
     roll_up_pairs,
+    rollup_columns,
     summarise_pairs,
     with_value_and_recency,
 )
@@ -22,10 +26,13 @@ from tabfold.plans.features.purchase_rows import (
     AMOUNT_CATEGORIES,
     HIST,
     NEW,
+    PERIODS,
     Period,
+    amounts_by_category,
     clean_purchases,
     describe_purchases,
 )
+from tabfold.session import concurrently
 
 _MEAN = ("mean",)
 _CALENDAR = (SMALL_NUNIQUE, "mean", "min", "max")
@@ -62,64 +69,102 @@ _NEW_SPEC = _HIST_SPEC | {
 }
 CARD_SPECS = {HIST: _HIST_SPEC, NEW: _NEW_SPEC}
 
+_TRADE_CODE_SPEC = AggSpec(dict.fromkeys(("subsector_id", "merchant_category_id"), ("nunique",)))
+
+
+def by_period(aggregates: DataFrame, label: str) -> tuple[DataFrame, dict[str, str]]:
+    """Turn a row per card and period into a row per card, with the expressions that read ``PERIOD_column`` from it.
+
+    The figures travel as one array per period, because every join and sort of hundreds of columns is slow.
+    """
+    figures = [(name, kind) for name, kind in aggregates.dtypes if name not in ("card_id", "source")]
+    packed = aggregates.selectExpr("card_id", "source", f"{array_of(finite(f'double({x})') for x, _ in figures)} AS own")
+    table = spread(packed, ["card_id"], "own", {f"{period.name}_{label}": period.is_source for period in PERIODS})
+    return table, {
+        f"{period.name}_{name}": f"CAST({period.name}_{label}[{i}] AS {kind})"
+        for period in PERIODS
+        for i, (name, kind) in enumerate(figures)
+    }
+
 
 @dataclass(frozen=True)
 class PurchaseFeatures:
-    """A period's features per card, and the per-card-and-merchant table behind some of them."""
-
-    period: Period
-    cards: DataFrame
-    pairs: DataFrame
-
-    @property
-    def prefixed(self) -> DataFrame:
-        """One column per feature, named like ``hist_month_min``."""
-        return with_prefix(self.cards, f"{self.period.name}_", ["card_id"])
-
-    @property
-    def bundled(self) -> DataFrame:
-        """Related features gathered into arrays whose names list their entries."""
-        spec = CARD_SPECS[self.period]
-        bundles = {
-            "_".join([column, *names]): [f"{column}_{name}" for name in names]
-            for column in spec
-            if len(names := spec.statistic_names(column)) > 1 and column != "card_id"
-        }
-        bundles["category_1_2_3_mean"] = [f"category_{number}_mean" for number in (1, 2, 3)]
-        bundles["purchase_category_2_3_mean_mean"] = [f"purchase_category_{number}_mean_mean" for number in (2, 3)]
-        bundles["purchase_date_diff_average_uptonow_uptomin"] = RECENCY_COLUMNS
-        return gather(self.cards, bundles | ROLLUP_BUNDLES)
-
-
-def purchase_features(
-    purchases: DataFrame, period: Period, plan_indicators: Sequence[Indicator] | None = None
-) -> PurchaseFeatures:
-    """Build a period's features from its raw purchases.
-
-    With ``plan_indicators``, the payment plan is described by the share of each plan instead of its mean code.
+    """What has to be known about all purchases before each card can be summarised on its own.
+
+    With ``plan_flags``, the payment plan is described by the share of each plan instead of its mean code.
     """
+
+    amounts: CategoryStatistics
+    split: KeySplit
+    plan_flags: Mapping[str, str] | None
+
+    @classmethod
+    def fit(cls, purchases: DataFrame, onehot: bool = False) -> PurchaseFeatures:
+        """Take the table-wide figures from raw purchases; each needs only a few columns."""
+
+        def plan_flags() -> dict[str, str] | None:
+            return indicator_columns(fit_indicators(clean_purchases(purchases), ["category_3"])) if onehot else None
+
+        fits = [partial(amounts_by_category, purchases), partial(KeySplit.of, purchases, "card_id"), plan_flags]
+        return cls(*concurrently(purchases.sparkSession, fits))
+
+    def _spec(self, period: Period) -> AggSpec:
+        if self.plan_flags is None:
+            return CARD_SPECS[period]
+        shares = [*self.plan_flags, *(f"purchase_category_3_{name}" for name in ("min", "max", "sum"))]
+        return CARD_SPECS[period] | {"category_3": (), **dict.fromkeys(shares, _MEAN)}
+
+    def names(self, period: Period) -> list[str]:
+        """One period's features, in order, named like ``hist_month_min``."""
+        rolled_up = [*rollup_columns(period, "mean"), *rollup_columns(period, "std")]
+        return [f"{period.name}_{name}" for name in (*self._spec(period).outputs, *rolled_up, "clv", *RECENCY_COLUMNS)]
+
+    def summarise(self, purchases: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+        """One row per card of the raw purchases, with the expression that reads each feature from it."""
+        keys = ["card_id", "source"]
+        rows = derive(self.amounts.attach_to(clean_purchases(purchases), "purchase"), self.plan_flags or {})
+        spec = (self._spec(HIST) + self._spec(NEW)) | dict.fromkeys([*_TRADE_CODE_SPEC, "merchant_id"], ())
+        own, columns = by_period(with_value_and_recency(aggregate(describe_purchases(rows), keys, spec), "card_id_size"), "own")
+        trades, trade_columns = by_period(aggregate(purchases, keys, _TRADE_CODE_SPEC), "trades")
+        for period in PERIODS:
+            rolled_up = rollup_columns(period, "mean") | rollup_columns(period, "std")
+            rolled_up["merchant_id_nunique"] = merchant_count(period)
+            columns |= {f"{period.name}_{name}": expression for name, expression in rolled_up.items()}
+        table = own.join(trades, "card_id").join(roll_up_pairs(summarise_pairs(purchases)), "card_id")
+        return table, columns | trade_columns
+
+
+def period_features(purchases: DataFrame, period: Period) -> DataFrame:
+    """One row per card and one column per feature, from one period's raw purchases."""
+    features = PurchaseFeatures.fit(purchases)
+
+    def unpack(rows: DataFrame) -> DataFrame:
+        table, columns = features.summarise(rows)
+        return table.selectExpr("card_id", *named({name: columns[name] for name in features.names(period)}))
+
+    return features.split.run(unpack, purchases)
+
+
+def _bundled(features: DataFrame, period: Period) -> DataFrame:
+    """Without the prefix, and with related features gathered into arrays whose names list their entries."""
     spec = CARD_SPECS[period]
-    rows = with_group_statistics(
-        clean_purchases(purchases), AMOUNT_CATEGORIES, "purchase_amount", ("mean", "min", "max", "sum"), "purchase"
-    )
-    if plan_indicators is not None:
-        flags = indicator_columns(plan_indicators)
-        plan_figures = [f"purchase_category_3_{name}" for name in ("min", "max", "sum")]
-        rows, spec = derive(rows, flags), spec | {"category_3": (), **dict.fromkeys([*flags, *plan_figures], _MEAN)}
-    described = describe_purchases(rows, period)
-    pairs = summarise_pairs(describe_purchases(clean_purchases(purchases), period))
-
-    # The pairs are a card's distinct merchants, so their roll-up supplies that count.
-    own = aggregate(described, ["card_id"], spec | {"merchant_id": ()})
-    cards = own.join(roll_up_pairs(pairs), "card_id").selectExpr("card_id", *spec.outputs, *chain(*ROLLUP_BUNDLES.values()))
-    return PurchaseFeatures(period, with_value_and_recency(cards, "card_id_size"), pairs)
+    bundles = {
+        "_".join([column, *names]): [f"{column}_{name}" for name in names]
+        for column in spec
+        if len(names := spec.statistic_names(column)) > 1 and column != "card_id"
+    }
+    bundles |= {f"merchant_card_{statistic}": list(rollup_columns(period, statistic)) for statistic in ("mean", "std")}
+    bundles["category_1_2_3_mean"] = [f"category_{number}_mean" for number in (1, 2, 3)]
+    bundles["purchase_category_2_3_mean_mean"] = [f"purchase_category_{number}_mean_mean" for number in (2, 3)]
+    bundles["purchase_date_diff_average_uptonow_uptomin"] = RECENCY_COLUMNS
+    return gather(features.toDF(*(name.removeprefix(f"{period.name}_") for name in features.columns)), bundles)
 
 
 def hist_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """137 features per card from its history: amounts, calendar, holidays, a merchant summary and recency."""
-    return purchase_features(HIST.read(spark, data_dir), HIST).bundled
+    return _bundled(period_features(HIST.read(spark, data_dir), HIST), HIST)
 
 
 def new_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """129 features per card from the purchases after its cut-off month."""
-    return purchase_features(NEW.read(spark, data_dir), NEW).bundled
+    return _bundled(period_features(NEW.read(spark, data_dir), NEW), NEW)

@@ -12,7 +12,7 @@ from tabfold.functions.numeric import recoded
 from tabfold.operators.aggregate import AggSpec, Entry, aggregate
 from tabfold.operators.encoding import fit_indicators
 from tabfold.operators.reshape import column_name, derive, measure, melt, union_all
-from tabfold.plans.features.purchase_rows import HIST, clean_purchases, read_all_purchases, txn_row_features
+from tabfold.plans.features.purchase_rows import HIST, clean_purchases, per_card, read_all_purchases, txn_row_features
 from tabfold.sources.tables import read_cards
 
 # For each flag column, the subset that each of its values belongs to.
@@ -49,14 +49,19 @@ DEFAULT_SPEC = AggSpec(
 def card_subset_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's approved, declined and category-flagged past purchases, summarised separately in one pass."""
     memberships = ", ".join(recoded(column, subsets) for column, subsets in SUBSETS.items())
-    rows = clean_purchases(HIST.read(spark, data_dir)).selectExpr("*", f"explode(array({memberships})) AS subset")
-    return aggregate(rows, ["card_id", "subset"], SUBSET_SPEC)
+
+    def summarise(purchases: DataFrame) -> DataFrame:
+        rows = clean_purchases(purchases).selectExpr("*", f"explode(array({memberships})) AS subset")
+        return aggregate(rows, ["card_id", "subset"], SUBSET_SPEC)
+
+    return per_card(HIST.read(spark, data_dir), summarise)
 
 
 def card_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's most frequent merchant, trade codes and payment plan, with their counts; ties go to the smallest."""
     columns = ("merchant_id", "subsector_id", "merchant_category_id", "category_3")
-    return aggregate(HIST.read(spark, data_dir), ["card_id"], AggSpec(dict.fromkeys(columns, ("mode", "mode_count"))))
+    spec = AggSpec(dict.fromkeys(columns, ("mode", "mode_count")))
+    return per_card(HIST.read(spark, data_dir), lambda purchases: aggregate(purchases, ["card_id"], spec))
 
 
 def card_indicator_shares(spark: SparkSession, data_dir: str) -> DataFrame:

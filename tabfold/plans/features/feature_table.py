@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +11,15 @@ from tabfold.functions.dates import days_between, epoch_seconds
 from tabfold.functions.numeric import finite, ratio
 from tabfold.operators.aggregate import AggSpec, aggregate
 from tabfold.operators.columns import numeric_columns, varying_columns
-from tabfold.operators.encoding import fit_indicators
-from tabfold.operators.reshape import gather, named, with_prefix
-from tabfold.plans.features.card_merchant import COMPARISON_BUNDLES, compare_periods, with_value_and_recency
-from tabfold.plans.features.card_purchases import CARD_SPECS, purchase_features
+from tabfold.operators.reshape import derive, gather, named, with_prefix
+from tabfold.operators.skew import KeySplit
+from tabfold.plans.features.card_merchant import PAIR_COLUMNS, comparison_columns, with_value_and_recency
+from tabfold.plans.features.card_purchases import PurchaseFeatures, by_period
 from tabfold.plans.features.cards import card_features, onehot_card_features
 from tabfold.plans.features.merchants import merchant_profile
-from tabfold.plans.features.purchase_rows import HIST, NEW, PERIODS, clean_purchases, read_described
+from tabfold.plans.features.purchase_rows import PERIODS, clean_purchases, describe_purchases, read_all_purchases
 from tabfold.session import concurrently
-from tabfold.sources.storage import stored_table, workspace
+from tabfold.sources.storage import checkpointed, stored_table, workspace
 from tabfold.sources.tables import read_cards, read_table
 
 # Numeric columns that no model may see: labels, earlier predictions, raw dates and a copy of the purchase count.
@@ -30,23 +30,35 @@ NOT_FEATURES = {
     *(f"{p.name}_{name}" for p in PERIODS for name in ("purchase_date_max", "purchase_date_min", "card_id_size")),
 }
 
+# The per-period statistics that the combined features draw on.
+_COMBINED_SPEC = AggSpec(
+    {
+        "card_id": ("size", "count"),
+        "purchase_amount": ("sum", "mean", "max", "min"),
+        "installments": ("sum", "mean", "max"),
+        "purchase_date": ("max", "min"),
+        **dict.fromkeys(("month_diff", "category_1"), ("mean",)),
+        **dict.fromkeys(("month_lag", "duration", "amount_month_ratio"), ("mean", "max", "min")),
+    }
+)
+
 
-def _combined_features() -> dict[str, str]:
-    """Features of both periods together. A combined mean, max or min is the sum of the two periods' figures."""
+def combined_features(columns: Mapping[str, str]) -> dict[str, str]:
+    """Features of both periods together, given the expressions of their own. A combined mean, max or min is a sum."""
 
     def added(name: str) -> str:
-        return f"(new_{name} + hist_{name})"
+        return f"({columns[f'new_{name}']} + {columns[f'hist_{name}']})"
 
     def divided(name: str) -> str:
-        return ratio(f"new_{name}", f"hist_{name}")
+        return ratio(columns[f"new_{name}"], columns[f"hist_{name}"])
 
     def all_added(column: str, *statistics: str) -> dict[str, str]:
         return {f"{column}_{name.replace('sum', 'total')}": added(f"{column}_{name}") for name in statistics}
 
     activated = epoch_seconds("first_active_month")
-    return {
+    figures = {
         **{
-            f"{period.name}_{which}_buy": days_between(activated, f"{period.name}_purchase_date_{end}")
+            f"{period.name}_{which}_buy": days_between(activated, columns[f"{period.name}_purchase_date_{end}"])
             for period in PERIODS
             for which, end in (("first", "min"), ("last", "max"))
         },
@@ -68,52 +80,40 @@ def _combined_features() -> dict[str, str]:
         **all_added("duration", "mean", "min", "max"),
         **all_added("amount_month_ratio", "mean", "min", "max"),
         "clv_ratio": divided("clv"),
-        "clv_sq": "new_clv * hist_clv",
+        "clv_sq": f"{columns['new_clv']} * {columns['hist_clv']}",
     }
+    return {name: finite(x) for name, x in figures.items()} | {"no_new_data": f"{columns['new_card_id_size']} IS NULL"}
 
 
-COMBINED_FEATURES = _combined_features()
-_NO_NEW_DATA = "new_card_id_size IS NULL AS no_new_data"
-_COMBINED_INPUTS = (
-    "card_id",
-    "purchase_amount",
-    "installments",
-    "purchase_date",
-    "month_diff",
-    "month_lag",
-    "category_1",
-    "duration",
-    "amount_month_ratio",
-)
+def _with_merchant_profiles(cards: DataFrame, purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    profiles = merchant_profile(purchases, merchants)
+    profiles = checkpointed(derive(profiles, {name: finite(name) for name, kind in profiles.dtypes if kind == "double"}))
+    for period in PERIODS:
+        own = with_prefix(profiles.where(period.is_source).drop("source"), f"{period.name}_", ["card_id"])
+        cards = cards.join(own, "card_id", "left")
+    return cards.selectExpr("split", "* EXCEPT (split)")
 
 
 def build_feature_table(
-    cards: DataFrame, hist: DataFrame, new: DataFrame, onehot: bool = False, merchants: DataFrame | None = None
+    cards: DataFrame, purchases: DataFrame, onehot: bool = False, merchants: DataFrame | None = None
 ) -> DataFrame:
     """One row per card and one column per feature; a card without purchases has nulls. No value is NaN or infinite.
 
     ``onehot`` turns the card codes and payment plans into indicators. ``merchants`` adds each period's merchant
-    profile. All parts are aggregated by ``card_id``, so joining them needs no further shuffle.
+    profile.
     """
-    plans = fit_indicators(clean_purchases(hist.unionByName(new)), ["category_3"]) if onehot else None
-    table, earlier, later = concurrently(
-        cards.sparkSession,
-        [
-            partial(onehot_card_features if onehot else card_features, cards),
-            partial(purchase_features, hist, HIST, plans),
-            partial(purchase_features, new, NEW, plans),
-        ],
-    )
-    parts = [earlier.prefixed, later.prefixed, compare_periods(later.pairs, earlier.pairs)]
+    fits = [partial(onehot_card_features if onehot else card_features, cards), partial(PurchaseFeatures.fit, purchases, onehot)]
+    cards, features = concurrently(cards.sparkSession, fits)
     if merchants is not None:
-        parts += [
-            with_prefix(merchant_profile(purchases, merchants, ["card_id"]), f"{period.name}_", ["card_id"])
-            for period, purchases in zip(PERIODS, (hist, new))
-        ]
-    for part in parts:
-        table = table.join(part, "card_id", "left")
-    table = table.selectExpr("split", "* EXCEPT (split)", *named(COMBINED_FEATURES), _NO_NEW_DATA)
-    return table.selectExpr(*named({name: finite(name) if kind == "double" else name for name, kind in table.dtypes}))
+        cards = _with_merchant_profiles(cards, purchases, merchants)
+
+    def assemble(listed: DataFrame, bought: DataFrame) -> DataFrame:
+        summaries, columns = features.summarise(bought)
+        outputs = {name: columns[name] for period in PERIODS for name in features.names(period)}
+        outputs |= comparison_columns(*PAIR_COLUMNS) | combined_features(columns)
+        return listed.join(summaries, "card_id", "left").selectExpr(*listed.columns, *named(outputs))
+
+    return features.split.run(assemble, cards, purchases)
 
 
 def stored_features(
@@ -131,8 +131,8 @@ def stored_features(
 
     def build() -> DataFrame:
         merchants = read_table(spark, data_dir, "merchants") if with_merchants else None
-        hist, new = (period.read(spark, data_dir) for period in PERIODS)
-        return build_feature_table(read_cards(spark, data_dir, with_test), hist, new, onehot, merchants)
+        cards = read_cards(spark, data_dir, with_test)
+        return build_feature_table(cards, read_all_purchases(spark, data_dir), onehot, merchants)
 
     name = "features" + "_onehot" * onehot + "_merchants" * with_merchants + "_train_only" * (not with_test)
     return stored_table(spark, f"{output_dir}/{name}", build, partition_by=["split"])
@@ -146,11 +146,10 @@ def model_features(table: DataFrame, also_in_test: bool = False) -> list[str]:
 def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table; return it with its purchase features gathered into four arrays."""
     table = stored_features(spark, data_dir, workspace(spark, output_dir))
-    own = [name for name in table.columns if name not in COMBINED_FEATURES]
-    bundles = {f"{p.name}_values": [name for name in own if name.startswith(f"{p.name}_")] for p in PERIODS}
-    bundles["pair_values"] = list(chain(*COMPARISON_BUNDLES.values()))
-    bundles["combined_values"] = list(COMBINED_FEATURES)
-    return gather(table, bundles)
+    combined = table.columns[table.columns.index("hist_first_buy") : table.columns.index("no_new_data")]
+    others = [name for name in table.columns if name not in combined]
+    bundles = {f"{part}_values": [x for x in others if x.startswith(f"{part}_")] for part in ("hist", "new", "pair")}
+    return gather(table, bundles | {"combined_values": combined})
 
 
 def card_feature_table_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -165,9 +164,11 @@ def card_feature_table_merchants(spark: SparkSession, data_dir: str, output_dir:
 
 def hist_new_combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card's totals and ratios over both periods, and the days from its activation to its purchases."""
-    table = read_cards(spark, data_dir)
-    for period in PERIODS:
-        spec = AggSpec({column: CARD_SPECS[period][column] for column in _COMBINED_INPUTS})
-        own = with_value_and_recency(aggregate(read_described(spark, data_dir, period), ["card_id"], spec), "card_id_size")
-        table = table.join(with_prefix(own, f"{period.name}_", ["card_id"]), "card_id", "left")
-    return table.selectExpr("split", "card_id", *named(COMBINED_FEATURES), _NO_NEW_DATA)
+
+    def combine(cards: DataFrame, bought: DataFrame) -> DataFrame:
+        totals = aggregate(describe_purchases(clean_purchases(bought)), ["card_id", "source"], _COMBINED_SPEC)
+        summaries, columns = by_period(with_value_and_recency(totals, "card_id_size"), "totals")
+        return cards.join(summaries, "card_id", "left").selectExpr("split", "card_id", *named(combined_features(columns)))
+
+    purchases = read_all_purchases(spark, data_dir)
+    return KeySplit.of(purchases, "card_id").run(combine, read_cards(spark, data_dir), purchases)

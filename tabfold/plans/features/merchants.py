@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.literals import array_of
 from tabfold.functions.numeric import finite, ratio, recoded
-from tabfold.operators.aggregate import pooled_moments
+from tabfold.operators.aggregate import aggregate_melted, pooled_moments
 from tabfold.operators.encoding import fit_indicators
 from tabfold.operators.reshape import derive, measure, named
-from tabfold.operators.skew import Lookup
+from tabfold.operators.skew import KeySplit, Lookup
 from tabfold.plans.features.purchase_rows import FLAG_CODES, clean_purchases, read_all_purchases
+from tabfold.session import concurrently
 from tabfold.sources.tables import read_table
 
 PREFIX = "merchant_org_"
@@ -48,8 +51,8 @@ def onehot_merchants(merchants: DataFrame) -> tuple[DataFrame, list[str]]:
     return features, [indicator.label for indicator in indicators]
 
 
-def merchant_profile(purchases: DataFrame, merchants: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the mean and deviation of each merchant feature over all pairings of a purchase with a listing.
+def merchant_profile(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Per period and card, the mean and deviation of each merchant feature over all pairings of purchase and listing.
 
     The pairings are never built. Purchases shrink to a visit count per merchant and listings to their moments, so
     the join is one to one however often a merchant is visited or listed.
@@ -57,17 +60,26 @@ def merchant_profile(purchases: DataFrame, merchants: DataFrame, keys: list[str]
     cleaned = clean_merchants(merchants)
     features = cleaned.columns[1:]
     moments = {"listings": "count(1)"}
-    outputs = {"paired_rows": "sum(visits * coalesce(listings, 1))"}
     for name in features:
-        moments[f"{name}_count"] = f"count({name})"
-        moments[name] = f"avg({name})"
-        moments[f"{name}_squares"] = f"var_pop({name}) * count({name})"
-        pooled = pooled_moments(f"(visits * {name}_count)", name, f"visits * {name}_squares")
-        outputs |= {f"{name}_{statistic}": expression for statistic, expression in pooled.items()}
-
-    listings = Lookup.of(measure(cleaned.groupBy("merchant_id"), moments))
-    visits = measure(clean_purchases(purchases).groupBy(*keys, "merchant_id"), {"visits": "count(1)"})
-    return measure(listings.attach_to(visits, ["merchant_id"]).groupBy(*keys), outputs)
+        moments |= {f"{name}_count": f"count({name})", name: f"avg({name})", f"{name}_variance": f"var_pop({name})"}
+    listings, split = concurrently(
+        purchases.sparkSession,
+        [partial(Lookup.of, measure(cleaned.groupBy("merchant_id"), moments)), partial(KeySplit.of, purchases, "card_id")],
+    )
+
+    def profile(visited: DataFrame) -> DataFrame:
+        parts = ", ".join(f"{i}, visits * {name}_count, {name}, {name}_variance" for i, name in enumerate(features))
+        cells = visited.selectExpr(
+            *("source", "card_id", "visits * coalesce(listings, 1) AS pairings"),
+            f"stack({len(features)}, {parts}) AS (column_no, weight, part_mean, part_variance)",
+        )
+        pooled = pooled_moments("weight", "part_mean", "part_variance")
+        cards = aggregate_melted(cells, ["source", "card_id"], {"pairings": "sum(pairings)", **pooled}, "figures")
+        outputs = {f"{name}_{figure}": f"figures[{i}].{figure}" for i, name in enumerate(features) for figure in pooled}
+        return cards.selectExpr("source", "card_id", "figures[0].pairings AS paired_rows", *named(outputs))
+
+    visits = measure(clean_purchases(purchases).groupBy("source", "card_id", "merchant_id"), {"visits": "count(1)"})
+    return split.run(profile, listings.attach_to(visits, ["merchant_id"]))
 
 
 def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +95,4 @@ def merchant_features_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card, per period, described by the mean and spread of the features of the merchants it buys from."""
-    merchants = read_table(spark, data_dir, "merchants")
-    return merchant_profile(read_all_purchases(spark, data_dir), merchants, ["source", "card_id"])
+    return merchant_profile(read_all_purchases(spark, data_dir), read_table(spark, data_dir, "merchants"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.dates import calendar_parts, days_until, epoch_seconds, holiday_distance
 from tabfold.functions.numeric import capped, finite, ratio, recoded, without_sentinels
-from tabfold.operators.aggregate import with_group_statistics
+from tabfold.operators.aggregate import CategoryStatistics
 from tabfold.operators.ranking import average_ranks
 from tabfold.operators.reshape import derive, melt, union_all
-from tabfold.sources.tables import PURCHASE_COLUMNS, read_table
+from tabfold.operators.skew import KeySplit
+from tabfold.sources.tables import read_table
 
 # The day from which ages and recency are counted.
 BASE_DATE = date(2019, 1, 26)
@@ -37,32 +39,46 @@ class Period:
     name: str
     table: str
     holidays: tuple[str, ...]
-    lag_divisor: str
+    lag_shift: int
 
     @property
     def holiday_columns(self) -> dict[str, date]:
         """The name of each holiday's distance column, with its date."""
         return {f"holiday_{day.replace('-', '')}": date.fromisoformat(day) for day in self.holidays}
 
+    @property
+    def is_source(self) -> str:
+        """The condition that a purchase belongs to this period."""
+        return f"source = '{self.name}'"
+
+    def mark(self, purchases: DataFrame) -> DataFrame:
+        """Add the ``source`` column, which lets the purchases of both periods go through one plan."""
+        return purchases.selectExpr(f"'{self.name}' AS source", "*")
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The raw purchases."""
-        return read_table(spark, data_dir, self.table)
+        """The raw purchases, marked with this period as their ``source``."""
+        return self.mark(read_table(spark, data_dir, self.table))
 
 
-# The dates are the shopping holidays that purchases of each period lead up to.
+# The dates are the shopping holidays that each period's purchases lead up to. The shift keeps a lag of 0 divisible.
 HIST = Period(
     "hist",
     "hist_transactions",
     ("2017-12-25", "2017-06-04", "2017-08-13", "2017-10-12", "2017-06-12", "2017-11-24", "2018-05-13"),
-    lag_divisor="month_lag - 1",
+    lag_shift=-1,
 )
-NEW = Period("new", "new_transactions", ("2017-12-25", "2017-10-12", "2017-11-24", "2018-05-13"), "month_lag")
+NEW = Period("new", "new_transactions", ("2017-12-25", "2017-10-12", "2017-11-24", "2018-05-13"), lag_shift=0)
 PERIODS = (HIST, NEW)
 
 
 def read_all_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw purchases of both periods, told apart by ``source``."""
-    return union_all(period.read(spark, data_dir).selectExpr(f"'{period.name}' AS source", "*") for period in PERIODS)
+    return union_all(period.read(spark, data_dir) for period in PERIODS)
+
+
+def per_card(purchases: DataFrame, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a plan that treats every card on its own, with the heaviest cards spread over many tasks."""
+    return KeySplit.of(purchases, "card_id").run(plan, purchases)
 
 
 def clean_purchases(purchases: DataFrame) -> DataFrame:
@@ -75,48 +91,55 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
     return derive(purchases, blanked).fillna(FILL_VALUES)
 
 
-def describe_purchases(cleaned: DataFrame, period: Period) -> DataFrame:
+def _by_period(expressions: Mapping[Period, object]) -> str:
+    return f"CASE {' '.join(f'WHEN {period.is_source} THEN {value}' for period, value in expressions.items())} END"
+
+
+def describe_purchases(cleaned: DataFrame) -> DataFrame:
     """Recode the text columns as numbers and add calendar, holiday, price and month features."""
-    timed = derive(cleaned, {"_seconds": epoch_seconds("purchase_date")})
+    holidays = {}
+    for name, day in (HIST.holiday_columns | NEW.holiday_columns).items():
+        distance, periods = holiday_distance("_seconds", day), [p for p in PERIODS if name in p.holiday_columns]
+        holidays[name] = distance if len(periods) == len(PERIODS) else _by_period(dict.fromkeys(periods, distance))
     dated = derive(
-        timed,
+        derive(cleaned, {"_seconds": epoch_seconds("purchase_date")}),
         {
             "authorized_flag": recoded("authorized_flag", FLAG_CODES),
             "category_1": recoded("category_1", FLAG_CODES),
             "category_3": recoded("category_3", PAYMENT_PLAN_CODES),
             **calendar_parts("purchase_date"),
-            **{name: holiday_distance("_seconds", day) for name, day in period.holiday_columns.items()},
+            **holidays,
             "month_diff": f"floor({days_until('_seconds', BASE_DATE)} / 30) + month_lag",
         },
     )
+    lag = f"month_lag + {_by_period({period: period.lag_shift for period in PERIODS})}"
     return derive(
         dated.drop("_seconds"),
         {
             "price": ratio("purchase_amount", "installments"),
             "duration": "purchase_amount * month_diff",
             "amount_month_ratio": ratio("purchase_amount", "month_diff"),
-            "amount_month_lag_ratio": ratio("purchase_amount", period.lag_divisor),
+            "amount_month_lag_ratio": ratio("purchase_amount", lag),
         },
     )
 
 
-def read_described(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    """One period's purchases, cleaned and with their row features."""
-    return describe_purchases(clean_purchases(period.read(spark, data_dir)), period)
+def amounts_by_category(purchases: DataFrame) -> CategoryStatistics:
+    """The mean, min, max and sum of each period's cleaned amounts per value of each category."""
+    statistics = ("mean", "min", "max", "sum")
+    return CategoryStatistics.of(clean_purchases(purchases), "purchase_amount", statistics, AMOUNT_CATEGORIES, ["source"])
 
 
 def txn_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase of both periods, cleaned, with its price, calendar, holiday and month features."""
-    return union_all(
-        read_described(spark, data_dir, period).selectExpr(f"'{period.name}' AS source", "*") for period in PERIODS
-    )
+    return describe_purchases(clean_purchases(read_all_purchases(spark, data_dir)))
 
 
 def txn_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past purchase with the table-wide mean, min, max and sum of the amounts in each of its categories."""
-    cleaned = clean_purchases(HIST.read(spark, data_dir))
-    rows = with_group_statistics(cleaned, AMOUNT_CATEGORIES, "purchase_amount", ("mean", "min", "max", "sum"), "purchase")
-    statistics = [name for name in rows.columns if name not in PURCHASE_COLUMNS]
+    purchases = HIST.read(spark, data_dir)
+    rows = amounts_by_category(purchases).attach_to(clean_purchases(purchases), "purchase")
+    statistics = [name for name in rows.columns if name not in purchases.columns]
     return rows.select("card_id", "purchase_date", "purchase_amount", *AMOUNT_CATEGORIES, *statistics)
 
 

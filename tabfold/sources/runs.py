@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -70,8 +71,8 @@ class Log:
     columns: dict[str, str]
 
     def append(self, records: DataFrame) -> None:
-        """Add records as new files; earlier files are never touched."""
-        records.select(*self.columns).write.mode("append").parquet(self.path)
+        """Add records in a folder of their own, so that writers cannot disturb each other or earlier records."""
+        records.selectExpr(*self.columns).write.parquet(f"{self.path}/{now()}-{uuid.uuid4().hex}")
 
     def add(self, record: Mapping[str, object]) -> None:
         """Add one record, stamped with the time. Columns that it lacks are null."""
@@ -82,7 +83,7 @@ class Log:
         """All records so far."""
         if not exists(self.spark, self.path):
             return small_table(self.spark, [], ddl(self.columns))
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

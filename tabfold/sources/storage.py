@@ -18,6 +18,9 @@ _MARKER = "_SUCCESS"
 
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Codes and counts still get a dictionary, while hundreds of continuous columns give theirs up early.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 16_384}
+
 
 def _open_path(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -129,7 +132,7 @@ def write_csv(rows: DataFrame, path: str) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, keeping a finished earlier copy, and return the stored rows."""
     spark = rows.sparkSession
-    folder = write_once(spark, path, rows.write.partitionBy(*partition_by).parquet)
+    folder = write_once(spark, path, rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.selectExpr(*(f"`{name}`" for name in rows.columns)) if partition_by else stored
 

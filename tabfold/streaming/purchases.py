@@ -9,7 +9,7 @@ from tabfold.operators.reshape import derive, measure, union_all
 from tabfold.operators.skew import Lookup
 from tabfold.plans.features.card_merchant import lifetime_value
 from tabfold.plans.features.merchants import PREFIX, clean_merchants
-from tabfold.plans.features.purchase_rows import HIST, NEW, PERIODS, Period, clean_purchases, describe_purchases
+from tabfold.plans.features.purchase_rows import HIST, NEW, PERIODS, clean_purchases, describe_purchases
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.storage import workspace
 from tabfold.sources.tables import read_table
@@ -28,7 +28,7 @@ RUNNING_SPEC = AggSpec(
 ROLLUP_SPEC = AggSpec({"merchant_id": ("size",), "visits": ("mean", "max", "std"), "spend": ("mean", "std")})
 
 
-def enrich_purchases(purchases: DataFrame, merchants: DataFrame, period: Period = NEW) -> DataFrame:
+def enrich_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Cleaned purchases with their main row features, once per listing of their merchant."""
     listings = clean_merchants(merchants).selectExpr(
         "merchant_id",
@@ -36,13 +36,13 @@ def enrich_purchases(purchases: DataFrame, merchants: DataFrame, period: Period
         f"{PREFIX}avg_sales_lag3ratio AS merchant_sales_ratio",
     )
     own = ["card_id", "merchant_id", "purchase_date", "purchase_amount", "installments", "price", "month_diff", "duration"]
-    described = describe_purchases(clean_purchases(purchases), period)
+    described = describe_purchases(clean_purchases(purchases))
     return Lookup.of(listings).attach_to(described, ["merchant_id"]).selectExpr(*own, *listings.columns[1:])
 
 
-def running_card_statistics(purchases: DataFrame, period: Period = HIST) -> DataFrame:
+def running_card_statistics(purchases: DataFrame) -> DataFrame:
     """The per-card statistics that can be kept current with a fixed amount of state per card."""
-    cards = aggregate(describe_purchases(clean_purchases(purchases), period), ["card_id"], RUNNING_SPEC)
+    cards = aggregate(describe_purchases(clean_purchases(purchases)), ["card_id"], RUNNING_SPEC)
     return derive(cards, {"clv": lifetime_value("card_id_size")})
 
 
@@ -71,18 +71,19 @@ def roll_up_stream(purchases: DataFrame, keys: list[str], folder: str) -> DataFr
 def stream_txn_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean new purchases as they arrive, add row and merchant features, and append them to a table exactly once."""
     folder = f"{workspace(spark, output_dir)}/enriched_purchases"
-    purchases = replay(spark, data_dir, NEW.table, folder)
+    purchases = NEW.mark(replay(spark, data_dir, NEW.table, folder))
     return append_stream(enrich_purchases(purchases, read_table(spark, data_dir, "merchants")), folder)
 
 
 def stream_card_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each card's purchase statistics current in a keyed table while its history streams in."""
     folder = f"{workspace(spark, output_dir)}/card_statistics"
-    return upsert_stream(running_card_statistics(replay(spark, data_dir, HIST.table, folder)), ["card_id"], folder)
+    purchases = HIST.mark(replay(spark, data_dir, HIST.table, folder))
+    return upsert_stream(running_card_statistics(purchases), ["card_id"], folder)
 
 
 def stream_card_merchant_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the summary per merchant, and then per card, current while both periods' purchases stream in."""
     folder = f"{workspace(spark, output_dir)}/merchant_rollup"
-    streams = (replay(spark, data_dir, p.table, folder).selectExpr(f"'{p.name}' AS source", "*") for p in PERIODS)
+    streams = (period.mark(replay(spark, data_dir, period.table, folder)) for period in PERIODS)
     return roll_up_stream(union_all(streams), ["source", "card_id"], folder)
