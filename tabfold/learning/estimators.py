@@ -86,7 +86,7 @@ class SparkLearner:
     def fit(self, examples: Examples) -> SparkModels:
         """Fit one model per fold."""
         indicator = self.settings.get("validationIndicatorCol")
-        vectors = _with_vector(examples.labelled.drop(examples.key), self.missing).persist()
+        vectors = _with_vector(examples.for_parallel_fits().drop(examples.key), self.missing).persist()
 
         def fit_fold(fold: int) -> Transformer:
             rows = vectors.where(f"model_no IN ({EVERY_MODEL}, {fold})")
@@ -107,7 +107,10 @@ def as_learner(learner: Learner | Estimator) -> Learner:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Spark's gradient-boosted trees, stopping at the first tree that does not help on the held-out fold."""
+    """Spark's gradient-boosted trees, stopping at the first tree that does not help on the held-out fold.
+
+    Spark does not shrink the first tree by the learning rate, so deep trees overfit however small the rate is.
+    """
 
     name: str = "gbt"
     max_depth: int = 7

@@ -24,6 +24,8 @@ EVERY_MODEL = -1
 # Learners pass over the rows many times, so a task should have enough to be worth starting and still fit in memory.
 _FEWEST_ROWS_PER_TASK = 2_500
 _MOST_VALUES_PER_TASK = 16_000_000
+_VALUES_PER_ROW_OVERHEAD = 16
+_PARALLEL_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -52,14 +54,15 @@ class Examples:
     """Rows of ``key, label, weight, fold, model_no, features``, with the names of the entries of ``features``.
 
     Model k is fitted on the rows outside fold k and judged on fold k. Rows without a fold are only predicted. Where
-    each model has its own preparation of the rows, ``model_no`` says whom a copy is for. ``scales`` is the preparation
-    that all rows have had, and that rows scored later need as well.
+    each model has its own preparation of the rows, ``model_no`` says whom a copy is for. ``size`` counts the keys.
+    ``scales`` is the preparation that all rows have had, and that rows scored later need as well.
     """
 
     rows: DataFrame
     key: str
     names: list[str]
     folds: Folds
+    size: int
     scales: list[Scale] | None = None
 
     @property
@@ -72,6 +75,11 @@ class Examples:
         """One row per key: for a labelled row, the copy that its own fold's model has not seen."""
         return self.rows.where(f"model_no IN ({EVERY_MODEL}, fold)")
 
+    def for_parallel_fits(self) -> DataFrame:
+        """The labelled rows in fewer partitions where memory allows, since the folds' fits share the cluster."""
+        shared = math.ceil(self.rows.rdd.getNumPartitions() / _PARALLEL_FITS)
+        return self.labelled.coalesce(max(shared, _tasks_for_memory(self.size, len(self.names))))
+
     def where(self, condition: str) -> Examples:
         """Only some of the rows, in the same folds."""
         return replace(self, rows=self.rows.where(condition))
@@ -97,10 +105,14 @@ class Examples:
         return replace(self, rows=with_class_weights(self.rows.drop("weight"), "label", "weight"))
 
 
+def _tasks_for_memory(count: int, width: int) -> int:
+    return max(1, math.ceil(count * (width + _VALUES_PER_ROW_OVERHEAD) / _MOST_VALUES_PER_TASK))
+
+
 def lay_out(rows: DataFrame, key: str, count: int, width: int) -> DataFrame:
     """Store ``count`` rows of ``width`` features in evenly sized partitions, in a random but repeatable order."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), math.ceil(count * width / _MOST_VALUES_PER_TASK))
+    tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), _tasks_for_memory(count, width))
     return checkpointed(rows.repartition(tasks, key).sortWithinPartitions(F.expr(random_order(0, key))))
 
 
@@ -109,5 +121,6 @@ def make_examples(table: DataFrame, key: str, names: Sequence[str], label: str,
     if not names:
         raise ValueError("there is no usable feature to learn from")
     rows = table.selectExpr(key, f"double({label}) AS label", f"{packed(names)} AS features")
-    stored = lay_out(folds.assign(rows, key), key, table.count(), len(names))
-    return Examples(derive(stored, {"weight": "1D", "model_no": str(EVERY_MODEL)}), key, list(names), folds)
+    size = table.count()
+    stored = lay_out(folds.assign(rows, key), key, size, len(names))
+    return Examples(derive(stored, {"weight": "1D", "model_no": str(EVERY_MODEL)}), key, list(names), folds, size)

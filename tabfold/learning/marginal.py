@@ -23,10 +23,11 @@ def _encoder(layers: Sequence[tuple[np.ndarray, np.ndarray]], last_only: bool) -
 
 
 def denoising_layers(rows: DataFrame, array: str, depth: int = 2, swap_share: float = SWAP_SHARE) -> DataFrame:
-    """Replace a finite array column by the outputs of ``depth`` layers, side by side.
+    """Replace a standardised array column without gaps by the outputs of ``depth`` layers, side by side.
 
-    A layer standardises its input and applies tanh to the best linear restoration under expected swap noise. No noise
-    is drawn: swapping only shrinks the correlations between columns, so one pass for the moments fits a layer.
+    A layer applies tanh to the best linear restoration of its input under expected swap noise; each later layer
+    standardises its input first. No noise is drawn: swapping only shrinks the correlations between columns, so one
+    pass for the moments fits a layer.
     """
     kept, layers = 1 - swap_share, ()
     for _ in range(depth):
@@ -34,8 +35,8 @@ def denoising_layers(rows: DataFrame, array: str, depth: int = 2, swap_share: fl
         moments = moments_by_group(inputs, array).get(0)
         if moments is None:
             return rows
-        deviation = np.sqrt(np.diag(moments.scatter) / moments.rows)
-        deviation[deviation == 0] = 1
+        variance = np.diag(moments.scatter) / moments.rows
+        deviation = np.sqrt(np.where(variance > 0, variance, 1)) if layers else np.ones_like(variance)
         clean = moments.scatter / moments.rows / np.outer(deviation, deviation)
         noised = kept**2 * clean + (1 - kept**2) * np.diag(np.diag(clean))
         layers += ((moments.mean, np.linalg.lstsq(noised, kept * clean)[0] / deviation[:, None]),)

@@ -14,13 +14,14 @@ from tabfold.learning.examples import EVERY_MODEL, Examples, lay_out
 from tabfold.learning.layers import Network, Weights, sigmoid
 from tabfold.operators.matrices import map_rows
 from tabfold.operators.metrics import roc_auc
-from tabfold.operators.reshape import melt
+from tabfold.operators.reshape import melt, named
 from tabfold.sources.storage import read_json, write_json
 
 
 def hold_out_rows(table: DataFrame, key: str, features: str, width: int, label: str, held_out: str) -> DataFrame:
     """Rows for training a single network, model 0, that is judged where the condition ``held_out`` is true."""
-    rows = table.selectExpr(key, f"{features} AS features", f"double({label}) AS label", f"IF({held_out}, 0, 1) AS fold")
+    columns = {"features": features, "label": f"double({label})", "fold": f"IF({held_out}, 0, 1)"}
+    rows = table.selectExpr(key, *named(columns))
     return lay_out(rows, key, table.count(), width).selectExpr("*", "1D AS weight", f"{EVERY_MODEL} AS model_no")
 
 
@@ -39,7 +40,8 @@ def held_out_aucs(rows: DataFrame, network: Network, histories: Sequence[History
         return scores
 
     held_out = rows.where(f"fold < {len(histories)} AND model_no IN ({EVERY_MODEL}, fold)")
-    scored = melt(held_out.withColumn("scores", map_rows("array_append(features, fold)", outputs)), "scores", "fold", "label")
+    per_epoch = held_out.withColumn("scores", map_rows("array_append(features, fold)", outputs))
+    scored = melt(per_epoch, "scores", "fold", "label")
     aucs = roc_auc(scored, ["fold", "column_no"], "value", "label = 1").where("auc IS NOT NULL")
     return {(row.fold, row.column_no): row.auc for row in aucs.collect()}
 

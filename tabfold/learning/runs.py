@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -49,6 +50,11 @@ def _identity(learner: Learner, folds: Folds) -> dict[str, object]:
     }
 
 
+def settings_key(learner: Learner, folds: Folds) -> str:
+    """A folder name that changes with any setting, so that a stored result is never taken for another's."""
+    return f"{learner.name}_{zlib.crc32(repr(_identity(learner, folds)).encode()):08x}"
+
+
 def finished_run(store: RunStore, learner: Learner, folds: Folds, prefix: str = "") -> Run | None:
     """The logged run with these very settings, if there is one."""
     return store.finished(prefix, _identity(learner, folds))
@@ -69,7 +75,8 @@ def save_run(
     spark, key = store.spark, result.examples.key
     run = Run(run_name(score, result.learner.name, prefix), score)
     folder = store.folder(run.name)
-    oof = result.predictions.where("fold IS NOT NULL").selectExpr(key, "prediction AS oof_preds", "fold", "label AS target")
+    held_out = result.predictions.where("fold IS NOT NULL")
+    oof = held_out.selectExpr(key, "prediction AS oof_preds", "fold", "label AS target")
     submission = result.predictions.where("fold IS NULL").selectExpr(key, "prediction AS target")
     writes = [
         partial(write_csv, oof.selectExpr("*", *oof_extras), f"{folder}/oof"),

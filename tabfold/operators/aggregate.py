@@ -172,7 +172,12 @@ class CategoryStatistics:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, value: str, statistics: Sequence[str], categories: Sequence[str], within: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        value: str,
+        statistics: Sequence[str],
+        categories: Sequence[str],
+        within: Sequence[str] = (),
     ) -> CategoryStatistics:
         """Compute the statistics, separately for each value of the ``within`` columns."""
         groups = rows.groupingSets([[*within, category] for category in categories], *within, *categories)
@@ -183,7 +188,8 @@ class CategoryStatistics:
         """Add the columns ``PREFIX_category_statistic``; they are null where the category is."""
         statistics = [name for name in self.lookup.table.columns if name not in (*self.within, *self.categories)]
         for category in self.categories:
-            keys, outputs = [*self.within, category], named({f"{prefix}_{category}_{name}": name for name in statistics})
+            keys = [*self.within, category]
+            outputs = named({f"{prefix}_{category}_{name}": name for name in statistics})
             rows = self.lookup.part(f"{category} IS NOT NULL", *keys, *outputs).attach_to(rows, keys)
         return rows
 

@@ -52,7 +52,8 @@ def histograms(rows: DataFrame, names: Sequence[str], views: Sequence[View]) ->
         for chart, (name, view) in enumerate((name, view) for name in names for view in views)
     ]
     bins, low, high = (f"{literal_array(chart[field] for chart in charts)}[chart]" for field in (3, 4, 5))
-    placed = points.selectExpr("chart", f"int(least(floor((y - {low}) / ({high} - {low}) * {bins}), {bins} - 1)) AS bin")
+    place = f"floor((y - {low}) / ({high} - {low}) * {bins})"
+    placed = points.selectExpr("chart", f"int(least({place}, {bins} - 1)) AS bin")
     counts = measure(placed.groupBy("chart", "bin"), {"occurrences": "count(1)"})
 
     schema = "chart int, column_name string, view string, bins int, range_min double, range_max double"

@@ -59,7 +59,8 @@ class _Columns:
 
     def labelled(self, figures: DataFrame, how: str = "left") -> DataFrame:
         names = [(i, *column) for i, column in enumerate(self.chosen)]
-        return self._table(names, "column_no int, table_name string, column_name string").join(figures, "column_no", how)
+        labels = self._table(names, "column_no int, table_name string, column_name string")
+        return labels.join(figures, "column_no", how)
 
     def _table(self, rows: list, schema: str) -> DataFrame:
         return small_table(next(iter(self.tables.values())).sparkSession, rows, schema)

@@ -40,8 +40,8 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int
 def running_totals(counts: DataFrame, groups: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``below``, the summed weight of the group's earlier rows, and ``total``, that of the whole group.
 
-    ``counts`` has one row per group and value of ``order``, so ties cannot pile up in a range. The group columns
-    must not be null. A group may span any number of tasks; the window over its ranges sees one row for each.
+    ``counts`` has at most a few rows per group and value of ``order``, so ties cannot pile up in a range. The group
+    columns must not be null. A group may span any number of tasks; the window over its ranges sees one row for each.
     """
     in_ranges = counts.repartitionByRange(*groups, order).selectExpr("*", "spark_partition_id() AS _range")
     ranged = checkpointed(in_ranges)
@@ -95,21 +95,18 @@ def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], shares: Sequen
     return measure(placed.groupBy(*groups), {"quantiles": array_of(map(quantile, shares))})
 
 
-def exact_medians(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The exact ``median`` of the finite values per group, shuffling only about one value in a hundred.
+def count_middle_values(cells: DataFrame) -> DataFrame:
+    """Counts per ``column_no, part, value`` that give the exact median of any union of parts, from a small shuffle.
 
-    A sketch first finds a narrow bracket that must hold the middle values. Moving every other value to the nearer
-    end of the bracket leaves the median as it is, and lets those values be counted before the shuffle.
+    A sketch finds a narrow bracket around each part's middle values, and the median of a union lies between those of
+    its parts. Moving every value outside to the nearer end changes no such median, and lets nearly all values be
+    counted before the shuffle.
     """
     present = cells.where(is_finite("value"))
     margin = 2 / _SKETCH_ACCURACY
-    bracket = f"approx_percentile(value, {literal_array([0.5 - margin, 0.5 + margin])}, {_SKETCH_ACCURACY})"
-    large_enough = f"count(1) >= {2 * _SKETCH_ACCURACY}"
-    brackets = Lookup.of(
-        measure(present.groupBy(*groups), {"ends": f"IF({large_enough}, {bracket}, NULL)"}).selectExpr(
-            *groups, "ends[0] AS low", "ends[1] AS high"
-        )
-    )
-    squeezed = brackets.attach_to(present, groups).selectExpr(*groups, "least(greatest(value, low), high) AS value")
-    middle = quantiles_of_counts(count_finite_values(squeezed, groups), groups, [0.5])
-    return middle.selectExpr(*groups, "quantiles[0] AS median")
+    sketched = f"approx_percentile(value, {literal_array([0.5 - margin, 0.5 + margin])}, {_SKETCH_ACCURACY})"
+    ends = f"IF(count(1) >= {2 * _SKETCH_ACCURACY}, {sketched}, array(min(value), max(value)))"
+    per_part = measure(present.groupBy("column_no", "part"), {"ends": ends})
+    brackets = Lookup.of(measure(per_part.groupBy("column_no"), {"low": "min(ends[0])", "high": "max(ends[1])"}))
+    squeezed = derive(brackets.attach_to(present, ["column_no"]), {"value": "least(greatest(value, low), high)"})
+    return count_finite_values(squeezed, ["column_no", "part"])

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tabfold.functions.literals import literal, literal_array, quoted
 from tabfold.functions.numeric import is_finite
 from tabfold.operators.columns import Summary, summarise_cells
-from tabfold.operators.ranking import exact_medians
+from tabfold.operators.ranking import count_middle_values, quantiles_of_counts
 from tabfold.operators.reshape import derive, measure, melt, packed
 from tabfold.session import concurrently
 
@@ -73,20 +73,32 @@ def scaled_array(array: str, scales: Sequence[Scale]) -> str:
     return f"transform({array}, (x, i) -> {_scaled('x', fill, centre, spread)})"
 
 
-def median_scales_of_cells(cells: DataFrame, by: Sequence[str] = ()) -> dict[tuple, Scale]:
-    """Fit median filling and scaling to all melted columns and all of the few sets named by ``by`` at once."""
-    summaries, rows = concurrently(
-        cells.sparkSession,
-        [lambda: summarise_cells(cells, by), lambda: exact_medians(cells, [*by, "column_no"]).collect()],
-    )
-    medians = {tuple(row[:-1]): row.median for row in rows}
-    return defaultdict(Scale, {key: Scale.median_filled(summaries[key], medians.get(key)) for key in summaries})
+def median_scales_of_sets(cells: DataFrame, width: int, sets: Sequence[Sequence[int]]) -> list[list[Scale]]:
+    """Fit exact median filling and standard scaling to ``width`` melted columns, for several sets of rows at once.
+
+    A set is a list of values of the cells' ``part`` column. Each value is visited once however many sets hold it.
+    """
+
+    def fit_medians() -> dict[tuple[int, int], float]:
+        holders = ", ".join(f"IF(part IN ({', '.join(map(str, parts))}), {i}, NULL)" for i, parts in enumerate(sets))
+        copies = count_middle_values(cells).selectExpr("*", f"explode(array_compact(array({holders}))) AS set_no")
+        middles = quantiles_of_counts(copies.drop("part"), ["set_no", "column_no"], [0.5])
+        return {(row.set_no, row.column_no): row.quantiles[0] for row in middles.collect()}
+
+    summaries, medians = concurrently(cells.sparkSession, [partial(summarise_cells, cells, ["part"]), fit_medians])
+    return [
+        [
+            Scale.median_filled(sum((summaries[part, i] for part in parts), Summary()), medians.get((set_no, i)))
+            for i in range(width)
+        ]
+        for set_no, parts in enumerate(sets)
+    ]
 
 
 def median_scales(rows: DataFrame, names: Sequence[str]) -> dict[str, Scale]:
     """Fit exact median filling and standard scaling to the named columns."""
-    scales = median_scales_of_cells(melt(rows, packed(names)))
-    return {name: scales[i,] for i, name in enumerate(names)}
+    [scales] = median_scales_of_sets(melt(rows, packed(names), "0 AS part"), len(names), [[0]])
+    return dict(zip(names, scales))
 
 
 def approx_medians(rows: DataFrame, names: Sequence[str], accuracy: int = 2000) -> dict[str, float | None]:

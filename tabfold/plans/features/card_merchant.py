@@ -18,6 +18,7 @@ from tabfold.plans.features.purchase_rows import (
     per_card,
     read_all_purchases,
 )
+from tabfold.plans.registry import job
 
 PAIR_KEYS = ["card_id", "merchant_id"]
 
@@ -105,11 +106,13 @@ def compare_periods(purchases: DataFrame) -> DataFrame:
     return rolled_up.selectExpr("card_id", *named(comparison_columns(*PAIR_COLUMNS)))
 
 
+@job
 def card_merchant_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's history with each merchant: amounts, approvals, month ratios, lifetime value and recency."""
     return per_card(HIST.read(spark, data_dir), summarise_pairs).drop("source")
 
 
+@job
 def hist_new_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every buying card's new purchases compare with its earlier ones at the same merchants.
 

@@ -32,6 +32,7 @@ from tabfold.plans.features.purchase_rows import (
     clean_purchases,
     describe_purchases,
 )
+from tabfold.plans.registry import job
 from tabfold.session import concurrently
 
 _MEAN = ("mean",)
@@ -78,7 +79,8 @@ def by_period(aggregates: DataFrame, label: str) -> tuple[DataFrame, dict[str, s
     The figures travel as one array per period, because every join and sort of hundreds of columns is slow.
     """
     figures = [(name, kind) for name, kind in aggregates.dtypes if name not in ("card_id", "source")]
-    packed = aggregates.selectExpr("card_id", "source", f"{array_of(finite(f'double({x})') for x, _ in figures)} AS own")
+    own = array_of(finite(f"double({name})") for name, _ in figures)
+    packed = aggregates.selectExpr("card_id", "source", f"{own} AS own")
     table = spread(packed, ["card_id"], "own", {f"{period.name}_{label}": period.is_source for period in PERIODS})
     return table, {
         f"{period.name}_{name}": f"CAST({period.name}_{label}[{i}] AS {kind})"
@@ -124,7 +126,8 @@ class PurchaseFeatures:
         keys = ["card_id", "source"]
         rows = derive(self.amounts.attach_to(clean_purchases(purchases), "purchase"), self.plan_flags or {})
         spec = (self._spec(HIST) + self._spec(NEW)) | dict.fromkeys([*_TRADE_CODE_SPEC, "merchant_id"], ())
-        own, columns = by_period(with_value_and_recency(aggregate(describe_purchases(rows), keys, spec), "card_id_size"), "own")
+        statistics = with_value_and_recency(aggregate(describe_purchases(rows), keys, spec), "card_id_size")
+        own, columns = by_period(statistics, "own")
         trades, trade_columns = by_period(aggregate(purchases, keys, _TRADE_CODE_SPEC), "trades")
         for period in PERIODS:
             rolled_up = rollup_columns(period, "mean") | rollup_columns(period, "std")
@@ -160,11 +163,13 @@ def _bundled(features: DataFrame, period: Period) -> DataFrame:
     return gather(features.toDF(*(name.removeprefix(f"{period.name}_") for name in features.columns)), bundles)
 
 
+@job
 def hist_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """137 features per card from its history: amounts, calendar, holidays, a merchant summary and recency."""
     return _bundled(period_features(HIST.read(spark, data_dir), HIST), HIST)
 
 
+@job
 def new_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """129 features per card from the purchases after its cut-off month."""
     return _bundled(period_features(NEW.read(spark, data_dir), NEW), NEW)

@@ -3,7 +3,7 @@ WITH purchases AS {{described_purchases}},
 cells AS (
     FROM (
         SELECT source, card_id, epoch_us(purchase_date) / 1e6 AS purchase_date,
-               COLUMNS(* EXCLUDE (source, card_id, merchant_id, purchase_date))::DOUBLE
+               COLUMNS(* EXCLUDE (source, card_id, merchant_id, purchase_date, subsector_id, merchant_category_id))::DOUBLE
         FROM purchases
     ) UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE (source, card_id))))
 ),
@@ -27,6 +27,7 @@ across_merchants AS (
 ),
 overall AS (
     SELECT source, card_id, count(*) AS size, count(DISTINCT merchant_id) AS merchants,
+        count(DISTINCT subsector_id) AS subsectors, count(DISTINCT merchant_category_id) AS merchant_categories,
         min(purchase_date) AS first_purchase, max(purchase_date) AS last_purchase,
         size * coalesce(sum(purchase_amount), 0) / nullif(avg(month_diff), 0) AS clv,
         floor((epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400e6) AS span,

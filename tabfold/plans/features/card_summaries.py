@@ -13,6 +13,7 @@ from tabfold.operators.aggregate import AggSpec, Entry, aggregate
 from tabfold.operators.encoding import fit_indicators
 from tabfold.operators.reshape import column_name, derive, measure, melt, union_all
 from tabfold.plans.features.purchase_rows import HIST, clean_purchases, per_card, read_all_purchases, txn_row_features
+from tabfold.plans.registry import job
 from tabfold.sources.tables import read_cards
 
 # For each flag column, the subset that each of its values belongs to.
@@ -46,6 +47,7 @@ DEFAULT_SPEC = AggSpec(
 )
 
 
+@job
 def card_subset_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's approved, declined and category-flagged past purchases, summarised separately in one pass."""
     memberships = ", ".join(recoded(column, subsets) for column, subsets in SUBSETS.items())
@@ -57,6 +59,7 @@ def card_subset_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_card(HIST.read(spark, data_dir), summarise)
 
 
+@job
 def card_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's most frequent merchant, trade codes and payment plan, with their counts; ties go to the smallest."""
     columns = ("merchant_id", "subsector_id", "merchant_category_id", "category_3")
@@ -64,6 +67,7 @@ def card_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_card(HIST.read(spark, data_dir), lambda purchases: aggregate(purchases, ["card_id"], spec))
 
 
+@job
 def card_indicator_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card and value of the text categories, missing included, the number and share of its past purchases."""
     columns = ["authorized_flag", "category_1", "category_3"]
@@ -79,6 +83,7 @@ def card_indicator_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def custom_aggregation_spec(
     spark: SparkSession,
     data_dir: str,
@@ -90,6 +95,7 @@ def custom_aggregation_spec(
     return aggregate(txn_row_features(spark, data_dir), keys, spec)
 
 
+@job
 def card_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card of any table, to see which lack history, lack new purchases or buy without being listed."""
     visits = measure(
@@ -111,6 +117,7 @@ def card_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_card_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's distinct merchants and trade codes, in one shuffle and in bounded memory.
 

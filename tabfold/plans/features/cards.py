@@ -12,6 +12,7 @@ from tabfold.functions.numeric import ratio, row_statistics
 from tabfold.operators.encoding import encode_label_means, fit_indicators, indicator_columns
 from tabfold.operators.reshape import column_name, derive, melt
 from tabfold.plans.features.purchase_rows import BASE_DATE
+from tabfold.plans.registry import job
 from tabfold.sources.tables import read_cards
 
 CODES = ["feature_1", "feature_2", "feature_3"]
@@ -55,11 +56,13 @@ def onehot_card_features(cards: DataFrame) -> DataFrame:
     return derive(derive(_with_age(cards), flags).selectExpr(*_LEADING, *flags), _age_products(flags))
 
 
+@job
 def card_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test cards with their outlier label, age features and codes as outlier rates."""
     return card_features(read_cards(spark, data_dir))
 
 
+@job
 def card_base_features_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot card features in long form, one row per card and indicator, so the schema never changes."""
     cards = read_cards(spark, data_dir)

@@ -18,6 +18,7 @@ from tabfold.plans.features.card_purchases import PurchaseFeatures, by_period
 from tabfold.plans.features.cards import card_features, onehot_card_features
 from tabfold.plans.features.merchants import merchant_profile
 from tabfold.plans.features.purchase_rows import PERIODS, clean_purchases, describe_purchases, read_all_purchases
+from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.storage import checkpointed, stored_table, workspace
 from tabfold.sources.tables import read_cards, read_table
@@ -87,7 +88,8 @@ def combined_features(columns: Mapping[str, str]) -> dict[str, str]:
 
 def _with_merchant_profiles(cards: DataFrame, purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     profiles = merchant_profile(purchases, merchants)
-    profiles = checkpointed(derive(profiles, {name: finite(name) for name, kind in profiles.dtypes if kind == "double"}))
+    doubles = [name for name, kind in profiles.dtypes if kind == "double"]
+    profiles = checkpointed(derive(profiles, {name: finite(name) for name in doubles}))
     for period in PERIODS:
         own = with_prefix(profiles.where(period.is_source).drop("source"), f"{period.name}_", ["card_id"])
         cards = cards.join(own, "card_id", "left")
@@ -102,7 +104,8 @@ def build_feature_table(
     ``onehot`` turns the card codes and payment plans into indicators. ``merchants`` adds each period's merchant
     profile.
     """
-    fits = [partial(onehot_card_features if onehot else card_features, cards), partial(PurchaseFeatures.fit, purchases, onehot)]
+    describe_cards = onehot_card_features if onehot else card_features
+    fits = [partial(describe_cards, cards), partial(PurchaseFeatures.fit, purchases, onehot)]
     cards, features = concurrently(cards.sparkSession, fits)
     if merchants is not None:
         cards = _with_merchant_profiles(cards, purchases, merchants)
@@ -143,6 +146,7 @@ def model_features(table: DataFrame, also_in_test: bool = False) -> list[str]:
     return varying_columns(table, numeric_columns(table, NOT_FEATURES), also_in_test)
 
 
+@job
 def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table; return it with its purchase features gathered into four arrays."""
     table = stored_features(spark, data_dir, workspace(spark, output_dir))
@@ -152,23 +156,27 @@ def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     return gather(table, bundles | {"combined_values": combined})
 
 
+@job
 def card_feature_table_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table with card codes and payment plans as indicator columns."""
     return stored_features(spark, data_dir, workspace(spark, output_dir), onehot=True)
 
 
+@job
 def card_feature_table_merchants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table together with each period's profile of the card's merchants."""
     return stored_features(spark, data_dir, workspace(spark, output_dir), with_merchants=True)
 
 
+@job
 def hist_new_combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card's totals and ratios over both periods, and the days from its activation to its purchases."""
 
     def combine(cards: DataFrame, bought: DataFrame) -> DataFrame:
         totals = aggregate(describe_purchases(clean_purchases(bought)), ["card_id", "source"], _COMBINED_SPEC)
         summaries, columns = by_period(with_value_and_recency(totals, "card_id_size"), "totals")
-        return cards.join(summaries, "card_id", "left").selectExpr("split", "card_id", *named(combined_features(columns)))
+        outputs = named(combined_features(columns))
+        return cards.join(summaries, "card_id", "left").selectExpr("split", "card_id", *outputs)
 
     purchases = read_all_purchases(spark, data_dir)
     return KeySplit.of(purchases, "card_id").run(combine, read_cards(spark, data_dir), purchases)

@@ -1,9 +1,9 @@
 -- The features of each card's history.
 SELECT
     card_id,
-    s['subsector_id']['nunique']::BIGINT AS subsector_id_nunique,
+    subsectors AS subsector_id_nunique,
     merchants AS merchant_id_nunique,
-    s['merchant_category_id']['nunique']::BIGINT AS merchant_category_id_nunique,
+    merchant_categories AS merchant_category_id_nunique,
     [s['month'][f] FOR f IN ['nunique', 'mean', 'min', 'max']] AS month_nunique_mean_min_max,
     [s['hour'][f] FOR f IN ['nunique', 'mean', 'min', 'max']] AS hour_nunique_mean_min_max,
     [s['weekofyear'][f] FOR f IN ['nunique', 'mean', 'min', 'max']] AS weekofyear_nunique_mean_min_max,

@@ -7,21 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.operators.reshape import derive, union_all
+from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.csv_lines import parse_lines
-from tabfold.sources.storage import checkpointed, workspace, write_table
+from tabfold.sources.keyed_table import KeyedTable
+from tabfold.sources.storage import checkpointed, workspace
 from tabfold.sources.tables import PURCHASE_COLUMNS, read_table
 
 
+@job
 def txn_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every delivered CSV line, store the good ones as typed purchases and set the others aside.
 
-    The folder ``quarantine`` keeps each bad line's place, text and status. The result has a row for every line.
+    The table ``quarantine`` keeps each bad line's place, text and status. A later run into the same ``output_dir``
+    adds only the lines that are not stored yet. The result has a row for every stored line.
     """
     folder = workspace(spark, output_dir)
     lines = parse_lines(read_table(spark, data_dir, "txn_csv_lines"), PURCHASE_COLUMNS, ["card_id", "purchase_date"])
     parsed = checkpointed(derive(lines, {"raw_line": "IF(status = 'ok', NULL, raw_line)"}))
-    good = parsed.where("status = 'ok'").drop("raw_line")
-    bad = parsed.where("status != 'ok'").drop(*PURCHASE_COLUMNS)
-    writes = [partial(write_table, good, f"{folder}/purchases"), partial(write_table, bad, f"{folder}/quarantine")]
-    return union_all(concurrently(spark, writes)).drop("raw_line")
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = KeyedTable(spark, f"{folder}/{name}", ["file_name", "line_no"])
+        table.insert_new(rows, table.last_batch() + 1)
+        return table.read()
+
+    good = partial(store, "purchases", parsed.where("status = 'ok'").drop("raw_line"))
+    bad = partial(store, "quarantine", parsed.where("status != 'ok'").drop(*PURCHASE_COLUMNS))
+    return union_all(concurrently(spark, [good, bad])).drop("raw_line")

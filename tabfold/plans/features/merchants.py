@@ -13,6 +13,7 @@ from tabfold.operators.encoding import fit_indicators
 from tabfold.operators.reshape import derive, measure, named
 from tabfold.operators.skew import KeySplit, Lookup
 from tabfold.plans.features.purchase_rows import FLAG_CODES, clean_purchases, read_all_purchases
+from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.tables import read_table
 
@@ -62,10 +63,9 @@ def merchant_profile(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     moments = {"listings": "count(1)"}
     for name in features:
         moments |= {f"{name}_count": f"count({name})", name: f"avg({name})", f"{name}_variance": f"var_pop({name})"}
-    listings, split = concurrently(
-        purchases.sparkSession,
-        [partial(Lookup.of, measure(cleaned.groupBy("merchant_id"), moments)), partial(KeySplit.of, purchases, "card_id")],
-    )
+    per_merchant = measure(cleaned.groupBy("merchant_id"), moments)
+    fits = [partial(Lookup.of, per_merchant), partial(KeySplit.of, purchases, "card_id")]
+    listings, split = concurrently(purchases.sparkSession, fits)
 
     def profile(visited: DataFrame) -> DataFrame:
         parts = ", ".join(f"{i}, visits * {name}_count, {name}, {name}_variance" for i, name in enumerate(features))
@@ -82,17 +82,20 @@ def merchant_profile(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     return split.run(profile, listings.attach_to(visits, ["merchant_id"]))
 
 
+@job
 def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant list as numbers: recoded flags and size bands, and sales per purchase over 3, 6 and 12 months."""
     return clean_merchants(read_table(spark, data_dir, "merchants"))
 
 
+@job
 def merchant_features_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant list with indicators for size bands and region. Their names are in the column's metadata."""
     features, names = onehot_merchants(read_table(spark, data_dir, "merchants"))
     return features.withMetadata("indicators", {"names": names})
 
 
+@job
 def card_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card, per period, described by the mean and spread of the features of the merchants it buys from."""
     return merchant_profile(read_all_purchases(spark, data_dir), read_table(spark, data_dir, "merchants"))

@@ -14,6 +14,7 @@ from tabfold.operators.aggregate import CategoryStatistics
 from tabfold.operators.ranking import average_ranks
 from tabfold.operators.reshape import derive, melt, union_all
 from tabfold.operators.skew import KeySplit
+from tabfold.plans.registry import job
 from tabfold.sources.tables import read_table
 
 # The day from which ages and recency are counted.
@@ -127,14 +128,17 @@ def describe_purchases(cleaned: DataFrame) -> DataFrame:
 def amounts_by_category(purchases: DataFrame) -> CategoryStatistics:
     """The mean, min, max and sum of each period's cleaned amounts per value of each category."""
     statistics = ("mean", "min", "max", "sum")
-    return CategoryStatistics.of(clean_purchases(purchases), "purchase_amount", statistics, AMOUNT_CATEGORIES, ["source"])
+    cleaned = clean_purchases(purchases)
+    return CategoryStatistics.of(cleaned, "purchase_amount", statistics, AMOUNT_CATEGORIES, within=["source"])
 
 
+@job
 def txn_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase of both periods, cleaned, with its price, calendar, holiday and month features."""
     return describe_purchases(clean_purchases(read_all_purchases(spark, data_dir)))
 
 
+@job
 def txn_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past purchase with the table-wide mean, min, max and sum of the amounts in each of its categories."""
     purchases = HIST.read(spark, data_dir)
@@ -143,6 +147,7 @@ def txn_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("card_id", "purchase_date", "purchase_amount", *AMOUNT_CATEGORIES, *statistics)
 
 
+@job
 def txn_amount_average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past purchase with the rank of its raw amount in the whole history; ties share their mean rank."""
     amounts = melt(HIST.read(spark, data_dir), f"array({finite('purchase_amount')})", "card_id", "purchase_date")

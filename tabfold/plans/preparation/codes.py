@@ -8,9 +8,11 @@ from tabfold.functions.hashing import hash_fold
 from tabfold.operators.encoding import encode_label_means, encode_offsets
 from tabfold.operators.reshape import derive
 from tabfold.plans.features.cards import CODES, with_outlier_label
+from tabfold.plans.registry import job
 from tabfold.sources.tables import read_cards
 
 
+@job
 def oof_target_encoding(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Each code as its outlier rate: from the other folds for a train card, and from all folds for a test card."""
     fold = f"IF(split = 'train', {hash_fold('card_id', folds)}, NULL)"
@@ -19,6 +21,7 @@ def oof_target_encoding(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     return encode_label_means(cards, outputs, "outliers", "fold").select("split", "card_id", "fold", *outputs.values())
 
 
+@job
 def offset_index_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes as ids of one shared range for embedding models, alike in train and test, with the range's size."""
     outputs = {code: f"{code}_index" for code in CODES}

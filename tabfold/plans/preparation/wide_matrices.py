@@ -13,6 +13,7 @@ from tabfold.operators.noise import swap_values
 from tabfold.operators.rank_gauss import rank_gauss, sketched_rank_gauss
 from tabfold.operators.reshape import aligned, named, unpacked
 from tabfold.operators.scaling import Scale, approx_medians, median_scales, scale_columns
+from tabfold.plans.registry import job
 from tabfold.sources.storage import stored_table, workspace
 from tabfold.sources.tables import measurement_columns, read_table, read_wide
 
@@ -20,6 +21,7 @@ ROW_COLUMNS = ["split", "id_code", "target"]
 SCALINGS = ("standard", "rank_gauss")
 
 
+@job
 def wide_standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test standardised together and stored; gaps, and columns constant in either table, are null."""
 
@@ -34,6 +36,7 @@ def wide_standard_scale(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored_table(spark, f"{workspace(spark, output_dir)}/standardised", build)
 
 
+@job
 def wide_rank_gauss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test made bell-shaped by their exact joint ranks and stored; gaps and constant columns are null."""
 
@@ -45,6 +48,7 @@ def wide_rank_gauss(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored_table(spark, f"{workspace(spark, output_dir)}/rank_gauss", build)
 
 
+@job
 def approx_rank_gauss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test made nearly bell-shaped from estimated ranks, when sorting every column costs too much."""
     table = read_wide(spark, data_dir).drop("target")
@@ -69,12 +73,14 @@ def network_inputs(spark: SparkSession, data_dir: str, output_dir: str, scaling:
     return stored_table(spark, f"{output_dir}/inputs_{scaling}", build)
 
 
+@job
 def impute_scale_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test filled with medians and standardised by figures from train alone, so test cannot leak."""
     table = read_wide(spark, data_dir)
     return scale_columns(table, median_scales(table.where("split = 'train'"), measurement_columns(table)))
 
 
+@job
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test with their gaps counted per row and filled by estimated train medians."""
     table = read_wide(spark, data_dir)
@@ -84,6 +90,7 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.selectExpr("split", "id_code", f"{gaps} AS gaps", *named(filled))
 
 
+@job
 def fold_impute_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5) -> DataFrame:
     """Store each fold's fitting and held-out rows and the test rows, every set filled and standardised on its own."""
     table = read_wide(spark, data_dir)
@@ -97,6 +104,7 @@ def fold_impute_scale(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@job
 def swap_noise(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The train values with 15% per batch and column swapped for another row's, as input for denoising."""
     rows = read_table(spark, data_dir, "wide_train")

@@ -14,6 +14,7 @@ from tabfold.operators.histograms import TRANSFORMS, View, histograms
 from tabfold.operators.narrowing import narrow_types
 from tabfold.operators.profile import few_value_counts, overview, preview, sketched_overview
 from tabfold.operators.reshape import derive
+from tabfold.plans.registry import job
 from tabfold.session import concurrently, small_table
 from tabfold.sources.storage import workspace, write_table
 from tabfold.sources.tables import measurement_columns, read_table
@@ -25,6 +26,7 @@ def _read_all(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> dict
     return {name: read_table(spark, data_dir, name) for name in tables}
 
 
+@job
 def column_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
@@ -34,6 +36,7 @@ def column_overview(
     return concurrently(spark, [partial(overview, inputs), *previews])[0]
 
 
+@job
 def approx_column_overview(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = ("hist_transactions", "wide_train")
 ) -> DataFrame:
@@ -41,6 +44,7 @@ def approx_column_overview(
     return sketched_overview(_read_all(spark, data_dir, tables))
 
 
+@job
 def low_cardinality_value_counts(spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
     """The values of every text or number column that has fewer than 30, the most frequent first."""
     untimed = {
@@ -50,6 +54,7 @@ def low_cardinality_value_counts(spark: SparkSession, data_dir: str, tables: Seq
     return few_value_counts(untimed).where("NOT missing").drop("missing")
 
 
+@job
 def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every continuous wide column a coarse histogram of 10 bins, and a fine one of sqrt(rows) bins."""
     rows = read_table(spark, data_dir, "wide_train")
@@ -59,6 +64,7 @@ def column_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(rows, [name for name in names if name not in discrete], views).withColumnRenamed("view", "layout")
 
 
+@job
 def transformed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wide column's distribution under five transforms, to choose one that evens it out."""
     rows = read_table(spark, data_dir, "wide_train")
@@ -66,6 +72,7 @@ def transformed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(rows, measurement_columns(rows), views).withColumnRenamed("view", "variant").drop("bins")
 
 
+@job
 def narrow_numeric_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
@@ -86,6 +93,7 @@ def narrow_numeric_types(
     )
 
 
+@job
 def usable_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which wide columns a model may use: trees need them to vary in train, and networks in test as well."""
     train, test = (
@@ -96,4 +104,5 @@ def usable_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "column_name IN ('id_code', 'target') AS excluded", "constant_in_train", "constant_in_test"
     )
     for_trees = "NOT excluded AND NOT constant_in_train"
-    return derive(flags, {"usable_for_trees": for_trees, "usable_for_nets": f"{for_trees} AND constant_in_test IS FALSE"})
+    for_nets = f"{for_trees} AND constant_in_test IS FALSE"
+    return derive(flags, {"usable_for_trees": for_trees, "usable_for_nets": for_nets})

@@ -10,15 +10,18 @@ from tabfold.operators.drift import drift_auc
 from tabfold.operators.reshape import derive, packed
 from tabfold.operators.splits import balanced_origins, deal_folds
 from tabfold.plans.features.feature_table import stored_features
+from tabfold.plans.registry import job
 from tabfold.sources.storage import workspace
 from tabfold.sources.tables import measurement_columns, read_cards, read_wide
 
 
+@job
 def origin_balanced_sample(spark: SparkSession, data_dir: str, seed: int = 100) -> DataFrame:
     """The input of a drift check: all test cards and equally many random train cards, marked by ``origin``."""
     return balanced_origins(read_cards(spark, data_dir).drop("target"), "card_id", seed)
 
 
+@job
 def binned_drift_auc(spark: SparkSession, data_dir: str, folds: int = 5, bins: int = 20) -> DataFrame:
     """Screen every wide column for drift with an exactly repeatable out-of-fold AUC."""
     table = read_wide(spark, data_dir)
@@ -27,6 +30,7 @@ def binned_drift_auc(spark: SparkSession, data_dir: str, folds: int = 5, bins: i
     return drift_auc(rows, packed(names), names, folds, bins)
 
 
+@job
 def card_feature_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, bins: int = 32
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tabfold.operators.candidates import RUN_SCORE
 from tabfold.operators.ranking import running_totals
 from tabfold.operators.reshape import derive, measure, named
 from tabfold.operators.skew import Lookup
+from tabfold.plans.registry import job
 from tabfold.sources.runs import NON_OUTLIER_RUN, OOF_COLUMNS, RunStore, read_submissions
 from tabfold.sources.storage import CSV_OPTIONS, workspace, write_once
 from tabfold.sources.tables import read_table
@@ -51,7 +52,7 @@ def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
     def path_part(group: int) -> str:
         return f"regexp_extract(file, r'{_FILE_PATH}', {group})"
 
-    options = {**CSV_OPTIONS, "header": False, "multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    options = CSV_OPTIONS | {"header": False, "multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
     lines = spark.read.schema("key string, value string").options(**options).csv(folder)
     is_header = f"coalesce(value IN ({_VALUE_HEADERS}), FALSE)"
     files = measure(
@@ -65,7 +66,8 @@ def scan_runs(spark: SparkSession, folder: str) -> DataFrame:
     )
     name = decoded(path_part(2))
     unescaped = f"IF({name} = '__HIVE_DEFAULT_PARTITION__', '', {decoded(name)})"
-    placed = derive(files, {"datapath": f"IF({path_part(1)} = '', {name}, {unescaped})", "oof": f"{path_part(3)} = 'oof'"})
+    datapath = f"IF({path_part(1)} = '', {name}, {unescaped})"
+    placed = derive(files, {"datapath": datapath, "oof": f"{path_part(3)} = 'oof'"})
     runs = measure(
         placed.groupBy("datapath"),
         {
@@ -101,6 +103,7 @@ def leaderboard(records: DataFrame) -> DataFrame:
     )
 
 
+@job
 def run_folder_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the collected predictions out as run folders, then list the runs by scanning those folders."""
     oof, submissions = read_table(spark, data_dir, "run_oof"), read_submissions(spark, data_dir)
@@ -108,6 +111,7 @@ def run_folder_discovery(spark: SparkSession, data_dir: str, output_dir: str | N
     return scan_runs(spark, write_once(spark, path, lambda folder: export_runs(oof, submissions, folder)))
 
 
+@job
 def run_log_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the collected records to the stored run log, one family at a time, and rank the runs of that log.
 

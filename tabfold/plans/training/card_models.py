@@ -16,40 +16,25 @@ from tabfold.learning.fold_sets import prepare_fold_sets
 from tabfold.learning.layers import Network
 from tabfold.learning.linear import Ridge
 from tabfold.learning.networks import NetworkLearner
-from tabfold.learning.runs import importance_table, save_run, write_importances
+from tabfold.learning.runs import importance_table, save_run, settings_key, write_importances
 from tabfold.operators.encoding import fit_indicators, indicator_columns
 from tabfold.operators.reshape import derive
 from tabfold.plans.features.cards import CODES, IS_OUTLIER
 from tabfold.plans.features.feature_table import model_features, stored_features
+from tabfold.plans.registry import job
 from tabfold.sources.runs import RunStore
 from tabfold.sources.storage import workspace
 from tabfold.sources.tables import read_cards
 
-# The tree learners by name, with the long schedules of a final run.
-TREE_LEARNERS = {
-    "gbt": BoostedTrees("gbt", max_depth=7, min_leaf_rows=80, max_trees=10_000, learning_rate=0.0061),
-    "deep_gbt": BoostedTrees(
-        "deep_gbt", max_depth=12, min_leaf_rows=40, max_trees=20_000, learning_rate=0.00615, column_share=0.8
-    ),
-}
-
-# Every level of every tree is a pass over the rows, so everyday runs take fewer and larger steps with smaller trees.
-SHORT_SCHEDULES = {
-    "gbt": {"max_depth": 3, "max_trees": 15, "learning_rate": 0.3},
-    "deep_gbt": {"max_depth": 4, "max_trees": 15, "learning_rate": 0.2},
-}
+# Small trees in large steps. With Spark's boosting they score better than the long schedule that is the default of
+# BoostedTrees, and they need far fewer passes over the rows: one per level of each tree.
+TREES = BoostedTrees("gbt", max_depth=3, max_trees=15, learning_rate=0.3)
+DEEP_TREES = BoostedTrees("deep_gbt", max_depth=5, min_leaf_rows=40, max_trees=15, learning_rate=0.2, column_share=0.8)
+TREE_LEARNERS = {learner.name: learner for learner in (TREES, DEEP_TREES)}
 
 STRONG_RIDGE = Ridge(penalty=100.0, penalty_per_row=0.1)
 
 
-def tree_learner(name: str = "gbt", final: bool = False, **changes: object) -> BoostedTrees:
-    """A tree learner by name, on its short schedule unless ``final``. Changes that are None are ignored."""
-    if name not in TREE_LEARNERS:
-        raise ValueError(f"unknown learner {name!r}; choose from {sorted(TREE_LEARNERS)}")
-    given = {setting: value for setting, value in changes.items() if value is not None}
-    return replace(TREE_LEARNERS[name], **(given if final else SHORT_SCHEDULES[name] | given))
-
-
 def card_examples(table: DataFrame, folds: Folds = Folds(), label: str = "target", for_net: bool = False) -> Examples:
     """A feature table as examples, without keys, labels, raw dates and constants."""
     if label not in table.columns:
@@ -67,15 +52,14 @@ def _train_and_save(
     return result.report(score)
 
 
+@job
 def card_score_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     folds: int = 5,
     onehot: bool = False,
-    final: bool = False,
-    max_trees: int | None = None,
-    learning_rate: float | None = None,
+    learner: Learner = TREES,
 ) -> DataFrame:
     """The main job: build the feature table, train boosted trees out of fold, predict the test cards, save the run.
 
@@ -83,26 +67,29 @@ def card_score_run(
     """
     folder = workspace(spark, output_dir)
     examples = card_examples(stored_features(spark, data_dir, folder, onehot), Folds(folds))
-    learner = tree_learner("gbt", final, max_trees=max_trees, learning_rate=learning_rate)
     return _train_and_save(examples, learner, mean_fold_rmse, folder)
 
 
+@job
 def retrain_from_feature_table(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    learner: str = "deep_gbt",
     folds: int = 5,
-    final: bool = False,
-    max_trees: int | None = None,
-    learning_rate: float | None = None,
+    learner: str = DEEP_TREES.name,
+    max_trees: int = DEEP_TREES.max_trees,
+    learning_rate: float = DEEP_TREES.learning_rate,
 ) -> DataFrame:
     """Train a learner chosen by name on the stored feature table and save the run. ``cv_score`` is a pooled RMSE."""
+    if learner not in TREE_LEARNERS:
+        raise ValueError(f"unknown learner {learner!r}; choose from {sorted(TREE_LEARNERS)}")
+    chosen = replace(TREE_LEARNERS[learner], max_trees=max_trees, learning_rate=learning_rate)
     folder = workspace(spark, output_dir)
-    chosen = tree_learner(learner, final, max_trees=max_trees, learning_rate=learning_rate)
-    return _train_and_save(card_examples(stored_features(spark, data_dir, folder), Folds(folds)), chosen, pooled_rmse, folder)
+    examples = card_examples(stored_features(spark, data_dir, folder), Folds(folds))
+    return _train_and_save(examples, chosen, pooled_rmse, folder)
 
 
+@job
 def scaled_learner_oof_run(
     spark: SparkSession,
     data_dir: str,
@@ -112,10 +99,12 @@ def scaled_learner_oof_run(
 ) -> DataFrame:
     """Run any regressor out of fold on card features that are filled and scaled per fold, reusing stored sets."""
     folder = workspace(spark, output_dir)
-    examples = prepare_fold_sets(card_examples(stored_features(spark, data_dir, folder), Folds(folds)), f"{folder}/scaled")
+    table = stored_features(spark, data_dir, folder)
+    examples = prepare_fold_sets(card_examples(table, Folds(folds)), f"{folder}/scaled")
     return _train_and_save(examples, as_learner(learner), mean_fold_rmse, folder, with_models=False)
 
 
+@job
 def dense_net_oof_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, max_epochs: int = 20
 ) -> DataFrame:
@@ -124,9 +113,11 @@ def dense_net_oof_run(
     examples = card_examples(stored_features(spark, data_dir, folder), Folds(folds), for_net=True)
     training = Training(learning_rate=0.001, batch_rows=256, max_epochs=max_epochs, patience=3)
     learner = NetworkLearner(Network((256, 256), slope=0.2), training)
-    return _train_and_save(prepare_fold_sets(examples, f"{folder}/net"), learner, pooled_rmse, folder, with_models=False)
+    prepared = prepare_fold_sets(examples, f"{folder}/net")
+    return _train_and_save(prepared, learner, pooled_rmse, folder, with_models=False)
 
 
+@job
 def factorization_oof_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, passes: int = 40
 ) -> DataFrame:
@@ -141,13 +132,14 @@ def factorization_oof_run(
     return _train_and_save(examples, learner, pooled_rmse, workspace(spark, output_dir))
 
 
+@job
 def feature_importance_top(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 40, final: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 40, learner: BoostedTrees = TREES
 ) -> DataFrame:
     """The strongest card features with their share of each fold's split gain. All mean importances go to a CSV."""
     folder = workspace(spark, output_dir)
     examples = card_examples(stored_features(spark, data_dir, folder, with_test=False))
-    importances = importance_table(cross_validate(examples, tree_learner("gbt", final)))
-    write_importances(importances, f"{folder}/feature_importance{'_final' * final}")
+    importances = importance_table(cross_validate(examples, learner))
+    write_importances(importances, f"{folder}/feature_importance/{settings_key(learner, examples.folds)}")
     per_fold = importances.where(f"position <= {top}").selectExpr("*", "posexplode(fold_importances)")
     return per_fold.selectExpr("feature", "pos + 1 AS fold", "col AS importance", "mean_importance", "position")

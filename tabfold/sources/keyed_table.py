@@ -43,9 +43,9 @@ class KeyedTable:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def has_applied(self, batch: int) -> bool:
-        """Whether this batch, or a later one, is stored."""
-        return batch <= max(self._live_batches(), default=-1)
+    def last_batch(self) -> int:
+        """The number of the last finished batch; -1 before the first."""
+        return max(self._live_batches(), default=-1)
 
     def read(self) -> DataFrame | None:
         """The table as of the last finished batch; None before the first."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfold.operators.reshape import derive, measure, named, with_prefix
 from tabfold.plans.features.card_merchant import PAIR_KEYS
 from tabfold.plans.features.purchase_rows import HIST, clean_purchases
+from tabfold.plans.registry import job
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.storage import workspace
 
@@ -41,13 +42,13 @@ def _merged(load: DataFrame, stored: DataFrame) -> DataFrame:
     Summed squared and cubed deviations are merged by the pairwise formulas of Pébay (2008), which stay accurate
     where sums of raw powers would cancel.
     """
+    gap = "try_divide(purchase_amount_sum, amounts) - try_divide(old_purchase_amount_sum, old_amounts)"
     both = derive(
         load.join(with_prefix(stored, "old_", ["card_id"]), "card_id", "left"),
         {
             "a": "double(coalesce(old_amounts, 0))",
             "b": "double(amounts)",
-            "step": """coalesce((try_divide(purchase_amount_sum, amounts) - try_divide(old_purchase_amount_sum, old_amounts))
-                                / greatest(amounts + old_amounts, 1), 0)""",
+            "step": f"coalesce(try_divide({gap}, amounts + old_amounts), 0)",
         },
     )
     merged = {
@@ -78,13 +79,14 @@ class CardRefresh:
 
     def apply(self, purchases: DataFrame, load: int) -> None:
         """Merge one load in. Loads are numbered in ascending order, and one that was applied is skipped."""
-        if self._cards.has_applied(load):
+        if load <= self._cards.last_batch():
             return
         rows = derive(clean_purchases(purchases), {"load": str(load)})
         pairs = KeyedTable(self.spark, f"{self.folder}/pairs", PAIR_KEYS)
         pairs.insert_new(rows.select(*PAIR_KEYS).distinct(), load)
         discovered = measure(pairs.changed_by(load).groupBy("card_id"), {"merchant_id_nunique": "count(1)"})
-        figures = measure(rows.groupBy("card_id"), {name: figure for name, (figure, _) in _FIGURES.items()} | _DEVIATIONS)
+        aggregates = {name: figure for name, (figure, _) in _FIGURES.items()} | _DEVIATIONS
+        figures = measure(rows.groupBy("card_id"), aggregates)
         changes = figures.join(discovered, "card_id", "left").fillna(0, "merchant_id_nunique")
         stored = self._cards.read()
         self._cards.upsert(changes if stored is None else _merged(changes, stored), load)
@@ -99,12 +101,13 @@ class CardRefresh:
         return stored.selectExpr(
             *("card_id", "card_id_size", "merchant_id_nunique", "purchase_amount_sum"),
             "try_divide(purchase_amount_sum, amounts) AS purchase_amount_mean",
-            f"CASE WHEN amounts < 2 THEN NULL WHEN {flat} THEN 0 ELSE squares / (amounts - 1) END AS purchase_amount_var",
-            f"CASE WHEN amounts < 3 THEN NULL WHEN {flat} THEN 0 ELSE {skew} END AS purchase_amount_skew",
+            f"IF(amounts < 2, NULL, IF({flat}, 0, squares / (amounts - 1))) AS purchase_amount_var",
+            f"IF(amounts < 3, NULL, IF({flat}, 0, {skew})) AS purchase_amount_skew",
             *("purchase_date_min", "purchase_date_max", "first_load", "last_load"),
         )
 
 
+@job
 def incremental_card_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build card features from the older history, then merge in its last two months one after the other."""
     refresh = CardRefresh(spark, f"{workspace(spark, output_dir)}/refreshed_cards")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfold.learning.scorer import Scorer
 from tabfold.operators.metrics import rmse
 from tabfold.operators.reshape import measure
+from tabfold.plans.registry import job
 from tabfold.plans.runs.scores import read_labels
 from tabfold.plans.training.wide_models import fit_linear_scorer
 from tabfold.sources.runs import oof_values
@@ -29,6 +30,7 @@ def running_errors(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_run_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each run's error current while its out-of-fold predictions arrive, ignoring rows delivered again."""
     folder = f"{workspace(spark, output_dir)}/run_errors"
@@ -36,6 +38,7 @@ def stream_run_rmse(spark: SparkSession, data_dir: str, output_dir: str | None =
     return upsert_stream(running_errors(predictions, read_labels(spark, data_dir)), ["datapath"], folder)
 
 
+@job
 def stream_score_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the wide test rows as they arrive with saved scaling figures and fold models, trained first if absent."""
     root = workspace(spark, output_dir)

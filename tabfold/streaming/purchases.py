@@ -10,6 +10,7 @@ from tabfold.operators.skew import Lookup
 from tabfold.plans.features.card_merchant import lifetime_value
 from tabfold.plans.features.merchants import PREFIX, clean_merchants
 from tabfold.plans.features.purchase_rows import HIST, NEW, PERIODS, clean_purchases, describe_purchases
+from tabfold.plans.registry import job
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.storage import workspace
 from tabfold.sources.tables import read_table
@@ -35,7 +36,8 @@ def enrich_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
         f"{PREFIX}most_recent_sales_range AS merchant_sales_range",
         f"{PREFIX}avg_sales_lag3ratio AS merchant_sales_ratio",
     )
-    own = ["card_id", "merchant_id", "purchase_date", "purchase_amount", "installments", "price", "month_diff", "duration"]
+    own = ["card_id", "merchant_id", "purchase_date", "purchase_amount", "installments"]
+    own += ["price", "month_diff", "duration"]
     described = describe_purchases(clean_purchases(purchases))
     return Lookup.of(listings).attach_to(described, ["merchant_id"]).selectExpr(*own, *listings.columns[1:])
 
@@ -68,6 +70,7 @@ def roll_up_stream(purchases: DataFrame, keys: list[str], folder: str) -> DataFr
     return summaries.read()
 
 
+@job
 def stream_txn_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean new purchases as they arrive, add row and merchant features, and append them to a table exactly once."""
     folder = f"{workspace(spark, output_dir)}/enriched_purchases"
@@ -75,6 +78,7 @@ def stream_txn_enrich(spark: SparkSession, data_dir: str, output_dir: str | None
     return append_stream(enrich_purchases(purchases, read_table(spark, data_dir, "merchants")), folder)
 
 
+@job
 def stream_card_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each card's purchase statistics current in a keyed table while its history streams in."""
     folder = f"{workspace(spark, output_dir)}/card_statistics"
@@ -82,6 +86,7 @@ def stream_card_aggregates(spark: SparkSession, data_dir: str, output_dir: str |
     return upsert_stream(running_card_statistics(purchases), ["card_id"], folder)
 
 
+@job
 def stream_card_merchant_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the summary per merchant, and then per card, current while both periods' purchases stream in."""
     folder = f"{workspace(spark, output_dir)}/merchant_rollup"
