@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfold.functions.hashing import hash_fold, random_order
-from tabfold.functions.literals import array_of
+from tabfold.functions.literals import literal_array
 from tabfold.operators.columns import summarise_cells
 from tabfold.operators.reshape import derive, melt, packed
 from tabfold.operators.scaling import Scale, scaled_array
@@ -32,19 +32,20 @@ _PARALLEL_FITS = 4
 class Folds:
     """How labelled rows fall into folds.
 
-    ``dealt`` gives equal sizes and ``stratified`` equal sizes per label. ``hashed`` gives nearly equal sizes, and a
-    row keeps its fold when other rows come or go.
+    ``dealt`` gives equal sizes and ``stratified`` equal sizes per ``stratum``, an expression of the label. ``hashed``
+    gives nearly equal sizes, and a row keeps its fold when other rows come or go.
     """
 
     count: int = 5
     seed: int = 42
     method: Literal["dealt", "stratified", "hashed"] = "dealt"
+    stratum: str = "label"
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``fold`` to rows with a ``label`` column; it is null where the label is."""
         if self.method == "hashed":
             return derive(rows, {"fold": f"IF(label IS NULL, NULL, {hash_fold(key, self.count, self.seed)})"})
-        stratify = {"dealt": None, "stratified": "label"}[self.method]
+        stratify = {"dealt": None, "stratified": self.stratum}[self.method]
         dealt = deal_folds(rows.where("label IS NOT NULL").select(key, "label"), key, self.count, self.seed, stratify)
         return rows.join(dealt.drop("label"), key, "left")
 
@@ -86,10 +87,19 @@ class Examples:
 
     def only(self, names: Sequence[str]) -> Examples:
         """Only some of the features, in the same folds."""
+        if list(_at_least_one(names)) == self.names:
+            return self
         places = [self.names.index(name) for name in names]
-        rows = derive(self.rows, {"features": array_of(f"features[{place}]" for place in places)})
+        rows = derive(self.rows, {"features": f"transform({literal_array(places, 'int')}, place -> features[place])"})
         return replace(self, rows=rows, names=list(names), scales=self.scales and [self.scales[i] for i in places])
 
+    def varying(self, also_unlabelled: bool = False) -> Examples:
+        """Without the features that are constant among the labelled rows or, if asked, among the others."""
+        rows = self.rows if also_unlabelled else self.labelled
+        summaries = summarise_cells(melt(rows, "features", "fold IS NULL AS unlabelled"), ["unlabelled"])
+        constant = {column_no for (_, column_no), summary in summaries.items() if not summary.varies}
+        return self.only([name for column_no, name in enumerate(self.names) if column_no not in constant])
+
     def standardised(self) -> Examples:
         """The features standardised by the labelled rows' finite values, with gaps at 0."""
         summaries = summarise_cells(melt(self.labelled, "features"))
@@ -105,6 +115,12 @@ class Examples:
         return replace(self, rows=with_class_weights(self.rows.drop("weight"), "label", "weight"))
 
 
+def _at_least_one(names: Sequence[str]) -> Sequence[str]:
+    if not names:
+        raise ValueError("there is no usable feature to learn from")
+    return names
+
+
 def _tasks_for_memory(count: int, width: int) -> int:
     return max(1, math.ceil(count * (width + _VALUES_PER_ROW_OVERHEAD) / _MOST_VALUES_PER_TASK))
 
@@ -118,9 +134,7 @@ def lay_out(rows: DataFrame, key: str, count: int, width: int) -> DataFrame:
 
 def make_examples(table: DataFrame, key: str, names: Sequence[str], label: str, folds: Folds = Folds()) -> Examples:
     """Pack the named columns of a uniquely keyed table and assign folds, once for any number of learners."""
-    if not names:
-        raise ValueError("there is no usable feature to learn from")
-    rows = table.selectExpr(key, f"double({label}) AS label", f"{packed(names)} AS features")
+    rows = table.selectExpr(key, f"double({label}) AS label", f"{packed(_at_least_one(names))} AS features")
     size = table.count()
     stored = lay_out(folds.assign(rows, key), key, size, len(names))
     return Examples(derive(stored, {"weight": "1D", "model_no": str(EVERY_MODEL)}), key, list(names), folds, size)

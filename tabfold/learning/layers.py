@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,11 +21,18 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * z))
 
 
-# Each loss of an output z against a target y, with its derivative by z. For cross-entropy, z is the log-odds.
+class Loss(NamedTuple):
+    """A loss of an output z against a target y, and its derivative by z."""
+
+    value: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    derivative: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+# For cross-entropy, z is the log-odds.
 LOSSES = {
-    "mse": (lambda z, y: (z - y) ** 2, lambda z, y: 2 * (z - y)),
-    "mae": (lambda z, y: np.abs(z - y), lambda z, y: np.sign(z - y)),
-    "bce": (lambda z, y: np.logaddexp(0, z) - y * z, lambda z, y: sigmoid(z) - y),
+    "mse": Loss(lambda z, y: (z - y) ** 2, lambda z, y: 2 * (z - y)),
+    "mae": Loss(lambda z, y: np.abs(z - y), lambda z, y: np.sign(z - y)),
+    "bce": Loss(lambda z, y: np.logaddexp(0, z) - y * z, lambda z, y: sigmoid(z) - y),
 }
 
 
@@ -75,3 +84,24 @@ class Network:
                 passed = (error @ weights[2 * layer].T).reshape(below.shape)
                 error = passed * np.maximum(below > 0, np.float32(self.slope))
         return found
+
+
+class Descent:
+    """Gradient steps with weight decay on a copy of some weights: plain ones, or by Adam (Kingma and Ba, 2015)."""
+
+    def __init__(self, weights: Weights, rate: float, decay: float, adam: bool):
+        self.weights = [part.copy() for part in weights]
+        self._rate, self._decay, self._adam, self._steps = rate, decay, adam, 0
+        self._moments = [np.zeros((2, *part.shape), part.dtype) for part in weights]
+
+    def step(self, gradients: Weights) -> None:
+        """Move the weights against the gradients."""
+        self._steps += 1
+        for value, gradient, (mean, square) in zip(self.weights, gradients, self._moments):
+            direction, rate = gradient + self._decay * value, self._rate
+            if self._adam:
+                mean += 0.1 * (direction - mean)
+                square += 0.001 * (direction * direction - square)
+                direction = mean / (np.sqrt(square) + 1e-8)
+                rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+            value -= rate * direction

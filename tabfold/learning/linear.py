@@ -72,26 +72,6 @@ def fold_moments(examples: Examples) -> list[tuple[Moments, Moments]]:
     return [(of_model(model_no, False), of_model(model_no, True)) for model_no in range(folds)]
 
 
-def solve_ridge(moments: Moments, columns: Sequence[int], penalty: float) -> tuple[np.ndarray, float]:
-    """The coefficients and free intercept with the least squared errors plus ``penalty`` times squared coefficients."""
-    if not np.isfinite(moments.scatter).all():
-        raise ValueError("a linear model needs finite features; fill the gaps first")
-    system = moments.scatter[np.ix_(columns, columns)] + penalty * np.eye(len(columns))
-    products = moments.scatter[columns, -1]
-    coefficients = np.linalg.solve(system, products) if penalty else np.linalg.lstsq(system, products)[0]
-    return coefficients, float(moments.mean[-1] - moments.mean[columns] @ coefficients)
-
-
-def held_out_rmse(fitting: Moments, held_out: Moments, columns: Sequence[int], penalty: float) -> float | None:
-    """The RMSE on one set of rows of a ridge model fitted on another, without another look at the rows."""
-    if not (fitting.rows and held_out.rows):
-        return None
-    coefficients, intercept = solve_ridge(fitting, columns, penalty)
-    used, error = [*columns, -1], np.append(coefficients, -1.0)
-    bias = held_out.mean[used] @ error + intercept
-    return math.sqrt(max(error @ held_out.scatter[np.ix_(used, used)] @ error / held_out.rows, 0) + bias * bias)
-
-
 @dataclass(frozen=True)
 class LinearModels:
     """One row of coefficients and one intercept per fold."""
@@ -128,11 +108,26 @@ class Ridge:
         """The penalties."""
         return {"penalty": self.penalty, "penalty_per_row": self.penalty_per_row}
 
+    def solve(self, moments: Moments, columns: Sequence[int]) -> tuple[np.ndarray, float]:
+        """The coefficients of some columns, and the free intercept, with the least penalised squared error."""
+        if not np.isfinite(moments.scatter).all():
+            raise ValueError("a linear model needs finite features; fill the gaps first")
+        penalty = self.penalty + self.penalty_per_row * moments.rows
+        system = moments.scatter[np.ix_(columns, columns)] + penalty * np.eye(len(columns))
+        products = moments.scatter[columns, -1]
+        coefficients = np.linalg.solve(system, products) if penalty else np.linalg.lstsq(system, products)[0]
+        return coefficients, float(moments.mean[-1] - moments.mean[columns] @ coefficients)
+
+    def held_out_rmse(self, fitting: Moments, held_out: Moments, columns: Sequence[int]) -> float | None:
+        """The RMSE on one set of rows of a model fitted on another, without another look at the rows."""
+        if not (fitting.rows and held_out.rows):
+            return None
+        coefficients, intercept = self.solve(fitting, columns)
+        used, error = [*columns, -1], np.append(coefficients, -1.0)
+        bias = held_out.mean[used] @ error + intercept
+        return math.sqrt(max(error @ held_out.scatter[np.ix_(used, used)] @ error / held_out.rows, 0) + bias * bias)
+
     def fit(self, examples: Examples) -> LinearModels:
         """Fit all folds from one pass."""
-        columns = list(range(len(examples.names)))
-        fits = [
-            solve_ridge(fitting, columns, self.penalty + self.penalty_per_row * fitting.rows)
-            for fitting, _ in fold_moments(examples)
-        ]
+        fits = [self.solve(fitting, list(range(len(examples.names)))) for fitting, _ in fold_moments(examples)]
         return LinearModels([coefficients.tolist() for coefficients, _ in fits], [intercept for _, intercept in fits])

@@ -14,15 +14,14 @@ from tabfold.learning.examples import EVERY_MODEL, Examples, lay_out
 from tabfold.learning.layers import Network, Weights, sigmoid
 from tabfold.operators.matrices import map_rows
 from tabfold.operators.metrics import roc_auc
-from tabfold.operators.reshape import melt, named
+from tabfold.operators.reshape import derive, melt
 from tabfold.sources.storage import read_json, write_json
 
 
-def hold_out_rows(table: DataFrame, key: str, features: str, width: int, label: str, held_out: str) -> DataFrame:
-    """Rows for training a single network, model 0, that is judged where the condition ``held_out`` is true."""
-    columns = {"features": features, "label": f"double({label})", "fold": f"IF({held_out}, 0, 1)"}
-    rows = table.selectExpr(key, *named(columns))
-    return lay_out(rows, key, table.count(), width).selectExpr("*", "1D AS weight", f"{EVERY_MODEL} AS model_no")
+def hold_out_rows(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Store rows with ``features``, ``label`` and a ``held_out`` flag for training a single network, model 0."""
+    roles = {"fold": "IF(held_out, 0, 1)", "weight": "1D", "model_no": str(EVERY_MODEL)}
+    return derive(lay_out(rows, key, rows.count(), width), roles)
 
 
 def held_out_aucs(rows: DataFrame, network: Network, histories: Sequence[History]) -> dict[tuple[int, int], float]:

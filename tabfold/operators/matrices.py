@@ -65,9 +65,12 @@ def reduce_partitions(
         filled = (batch for batch in batches if batch.num_rows)
         yield as_batch(summarise({name: _to_numpy(batch[name]) for name in batch.schema.names} for batch in filled))
 
+    def combined(group: pa.Table) -> T:
+        in_order = np.argsort(group["part"].to_numpy())
+        return reduce(combine, (pickle.loads(group["summary"][row].as_buffer()) for row in in_order))
+
     def combine_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        in_order = group.sort_by("part")["summary"].to_pylist()
-        return pa.table(as_batch(reduce(combine, map(pickle.loads, in_order)))).append_column("part", [[key[0]]])
+        return pa.table(as_batch(combined(group))).append_column("part", [[key[0]]])
 
     parts = rows.rdd.getNumPartitions()
     summaries = rows.mapInArrow(summarise_partition, "summary binary")
@@ -76,5 +79,5 @@ def reduce_partitions(
         groups = summaries.selectExpr("*", f"part div {_FAN_IN} AS parent").groupBy("parent")
         summaries = groups.applyInArrow(combine_group, "summary binary, part bigint")
         parts = math.ceil(parts / _FAN_IN)
-    last = [pickle.loads(row.summary) for row in sorted(summaries.collect(), key=lambda row: row.part)]
-    return reduce(combine, last) if last else None
+    last = summaries.toArrow()
+    return combined(last) if len(last) else None

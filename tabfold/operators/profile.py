@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampN
 
 from tabfold.functions.literals import literal_array, quoted
 from tabfold.functions.numeric import finite, ratio
+from tabfold.operators.aggregate import pooled_moments
 from tabfold.operators.ranking import quantiles_of_counts
 from tabfold.operators.reshape import derive, measure, union_all, unpacked
 from tabfold.session import small_table
@@ -74,23 +75,20 @@ def preview(rows: DataFrame, size: int = 5) -> DataFrame:
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: the missing share, exact distinct count (missing counts as a value) and exact statistics."""
     columns = _Columns.of(tables)
-    cells = columns.cells()
-    counts = checkpointed(measure(cells.groupBy("column_no", *_VALUE), {"occurrences": "count(1)"}))
+    counts = checkpointed(measure(columns.cells().groupBy("column_no", *_VALUE), {"occurrences": "count(1)"}))
     tallies = measure(
         counts.groupBy("column_no"),
         {
             "row_count": "sum(occurrences)",
             "distinct_count": "count(1)",
             "value_count": f"sum(IF({_PRESENT}, occurrences, 0))",
+            **pooled_moments("IF(value IS NULL, 0, occurrences)", "value", "0D"),
+            "min_value": "min(value)",
+            "max_value": "max(value)",
         },
     )
-    moments = measure(
-        cells.where("value IS NOT NULL").groupBy("column_no"),
-        {"mean": "avg(value)", "std": "stddev_samp(value)", "min_value": "min(value)", "max_value": "max(value)"},
-    )
     numbers = counts.where("value IS NOT NULL").select("column_no", "value", "occurrences")
-    quartiles = quantiles_of_counts(numbers, ["column_no"], list(QUARTILES.values()))
-    figures = tallies.join(moments, "column_no", "left").join(quartiles, "column_no", "left")
+    figures = tallies.join(quantiles_of_counts(numbers, ["column_no"], list(QUARTILES.values())), "column_no", "left")
     return (
         columns.labelled(figures)
         .fillna(0, ["row_count", "distinct_count", "value_count"])

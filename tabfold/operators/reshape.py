@@ -68,10 +68,15 @@ def gather(rows: DataFrame, bundles: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.selectExpr(*named({n: packed(bundles[n]) if n in bundles else quoted(n) for n in outputs}))
 
 
-def spread(rows: DataFrame, keys: Sequence[str], array: str, outputs: Mapping[str, str]) -> DataFrame:
-    """One row per key. Each ``output: condition`` holds the array of the key's one row that meets it, or null."""
-    picks = {output: f"first({array}) FILTER (WHERE {condition})" for output, condition in outputs.items()}
-    return measure(rows.groupBy(*keys), picks)
+def spread(rows: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], array: str) -> DataFrame:
+    """Pivot an array expression: from a row per key and value of ``column`` to a column per value, null if absent.
+
+    ``values`` lists all that occur, so with just one there is nothing to combine.
+    """
+    cells = rows.selectExpr(*keys, column, f"{array} AS _array")
+    if len(values) == 1:
+        return cells.selectExpr(*keys, f"_array AS {quoted(values[0])}")
+    return measure(cells.groupBy(*keys), {x: f"first(_array) FILTER (WHERE {column} = {literal(x)})" for x in values})
 
 
 def melt(rows: DataFrame, array: str, *keep: str) -> DataFrame:

@@ -71,12 +71,11 @@ class KeySplit:
         return ordinary.union(plan(*(table.where(is_hot) for table in tables)))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int]) -> DataFrame:
     """An inner or left shuffle join that deals each hot key of ``rows`` over several tasks.
 
     Only the hot keys' rows of ``other`` are repeated. The salt is the input partition, so identical rows split too.
     """
-    hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(other, list(keys), how)
     tasks = _tasks_of_key(keys, hot)
@@ -111,12 +110,15 @@ class Lookup:
         """Some rows and columns of this lookup, which need no measuring of their own."""
         return Lookup(self.table.where(condition).selectExpr(*expressions), self.small)
 
-    def attach_to(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def attach_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", sampled: DataFrame | None = None
+    ) -> DataFrame:
         """Join by broadcast if the table is small, and otherwise by a salted shuffle.
 
-        A stream cannot be sampled ahead of time; its hot keys are left to adaptive execution.
+        Hot keys are looked for in ``sampled`` where that is cheaper to read than ``rows``. A stream cannot be sampled
+        ahead of time; its hot keys are left to adaptive execution.
         """
         if self.small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        large = self.table.hint("merge")
-        return rows.join(large, list(keys), how) if rows.isStreaming else salted_join(rows, large, keys, how)
+        hot = {} if rows.isStreaming else hot_keys(rows if sampled is None else sampled, keys)
+        return salted_join(rows, self.table.hint("merge"), keys, how, hot)

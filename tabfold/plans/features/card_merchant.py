@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.dates import days_between, days_until, epoch_seconds
@@ -19,6 +21,7 @@ from tabfold.plans.features.purchase_rows import (
     read_all_purchases,
 )
 from tabfold.plans.registry import job
+from tabfold.sources.storage import kept_if_asked
 
 PAIR_KEYS = ["card_id", "merchant_id"]
 
@@ -38,8 +41,8 @@ PAIR_SPEC = AggSpec(
 RECENCY_COLUMNS = [f"purchase_date_{name}" for name in ("diff", "average", "uptonow", "uptomin")]
 PAIR_COLUMNS = [*PAIR_SPEC.outputs, "clv", *RECENCY_COLUMNS]
 
-# The ways to look at one pair statistic. The last two are null unless the merchant occurs in both periods.
-_VIEWS = {"hist": "hist", "new": "new", "sum": "new + hist", "ratio": ratio("new", "hist")}
+# The ways to compare one pair statistic between the periods; null unless the merchant occurs in both.
+_COMPARISONS = {"sum": "new + hist", "ratio": ratio("new", "hist")}
 _ACROSS_MERCHANTS = ("mean", "std")
 
 
@@ -63,21 +66,27 @@ def summarise_pairs(purchases: DataFrame) -> DataFrame:
     return with_value_and_recency(aggregate(described, ["source", *PAIR_KEYS], PAIR_SPEC), "subsector_id_count")
 
 
-def roll_up_pairs(pairs: DataFrame) -> DataFrame:
-    """Per card, the mean and deviation across its merchants of every view of every pair statistic.
+def roll_up_pairs(pairs: DataFrame, periods: Sequence[Period] = PERIODS, comparisons_only: bool = False) -> DataFrame:
+    """Per card, the mean and deviation across its merchants of every pair statistic, per period and compared.
 
     They are held in one array column, which ``rollup_columns`` and ``comparison_columns`` know how to read.
     """
-    merchants = spread(pairs, PAIR_KEYS, packed(PAIR_COLUMNS), {period.name: period.is_source for period in PERIODS})
-    places = merchants.selectExpr("*", f"explode(sequence(0, {len(PAIR_COLUMNS) - 1})) AS column_no")
-    cells = derive(places, {period.name: f"{period.name}[column_no]" for period in PERIODS})
-    figures = {f"{view}_{s}": finite(STATISTICS[s].of(x)) for view, x in _VIEWS.items() for s in _ACROSS_MERCHANTS}
-    counts = {f"{period.name}_count": f"count({period.name})" for period in PERIODS}
+    names = [period.name for period in periods]
+    own = [] if comparisons_only else names
+    views = dict(zip(own, own)) | (_COMPARISONS if len(periods) > 1 else {})
+    figures = {f"{view}_{s}": finite(STATISTICS[s].of(x)) for view, x in views.items() for s in _ACROSS_MERCHANTS}
+    counts = {f"{name}_count": f"count({name})" for name in own}
+
+    # A merchant that adds to no figure still gives one cell, so that its card gets a row.
+    adds = "hist IS NOT NULL AND new IS NOT NULL" if comparisons_only else "TRUE"
+    merchants = spread(pairs, PAIR_KEYS, "source", names, packed(PAIR_COLUMNS))
+    places = merchants.selectExpr("*", f"explode(IF({adds}, sequence(0, {len(PAIR_COLUMNS) - 1}), array(0))) column_no")
+    cells = derive(places, {name: f"{name}[column_no]" for name in names})
     return aggregate_melted(cells, ["card_id"], figures | counts, "across_merchants")
 
 
 def _rolled_up(name: str, view: str, statistic: str) -> str:
-    return f"across_merchants[{PAIR_COLUMNS.index(name)}].{view}_{statistic}"
+    return f"get(across_merchants, {PAIR_COLUMNS.index(name)}).{view}_{statistic}"
 
 
 def merchant_count(period: Period) -> str:
@@ -102,7 +111,7 @@ def comparison_columns(*names: str) -> dict[str, str]:
 
 def compare_periods(purchases: DataFrame) -> DataFrame:
     """The 112 comparison features of every buying card, one column each; null without a merchant in both periods."""
-    rolled_up = per_card(purchases, lambda rows: roll_up_pairs(summarise_pairs(rows)))
+    rolled_up = per_card(purchases, lambda rows: roll_up_pairs(summarise_pairs(rows), comparisons_only=True))
     return rolled_up.selectExpr("card_id", *named(comparison_columns(*PAIR_COLUMNS)))
 
 
@@ -113,10 +122,12 @@ def card_merchant_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def hist_new_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def hist_new_pair_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How every buying card's new purchases compare with its earlier ones at the same merchants.
 
-    Each array holds the mean and deviation of new plus earlier, then those of new over earlier.
+    Each array holds the mean and deviation of new plus earlier, then those of new over earlier. ``output_dir`` gets
+    the same features with one column each.
     """
     bundles = {f"pair_{name}": list(comparison_columns(name)) for name in PAIR_COLUMNS}
-    return gather(compare_periods(read_all_purchases(spark, data_dir)), bundles)
+    features = compare_periods(read_all_purchases(spark, data_dir))
+    return gather(kept_if_asked(features, output_dir, "pair_features"), bundles)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,7 @@ from tabfold.functions.literals import array_of
 from tabfold.functions.numeric import finite
 from tabfold.operators.aggregate import SMALL_NUNIQUE, AggSpec, CategoryStatistics, aggregate
 from tabfold.operators.encoding import fit_indicators, indicator_columns
-from tabfold.operators.reshape import derive, gather, named, spread
+from tabfold.operators.reshape import derive, gather, named, spread, with_prefix
 from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import (
     RECENCY_COLUMNS,
@@ -31,9 +31,11 @@ from tabfold.plans.features.purchase_rows import (
     amounts_by_category,
     clean_purchases,
     describe_purchases,
+    per_card,
 )
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
+from tabfold.sources.storage import kept_if_asked, write_table
 
 _MEAN = ("mean",)
 _CALENDAR = (SMALL_NUNIQUE, "mean", "min", "max")
@@ -73,42 +75,44 @@ CARD_SPECS = {HIST: _HIST_SPEC, NEW: _NEW_SPEC}
 _TRADE_CODE_SPEC = AggSpec(dict.fromkeys(("subsector_id", "merchant_category_id"), ("nunique",)))
 
 
-def by_period(aggregates: DataFrame, label: str) -> tuple[DataFrame, dict[str, str]]:
+def by_period(
+    aggregates: DataFrame, label: str, periods: Sequence[Period] = PERIODS
+) -> tuple[DataFrame, dict[str, str]]:
     """Turn a row per card and period into a row per card, with the expressions that read ``PERIOD_column`` from it.
 
     The figures travel as one array per period, because every join and sort of hundreds of columns is slow.
     """
     figures = [(name, kind) for name, kind in aggregates.dtypes if name not in ("card_id", "source")]
     own = array_of(finite(f"double({name})") for name, _ in figures)
-    packed = aggregates.selectExpr("card_id", "source", f"{own} AS own")
-    table = spread(packed, ["card_id"], "own", {f"{period.name}_{label}": period.is_source for period in PERIODS})
-    return table, {
-        f"{period.name}_{name}": f"CAST({period.name}_{label}[{i}] AS {kind})"
-        for period in PERIODS
+    table = spread(aggregates, ["card_id"], "source", [period.name for period in periods], own)
+    return with_prefix(table, f"{label}_", ["card_id"]), {
+        f"{period.name}_{name}": f"CAST({label}_{period.name}[{i}] AS {kind})"
+        for period in periods
         for i, (name, kind) in enumerate(figures)
     }
 
 
 @dataclass(frozen=True)
 class PurchaseFeatures:
-    """What has to be known about all purchases before each card can be summarised on its own.
+    """What has to be known about all purchases of some periods before each card can be summarised on its own.
 
     With ``plan_flags``, the payment plan is described by the share of each plan instead of its mean code.
     """
 
+    periods: Sequence[Period]
     amounts: CategoryStatistics
     split: KeySplit
     plan_flags: Mapping[str, str] | None
 
     @classmethod
-    def fit(cls, purchases: DataFrame, onehot: bool = False) -> PurchaseFeatures:
+    def fit(cls, purchases: DataFrame, periods: Sequence[Period] = PERIODS, onehot: bool = False) -> PurchaseFeatures:
         """Take the table-wide figures from raw purchases; each needs only a few columns."""
 
         def plan_flags() -> dict[str, str] | None:
             return indicator_columns(fit_indicators(clean_purchases(purchases), ["category_3"])) if onehot else None
 
         fits = [partial(amounts_by_category, purchases), partial(KeySplit.of, purchases, "card_id"), plan_flags]
-        return cls(*concurrently(purchases.sparkSession, fits))
+        return cls(periods, *concurrently(purchases.sparkSession, fits))
 
     def _spec(self, period: Period) -> AggSpec:
         if self.plan_flags is None:
@@ -125,21 +129,21 @@ class PurchaseFeatures:
         """One row per card of the raw purchases, with the expression that reads each feature from it."""
         keys = ["card_id", "source"]
         rows = derive(self.amounts.attach_to(clean_purchases(purchases), "purchase"), self.plan_flags or {})
-        spec = (self._spec(HIST) + self._spec(NEW)) | dict.fromkeys([*_TRADE_CODE_SPEC, "merchant_id"], ())
+        spec = sum(map(self._spec, self.periods), AggSpec({})) | dict.fromkeys([*_TRADE_CODE_SPEC, "merchant_id"], ())
         statistics = with_value_and_recency(aggregate(describe_purchases(rows), keys, spec), "card_id_size")
-        own, columns = by_period(statistics, "own")
-        trades, trade_columns = by_period(aggregate(purchases, keys, _TRADE_CODE_SPEC), "trades")
-        for period in PERIODS:
+        own, columns = by_period(statistics, "own", self.periods)
+        trades, trade_columns = by_period(aggregate(purchases, keys, _TRADE_CODE_SPEC), "trades", self.periods)
+        for period in self.periods:
             rolled_up = rollup_columns(period, "mean") | rollup_columns(period, "std")
             rolled_up["merchant_id_nunique"] = merchant_count(period)
             columns |= {f"{period.name}_{name}": expression for name, expression in rolled_up.items()}
-        table = own.join(trades, "card_id").join(roll_up_pairs(summarise_pairs(purchases)), "card_id")
+        table = own.join(trades, "card_id").join(roll_up_pairs(summarise_pairs(purchases), self.periods), "card_id")
         return table, columns | trade_columns
 
 
 def period_features(purchases: DataFrame, period: Period) -> DataFrame:
     """One row per card and one column per feature, from one period's raw purchases."""
-    features = PurchaseFeatures.fit(purchases)
+    features = PurchaseFeatures.fit(purchases, [period])
 
     def unpack(rows: DataFrame) -> DataFrame:
         table, columns = features.summarise(rows)
@@ -163,13 +167,26 @@ def _bundled(features: DataFrame, period: Period) -> DataFrame:
     return gather(features.toDF(*(name.removeprefix(f"{period.name}_") for name in features.columns)), bundles)
 
 
+def _period_job(spark: SparkSession, data_dir: str, output_dir: str | None, period: Period) -> DataFrame:
+    purchases = period.read(spark, data_dir)
+    if output_dir:
+        write_table(per_card(purchases, summarise_pairs), f"{output_dir}/{period.name}_card_merchants")
+    return _bundled(kept_if_asked(period_features(purchases, period), output_dir, f"{period.name}_features"), period)
+
+
 @job
-def hist_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """137 features per card from its history: amounts, calendar, holidays, a merchant summary and recency."""
-    return _bundled(period_features(HIST.read(spark, data_dir), HIST), HIST)
+def hist_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """137 features per card from its history: amounts, calendar, holidays, a merchant summary and recency.
+
+    ``output_dir`` gets them with one column each, and the per-card-and-merchant table for later jobs.
+    """
+    return _period_job(spark, data_dir, output_dir, HIST)
 
 
 @job
-def new_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """129 features per card from the purchases after its cut-off month."""
-    return _bundled(period_features(NEW.read(spark, data_dir), NEW), NEW)
+def new_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """129 features per card from the purchases after its cut-off month.
+
+    ``output_dir`` gets them with one column each, and the per-card-and-merchant table for later jobs.
+    """
+    return _period_job(spark, data_dir, output_dir, NEW)

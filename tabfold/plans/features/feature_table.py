@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfold.functions.dates import days_between, epoch_seconds
 from tabfold.functions.numeric import finite, ratio
 from tabfold.operators.aggregate import AggSpec, aggregate
-from tabfold.operators.columns import numeric_columns, varying_columns
 from tabfold.operators.reshape import derive, gather, named, with_prefix
 from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import PAIR_COLUMNS, comparison_columns, with_value_and_recency
@@ -105,7 +104,7 @@ def build_feature_table(
     profile.
     """
     describe_cards = onehot_card_features if onehot else card_features
-    fits = [partial(describe_cards, cards), partial(PurchaseFeatures.fit, purchases, onehot)]
+    fits = [partial(describe_cards, cards), partial(PurchaseFeatures.fit, purchases, onehot=onehot)]
     cards, features = concurrently(cards.sparkSession, fits)
     if merchants is not None:
         cards = _with_merchant_profiles(cards, purchases, merchants)
@@ -141,11 +140,6 @@ def stored_features(
     return stored_table(spark, f"{output_dir}/{name}", build, partition_by=["split"])
 
 
-def model_features(table: DataFrame, also_in_test: bool = False) -> list[str]:
-    """The columns of a feature table that a model may use and that are not constant."""
-    return varying_columns(table, numeric_columns(table, NOT_FEATURES), also_in_test)
-
-
 @job
 def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table; return it with its purchase features gathered into four arrays."""

@@ -79,7 +79,7 @@ def merchant_profile(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
         return cards.selectExpr("source", "card_id", "figures[0].pairings AS paired_rows", *named(outputs))
 
     visits = measure(clean_purchases(purchases).groupBy("source", "card_id", "merchant_id"), {"visits": "count(1)"})
-    return split.run(profile, listings.attach_to(visits, ["merchant_id"]))
+    return split.run(profile, listings.attach_to(visits, ["merchant_id"], sampled=clean_purchases(purchases)))
 
 
 @job

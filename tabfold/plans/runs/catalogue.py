@@ -35,9 +35,11 @@ def export_runs(oof: DataFrame, submissions: DataFrame, folder: str) -> None:
         ("oof", kinds.part("NOT is_plain", "datapath").attach_to(cleaned, ["datapath"], "inner"), patched),
         ("submission", submissions, "value AS target"),
     )
+    # No single job may mark the folder as finished.
+    options = CSV_OPTIONS | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
     for part, rows, value in outputs:
         distinct = rows.selectExpr("datapath", f"'{part}' AS part", "card_id", value).distinct()
-        distinct.write.mode("append").partitionBy("datapath", "part").options(**CSV_OPTIONS).csv(folder)
+        distinct.write.mode("append").partitionBy("datapath", "part").options(**options).csv(folder)
 
 
 def scan_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,10 +17,11 @@ from tabfold.learning.layers import Network
 from tabfold.learning.linear import Ridge
 from tabfold.learning.networks import NetworkLearner
 from tabfold.learning.runs import importance_table, save_run, settings_key, write_importances
+from tabfold.operators.columns import numeric_columns
 from tabfold.operators.encoding import fit_indicators, indicator_columns
 from tabfold.operators.reshape import derive
-from tabfold.plans.features.cards import CODES, IS_OUTLIER
-from tabfold.plans.features.feature_table import model_features, stored_features
+from tabfold.plans.features.cards import CODES, IS_OUTLIER, OUTLIER_BELOW
+from tabfold.plans.features.feature_table import NOT_FEATURES, stored_features
 from tabfold.plans.registry import job
 from tabfold.sources.runs import RunStore
 from tabfold.sources.storage import workspace
@@ -36,10 +37,10 @@ STRONG_RIDGE = Ridge(penalty=100.0, penalty_per_row=0.1)
 
 
 def card_examples(table: DataFrame, folds: Folds = Folds(), label: str = "target", for_net: bool = False) -> Examples:
-    """A feature table as examples, without keys, labels, raw dates and constants."""
+    """A feature table as examples, without keys, labels, raw dates and constants; for a net, constants of test too."""
     if label not in table.columns:
         raise ValueError(f"the feature table has no column {label!r} to learn")
-    return make_examples(table, "card_id", model_features(table, also_in_test=for_net), label, folds)
+    return make_examples(table, "card_id", numeric_columns(table, NOT_FEATURES), label, folds).varying(for_net)
 
 
 def _train_and_save(
@@ -58,15 +59,18 @@ def card_score_run(
     data_dir: str,
     output_dir: str | None = None,
     folds: int = 5,
+    stratified: bool = False,
     onehot: bool = False,
     learner: Learner = TREES,
 ) -> DataFrame:
     """The main job: build the feature table, train boosted trees out of fold, predict the test cards, save the run.
 
-    ``cv_score`` is the mean of the folds' RMSEs.
+    ``cv_score`` is the mean of the folds' RMSEs. ``stratified`` gives every fold the same share of outliers.
     """
     folder = workspace(spark, output_dir)
-    examples = card_examples(stored_features(spark, data_dir, folder, onehot), Folds(folds))
+    folding = Folds(folds, method="stratified", stratum=f"label < {OUTLIER_BELOW}") if stratified else Folds(folds)
+    examples = card_examples(stored_features(spark, data_dir, folder, onehot), folding)
+    learner = replace(learner, name=f"{learner.name}_onehot") if onehot else learner
     return _train_and_save(examples, learner, mean_fold_rmse, folder)
 
 

@@ -137,6 +137,11 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.selectExpr(*(f"`{name}`" for name in rows.columns)) if partition_by else stored
 
 
+def kept_if_asked(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The rows, by way of a stored table if there is an ``output_dir`` to keep it in."""
+    return write_table(rows, f"{output_dir}/{name}", partition_by) if output_dir else rows
+
+
 def stored_table(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
 ) -> DataFrame:
