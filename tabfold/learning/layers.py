@@ -87,7 +87,10 @@ class Network:
 
 
 class Descent:
-    """Gradient steps with weight decay on a copy of some weights: plain ones, or by Adam (Kingma and Ba, 2015)."""
+    """Gradient steps with weight decay on a copy of some weights: plain ones, or by Adam (Kingma and Ba, 2015).
+
+    Every task starts Adam afresh, so its mean is not corrected for starting at zero; that eases into the first steps.
+    """
 
     def __init__(self, weights: Weights, rate: float, decay: float, adam: bool):
         self.weights = [part.copy() for part in weights]
@@ -103,5 +106,5 @@ class Descent:
                 mean += 0.1 * (direction - mean)
                 square += 0.001 * (direction * direction - square)
                 direction = mean / (np.sqrt(square) + 1e-8)
-                rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+                rate *= (1 - 0.999**self._steps) ** 0.5
             value -= rate * direction

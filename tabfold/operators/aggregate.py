@@ -190,7 +190,7 @@ class CategoryStatistics:
         for category in self.categories:
             keys = [*self.within, category]
             outputs = named({f"{prefix}_{category}_{name}": name for name in statistics})
-            rows = self.lookup.part(f"{category} IS NOT NULL", *keys, *outputs).attach_to(rows, keys)
+            rows = self.lookup.where(f"{category} IS NOT NULL").select(*keys, *outputs).attach_to(rows, keys)
         return rows
 
 

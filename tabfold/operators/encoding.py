@@ -82,12 +82,13 @@ def encode_label_means(rows: DataFrame, outputs: Mapping[str, str], label: str,
     )
     totals = Lookup.of(measure(groups, {"_sum": f"sum({label})", "_count": "count(1)"}))
     for column, output in outputs.items():
-        overall = f"{column} IS NOT NULL" + (f" AND {fold} IS NULL" if fold else "")
-        rows = totals.part(overall, column, "_sum", "_count").attach_to(rows, [column])
+        known = totals.where(f"{column} IS NOT NULL")
+        overall = known.where(f"{fold} IS NULL") if fold else known
+        rows = overall.select(column, "_sum", "_count").attach_to(rows, [column])
         mean = ratio("_sum", "_count")
         if fold:
-            own = totals.part(f"{column} IS NOT NULL", column, fold, "_sum AS _own_sum", "_count AS _own_count")
-            rows = own.attach_to(rows, [column, fold])
+            own_fold = known.select(column, fold, "_sum AS _own_sum", "_count AS _own_count")
+            rows = own_fold.attach_to(rows, [column, fold])
             mean = ratio("_sum - coalesce(_own_sum, 0)", "_count - coalesce(_own_count, 0)")
         rows = derive(rows, {output: mean}).drop("_sum", "_count", "_own_sum", "_own_count")
     return rows

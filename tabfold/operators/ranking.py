@@ -53,7 +53,7 @@ def running_totals(counts: DataFrame, groups: Sequence[str], order: str, weight:
         f"sum(_weight) OVER (PARTITION BY {group}) AS total",
     )
     within = f"sum({weight}) OVER (PARTITION BY {group}, _range ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    joined = ranged.join(starts, [*groups, "_range"])
+    joined = ranged.join(starts.hint("shuffle_hash"), [*groups, "_range"])
     return derive(joined, {"below": f"_start + {within} - ({weight})"}).drop("_range", "_start")
 
 
@@ -76,7 +76,7 @@ def average_ranks(cells: DataFrame) -> Lookup:
     low, span = (
         literal_array(by_column[i][figure] if i in by_column else None for i in columns) for figure in ("low", "span")
     )
-    return ranks.part("TRUE", "*", f"try_divide(rank - {low}[column_no], {span}[column_no]) AS unit_rank")
+    return ranks.select("*", f"try_divide(rank - {low}[column_no], {span}[column_no]) AS unit_rank")
 
 
 def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], shares: Sequence[float]) -> DataFrame:

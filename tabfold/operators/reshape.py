@@ -79,6 +79,11 @@ def spread(rows: DataFrame, keys: Sequence[str], column: str, values: Sequence[s
     return measure(cells.groupBy(*keys), {x: f"first(_array) FILTER (WHERE {column} = {literal(x)})" for x in values})
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a table with long arrays out of broadcast joins; Spark's size estimate takes every array for one entry."""
+    return rows.hint("merge")
+
+
 def melt(rows: DataFrame, array: str, *keep: str) -> DataFrame:
     """One ``column_no, value`` row per entry of an array expression.
 

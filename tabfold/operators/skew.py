@@ -106,9 +106,13 @@ class Lookup:
         table = checkpointed(table)
         return cls(table, fits_broadcast(table))
 
-    def part(self, condition: str, *expressions: str) -> Lookup:
-        """Some rows and columns of this lookup, which need no measuring of their own."""
-        return Lookup(self.table.where(condition).selectExpr(*expressions), self.small)
+    def where(self, condition: str) -> Lookup:
+        """Some rows of this lookup, which need no measuring of their own."""
+        return Lookup(self.table.where(condition), self.small)
+
+    def select(self, *expressions: str) -> Lookup:
+        """A few keys and numbers computed from each row of this lookup, which need no measuring either."""
+        return Lookup(self.table.selectExpr(*expressions), self.small)
 
     def attach_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "left", sampled: DataFrame | None = None

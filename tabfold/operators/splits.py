@@ -60,4 +60,4 @@ def with_class_weights(rows: DataFrame, label: str, output: str = "class_weight"
     """Weigh each labelled row by the number of labelled rows over the number with its label."""
     sizes = Lookup.of(rows.where(f"{label} IS NOT NULL").groupBy(label).count())
     total = measure(sizes.table, {"total": "coalesce(sum(count), 0)"}).first().total
-    return sizes.part("TRUE", label, f"{total} / count AS {output}").attach_to(rows, [label])
+    return sizes.select(label, f"{total} / count AS {output}").attach_to(rows, [label])

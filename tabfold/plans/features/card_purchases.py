@@ -12,7 +12,7 @@ from tabfold.functions.literals import array_of
 from tabfold.functions.numeric import finite
 from tabfold.operators.aggregate import SMALL_NUNIQUE, AggSpec, CategoryStatistics, aggregate
 from tabfold.operators.encoding import fit_indicators, indicator_columns
-from tabfold.operators.reshape import derive, gather, named, spread, with_prefix
+from tabfold.operators.reshape import derive, gather, named, never_broadcast, spread, with_prefix
 from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import (
     RECENCY_COLUMNS,
@@ -137,8 +137,9 @@ class PurchaseFeatures:
             rolled_up = rollup_columns(period, "mean") | rollup_columns(period, "std")
             rolled_up["merchant_id_nunique"] = merchant_count(period)
             columns |= {f"{period.name}_{name}": expression for name, expression in rolled_up.items()}
-        table = own.join(trades, "card_id").join(roll_up_pairs(summarise_pairs(purchases), self.periods), "card_id")
-        return table, columns | trade_columns
+        merchants = roll_up_pairs(summarise_pairs(purchases), self.periods)
+        table = never_broadcast(own).join(trades, "card_id").join(never_broadcast(merchants), "card_id")
+        return never_broadcast(table), columns | trade_columns
 
 
 def period_features(purchases: DataFrame, period: Period) -> DataFrame:

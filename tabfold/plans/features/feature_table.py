@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfold.functions.dates import days_between, epoch_seconds
 from tabfold.functions.numeric import finite, ratio
 from tabfold.operators.aggregate import AggSpec, aggregate
-from tabfold.operators.reshape import derive, gather, named, with_prefix
+from tabfold.operators.reshape import derive, gather, named, never_broadcast, with_prefix
 from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import PAIR_COLUMNS, comparison_columns, with_value_and_recency
 from tabfold.plans.features.card_purchases import PurchaseFeatures, by_period
@@ -170,7 +170,7 @@ def hist_new_combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
         totals = aggregate(describe_purchases(clean_purchases(bought)), ["card_id", "source"], _COMBINED_SPEC)
         summaries, columns = by_period(with_value_and_recency(totals, "card_id_size"), "totals")
         outputs = named(combined_features(columns))
-        return cards.join(summaries, "card_id", "left").selectExpr("split", "card_id", *outputs)
+        return cards.join(never_broadcast(summaries), "card_id", "left").selectExpr("split", "card_id", *outputs)
 
     purchases = read_all_purchases(spark, data_dir)
     return KeySplit.of(purchases, "card_id").run(combine, read_cards(spark, data_dir), purchases)

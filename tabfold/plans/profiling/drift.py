@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfold.functions.hashing import hash_fold
 from tabfold.operators.columns import numeric_columns
 from tabfold.operators.drift import drift_auc
-from tabfold.operators.reshape import derive, packed
+from tabfold.operators.reshape import derive, never_broadcast, packed
 from tabfold.operators.splits import balanced_origins, deal_folds
 from tabfold.plans.features.feature_table import stored_features
 from tabfold.plans.registry import job
@@ -39,5 +39,5 @@ def card_feature_drift(
     names = numeric_columns(table, excluded={"target", "outliers"})
     sample = balanced_origins(table.select("split", "card_id"), "card_id")
     dealt = deal_folds(sample, "card_id", folds, stratify="origin")
-    rows = table.selectExpr("card_id", f"{packed(names)} AS features").join(dealt, "card_id")
+    rows = never_broadcast(table.selectExpr("card_id", f"{packed(names)} AS features")).join(dealt, "card_id")
     return drift_auc(rows, "features", names, folds, bins)

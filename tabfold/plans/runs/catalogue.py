@@ -30,9 +30,10 @@ def export_runs(oof: DataFrame, submissions: DataFrame, folder: str) -> None:
     plain, patched = OOF_COLUMNS
     cleaned = derive(oof, {column: finite(column) for column in OOF_COLUMNS})
     kinds = Lookup.of(measure(cleaned.groupBy("datapath"), {"is_plain": f"count({plain}) > 0"}))
+    marked = kinds.attach_to(cleaned, ["datapath"])
     outputs = (
-        ("oof", kinds.part("is_plain", "datapath").attach_to(cleaned, ["datapath"], "inner"), plain),
-        ("oof", kinds.part("NOT is_plain", "datapath").attach_to(cleaned, ["datapath"], "inner"), patched),
+        ("oof", marked.where("is_plain"), plain),
+        ("oof", marked.where("NOT is_plain"), patched),
         ("submission", submissions, "value AS target"),
     )
     # No single job may mark the folder as finished.

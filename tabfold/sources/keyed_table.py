@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,12 +47,15 @@ class KeyedTable:
         """The number of the last finished batch; -1 before the first."""
         return max(self._live_batches(), default=-1)
 
-    def read(self) -> DataFrame | None:
-        """The table as of the last finished batch; None before the first."""
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame | None:
+        """The table as of the last finished batch; None before the first.
+
+        ``choose_keys`` narrows the stored rows to some keys before their versions are merged.
+        """
         folders = self._live_batches().values()
         if not folders:
             return None
-        versions = self.spark.read.parquet(*folders)
+        versions = choose_keys(self.spark.read.parquet(*folders))
         return (versions if len(folders) == 1 else self._latest(versions)).drop("_batch")
 
     def changed_by(self, batch: int) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabfold.session import small_table
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.storage import write_once
 from tabfold.sources.tables import read_table
@@ -47,6 +48,11 @@ def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
 
 
+def apply_updates(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Hand the rows that each batch changes in a streaming aggregate to ``apply``, with the batch's number."""
+    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), folder)
+
+
 def upsert_batch(table: KeyedTable, changes: DataFrame, batch: int) -> None:
     """Apply one batch of a stateful stream. A replayed batch changes nothing, but still runs to rebuild the state."""
     if not table.upsert(changes, batch):
@@ -56,7 +62,5 @@ def upsert_batch(table: KeyedTable, changes: DataFrame, batch: int) -> None:
 def upsert_stream(stream: DataFrame, keys: list[str], folder: str) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the keyed table under ``folder``; return the table."""
     table = KeyedTable(stream.sparkSession, f"{folder}/table", keys)
-    writer = stream.writeStream.outputMode("update")
-    catch_up(writer.foreachBatch(lambda changes, batch: upsert_batch(table, changes, batch)), folder)
-    rows = table.read()
-    return small_table(stream.sparkSession, [], stream.schema.toDDL()) if rows is None else rows
+    apply_updates(stream, partial(upsert_batch, table), folder)
+    return table.read()

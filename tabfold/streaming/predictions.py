@@ -5,29 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.learning.scorer import Scorer
-from tabfold.operators.metrics import rmse
-from tabfold.operators.reshape import measure
+from tabfold.operators.reshape import derive, measure
 from tabfold.plans.registry import job
 from tabfold.plans.runs.scores import read_labels
 from tabfold.plans.training.wide_models import fit_linear_scorer
+from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.runs import oof_values
 from tabfold.sources.storage import complete_copy, workspace
 from tabfold.sources.tables import read_table
-from tabfold.streaming.plumbing import append_stream, replay, upsert_stream
+from tabfold.streaming.plumbing import append_stream, apply_updates, replay, upsert_batch
 
+# How the scores of several sets of cards combine into those of all of them.
+_POOLED_SCORES = {
+    "cards_seen": "sum(cards_seen)",
+    "cards_scored": "sum(cards_scored)",
+    "rmse": "sqrt(try_divide(sum(cards_scored * rmse * rmse), sum(cards_scored)))",
+    "mae": "try_divide(sum(cards_scored * mae), sum(cards_scored))",
+}
 
-def running_errors(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each run's counts and errors so far. A copy may come at any later time, so the keys seen are never forgotten."""
-    first_deliveries = predictions.dropDuplicates(["datapath", "card_id"])
-    return measure(
-        first_deliveries.join(labels, "card_id", "left").groupBy("datapath"),
-        {
-            "cards_seen": "count(1)",
-            "cards_scored": "count(value - target)",
-            "rmse": rmse("value", "target"),
-            "mae": "avg(abs(value - target))",
-        },
-    )
+
+def track_errors(predictions: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """Keep each run's counts and errors current in the keyed table under ``folder``; return the table.
+
+    A copy may come at any later time, so the cards seen are never forgotten. They are the state of an aggregation,
+    which unlike ``dropDuplicates`` merges a flood of copies before it shuffles them. A card is new in the batch that
+    holds both its first and its last arrival.
+    """
+    scores = KeyedTable(predictions.sparkSession, f"{folder}/table", ["datapath"])
+
+    def apply(cards: DataFrame, batch: int) -> None:
+        errors = derive(cards.where("is_new").join(labels, "card_id", "left"), {"error": "abs(value - target)"})
+        parts = errors.selectExpr(
+            "datapath", "1L AS cards_seen", "bigint(error IS NOT NULL) AS cards_scored", "error AS rmse", "error AS mae"
+        )
+        if (stored := scores.read()) is not None:
+            parts = parts.unionByName(stored)
+        upsert_batch(scores, measure(parts.groupBy("datapath"), _POOLED_SCORES), batch)
+
+    arrivals = derive(predictions, {"arrived": "current_timestamp()"}).groupBy("datapath", "card_id")
+    per_card = measure(arrivals, {"value": "max(value)", "is_new": "min(arrived) = max(arrived)"})
+    apply_updates(per_card, apply, folder)
+    return scores.read()
 
 
 @job
@@ -35,7 +53,7 @@ def stream_run_rmse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Keep each run's error current while its out-of-fold predictions arrive, ignoring rows delivered again."""
     folder = f"{workspace(spark, output_dir)}/run_errors"
     predictions = oof_values(replay(spark, data_dir, "run_oof", folder))
-    return upsert_stream(running_errors(predictions, read_labels(spark, data_dir)), ["datapath"], folder)
+    return track_errors(predictions, read_labels(spark, data_dir), folder)
 
 
 @job

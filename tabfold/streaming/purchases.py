@@ -14,7 +14,7 @@ from tabfold.plans.registry import job
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.storage import workspace
 from tabfold.sources.tables import read_table
-from tabfold.streaming.plumbing import append_stream, catch_up, replay, upsert_batch, upsert_stream
+from tabfold.streaming.plumbing import append_stream, apply_updates, replay, upsert_batch, upsert_stream
 
 RUNNING_SPEC = AggSpec(
     {
@@ -60,13 +60,14 @@ def roll_up_stream(purchases: DataFrame, keys: list[str], folder: str) -> DataFr
 
     def apply(changes: DataFrame, batch: int) -> None:
         upsert_batch(pairs, changes, batch)
-        touched = pairs.read().join(pairs.changed_by(batch).select(*keys).distinct(), keys, "left_semi")
+        changed_keys = Lookup.of(pairs.changed_by(batch).select(*keys).distinct())
+        touched = pairs.read(lambda stored: changed_keys.attach_to(stored, keys, "left_semi"))
         rolled_up = aggregate(touched, keys, ROLLUP_SPEC).withColumnRenamed("merchant_id_size", "merchant_count")
         summaries.upsert(rolled_up, batch)
 
     totals = {"visits": "count(1)", "spend": "coalesce(sum(purchase_amount), 0)"}
     per_merchant = measure(clean_purchases(purchases).groupBy(*pairs.keys), totals)
-    catch_up(per_merchant.writeStream.outputMode("update").foreachBatch(apply), folder)
+    apply_updates(per_merchant, apply, folder)
     return summaries.read()
 
 
