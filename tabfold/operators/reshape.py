@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from tabfold.functions.literals import array_of, literal, literal_array, quoted
+from tabfold.functions.numeric import finite
 from tabfold.sources.storage import checkpointed
 
 
@@ -56,16 +57,25 @@ def packed(names: Iterable[str]) -> str:
     return array_of(f"double({quoted(name)})" for name in names)
 
 
+def packed_finite(names: Iterable[str]) -> str:
+    """Like ``packed``, with NaN and the infinities as null.
+
+    Spark splits the code of a projection that holds a lambda into small methods. A plain array of a hundred computed
+    entries becomes one method that is too long for the JVM to compile.
+    """
+    return f"transform({packed(names)}, entry -> {finite('entry')})"
+
+
 def unpacked(array: str, names: Sequence[str]) -> list[str]:
     """Select-list entries that give each entry of an array its own column."""
     return named({name: f"{array}[{i}]" for i, name in enumerate(names)})
 
 
 def gather(rows: DataFrame, bundles: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace each bundle of columns by one array of doubles, placed where the first of them stood."""
+    """Replace each bundle of columns by one array of finite doubles, placed where the first of them stood."""
     bundle_of = {member: bundle for bundle, members in bundles.items() for member in members}
     outputs = dict.fromkeys(bundle_of.get(name, name) for name in rows.columns)
-    return rows.selectExpr(*named({n: packed(bundles[n]) if n in bundles else quoted(n) for n in outputs}))
+    return rows.selectExpr(*named({n: packed_finite(bundles[n]) if n in bundles else quoted(n) for n in outputs}))
 
 
 def spread(rows: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], array: str) -> DataFrame:

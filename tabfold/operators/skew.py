@@ -119,10 +119,11 @@ class Lookup:
     ) -> DataFrame:
         """Join by broadcast if the table is small, and otherwise by a salted shuffle.
 
-        Hot keys are looked for in ``sampled`` where that is cheaper to read than ``rows``. A stream cannot be sampled
-        ahead of time; its hot keys are left to adaptive execution.
+        Hot keys are looked for in ``sampled`` if given: a table that is cheaper to read than ``rows``, or the past of
+        a stream. Those of a stream without one are left to adaptive execution.
         """
         if self.small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        hot = {} if rows.isStreaming else hot_keys(rows if sampled is None else sampled, keys)
+        sampled = rows if sampled is None else sampled
+        hot = {} if sampled.isStreaming else hot_keys(sampled, keys)
         return salted_join(rows, self.table.hint("merge"), keys, how, hot)

@@ -8,11 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfold.functions.literals import array_of
-from tabfold.functions.numeric import finite
 from tabfold.operators.aggregate import SMALL_NUNIQUE, AggSpec, CategoryStatistics, aggregate
 from tabfold.operators.encoding import fit_indicators, indicator_columns
-from tabfold.operators.reshape import derive, gather, named, never_broadcast, spread, with_prefix
+from tabfold.operators.reshape import derive, gather, named, never_broadcast, packed_finite, spread, with_prefix
 from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import (
     RECENCY_COLUMNS,
@@ -83,7 +81,7 @@ def by_period(
     The figures travel as one array per period, because every join and sort of hundreds of columns is slow.
     """
     figures = [(name, kind) for name, kind in aggregates.dtypes if name not in ("card_id", "source")]
-    own = array_of(finite(f"double({name})") for name, _ in figures)
+    own = packed_finite(name for name, _ in figures)
     table = spread(aggregates, ["card_id"], "source", [period.name for period in periods], own)
     return with_prefix(table, f"{label}_", ["card_id"]), {
         f"{period.name}_{name}": f"CAST({label}_{period.name}[{i}] AS {kind})"

@@ -29,8 +29,11 @@ RUNNING_SPEC = AggSpec(
 ROLLUP_SPEC = AggSpec({"merchant_id": ("size",), "visits": ("mean", "max", "std"), "spend": ("mean", "std")})
 
 
-def enrich_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Cleaned purchases with their main row features, once per listing of their merchant."""
+def enrich_purchases(purchases: DataFrame, merchants: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Cleaned purchases with their main row features, once per listing of their merchant.
+
+    ``seen``, a table of such purchases, tells which merchants are so busy that they need several tasks.
+    """
     listings = clean_merchants(merchants).selectExpr(
         "merchant_id",
         f"{PREFIX}most_recent_sales_range AS merchant_sales_range",
@@ -39,7 +42,9 @@ def enrich_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     own = ["card_id", "merchant_id", "purchase_date", "purchase_amount", "installments"]
     own += ["price", "month_diff", "duration"]
     described = describe_purchases(clean_purchases(purchases))
-    return Lookup.of(listings).attach_to(described, ["merchant_id"]).selectExpr(*own, *listings.columns[1:])
+    sampled = None if seen is None else clean_purchases(seen)
+    enriched = Lookup.of(listings).attach_to(described, ["merchant_id"], sampled=sampled)
+    return enriched.selectExpr(*own, *listings.columns[1:])
 
 
 def running_card_statistics(purchases: DataFrame) -> DataFrame:
@@ -76,7 +81,8 @@ def stream_txn_enrich(spark: SparkSession, data_dir: str, output_dir: str | None
     """Clean new purchases as they arrive, add row and merchant features, and append them to a table exactly once."""
     folder = f"{workspace(spark, output_dir)}/enriched_purchases"
     purchases = NEW.mark(replay(spark, data_dir, NEW.table, folder))
-    return append_stream(enrich_purchases(purchases, read_table(spark, data_dir, "merchants")), folder)
+    merchants = read_table(spark, data_dir, "merchants")
+    return append_stream(enrich_purchases(purchases, merchants, seen=NEW.read(spark, data_dir)), folder)
 
 
 @job
