@@ -55,7 +55,7 @@ class Examples:
     """Rows of ``key, label, weight, fold, model_no, features``, with the names of the entries of ``features``.
 
     Model k is fitted on the rows outside fold k and judged on fold k. Rows without a fold are only predicted. Where
-    each model has its own preparation of the rows, ``model_no`` says whom a copy is for. ``size`` counts the keys.
+    each model has its own preparation of the rows, ``model_no`` says whom a copy is for. ``size`` bounds the rows.
     ``scales`` is the preparation that all rows have had, and that rows scored later need as well.
     """
 

@@ -15,7 +15,7 @@ from tabfold.learning.examples import Folds
 from tabfold.learning.scorer import Scorer
 from tabfold.session import concurrently, small_table
 from tabfold.sources.runs import Run, RunStore, run_name
-from tabfold.sources.storage import write_csv
+from tabfold.sources.storage import write_csv, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +35,8 @@ def importance_table(result: CrossValidation) -> DataFrame | None:
 
 
 def write_importances(importances: DataFrame, path: str) -> str:
-    """Write the mean importances as one CSV file, with a line per feature."""
-    lines = importances.coalesce(1).sortWithinPartitions("position")
-    return write_csv(lines.selectExpr("feature", "mean_importance AS importance"), path)
+    """Write the mean importances, strongest first."""
+    return write_report(importances.selectExpr("feature", "mean_importance AS importance"), path)
 
 
 def _identity(learner: Learner, folds: Folds) -> dict[str, object]:

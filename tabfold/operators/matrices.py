@@ -51,11 +51,12 @@ def map_rows(array: str, function: Callable[[np.ndarray], np.ndarray], element_t
 
 
 def reduce_partitions(
-    rows: DataFrame, summarise: Callable[[Iterator[Block]], T], combine: Callable[[T, T], T]
+    rows: DataFrame, summarise: Callable[[Iterator[Block]], T], combine: Callable[[T, T], T], parts: int | None = None
 ) -> T | None:
     """Summarise each partition from its blocks of columns, and combine the summaries in a tree.
 
     A summary is plain data of a fixed size, such as a Gram matrix or a list of weights. None without partitions.
+    Give the rough number of ``parts`` for rows that come out of a shuffle, which counting them would run twice.
     """
 
     def as_batch(summary: T) -> pa.RecordBatch:
@@ -72,7 +73,7 @@ def reduce_partitions(
     def combine_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         return pa.table(as_batch(combined(group))).append_column("part", [[key[0]]])
 
-    parts = rows.rdd.getNumPartitions()
+    parts = parts or rows.rdd.getNumPartitions()
     summaries = rows.mapInArrow(summarise_partition, "summary binary")
     summaries = summaries.selectExpr("summary", "bigint(spark_partition_id()) AS part")
     while parts > _FAN_IN:

@@ -35,42 +35,50 @@ from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.storage import kept_if_asked, write_table
 
-_MEAN = ("mean",)
-_CALENDAR = (SMALL_NUNIQUE, "mean", "min", "max")
-_SHAPE = ("mean", "min", "max", "var", "skew")
-
-# The statistics taken per card of the history, in the order of the feature table.
+# The statistics taken per card of its history, in the order of the feature table.
 _HIST_SPEC = AggSpec(
     {
-        **dict.fromkeys(("subsector_id", "merchant_id", "merchant_category_id"), ("nunique",)),
-        **dict.fromkeys(("month", "hour", "weekofyear"), _CALENDAR),
-        "weekday": _MEAN,
+        "subsector_id": ("nunique",),
+        "merchant_id": ("nunique",),
+        "merchant_category_id": ("nunique",),
+        "month": (SMALL_NUNIQUE, "mean", "min", "max"),
+        "hour": (SMALL_NUNIQUE, "mean", "min", "max"),
+        "weekofyear": (SMALL_NUNIQUE, "mean", "min", "max"),
+        "weekday": ("mean",),
         "day": (SMALL_NUNIQUE, "mean", "min"),
         "purchase_amount": ("sum", "max", "min", "mean", "var", "skew"),
         "installments": ("sum", "max", "mean", "var", "skew"),
         "purchase_date": ("max", "min"),
-        **dict.fromkeys(("month_lag", "month_diff"), ("max", "min", "mean", "var", "skew")),
-        **dict.fromkeys(("authorized_flag", "weekend", "category_1", "category_2", "category_3"), _MEAN),
+        "month_lag": ("max", "min", "mean", "var", "skew"),
+        "month_diff": ("max", "min", "mean", "var", "skew"),
+        "authorized_flag": ("mean",),
+        "weekend": ("mean",),
+        "category_1": ("mean",),
+        "category_2": ("mean",),
+        "category_3": ("mean",),
         "card_id": ("size", "count"),
         "price": ("sum", "mean", "max", "min", "var"),
-        **dict.fromkeys(HIST.holiday_columns, ("mean", "sum")),
-        **dict.fromkeys(("duration", "amount_month_ratio", "amount_month_lag_ratio"), _SHAPE),
-        **{f"purchase_{category}_mean": _MEAN for category in AMOUNT_CATEGORIES},
+        **{holiday: ("mean", "sum") for holiday in HIST.holiday_columns},
+        "duration": ("mean", "min", "max", "var", "skew"),
+        "amount_month_ratio": ("mean", "min", "max", "var", "skew"),
+        "amount_month_lag_ratio": ("mean", "min", "max", "var", "skew"),
+        **{f"purchase_{category}_mean": ("mean",) for category in AMOUNT_CATEGORIES},
     }
 )
 
-# Where the new purchases differ: they span two months and are never declined.
+# The columns whose statistics differ for the new purchases, which span two months and are never declined.
 _NEW_SPEC = _HIST_SPEC | {
-    **dict.fromkeys(("month", "weekday"), ("mean", "min", "max")),
-    "day": _CALENDAR,
+    "month": ("mean", "min", "max"),
+    "weekday": ("mean", "min", "max"),
+    "day": (SMALL_NUNIQUE, "mean", "min", "max"),
     "month_diff": ("mean", "var", "skew"),
     "authorized_flag": (),
     "price": ("mean", "max", "min", "var"),
-    **dict.fromkeys(HIST.holiday_columns.keys() - NEW.holiday_columns.keys(), ()),
+    **{holiday: () for holiday in HIST.holiday_columns if holiday not in NEW.holiday_columns},
 }
 CARD_SPECS = {HIST: _HIST_SPEC, NEW: _NEW_SPEC}
 
-_TRADE_CODE_SPEC = AggSpec(dict.fromkeys(("subsector_id", "merchant_category_id"), ("nunique",)))
+_TRADE_CODE_SPEC = AggSpec({"subsector_id": ("nunique",), "merchant_category_id": ("nunique",)})
 
 
 def by_period(
@@ -116,7 +124,7 @@ class PurchaseFeatures:
         if self.plan_flags is None:
             return CARD_SPECS[period]
         shares = [*self.plan_flags, *(f"purchase_category_3_{name}" for name in ("min", "max", "sum"))]
-        return CARD_SPECS[period] | {"category_3": (), **dict.fromkeys(shares, _MEAN)}
+        return CARD_SPECS[period] | {"category_3": (), **dict.fromkeys(shares, ("mean",))}
 
     def names(self, period: Period) -> list[str]:
         """One period's features, in order, named like ``hist_month_min``."""
@@ -124,7 +132,11 @@ class PurchaseFeatures:
         return [f"{period.name}_{name}" for name in (*self._spec(period).outputs, *rolled_up, "clv", *RECENCY_COLUMNS)]
 
     def summarise(self, purchases: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-        """One row per card of the raw purchases, with the expression that reads each feature from it."""
+        """One row per card of the raw purchases, with the expression that reads each feature from it.
+
+        Three branches are joined: the plain statistics, the distinct trade codes, and the roll-up of the merchants,
+        which also counts them. If the purchases are partitioned by card, none of this needs a shuffle.
+        """
         keys = ["card_id", "source"]
         rows = derive(self.amounts.attach_to(clean_purchases(purchases), "purchase"), self.plan_flags or {})
         spec = sum(map(self._spec, self.periods), AggSpec({})) | dict.fromkeys([*_TRADE_CODE_SPEC, "merchant_id"], ())

@@ -37,52 +37,63 @@ _COMBINED_SPEC = AggSpec(
         "purchase_amount": ("sum", "mean", "max", "min"),
         "installments": ("sum", "mean", "max"),
         "purchase_date": ("max", "min"),
-        **dict.fromkeys(("month_diff", "category_1"), ("mean",)),
-        **dict.fromkeys(("month_lag", "duration", "amount_month_ratio"), ("mean", "max", "min")),
+        "month_diff": ("mean",),
+        "month_lag": ("mean", "max", "min"),
+        "category_1": ("mean",),
+        "duration": ("mean", "min", "max"),
+        "amount_month_ratio": ("mean", "min", "max"),
     }
 )
 
 
+def _both(statistic: str) -> tuple[str, str]:
+    """Placeholders for the new and the earlier value of a statistic."""
+    return f"{{new_{statistic}}}", f"{{hist_{statistic}}}"
+
+
+def _added(statistic: str) -> str:
+    return " + ".join(_both(statistic))
+
+
+def _all_added(column: str, *names: str) -> dict[str, str]:
+    return {f"{column}_{name.replace('sum', 'total')}": _added(f"{column}_{name}") for name in names}
+
+
+def _days_from_activation(statistic: str) -> str:
+    return days_between(epoch_seconds("first_active_month"), f"{{{statistic}}}")
+
+
+# The features of both periods together. A combined mean, max or min is the sum of the two periods' figures.
+_COMBINED = {
+    "hist_first_buy": _days_from_activation("hist_purchase_date_min"),
+    "hist_last_buy": _days_from_activation("hist_purchase_date_max"),
+    "new_first_buy": _days_from_activation("new_purchase_date_min"),
+    "new_last_buy": _days_from_activation("new_purchase_date_max"),
+    "card_id_total": _added("card_id_size"),
+    "card_id_cnt_total": _added("card_id_count"),
+    "card_id_cnt_ratio": ratio(*_both("card_id_count")),
+    **_all_added("purchase_amount", "sum", "mean", "max", "min"),
+    "purchase_amount_ratio": ratio(*_both("purchase_amount_sum")),
+    **_all_added("installments", "sum", "mean", "max"),
+    "installments_ratio": ratio(*_both("installments_sum")),
+    "price_total": ratio(_added("purchase_amount_sum"), _added("installments_sum")),
+    "price_mean": ratio(_added("purchase_amount_mean"), _added("installments_mean")),
+    "price_max": ratio(_added("purchase_amount_max"), _added("installments_max")),
+    **_all_added("month_diff", "mean"),
+    "month_diff_ratio": ratio(*_both("month_diff_mean")),
+    **_all_added("month_lag", "mean", "max", "min"),
+    **_all_added("category_1", "mean"),
+    **_all_added("duration", "mean", "min", "max"),
+    **_all_added("amount_month_ratio", "mean", "min", "max"),
+    "clv_ratio": ratio(*_both("clv")),
+    "clv_sq": " * ".join(_both("clv")),
+}
+
+
 def combined_features(columns: Mapping[str, str]) -> dict[str, str]:
-    """Features of both periods together, given the expressions of their own. A combined mean, max or min is a sum."""
-
-    def added(name: str) -> str:
-        return f"({columns[f'new_{name}']} + {columns[f'hist_{name}']})"
-
-    def divided(name: str) -> str:
-        return ratio(columns[f"new_{name}"], columns[f"hist_{name}"])
-
-    def all_added(column: str, *statistics: str) -> dict[str, str]:
-        return {f"{column}_{name.replace('sum', 'total')}": added(f"{column}_{name}") for name in statistics}
-
-    activated = epoch_seconds("first_active_month")
-    figures = {
-        **{
-            f"{period.name}_{which}_buy": days_between(activated, columns[f"{period.name}_purchase_date_{end}"])
-            for period in PERIODS
-            for which, end in (("first", "min"), ("last", "max"))
-        },
-        "card_id_total": added("card_id_size"),
-        "card_id_cnt_total": added("card_id_count"),
-        "card_id_cnt_ratio": divided("card_id_count"),
-        **all_added("purchase_amount", "sum", "mean", "max", "min"),
-        "purchase_amount_ratio": divided("purchase_amount_sum"),
-        **all_added("installments", "sum", "mean", "max"),
-        "installments_ratio": divided("installments_sum"),
-        **{
-            f"price_{output}": ratio(added(f"purchase_amount_{name}"), added(f"installments_{name}"))
-            for output, name in (("total", "sum"), ("mean", "mean"), ("max", "max"))
-        },
-        **all_added("month_diff", "mean"),
-        "month_diff_ratio": divided("month_diff_mean"),
-        **all_added("month_lag", "mean", "max", "min"),
-        **all_added("category_1", "mean"),
-        **all_added("duration", "mean", "min", "max"),
-        **all_added("amount_month_ratio", "mean", "min", "max"),
-        "clv_ratio": divided("clv"),
-        "clv_sq": f"{columns['new_clv']} * {columns['hist_clv']}",
-    }
-    return {name: finite(x) for name, x in figures.items()} | {"no_new_data": f"{columns['new_card_id_size']} IS NULL"}
+    """The combined features and the ``no_new_data`` flag, given the expression of each period's own features."""
+    figures = {name: finite(formula.format_map(columns)) for name, formula in _COMBINED.items()}
+    return figures | {"no_new_data": f"{columns['new_card_id_size']} IS NULL"}
 
 
 def _with_merchant_profiles(cards: DataFrame, purchases: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -144,10 +155,9 @@ def stored_features(
 def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table; return it with its purchase features gathered into four arrays."""
     table = stored_features(spark, data_dir, workspace(spark, output_dir))
-    combined = table.columns[table.columns.index("hist_first_buy") : table.columns.index("no_new_data")]
-    others = [name for name in table.columns if name not in combined]
+    others = [name for name in table.columns if name not in _COMBINED]
     bundles = {f"{part}_values": [x for x in others if x.startswith(f"{part}_")] for part in ("hist", "new", "pair")}
-    return gather(table, bundles | {"combined_values": combined})
+    return gather(table, bundles | {"combined_values": list(_COMBINED)})
 
 
 @job

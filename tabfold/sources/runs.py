@@ -110,14 +110,15 @@ class RunStore:
         latest = records.orderBy(F.desc("logged_at")).select("datapath", "cv_score").first()
         return latest and Run(*latest)
 
-    def read(self, name: str, part: str, schema: str) -> DataFrame:
-        """The leading columns of one of a run's CSV outputs."""
-        folder = complete_copy(self.spark, f"{self.folder(name)}/{part}")
-        if folder is None:
-            raise FileNotFoundError(f"run {name} has no finished {part} files")
-        return self.spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(folder)
-
     def predictions(self, names: Sequence[str], part: str, key: str) -> DataFrame:
-        """The ``oof`` or ``submission`` files of some runs as ``datapath, key, value`` rows."""
-        tables = (self.read(n, part, f"{key} string, value double").withColumn("datapath", F.lit(n)) for n in names)
-        return reduce(DataFrame.unionByName, tables)
+        """The ``oof`` or ``submission`` files of some runs as ``key, value, datapath`` rows."""
+
+        def read(name: str) -> DataFrame:
+            folder = complete_copy(self.spark, f"{self.folder(name)}/{part}")
+            if folder is None:
+                raise FileNotFoundError(f"run {name} has no finished {part} files")
+            reader = self.spark.read.schema(f"{key} string, value double").options(**CSV_OPTIONS, multiLine=True)
+            return reader.csv(folder).withColumn("datapath", F.lit(name))
+
+        # A key is never null, but CSV reads an empty one back as null.
+        return reduce(DataFrame.unionByName, map(read, names)).fillna("", key)

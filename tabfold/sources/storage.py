@@ -129,6 +129,11 @@ def write_csv(rows: DataFrame, path: str) -> str:
     return write_once(rows.sparkSession, path, rows.write.options(**CSV_OPTIONS).csv)
 
 
+def write_report(rows: DataFrame, path: str) -> str:
+    """Write a report with a line per feature, epoch or pair of runs as a single CSV file, in its given order."""
+    return write_csv(rows.coalesce(1), path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, keeping a finished earlier copy, and return the stored rows."""
     spark = rows.sparkSession

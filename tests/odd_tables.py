@@ -107,7 +107,7 @@ def _runs(draw: random.Random, targets: dict[str, float]) -> tuple[list[tuple],
         "subm_cv=9.5_clf=a",
         "subm_cv=10.25_clf=constant",
         "subm_cv=9.5_clf=patched",
-        "subm_cv=x_cv=1.0 50%+/odd",
+        "subm_cv=x_cv=1.0 50%+/ödd",
         "non_outlier_subm_cv=1.5_clf=a",
         "non_outlier_subm_cv=1.25_clf=b",
         "Non_outlier_subm_cv=0.1_clf=c",

@@ -67,6 +67,19 @@ def test_least_squares_from_moments_equals_sparks_on_per_fold_sets(table, tmp_pa
     assert_same_rows(ours.collect(), sparks.collect())
 
 
+def test_a_continuous_label_can_be_stratified_by_a_condition(table):
+    rows = make_examples(table, "key", NAMES, "y", Folds(4, method="stratified", stratum="label < -3")).labelled
+    assert np.ptp(rows.where("label < -3").toPandas().fold.value_counts()) <= 1
+
+
+def test_constant_features_are_left_out(table):
+    extended = table.selectExpr("*", "1 AS flat", "IF(y IS NULL, 0, a) AS flat_in_test")
+    examples = make_examples(extended, "key", ["flat", "b", "flat_in_test"], "y")
+    assert examples.varying().names == ["b", "flat_in_test"]
+    kept = examples.varying(also_unlabelled=True).rows.select("key", "features")
+    assert_same_rows(kept.collect(), table.selectExpr("key", "array(b)").collect())
+
+
 def test_trees_take_gaps_and_stop_early(table):
     noise_only = make_examples(table, "key", ["gappy"], "y", Folds(2))
     result = cross_validate(noise_only, replace(LEARNERS["trees"], max_trees=200, learning_rate=0.5))

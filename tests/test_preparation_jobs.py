@@ -50,6 +50,12 @@ def test_rank_gauss_undoes_to_the_unit_ranks(spark, folder, job, tolerance):
         assert per_rank["min"].equals(per_rank["max"]) and per_rank["min"].is_monotonic_increasing
 
 
+def test_rank_gauss_is_the_same_without_broadcasts(spark, odd_dir, request):
+    expected = wide_rank_gauss(spark, odd_dir).collect()
+    request.getfixturevalue("no_broadcast")
+    assert_same_rows(wide_rank_gauss(spark, odd_dir).collect(), expected)
+
+
 def test_a_stored_matrix_needs_no_inputs(spark, odd_dir, tmp_path):
     first = wide_rank_gauss(spark, odd_dir, str(tmp_path))
     assert_same_rows(wide_rank_gauss(spark, str(tmp_path / "absent"), str(tmp_path)).collect(), first.collect())

@@ -157,6 +157,10 @@ def test_a_session_stacks_its_runs_and_logs_none_twice(spark, data_dir, output):
     assert len(read_csv_folder(next(Path(output).glob("blends/*/pair_report")))) == 3
 
 
+def test_odd_card_ids_survive_the_run_folders(spark, odd_dir):
+    labelled(stacking.train_blend_stack_run(spark, odd_dir, folds=2), odd_dir)
+
+
 @pytest.mark.parametrize(
     ("job", "score", "sign"), [(tuning.tune_target_model, "cv_score", 1), (tuning.tune_outlier_model, "cv_auc", -1)]
 )
@@ -233,6 +237,13 @@ def test_the_linear_sweep_and_its_weak_sets_equal_refitting(spark, odd_dir):
     assert_same_rows(selection.weak_feature_sets(spark, odd_dir).collect(), weak)
 
 
+def test_the_card_sweep_covers_every_feature_both_ways(spark, data_dir, output):
+    sweep = selection.card_feature_sweep(spark, data_dir, output).toPandas()
+    scores = sweep.pivot(index="position", columns="mode", values="cv_score")
+    assert len(scores) > 400 and scores.notna().all(axis=None) and not NOT_FEATURES & set(sweep.feature)
+    assert scores["improve"].iloc[-1] == scores["reduce"][1] < 0.97 * read(data_dir, "card_train").target.std()
+
+
 def test_the_tree_sweep_finds_the_useful_features(spark, narrow_dir):
     sweep = selection.feature_sweep_trees(spark, narrow_dir).toPandas().set_index(["mode", "position"])
     assert len(sweep) == 8 and sweep.cv_score["improve", 4] == sweep.cv_score["reduce", 1]
