@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tabfold.functions.numeric import finite
 from tabfold.session import small_table
-from tabfold.sources.storage import CSV_OPTIONS, complete_copy, exists
-from tabfold.sources.tables import RUN_LOG_COLUMNS, ddl, read_table
+from tabfold.sources.storage import CSV_OPTIONS, complete_copy, exists, list_folder
+from tabfold.sources.tables import RUN_LOG_COLUMNS, ddl, locate, read_table
 
 # How the folder of a run on all cards, and that of a run without the outliers, begins.
 FULL_RUN = "subm_cv="
@@ -23,6 +23,8 @@ NON_OUTLIER_RUN = "non_outlier"
 
 OOF_COLUMNS = ("oof_preds", "oof_preds_with_non_outlier")
 
+_RUN_FOLDERS = "runs"
+
 
 class Run(NamedTuple):
     """A run's folder name and its score."""
@@ -51,17 +53,6 @@ def oof_values(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("datapath", "card_id", f"coalesce({', '.join(map(finite, OOF_COLUMNS))}) AS value")
 
 
-def read_oof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collected out-of-fold predictions. A row may come more than once."""
-    return oof_values(read_table(spark, data_dir, "run_oof"))
-
-
-def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collected test predictions as ``datapath, card_id, value``. A row may come more than once."""
-    rows = read_table(spark, data_dir, "run_submissions")
-    return rows.selectExpr("datapath", "card_id", f"{finite('target')} AS value")
-
-
 @dataclass(frozen=True)
 class Log:
     """A Parquet table that is created on first use and then only appended to."""
@@ -100,7 +91,7 @@ class RunStore:
 
     def folder(self, name: str) -> str:
         """The path of a run."""
-        return f"{self.root}/runs/{name}"
+        return f"{self.root}/{_RUN_FOLDERS}/{name}"
 
     def finished(self, prefix: str, settings: Mapping[str, object]) -> Run | None:
         """The latest run logged with this prefix and these values of log columns, if any."""
@@ -110,6 +101,15 @@ class RunStore:
         latest = records.orderBy(F.desc("logged_at")).select("datapath", "cv_score").first()
         return latest and Run(*latest)
 
+    def names(self, key: str) -> list[str]:
+        """The runs whose predictions are completely written and keyed by this column."""
+
+        def qualifies(name: str) -> bool:
+            parts = [complete_copy(self.spark, f"{self.folder(name)}/{part}") for part in ("oof", "submission")]
+            return all(parts) and self.spark.read.csv(parts[0], header=True).columns[:1] == [key]
+
+        return list(filter(qualifies, list_folder(self.spark, f"{self.root}/{_RUN_FOLDERS}")))
+
     def predictions(self, names: Sequence[str], part: str, key: str) -> DataFrame:
         """The ``oof`` or ``submission`` files of some runs as ``key, value, datapath`` rows."""
 
@@ -120,5 +120,29 @@ class RunStore:
             reader = self.spark.read.schema(f"{key} string, value double").options(**CSV_OPTIONS, multiLine=True)
             return reader.csv(folder).withColumn("datapath", F.lit(name))
 
+        none = small_table(self.spark, [], f"datapath string, {key} string, value double")
         # A key is never null, but CSV reads an empty one back as null.
-        return reduce(DataFrame.unionByName, map(read, names)).fillna("", key)
+        return reduce(DataFrame.unionByName, map(read, names), none).fillna("", key)
+
+
+def _from_run_folders(spark: SparkSession, data_dir: str, table: str, part: str) -> DataFrame | None:
+    """The predictions of an output folder's own runs, if ``data_dir`` lists one before a folder with the table."""
+    root, _, entry = locate(spark, data_dir, f"{table}.parquet", f"{table}.csv", _RUN_FOLDERS).rpartition("/")
+    if entry != _RUN_FOLDERS:
+        return None
+    store = RunStore(spark, root)
+    return store.predictions(store.names("card_id"), part, "card_id")
+
+
+def read_oof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored runs' out-of-fold predictions as ``datapath, card_id, value``. A row may come more than once."""
+    own = _from_run_folders(spark, data_dir, "run_oof", "oof")
+    return oof_values(read_table(spark, data_dir, "run_oof")) if own is None else own
+
+
+def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored runs' test predictions as ``datapath, card_id, value``. A row may come more than once."""
+    if (own := _from_run_folders(spark, data_dir, "run_submissions", "submission")) is not None:
+        return own
+    rows = read_table(spark, data_dir, "run_submissions")
+    return rows.selectExpr("datapath", "card_id", f"{finite('target')} AS value")

@@ -87,25 +87,34 @@ def measurement_columns(table: DataFrame) -> list[str]:
     return [name for _, name in sorted(numbered)]
 
 
+def locate(spark: SparkSession, data_dir: str, *entries: str) -> str:
+    """The path of the first of the entries to be found. ``data_dir`` may list several folders, separated by commas."""
+    folders = [data_dir] if "," not in data_dir or exists(spark, data_dir) else data_dir.split(",")
+    for path in (f"{folder}/{entry}" for folder in folders for entry in entries):
+        if exists(spark, path):
+            return path
+    raise FileNotFoundError(f"found no {' or '.join(entries)} in {data_dir}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, or else ``NAME.csv``, from a folder under its declared schema.
 
     Columns are matched by name. A missing one is an error, because Spark would fill it with nulls silently.
     """
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    from_csv = not exists(spark, parquet) and exists(spark, csv)
-    found = spark.read.csv(csv, header=True) if from_csv else spark.read.parquet(parquet)
+    path = locate(spark, data_dir, f"{name}.parquet", f"{name}.csv")
+    from_csv = path.endswith(".csv")
+    found = spark.read.csv(path, header=True) if from_csv else spark.read.parquet(path)
     found_names = [column.lower() for column in found.columns]
     declared = {**SCHEMAS[name], **dict.fromkeys(measurement_columns(found), "double")}
     if missing := [column for column in declared if column not in found_names]:
         raise ValueError(f"table {name} lacks the columns {missing}")
     if not from_csv:
-        return spark.read.schema(ddl(declared)).parquet(parquet)
+        return spark.read.schema(ddl(declared)).parquet(path)
     in_file_order = {column: declared.get(column, "string") for column in found_names}
     reader = spark.read.schema(ddl(in_file_order)).options(
         header=True, enforceSchema=False, mode="FAILFAST", escape='"', positiveInf="inf", negativeInf="-inf"
     )
-    return reader.csv(csv).select(*declared)
+    return reader.csv(path).select(*declared)
 
 
 def append_test(train: DataFrame, test: DataFrame | None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.storage import write_once
-from tabfold.sources.tables import read_table
+from tabfold.sources.tables import locate, read_table
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
@@ -20,7 +20,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
     A Parquet folder with enough files is followed in place, so later runs pick up files added to it. A table in
     fewer files is first cut into that many under ``folder``.
     """
-    table, source = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
+    table, source = read_table(spark, data_dir, name), locate(spark, data_dir, f"{name}.parquet", f"{name}.csv")
     files = [file for file in table.inputFiles() if f"/{name}.parquet/" in file]
     if len(files) < batches:
 

@@ -3,9 +3,10 @@
 import pandas as pd
 import pytest
 
-from tabfold.plans.runs.blending import blend_oof_pair, blend_submissions
+from tabfold.plans.runs.blending import blend_oof_pair, blend_submissions, submission_correlations
 from tabfold.plans.runs.catalogue import run_folder_discovery, run_log_leaderboard
 from tabfold.plans.runs.patching import outlier_patch_resume, outlier_patch_top_n
+from tabfold.sources.storage import write_csv
 from tests.brute_force import read, read_csv_folder
 from tests.comparing import assert_same_rows
 from tests.odd_tables import write_table
@@ -29,6 +30,21 @@ def test_a_blended_submission_needs_two_runs(spark, one_run_dir):
         blend_submissions(spark, one_run_dir)
 
 
+def test_one_wild_prediction_does_not_disturb_pairs_that_lack_it(spark, tmp_path):
+    rows = [(run, f"c{i}", 1000 + sign * i / 8) for i in range(9) for run, sign in (("a", 1), ("b", -1))]
+    write_table(tmp_path, "run_submissions", [*rows, ("a", "only in a", 1e30)])
+    assert_same_rows(submission_correlations(spark, str(tmp_path)).collect(), [("a", "b", 9, -1.0)])
+
+
+def test_finished_run_folders_stand_in_for_the_collected_tables(spark, odd_dir, tmp_path):
+    runs = {"a": ("card_id", "oof", "submission"), "b": ("card_id", "oof", "submission")}
+    runs |= {"unfinished": ("card_id", "submission"), "wide": ("id_code", "oof", "submission")}
+    for name, (key, *parts) in runs.items():
+        for part in parts:
+            write_csv(spark.range(3).selectExpr(f"id AS {key}", "id AS value"), f"{tmp_path}/runs/{name}/{part}")
+    assert_same_rows(submission_correlations(spark, f"{tmp_path},{odd_dir}").collect(), [("a", "b", 3, 1.0)])
+
+
 def test_a_short_run_is_refused_before_anything_is_written(spark, data_dir, tmp_path):
     with pytest.raises(ValueError, match="fewer than"):
         blend_oof_pair(spark, data_dir, str(tmp_path), fewest_cards=200_000)

@@ -12,6 +12,7 @@ import pytest
 from tabfold.learning.scorer import Scorer
 from tabfold.plans.features.feature_table import NOT_FEATURES, stored_features
 from tabfold.plans.profiling.drift import card_feature_drift
+from tabfold.plans.runs.blending import candidate_pair_report
 from tabfold.plans.runs.catalogue import leaderboard, scan_runs
 from tabfold.plans.training import card_models, denoising, outliers, selection, stacking, tuning, wide_models
 from tabfold.sources.runs import RunStore, run_name
@@ -154,7 +155,11 @@ def test_a_session_stacks_its_runs_and_logs_none_twice(spark, data_dir, output):
     records = log.read().count()
     assert_same_rows(stacking.train_blend_stack_run(spark, data_dir, output).collect(), result.collect())
     assert log.read().count() == records
-    assert len(read_csv_folder(next(Path(output).glob("blends/*/pair_report")))) == 3
+
+    written = read_csv_folder(next(Path(output).glob("blends/*/pair_report")))
+    compared = candidate_pair_report(spark, f"{output},{data_dir}").toPandas().merge(written[["run_a", "run_b"]])
+    assert len(written) == 3
+    assert_same_rows(compared.values, written.values)
 
 
 def test_odd_card_ids_survive_the_run_folders(spark, odd_dir):
