@@ -11,8 +11,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfold.functions.literals import array_of, literal, literal_array
 from tabfold.learning.examples import EVERY_MODEL, Examples
-from tabfold.operators.matrices import Block, map_rows, reduce_partitions, send_with_tasks
+from tabfold.operators.matrices import Block, reduce_partitions, send_with_tasks
+from tabfold.operators.reshape import derive
 from tabfold.sources.storage import read_json, write_json
 
 send_with_tasks(__name__)
@@ -81,9 +83,12 @@ class LinearModels:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fold_predictions``."""
-        coefficients, intercepts = np.array(self.coefficients), np.array(self.intercepts)
-        predictions = map_rows("features", lambda x: np.einsum("nd,kd->nk", x, coefficients) + intercepts)
-        return rows.withColumn("fold_predictions", predictions)
+        products = (f"zip_with(features, {literal_array(own)}, (x, weight) -> x * weight)" for own in self.coefficients)
+        predictions = array_of(
+            f"aggregate({terms}, {literal(intercept)}, (total, term) -> total + term)"
+            for terms, intercept in zip(products, self.intercepts)
+        )
+        return derive(rows, {"fold_predictions": predictions})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the figures as JSON."""

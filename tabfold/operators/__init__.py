@@ -1 +1,5 @@
-"""General DataFrame operators. Column names are parameters; nothing here knows about cards or purchases."""
+"""General DataFrame operators. Column names are parameters; nothing here knows about cards or purchases.
+
+Keys, labels and categories are named by plain SQL identifiers. Many operators work on *melted* columns: rows of
+``column_no, value``, as ``reshape.melt`` makes them.
+"""

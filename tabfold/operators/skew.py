@@ -72,7 +72,7 @@ class KeySplit:
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int]) -> DataFrame:
-    """An inner or left shuffle join that deals each hot key of ``rows`` over several tasks.
+    """An inner, left or semi shuffle join that deals each hot key of ``rows`` over several tasks.
 
     Only the hot keys' rows of ``other`` are repeated. The salt is the input partition, so identical rows split too.
     """

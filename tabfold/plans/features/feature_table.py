@@ -20,7 +20,7 @@ from tabfold.plans.features.purchase_rows import PERIODS, clean_purchases, descr
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.storage import checkpointed, stored_table, workspace
-from tabfold.sources.tables import read_cards, read_table
+from tabfold.sources.tables import read_cards, read_table, tie_to_inputs
 
 # Numeric columns that no model may see: labels, earlier predictions, raw dates and a copy of the purchase count.
 NOT_FEATURES = {
@@ -147,6 +147,8 @@ def stored_features(
         cards = read_cards(spark, data_dir, with_test)
         return build_feature_table(cards, read_all_purchases(spark, data_dir), onehot, merchants)
 
+    optional = ["card_test"] * with_test + ["merchants"] * with_merchants
+    tie_to_inputs(spark, data_dir, output_dir, ["card_train", *(period.table for period in PERIODS), *optional])
     name = "features" + "_onehot" * onehot + "_merchants" * with_merchants + "_train_only" * (not with_test)
     return stored_table(spark, f"{output_dir}/{name}", build, partition_by=["split"])
 

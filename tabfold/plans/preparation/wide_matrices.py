@@ -15,12 +15,19 @@ from tabfold.operators.reshape import aligned, named, unpacked
 from tabfold.operators.scaling import Scale, approx_medians, median_scales, scale_columns
 from tabfold.plans.registry import job
 from tabfold.sources.storage import stored_table, workspace
-from tabfold.sources.tables import measurement_columns, read_table, read_wide
+from tabfold.sources.tables import WIDE_TABLES, measurement_columns, read_table, read_wide, tie_to_inputs
 
 ROW_COLUMNS = ["split", "id_code", "target"]
 SCALINGS = ("standard", "rank_gauss")
 
 
+def wide_workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """The folder for matrices of these very wide tables."""
+    folder = workspace(spark, output_dir)
+    tie_to_inputs(spark, data_dir, folder, WIDE_TABLES)
+    return folder
+
+
 @job
 def wide_standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and test standardised together and stored; gaps, and columns constant in either table, are null."""
@@ -33,7 +40,7 @@ def wide_standard_scale(spark: SparkSession, data_dir: str, output_dir: str | No
         }
         return scale_columns(table, scales)
 
-    return stored_table(spark, f"{workspace(spark, output_dir)}/standardised", build)
+    return stored_table(spark, f"{wide_workspace(spark, data_dir, output_dir)}/standardised", build)
 
 
 @job
@@ -45,7 +52,7 @@ def wide_rank_gauss(spark: SparkSession, data_dir: str, output_dir: str | None =
         usable = with_spread_in_both(table, measurement_columns(table))
         return aligned(rank_gauss(table, ROW_COLUMNS, list(usable)), table.columns)
 
-    return stored_table(spark, f"{workspace(spark, output_dir)}/rank_gauss", build)
+    return stored_table(spark, f"{wide_workspace(spark, data_dir, output_dir)}/rank_gauss", build)
 
 
 @job
@@ -70,7 +77,7 @@ def network_inputs(spark: SparkSession, data_dir: str, output_dir: str, scaling:
         scales = {name: scale.or_zero() for name, scale in median_scales(table, names).items()}
         return scale_columns(table.selectExpr(*ROW_COLUMNS, *names), scales)
 
-    return stored_table(spark, f"{output_dir}/inputs_{scaling}", build)
+    return stored_table(spark, f"{wide_workspace(spark, data_dir, output_dir)}/inputs_{scaling}", build)
 
 
 @job
@@ -96,7 +103,7 @@ def fold_impute_scale(spark: SparkSession, data_dir: str, output_dir: str | None
     table = read_wide(spark, data_dir)
     names = measurement_columns(table)
     examples = make_examples(table, "id_code", names, "target", Folds(folds, method="hashed"))
-    return prepare_fold_sets(examples, workspace(spark, output_dir)).rows.selectExpr(
+    return prepare_fold_sets(examples, wide_workspace(spark, data_dir, output_dir)).rows.selectExpr(
         "model_no AS round_no",
         "CASE WHEN fold IS NULL THEN 'test' WHEN fold = model_no THEN 'valid' ELSE 'fit' END AS role",
         "id_code",

@@ -41,6 +41,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files under a folder."""
+    file_system, hadoop_path = _open_path(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file, such as a model's figures. Fails if it exists."""
     file_system, hadoop_path = _open_path(spark, path)
@@ -124,6 +130,12 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
     return folder
 
 
+def stored_value(spark: SparkSession, path: str, compute: Callable[[], object]):
+    """A small JSON value, computed and stored on first use."""
+    folder = write_once(spark, path, lambda target: write_json(spark, f"{target}/value.json", compute()))
+    return read_json(spark, f"{folder}/value.json")
+
+
 def write_csv(rows: DataFrame, path: str) -> str:
     """Write CSV files with headers, one per task, keeping a finished earlier copy."""
     return write_once(rows.sparkSession, path, rows.write.options(**CSV_OPTIONS).csv)

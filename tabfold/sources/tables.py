@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfold.sources.storage import exists
+from tabfold.sources.storage import exists, size_in_bytes, stored_value
 
 CARD_COLUMNS = {
     "card_id": "string",
@@ -72,6 +74,8 @@ SCHEMAS = {
     "run_log": RUN_LOG_COLUMNS,
 }
 
+WIDE_TABLES = ("wide_train", "wide_test")
+
 # The wide tables also hold any number of double columns named var_0, var_1 and so on.
 _MEASUREMENT = re.compile(r"var_(\d+)")
 
@@ -96,12 +100,17 @@ def locate(spark: SparkSession, data_dir: str, *entries: str) -> str:
     raise FileNotFoundError(f"found no {' or '.join(entries)} in {data_dir}")
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies, as Parquet or else as CSV."""
+    return locate(spark, data_dir, f"{name}.parquet", f"{name}.csv")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, or else ``NAME.csv``, from a folder under its declared schema.
 
     Columns are matched by name. A missing one is an error, because Spark would fill it with nulls silently.
     """
-    path = locate(spark, data_dir, f"{name}.parquet", f"{name}.csv")
+    path = table_path(spark, data_dir, name)
     from_csv = path.endswith(".csv")
     found = spark.read.csv(path, header=True) if from_csv else spark.read.parquet(path)
     found_names = [column.lower() for column in found.columns]
@@ -117,6 +126,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.csv(path).select(*declared)
 
 
+def tie_to_inputs(spark: SparkSession, data_dir: str, output_dir: str, names: Sequence[str]) -> None:
+    """Note the size of the named tables in an output folder, and refuse to resume there once one has changed.
+
+    A table that is gone is no objection: what was stored from it is then all there is.
+    """
+    for name in names:
+        try:
+            size = size_in_bytes(spark, table_path(spark, data_dir, name))
+        except FileNotFoundError:
+            continue
+        if stored_value(spark, f"{output_dir}/input_sizes/{name}", partial(int, size)) != size:
+            raise ValueError(f"{output_dir} holds results from another version of {name}; use a new output folder")
+
+
 def append_test(train: DataFrame, test: DataFrame | None) -> DataFrame:
     """Train and test rows in one table, told apart by ``split``; the label is null in test."""
     labelled = train.selectExpr("'train' AS split", "*")
@@ -133,4 +156,4 @@ def read_cards(spark: SparkSession, data_dir: str, with_test: bool = True) -> Da
 
 def read_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test rows of the wide numeric table."""
-    return append_test(read_table(spark, data_dir, "wide_train"), read_table(spark, data_dir, "wide_test"))
+    return append_test(*(read_table(spark, data_dir, name) for name in WIDE_TABLES))

@@ -10,24 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabfold.sources.keyed_table import KeyedTable
-from tabfold.sources.storage import write_once
-from tabfold.sources.tables import locate, read_table
+from tabfold.sources.storage import exists, write_once
+from tabfold.sources.tables import read_table, table_path, tie_to_inputs
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
     """Read a stored table as a stream of about ``batches`` batches, under its declared schema.
 
     A Parquet folder with enough files is followed in place, so later runs pick up files added to it. A table in
-    fewer files is first cut into that many under ``folder``.
+    fewer files is first cut into that many under ``folder``, and must then stay as it is.
     """
-    table, source = read_table(spark, data_dir, name), locate(spark, data_dir, f"{name}.parquet", f"{name}.csv")
+    table, source = read_table(spark, data_dir, name), table_path(spark, data_dir, name)
     files = [file for file in table.inputFiles() if f"/{name}.parquet/" in file]
-    if len(files) < batches:
+    copy = f"{folder}/arrivals/{name}"
+    if len(files) < batches or exists(spark, copy):
+        tie_to_inputs(spark, data_dir, folder, [name])
 
         def cut(path: str) -> None:
             table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
 
-        source = write_once(spark, f"{folder}/arrivals/{name}", cut)
+        source = write_once(spark, copy, cut)
         files = spark.read.schema(table.schema).parquet(source).inputFiles()
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
     return reader.parquet(source)

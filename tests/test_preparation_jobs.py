@@ -17,6 +17,7 @@ from tabfold.plans.preparation.wide_matrices import (
     fold_impute_scale,
     swap_noise,
     wide_rank_gauss,
+    wide_standard_scale,
 )
 from tabfold.plans.profiling.columns import approx_column_overview
 from tabfold.plans.profiling.drift import origin_balanced_sample
@@ -61,6 +62,12 @@ def test_a_stored_matrix_needs_no_inputs(spark, odd_dir, tmp_path):
     assert_same_rows(wide_rank_gauss(spark, str(tmp_path / "absent"), str(tmp_path)).collect(), first.collect())
 
 
+def test_a_stored_matrix_of_other_inputs_is_refused(spark, odd_dir, data_dir, tmp_path):
+    wide_standard_scale(spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another version of wide_train"):
+        wide_standard_scale(spark, data_dir, str(tmp_path))
+
+
 def test_only_unfinished_fold_sets_are_computed_again(spark, odd_dir, tmp_path):
     first = fold_impute_scale(spark, odd_dir, str(tmp_path)).collect()
     next(tmp_path.rglob("valid_3/_SUCCESS")).unlink()
