@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tabfold.learning.cross_validation import CrossValidation, Learner
+from tabfold.learning.cross_validation import CrossValidation, Learner, cross_validate, mean_fold_rmse
 from tabfold.learning.estimators import SparkModels
-from tabfold.learning.examples import Folds
+from tabfold.learning.examples import Examples, Folds
 from tabfold.learning.scorer import Scorer
 from tabfold.session import concurrently, small_table
 from tabfold.sources.runs import Run, RunStore, run_name
@@ -54,11 +55,6 @@ def settings_key(learner: Learner, folds: Folds) -> str:
     return f"{learner.name}_{zlib.crc32(repr(_identity(learner, folds)).encode()):08x}"
 
 
-def finished_run(store: RunStore, learner: Learner, folds: Folds, prefix: str = "") -> Run | None:
-    """The logged run with these very settings, if there is one."""
-    return store.finished(prefix, _identity(learner, folds))
-
-
 def save_run(
     store: RunStore,
     result: CrossValidation,
@@ -89,3 +85,28 @@ def save_run(
     store.log.add({"datapath": run.name, "cv_score": score, **_identity(result.learner, result.examples.folds)})
     logger.info("saved run %s", folder)
     return run
+
+
+class WantedRun(NamedTuple):
+    """A learner, the prefix of its run's folder, and what it needs done to the examples first."""
+
+    learner: Learner
+    prefix: str = ""
+    prepare: Callable[[Examples], Examples] | None = None
+
+
+def finish_runs(
+    store: RunStore, wanted: Mapping[str, WantedRun], folds: Folds, load_examples: Callable[[], Examples]
+) -> dict[str, Run]:
+    """Return each wanted run, first training, side by side, those that are not logged with these very settings."""
+    runs = {role: store.finished(want.prefix, _identity(want.learner, folds)) for role, want in wanted.items()}
+    pending = [role for role, run in runs.items() if run is None]
+    if not pending:
+        return runs
+    examples = load_examples()
+
+    def train(want: WantedRun) -> Run:
+        result = cross_validate(want.prepare(examples) if want.prepare else examples, want.learner)
+        return save_run(store, result, mean_fold_rmse(result), want.prefix)
+
+    return runs | dict(zip(pending, concurrently(store.spark, [partial(train, wanted[role]) for role in pending])))

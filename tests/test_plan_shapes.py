@@ -16,6 +16,7 @@ from tabfold.plans.features.purchase_rows import (
 from tabfold.plans.preparation.wide_matrices import approx_rank_gauss, swap_noise
 from tabfold.plans.profiling.drift import binned_drift_auc
 from tabfold.sources.tables import read_cards
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -57,3 +58,14 @@ def test_scans_read_only_the_columns_used(spark, odd_dir, plan_of):
 @pytest.mark.parametrize("job", [txn_amount_average_rank, txn_category_stats, binned_drift_auc])
 def test_nothing_is_forced_into_a_broadcast_or_one_task(spark, odd_dir, plan_of, no_broadcast, job):
     assert not re.search("Broadcast|SinglePartition|Cartesian", plan_of(job(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("job", [txn_amount_average_rank, swap_noise, binned_drift_auc])
+def test_results_outlive_everything_that_executors_hold(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    expected = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result.collect(), expected)

@@ -142,7 +142,7 @@ def test_the_adjusted_run_patches_likely_outliers_and_restarts_without_training(
     np.testing.assert_array_equal(cards.prediction, expected)
     assert rmse(cards.base_pred, cards.target) < 0.95 * cards.target[cards.target >= -30].std()
     assert list(Path(output, "runs").glob("non_outlier*"))
-    monkeypatch.setattr(outliers, "cross_validate", None)
+    monkeypatch.setattr(outliers, "card_examples", None)
     assert_same_rows(outliers.outlier_adjusted_run(spark, data_dir, output).collect(), result.collect())
 
 
