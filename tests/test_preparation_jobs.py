@@ -7,7 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabfold.plans.features.card_summaries import approx_card_distincts
+from tabfold.plans.features.card_merchant import hist_new_pair_features
+from tabfold.plans.features.card_purchases import hist_card_features
+from tabfold.plans.features.card_summaries import approx_card_distincts, custom_aggregation_spec, span
+from tabfold.plans.features.cards import card_base_features_onehot
 from tabfold.plans.features.feature_table import card_feature_table_merchants, card_feature_table_onehot
 from tabfold.plans.features.merchants import card_merchant_profile, merchant_features_onehot
 from tabfold.plans.preparation.splits import holdout_split, kfold_assign, stratified_kfold_weights
@@ -209,6 +212,24 @@ def test_the_table_can_carry_merchant_profiles(spark, odd_dir):
         np.testing.assert_allclose(table[expected.columns], expected, atol=1e-9)
 
 
+def test_feature_parts_are_stored_with_one_column_each(spark, odd_dir, tmp_path):
+    for job in (hist_card_features, hist_new_pair_features, card_base_features_onehot):
+        job(spark, odd_dir, str(tmp_path))
+    stored = {folder.name: pd.read_parquet(folder) for folder in tmp_path.iterdir()}
+    assert (stored["hist_features"].shape[1], stored["pair_features"].shape[1]) == (1 + 137, 1 + 112)
+    assert "hist_duration_max_merchant_card_std" in stored["hist_features"]
+    assert len(stored["hist_card_merchants"]) == stored["hist_features"].hist_merchant_id_nunique.sum()
+    assert stored["cards_onehot"].card_id.is_unique and "days_feature_1_7_ratio" in stored["cards_onehot"]
+
+
+def test_callers_choose_the_keys_and_statistics(spark, odd_dir):
+    entries = [{"installments": ["sum"], "card_id": ["size"]}, {"installments": [span]}]
+    found = custom_aggregation_spec(spark, odd_dir, ["source"], entries)
+    sizes = {source: len(read(odd_dir, f"{source}_transactions")) for source in ("hist", "new")}
+    assert found.columns == ["source", "installments_span", "card_id_size"]
+    assert_same_rows(found.collect(), [(source, 12, size) for source, size in sizes.items()])
+
+
 def test_merchant_indicators_carry_their_names(spark, data_dir):
     names = merchant_features_onehot(spark, data_dir).schema["indicators"].metadata["names"]
     assert "most_recent_sales_range_A" in names and names[-5:] == [f"category_2_{code}" for code in range(1, 6)]

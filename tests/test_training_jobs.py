@@ -8,7 +8,11 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from tabfold.learning.cross_validation import pooled_rmse
+from tabfold.learning.examples import Folds
+from tabfold.learning.linear import Ridge
 from tabfold.learning.scorer import Scorer
 from tabfold.plans.features.feature_table import NOT_FEATURES, stored_features
 from tabfold.plans.profiling.drift import card_feature_drift
@@ -189,6 +193,13 @@ def test_boosted_stacking_beats_the_mean(spark, data_dir, tmp_path):
     assert "stacked_oof_preds" in read_csv_folder(next(tmp_path.glob("stacking/stacked_subm_cv=*/train")))
 
 
+def test_stacking_takes_a_spark_estimator_and_ignores_earlier_stacks(spark, odd_dir, tmp_path):
+    assert stacking.stack_linear_run(spark, odd_dir, learner=LinearRegression(regParam=0.1)).first().cv_score > 0
+    table = spark.range(50).selectExpr("'train' AS split", "string(id) AS card_id", "double(id % 7) AS target")
+    leaky = table.selectExpr("*", "double(length(card_id)) AS first", "target AS stacked_oof_preds")
+    assert stacking.stack(leaky, Ridge(), Folds(2), pooled_rmse, str(tmp_path)).first().cv_score > 1
+
+
 def test_linear_stacking_equals_ridge_per_fold(spark, odd_dir):
     inputs = stacking.stack_input_tables(spark, odd_dir).toPandas().set_index("card_id")
     x = pd.DataFrame(list(inputs.preds), index=inputs.index).dropna()
@@ -298,6 +309,14 @@ def test_wide_classifiers_learn_on_stratified_folds(spark, data_dir, output, job
     assert np.ptp(rows.groupby("fold").target.sum()) <= 1
 
 
+def test_class_weights_raise_the_rare_label(spark, data_dir, output):
+    def mean_probability(class_weighted):
+        run = wide_models.wide_net_classifier_run(spark, data_dir, output, max_epochs=4, class_weighted=class_weighted)
+        return run.toPandas().probability.mean()
+
+    assert mean_probability(True) > mean_probability(False) + 0.1
+
+
 def test_training_stops_when_patience_runs_out(spark, data_dir, tmp_path):
     curve = wide_models.early_stopping_curve(spark, data_dir, str(tmp_path), patience=3).toPandas()
     [best] = curve[curve.is_best].itertuples()
