@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfold.llm.decontamination import LeakSearch, find_leaks
+from tabfold.llm.fingerprints import Fingerprinter
 from tabfold.llm.language import Pieces, fit_languages
 from tabfold.llm.licenses import scan_licenses
+from tabfold.llm.near_duplicates import near_duplicate_groups
+from tabfold.llm.packing import pack_documents
 from tabfold.llm.quality import fit_quality
 from tabfold.llm.secret_scan import BASE_RULES, secret_spans
+from tabfold.llm.shingles import Similarity
+from tabfold.llm.token_store import read_token_store, write_token_store
+from tabfold.llm.tokens import TokenEncoder
 from tabfold.llm.toxicity import fit_toxicity
 from tabfold.llm.vocabularies import tokenizer_file
+from tabfold.sources.storage import workspace
 from tabfold.sources.tables import locate
 
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.3
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -77,3 +90,46 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licences that every document states, and the strictest of their terms."""
     return scan_licenses(read_corpus(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """List the benchmark items that each document holds, exactly or with a few words changed, and where."""
+    return find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), search)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
+    """Give every document the smallest id among those that a chain of near copies connects it with."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), similarity)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a similarity digest, by which it can be compared without its text."""
+    docs = read_corpus(spark, data_dir)
+    return docs.select("doc_id", Fingerprinter.fit(docs).fingerprint().alias("fingerprint"))
+
+
+def pack_texts(docs: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Pack documents by the number of ids that ``token_files`` stores for them."""
+    encoder = TokenEncoder.load(docs.sparkSession, tokenizer_file(tokenizer), END_ID)
+    return pack_documents(docs.select("doc_id", encoder.count().alias("n_tokens")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Plan training sequences of several lengths that hold every token of every document with little padding."""
+    return pack_texts(read_corpus(spark, data_dir), tokenizer)
+
+
+def _checksums(ids: pa.Array) -> pa.Array:
+    sums = [zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids]
+    columns = [ids.value_lengths().cast(pa.int64()), pa.array(sums, pa.int64())]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_crc32"])
+
+
+def token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str = TOKENIZER, end_id: int = END_ID
+) -> DataFrame:
+    """Store every document's token ids in ``tokens``, and read back its place, its length and a CRC-32 of its ids."""
+    path = f"{workspace(spark, output_dir)}/tokens"
+    write_token_store(read_corpus(spark, data_dir), path, TokenEncoder.load(spark, tokenizer_file(tokenizer), end_id))
+    checked = F.arrow_udf(_checksums, "struct<n_tokens: bigint, ids_crc32: bigint>")("ids").alias("checked")
+    return read_token_store(spark, path).select("doc_id", "start", checked).select("doc_id", "start", "checked.*")
