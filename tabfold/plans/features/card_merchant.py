@@ -21,7 +21,9 @@ from tabfold.plans.features.purchase_rows import (
     read_all_purchases,
 )
 from tabfold.plans.registry import job
-from tabfold.sources.storage import kept_if_asked
+from tabfold.sources.storage import stored_table
+from tabfold.sources.tables import CARD_TABLES
+from tabfold.sources.versions import job_folder
 
 PAIR_KEYS = ["card_id", "merchant_id"]
 
@@ -125,9 +127,9 @@ def card_merchant_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def hist_new_pair_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How every buying card's new purchases compare with its earlier ones at the same merchants.
 
-    Each array holds the mean and deviation of new plus earlier, then those of new over earlier. ``output_dir`` gets
-    the same features with one column each.
+    Each array holds the mean and deviation of new plus earlier, then those of new over earlier. The same features
+    are stored with one column each.
     """
     bundles = {f"pair_{name}": list(comparison_columns(name)) for name in PAIR_COLUMNS}
-    features = compare_periods(read_all_purchases(spark, data_dir))
-    return gather(kept_if_asked(features, output_dir, "pair_features"), bundles)
+    path = f"{job_folder(spark, data_dir, output_dir, CARD_TABLES)}/pair_features"
+    return gather(stored_table(spark, path, lambda: compare_periods(read_all_purchases(spark, data_dir))), bundles)

@@ -33,7 +33,9 @@ from tabfold.plans.features.purchase_rows import (
 )
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
-from tabfold.sources.storage import kept_if_asked, write_table
+from tabfold.sources.storage import write_table
+from tabfold.sources.tables import CARD_TABLES
+from tabfold.sources.versions import job_folder
 
 # The statistics taken per card of its history, in the order of the feature table.
 _HIST_SPEC = AggSpec(
@@ -179,17 +181,16 @@ def _bundled(features: DataFrame, period: Period) -> DataFrame:
 
 
 def _period_job(spark: SparkSession, data_dir: str, output_dir: str | None, period: Period) -> DataFrame:
-    purchases = period.read(spark, data_dir)
-    if output_dir:
-        write_table(per_card(purchases, summarise_pairs), f"{output_dir}/{period.name}_card_merchants")
-    return _bundled(kept_if_asked(period_features(purchases, period), output_dir, f"{period.name}_features"), period)
+    purchases, folder = period.read(spark, data_dir), job_folder(spark, data_dir, output_dir, CARD_TABLES)
+    write_table(per_card(purchases, summarise_pairs), f"{folder}/{period.name}_card_merchants")
+    return _bundled(write_table(period_features(purchases, period), f"{folder}/{period.name}_features"), period)
 
 
 @job
 def hist_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """137 features per card from its history: amounts, calendar, holidays, a merchant summary and recency.
 
-    ``output_dir`` gets them with one column each, and the per-card-and-merchant table for later jobs.
+    They are stored with one column each, beside the per-card-and-merchant table for later jobs.
     """
     return _period_job(spark, data_dir, output_dir, HIST)
 
@@ -198,6 +199,6 @@ def hist_card_features(spark: SparkSession, data_dir: str, output_dir: str | Non
 def new_card_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """129 features per card from the purchases after its cut-off month.
 
-    ``output_dir`` gets them with one column each, and the per-card-and-merchant table for later jobs.
+    They are stored with one column each, beside the per-card-and-merchant table for later jobs.
     """
     return _period_job(spark, data_dir, output_dir, NEW)

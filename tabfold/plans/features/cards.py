@@ -14,7 +14,8 @@ from tabfold.operators.reshape import column_name, derive, melt
 from tabfold.plans.features.purchase_rows import BASE_DATE
 from tabfold.plans.registry import job
 from tabfold.sources.storage import write_table
-from tabfold.sources.tables import read_cards
+from tabfold.sources.tables import CARD_TABLES, read_cards
+from tabfold.sources.versions import job_folder
 
 CODES = ["feature_1", "feature_2", "feature_3"]
 
@@ -67,11 +68,10 @@ def card_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_base_features_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one-hot card features in long form, one row per card and indicator, so the schema never changes.
 
-    ``output_dir`` gets train and test with one row per card and the same indicator columns.
+    Train and test are also stored with one row per card and the same indicator columns.
     """
-    cards = read_cards(spark, data_dir)
-    if output_dir:
-        write_table(onehot_card_features(cards), f"{output_dir}/cards_onehot", partition_by=["split"])
+    cards, folder = read_cards(spark, data_dir), job_folder(spark, data_dir, output_dir, CARD_TABLES)
+    write_table(onehot_card_features(cards), f"{folder}/cards_onehot", partition_by=["split"])
     indicators = fit_indicators(cards, CODES)
     flags = array_of((indicator.flag for indicator in indicators), "int")
     rows = melt(_with_age(cards), flags, "split", "card_id", "elapsed_time").selectExpr(

@@ -19,8 +19,9 @@ from tabfold.plans.features.merchants import merchant_profile
 from tabfold.plans.features.purchase_rows import PERIODS, clean_purchases, describe_purchases, read_all_purchases
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
-from tabfold.sources.storage import checkpointed, stored_table, workspace
-from tabfold.sources.tables import read_cards, read_table, tie_to_inputs
+from tabfold.sources.storage import checkpointed, stored_table
+from tabfold.sources.tables import CARD_TABLES, read_cards, read_table
+from tabfold.sources.versions import job_folder
 
 # Numeric columns that no model may see: labels, earlier predictions, raw dates and a copy of the purchase count.
 NOT_FEATURES = {
@@ -132,12 +133,12 @@ def build_feature_table(
 def stored_features(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str,
+    folder: str,
     onehot: bool = False,
     with_merchants: bool = False,
     with_test: bool = True,
 ) -> DataFrame:
-    """The feature table in ``output_dir``, built only if it is not completely there.
+    """The feature table in a job's ``folder``, built only if it is not completely there.
 
     Train and test are written by one job, as the folders ``split=train`` and ``split=test``.
     """
@@ -147,16 +148,14 @@ def stored_features(
         cards = read_cards(spark, data_dir, with_test)
         return build_feature_table(cards, read_all_purchases(spark, data_dir), onehot, merchants)
 
-    optional = ["card_test"] * with_test + ["merchants"] * with_merchants
-    tie_to_inputs(spark, data_dir, output_dir, ["card_train", *(period.table for period in PERIODS), *optional])
     name = "features" + "_onehot" * onehot + "_merchants" * with_merchants + "_train_only" * (not with_test)
-    return stored_table(spark, f"{output_dir}/{name}", build, partition_by=["split"])
+    return stored_table(spark, f"{folder}/{name}", build, partition_by=["split"])
 
 
 @job
 def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table; return it with its purchase features gathered into four arrays."""
-    table = stored_features(spark, data_dir, workspace(spark, output_dir))
+    table = stored_features(spark, data_dir, job_folder(spark, data_dir, output_dir, CARD_TABLES))
     others = [name for name in table.columns if name not in _COMBINED]
     bundles = {f"{part}_values": [x for x in others if x.startswith(f"{part}_")] for part in ("hist", "new", "pair")}
     return gather(table, bundles | {"combined_values": list(_COMBINED)})
@@ -165,13 +164,13 @@ def card_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 @job
 def card_feature_table_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table with card codes and payment plans as indicator columns."""
-    return stored_features(spark, data_dir, workspace(spark, output_dir), onehot=True)
+    return stored_features(spark, data_dir, job_folder(spark, data_dir, output_dir, CARD_TABLES), onehot=True)
 
 
 @job
 def card_feature_table_merchants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and store the feature table together with each period's profile of the card's merchants."""
-    return stored_features(spark, data_dir, workspace(spark, output_dir), with_merchants=True)
+    return stored_features(spark, data_dir, job_folder(spark, data_dir, output_dir, CARD_TABLES), with_merchants=True)
 
 
 @job

@@ -11,8 +11,9 @@ from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.csv_lines import parse_lines
 from tabfold.sources.keyed_table import KeyedTable
-from tabfold.sources.storage import checkpointed, workspace
+from tabfold.sources.storage import checkpointed
 from tabfold.sources.tables import PURCHASE_COLUMNS, read_table
+from tabfold.sources.versions import job_folder
 
 
 @job
@@ -22,7 +23,7 @@ def txn_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     The table ``quarantine`` keeps each bad line's place, text and status. A later run into the same ``output_dir``
     adds only the lines that are not stored yet. The result has a row for every stored line.
     """
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, ["txn_csv_lines"])
     lines = parse_lines(read_table(spark, data_dir, "txn_csv_lines"), PURCHASE_COLUMNS, ["card_id", "purchase_date"])
     parsed = checkpointed(derive(lines, {"raw_line": "IF(status = 'ok', NULL, raw_line)"}))
 

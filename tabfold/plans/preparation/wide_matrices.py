@@ -14,18 +14,17 @@ from tabfold.operators.rank_gauss import rank_gauss, sketched_rank_gauss
 from tabfold.operators.reshape import aligned, named, unpacked
 from tabfold.operators.scaling import Scale, approx_medians, median_scales, scale_columns
 from tabfold.plans.registry import job
-from tabfold.sources.storage import stored_table, workspace
-from tabfold.sources.tables import WIDE_TABLES, measurement_columns, read_table, read_wide, tie_to_inputs
+from tabfold.sources.storage import stored_table
+from tabfold.sources.tables import WIDE_TABLES, measurement_columns, read_table, read_wide
+from tabfold.sources.versions import job_folder
 
 ROW_COLUMNS = ["split", "id_code", "target"]
 SCALINGS = ("standard", "rank_gauss")
 
 
 def wide_workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    """The folder for matrices of these very wide tables."""
-    folder = workspace(spark, output_dir)
-    tie_to_inputs(spark, data_dir, folder, WIDE_TABLES)
-    return folder
+    """The folder for results of these very wide tables."""
+    return job_folder(spark, data_dir, output_dir, WIDE_TABLES)
 
 
 @job
@@ -63,7 +62,7 @@ def approx_rank_gauss(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned(sketched_rank_gauss(table, ["split", "id_code"], list(usable)), table.columns)
 
 
-def network_inputs(spark: SparkSession, data_dir: str, output_dir: str, scaling: str = "standard") -> DataFrame:
+def network_inputs(spark: SparkSession, data_dir: str, folder: str, scaling: str = "standard") -> DataFrame:
     """The stored matrix that the networks learn from: only varying columns, no gaps, scaled over both tables."""
     if scaling not in SCALINGS:
         raise ValueError(f"unknown scaling {scaling!r}; choose from {SCALINGS}")
@@ -77,7 +76,7 @@ def network_inputs(spark: SparkSession, data_dir: str, output_dir: str, scaling:
         scales = {name: scale.or_zero() for name, scale in median_scales(table, names).items()}
         return scale_columns(table.selectExpr(*ROW_COLUMNS, *names), scales)
 
-    return stored_table(spark, f"{wide_workspace(spark, data_dir, output_dir)}/inputs_{scaling}", build)
+    return stored_table(spark, f"{folder}/inputs_{scaling}", build)
 
 
 @job

@@ -16,8 +16,9 @@ from tabfold.operators.profile import few_value_counts, overview, preview, sketc
 from tabfold.operators.reshape import derive
 from tabfold.plans.registry import job
 from tabfold.session import concurrently, small_table
-from tabfold.sources.storage import workspace, write_table
+from tabfold.sources.storage import write_table
 from tabfold.sources.tables import measurement_columns, read_table
+from tabfold.sources.versions import job_folder
 
 RAW_TABLES = ("hist_transactions", "merchants", "wide_train")
 
@@ -31,7 +32,7 @@ def column_overview(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
     """Missing share, distinct count and exact statistics of every column. Also writes a preview of each table."""
-    folder, inputs = workspace(spark, output_dir), _read_all(spark, data_dir, tables)
+    folder, inputs = job_folder(spark, data_dir, output_dir, tables), _read_all(spark, data_dir, tables)
     previews = [partial(write_table, preview(rows), f"{folder}/previews/{name}") for name, rows in inputs.items()]
     return concurrently(spark, [partial(overview, inputs), *previews])[0]
 
@@ -77,7 +78,7 @@ def narrow_numeric_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Sequence[str] = RAW_TABLES
 ) -> DataFrame:
     """Store each table with its numeric columns in their smallest types, and report the saving per column."""
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, tables)
 
     def narrow(name: str) -> list[tuple]:
         narrowed, report = narrow_types(read_table(spark, data_dir, name))

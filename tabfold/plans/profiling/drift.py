@@ -11,8 +11,8 @@ from tabfold.operators.reshape import derive, never_broadcast, packed
 from tabfold.operators.splits import balanced_origins, deal_folds
 from tabfold.plans.features.feature_table import stored_features
 from tabfold.plans.registry import job
-from tabfold.sources.storage import workspace
-from tabfold.sources.tables import measurement_columns, read_cards, read_wide
+from tabfold.sources.tables import CARD_TABLES, measurement_columns, read_cards, read_wide
+from tabfold.sources.versions import job_folder
 
 
 @job
@@ -35,7 +35,7 @@ def card_feature_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, bins: int = 32
 ) -> DataFrame:
     """How well each card feature alone tells a balanced sample of train cards from the test cards."""
-    table = stored_features(spark, data_dir, workspace(spark, output_dir))
+    table = stored_features(spark, data_dir, job_folder(spark, data_dir, output_dir, CARD_TABLES))
     names = numeric_columns(table, excluded={"target", "outliers"})
     sample = balanced_origins(table.select("split", "card_id"), "card_id")
     dealt = deal_folds(sample, "card_id", folds, stratify="origin")

@@ -13,8 +13,9 @@ from tabfold.operators.reshape import derive, measure, named
 from tabfold.operators.skew import Lookup
 from tabfold.plans.registry import job
 from tabfold.sources.runs import NON_OUTLIER_RUN, OOF_COLUMNS, RunStore, read_submissions
-from tabfold.sources.storage import CSV_OPTIONS, workspace, write_once
-from tabfold.sources.tables import read_table
+from tabfold.sources.storage import CSV_OPTIONS, write_once
+from tabfold.sources.tables import RUN_TABLES, read_table
+from tabfold.sources.versions import job_folder
 
 _VALUE_HEADERS = ", ".join(map(literal, (*OOF_COLUMNS, "target")))
 
@@ -110,7 +111,7 @@ def leaderboard(records: DataFrame) -> DataFrame:
 def run_folder_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the collected predictions out as run folders, then list the runs by scanning those folders."""
     oof, submissions = read_table(spark, data_dir, "run_oof"), read_submissions(spark, data_dir)
-    path = f"{workspace(spark, output_dir)}/collected_runs"
+    path = f"{job_folder(spark, data_dir, output_dir, RUN_TABLES)}/collected_runs"
     return scan_runs(spark, write_once(spark, path, lambda folder: export_runs(oof, submissions, folder)))
 
 
@@ -120,7 +121,7 @@ def run_log_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Records that the log already has are not appended again.
     """
-    log = RunStore(spark, workspace(spark, output_dir)).log
+    log = RunStore(spark, job_folder(spark, data_dir, output_dir, ["run_log"])).log
     records = read_table(spark, data_dir, "run_log")
     for in_family in ("IS FALSE", "IS TRUE"):
         family = records.where(f"startswith(datapath, '{NON_OUTLIER_RUN}') {in_family}")

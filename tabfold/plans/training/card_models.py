@@ -24,8 +24,8 @@ from tabfold.plans.features.cards import CODES, IS_OUTLIER, OUTLIER_BELOW
 from tabfold.plans.features.feature_table import NOT_FEATURES, stored_features
 from tabfold.plans.registry import job
 from tabfold.sources.runs import RunStore
-from tabfold.sources.storage import workspace
-from tabfold.sources.tables import read_cards
+from tabfold.sources.tables import CARD_TABLES, read_cards
+from tabfold.sources.versions import job_folder
 
 # Small trees in large steps. With Spark's boosting they score better than the long schedule that is the default of
 # BoostedTrees, and they need far fewer passes over the rows: one per level of each tree.
@@ -67,7 +67,7 @@ def card_score_run(
 
     ``cv_score`` is the mean of the folds' RMSEs. ``stratified`` gives every fold the same share of outliers.
     """
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     folding = Folds(folds, method="stratified", stratum=f"label < {OUTLIER_BELOW}") if stratified else Folds(folds)
     examples = card_examples(stored_features(spark, data_dir, folder, onehot), folding)
     learner = replace(learner, name=f"{learner.name}_onehot") if onehot else learner
@@ -88,7 +88,7 @@ def retrain_from_feature_table(
     if learner not in TREE_LEARNERS:
         raise ValueError(f"unknown learner {learner!r}; choose from {sorted(TREE_LEARNERS)}")
     chosen = replace(TREE_LEARNERS[learner], max_trees=max_trees, learning_rate=learning_rate)
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     examples = card_examples(stored_features(spark, data_dir, folder), Folds(folds))
     return _train_and_save(examples, chosen, pooled_rmse, folder)
 
@@ -102,7 +102,7 @@ def scaled_learner_oof_run(
     learner: Learner | Estimator = STRONG_RIDGE,
 ) -> DataFrame:
     """Run any regressor out of fold on card features that are filled and scaled per fold, reusing stored sets."""
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     table = stored_features(spark, data_dir, folder)
     examples = prepare_fold_sets(card_examples(table, Folds(folds)), f"{folder}/scaled")
     return _train_and_save(examples, as_learner(learner), mean_fold_rmse, folder, with_models=False)
@@ -113,7 +113,7 @@ def dense_net_oof_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, max_epochs: int = 20
 ) -> DataFrame:
     """Train a dense network per fold on scaled card features, keep its best epoch and save the run."""
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     examples = card_examples(stored_features(spark, data_dir, folder), Folds(folds), for_net=True)
     training = Training(learning_rate=0.001, batch_rows=256, max_epochs=max_epochs, patience=3)
     learner = NetworkLearner(Network((256, 256), slope=0.2), training)
@@ -133,7 +133,7 @@ def factorization_oof_run(
     flags = indicator_columns(fit_indicators(cards, CODES, with_null=True))
     examples = make_examples(derive(cards, flags), "card_id", list(flags), "target", Folds(folds))
     learner = SparkLearner(FMRegressor(factorSize=4, initStd=0.1, stepSize=0.1, maxIter=passes, seed=0), "fm")
-    return _train_and_save(examples, learner, pooled_rmse, workspace(spark, output_dir))
+    return _train_and_save(examples, learner, pooled_rmse, job_folder(spark, data_dir, output_dir, CARD_TABLES))
 
 
 @job
@@ -141,7 +141,7 @@ def feature_importance_top(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 40, learner: BoostedTrees = TREES
 ) -> DataFrame:
     """The strongest card features with their share of each fold's split gain. All mean importances go to a CSV."""
-    folder = workspace(spark, output_dir)
+    folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     examples = card_examples(stored_features(spark, data_dir, folder, with_test=False))
     importances = importance_table(cross_validate(examples, learner))
     write_importances(importances, f"{folder}/feature_importance/{settings_key(learner, examples.folds)}")

@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tabfold.functions.numeric import finite
 from tabfold.session import small_table
-from tabfold.sources.storage import CSV_OPTIONS, complete_copy, exists, list_folder
-from tabfold.sources.tables import RUN_LOG_COLUMNS, ddl, locate, read_table
+from tabfold.sources.storage import CSV_OPTIONS, complete_copy, exists, list_folder, read_file
+from tabfold.sources.tables import RUN_FOLDERS, RUN_LOG_COLUMNS, ddl, read_table, source_path
 
 # How the folder of a run on all cards, and that of a run without the outliers, begins.
 FULL_RUN = "subm_cv="
@@ -23,8 +22,6 @@ NON_OUTLIER_RUN = "non_outlier"
 
 OOF_COLUMNS = ("oof_preds", "oof_preds_with_non_outlier")
 
-_RUN_FOLDERS = "runs"
-
 
 class Run(NamedTuple):
     """A run's folder name and its score."""
@@ -91,7 +88,7 @@ class RunStore:
 
     def folder(self, name: str) -> str:
         """The path of a run."""
-        return f"{self.root}/{_RUN_FOLDERS}/{name}"
+        return f"{self.root}/{RUN_FOLDERS}/{name}"
 
     def finished(self, prefix: str, settings: Mapping[str, object]) -> Run | None:
         """The latest run logged with this prefix and these values of log columns, if any."""
@@ -106,29 +103,28 @@ class RunStore:
 
         def qualifies(name: str) -> bool:
             parts = [complete_copy(self.spark, f"{self.folder(name)}/{part}") for part in ("oof", "submission")]
-            return all(parts) and self.spark.read.csv(parts[0], header=True).columns[:1] == [key]
+            files = [file for file in list_folder(self.spark, parts[0]) if file.endswith(".csv")] if all(parts) else []
+            return bool(files) and read_file(self.spark, f"{parts[0]}/{files[0]}", len(key) + 1) == f"{key},".encode()
 
-        return list(filter(qualifies, list_folder(self.spark, f"{self.root}/{_RUN_FOLDERS}")))
+        return list(filter(qualifies, list_folder(self.spark, f"{self.root}/{RUN_FOLDERS}")))
 
     def predictions(self, names: Sequence[str], part: str, key: str) -> DataFrame:
-        """The ``oof`` or ``submission`` files of some runs as ``key, value, datapath`` rows."""
-
-        def read(name: str) -> DataFrame:
-            folder = complete_copy(self.spark, f"{self.folder(name)}/{part}")
-            if folder is None:
-                raise FileNotFoundError(f"run {name} has no finished {part} files")
-            reader = self.spark.read.schema(f"{key} string, value double").options(**CSV_OPTIONS, multiLine=True)
-            return reader.csv(folder).withColumn("datapath", F.lit(name))
-
-        none = small_table(self.spark, [], f"datapath string, {key} string, value double")
+        """The ``oof`` or ``submission`` files of some runs as ``datapath, key, value`` rows, in one scan."""
+        folders = {name: complete_copy(self.spark, f"{self.folder(name)}/{part}") for name in names}
+        if unfinished := [name for name, folder in folders.items() if folder is None]:
+            raise FileNotFoundError(f"run {unfinished[0]} has no finished {part} files")
+        if not folders:
+            return small_table(self.spark, [], f"datapath string, {key} string, value double")
+        reader = self.spark.read.schema(f"{key} string, value double").options(**CSV_OPTIONS, multiLine=True)
+        name = "url_decode(replace(split_part(_metadata.file_path, '/', -3), '+', '%2B')) AS datapath"
         # A key is never null, but CSV reads an empty one back as null.
-        return reduce(DataFrame.unionByName, map(read, names), none).fillna("", key)
+        return reader.csv(list(folders.values())).selectExpr(name, f"coalesce({key}, '') AS {key}", "value")
 
 
 def _from_run_folders(spark: SparkSession, data_dir: str, table: str, part: str) -> DataFrame | None:
     """The predictions of an output folder's own runs, if ``data_dir`` lists one before a folder with the table."""
-    root, _, entry = locate(spark, data_dir, f"{table}.parquet", f"{table}.csv", _RUN_FOLDERS).rpartition("/")
-    if entry != _RUN_FOLDERS:
+    root, _, entry = source_path(spark, data_dir, table).rpartition("/")
+    if entry != RUN_FOLDERS:
         return None
     store = RunStore(spark, root)
     return store.predictions(store.names("card_id"), part, "card_id")

@@ -1,13 +1,15 @@
 """Restartable output on any file system that Spark can reach.
 
-Nothing here deletes, renames or overwrites. A folder counts as written once it holds ``_SUCCESS``. If a
+No output is ever deleted, renamed or overwritten. A folder counts as written once it holds ``_SUCCESS``. If a
 stopped job left it unfinished, the next attempt goes to ``NAME.retry1`` beside it, and readers follow.
 """
 
 from __future__ import annotations
 
+import atexit
 import itertools
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -33,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, hadoop_path = _open_path(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     file_system, hadoop_path = _open_path(spark, path)
@@ -57,12 +65,12 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
-    """The content of one small file."""
+def read_file(spark: SparkSession, path: str, most_bytes: int | None = None) -> bytes:
+    """The content of one small file, or the first bytes of any file."""
     file_system, hadoop_path = _open_path(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if most_bytes is None else stream.readNBytes(most_bytes))
     finally:
         stream.close()
 
@@ -80,7 +88,7 @@ def read_json(spark: SparkSession, path: str):
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, from ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -88,6 +96,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tabfold-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -154,11 +163,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.selectExpr(*(f"`{name}`" for name in rows.columns)) if partition_by else stored
 
 
-def kept_if_asked(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """The rows, by way of a stored table if there is an ``output_dir`` to keep it in."""
-    return write_table(rows, f"{output_dir}/{name}", partition_by) if output_dir else rows
-
-
 def stored_table(
     spark: SparkSession, path: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tabfold.sources.storage import exists, size_in_bytes, stored_value
+from tabfold.sources.storage import exists
 
 CARD_COLUMNS = {
     "card_id": "string",
@@ -74,7 +73,12 @@ SCHEMAS = {
     "run_log": RUN_LOG_COLUMNS,
 }
 
+CARD_TABLES = ("card_train", "card_test", "hist_transactions", "new_transactions", "merchants")
 WIDE_TABLES = ("wide_train", "wide_test")
+RUN_TABLES = ("run_oof", "run_submissions", "outlier_scores", "card_train", "card_test")
+
+# The folder of an output folder's own runs, which can stand in for the two tables of collected predictions.
+RUN_FOLDERS = "runs"
 
 # The wide tables also hold any number of double columns named var_0, var_1 and so on.
 _MEASUREMENT = re.compile(r"var_(\d+)")
@@ -105,8 +109,14 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return locate(spark, data_dir, f"{name}.parquet", f"{name}.csv")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, or else ``NAME.csv``, from a folder under its declared schema.
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies, or the folder of runs that ``data_dir`` lists in its place."""
+    stand_ins = [RUN_FOLDERS] if name in ("run_oof", "run_submissions") else []
+    return locate(spark, data_dir, f"{name}.parquet", f"{name}.csv", *stand_ins)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """Read ``NAME.parquet``, or else ``NAME.csv``, from a folder under its declared schema, as a stream if given one.
 
     Columns are matched by name. A missing one is an error, because Spark would fill it with nulls silently.
     """
@@ -118,28 +128,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if missing := [column for column in declared if column not in found_names]:
         raise ValueError(f"table {name} lacks the columns {missing}")
     if not from_csv:
-        return spark.read.schema(ddl(declared)).parquet(path)
+        return (stream or spark.read).schema(ddl(declared)).parquet(path)
     in_file_order = {column: declared.get(column, "string") for column in found_names}
-    reader = spark.read.schema(ddl(in_file_order)).options(
+    reader = (stream or spark.read).schema(ddl(in_file_order)).options(
         header=True, enforceSchema=False, mode="FAILFAST", escape='"', positiveInf="inf", negativeInf="-inf"
     )
     return reader.csv(path).select(*declared)
 
 
-def tie_to_inputs(spark: SparkSession, data_dir: str, output_dir: str, names: Sequence[str]) -> None:
-    """Note the size of the named tables in an output folder, and refuse to resume there once one has changed.
-
-    A table that is gone is no objection: what was stored from it is then all there is.
-    """
-    for name in names:
-        try:
-            size = size_in_bytes(spark, table_path(spark, data_dir, name))
-        except FileNotFoundError:
-            continue
-        if stored_value(spark, f"{output_dir}/input_sizes/{name}", partial(int, size)) != size:
-            raise ValueError(f"{output_dir} holds results from another version of {name}; use a new output folder")
-
-
 def append_test(train: DataFrame, test: DataFrame | None) -> DataFrame:
     """Train and test rows in one table, told apart by ``split``; the label is null in test."""
     labelled = train.selectExpr("'train' AS split", "*")

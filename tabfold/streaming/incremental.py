@@ -11,7 +11,7 @@ from tabfold.plans.features.card_merchant import PAIR_KEYS
 from tabfold.plans.features.purchase_rows import HIST, clean_purchases
 from tabfold.plans.registry import job
 from tabfold.sources.keyed_table import KeyedTable
-from tabfold.sources.storage import workspace
+from tabfold.sources.versions import job_folder
 
 # The purchases of each load: everything but the last two months, and then one month at a time.
 LOADS = ("month_lag <= -2", "month_lag = -1", "month_lag > -1")
@@ -110,7 +110,7 @@ class CardRefresh:
 @job
 def incremental_card_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build card features from the older history, then merge in its last two months one after the other."""
-    refresh = CardRefresh(spark, f"{workspace(spark, output_dir)}/refreshed_cards")
+    refresh = CardRefresh(spark, f"{job_folder(spark, data_dir, output_dir, [HIST.table])}/refreshed_cards")
     purchases = HIST.read(spark, data_dir)
     for load, condition in enumerate(LOADS):
         refresh.apply(purchases.where(condition), load)

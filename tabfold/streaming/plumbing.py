@@ -3,36 +3,61 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabfold.sources.keyed_table import KeyedTable
-from tabfold.sources.storage import exists, write_once
-from tabfold.sources.tables import read_table, table_path, tie_to_inputs
+from tabfold.sources.storage import is_folder, size_in_bytes, workspace, write_once
+from tabfold.sources.tables import read_table, table_path
+from tabfold.sources.versions import job_folder
 
+# A batch takes whole files up to this many bytes, and at least one.
+BATCH_BYTES = 8 << 30
 
-def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
-    """Read a stored table as a stream of about ``batches`` batches, under its declared schema.
+# The fewest batches in which a table that is a single file is replayed.
+_REPLAY_BATCHES = 3
 
-    A Parquet folder with enough files is followed in place, so later runs pick up files added to it. A table in
-    fewer files is first cut into that many under ``folder``, and must then stay as it is.
+
+def stream_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, followed: Sequence[str], static: Sequence[str] = ()
+) -> str:
+    """Where a streaming job resumes. The folders that it follows may grow; a change to any other input starts anew."""
+    fixed = [*(name for name in followed if not is_folder(spark, table_path(spark, data_dir, name))), *static]
+    return job_folder(spark, data_dir, output_dir, fixed) if fixed else workspace(spark, output_dir)
+
+
+def follow(spark: SparkSession, data_dir: str, name: str, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream under its declared schema, in batches of about ``batch_bytes`` at most.
+
+    A folder is followed in place, however few files it holds, so later runs pick up the files added to it. A table
+    that is itself a file cannot grow, and Spark cannot stream part of a file, so it is replayed from a cut copy.
     """
-    table, source = read_table(spark, data_dir, name), table_path(spark, data_dir, name)
-    files = [file for file in table.inputFiles() if f"/{name}.parquet/" in file]
-    copy = f"{folder}/arrivals/{name}"
-    if len(files) < batches or exists(spark, copy):
-        tie_to_inputs(spark, data_dir, folder, [name])
-
-        def cut(path: str) -> None:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-
-        source = write_once(spark, copy, cut)
-        files = spark.read.schema(table.schema).parquet(source).inputFiles()
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(len(files) / batches)))
-    return reader.parquet(source)
+    path = table_path(spark, data_dir, name)
+    if is_folder(spark, path):
+        return read_table(spark, data_dir, name, spark.readStream.option("maxBytesPerTrigger", batch_bytes))
+    table = read_table(spark, data_dir, name)
+
+    def cut(target: str) -> None:
+        batches = max(math.ceil(size_in_bytes(spark, path) / batch_bytes), _REPLAY_BATCHES)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(target)
+
+    copy = write_once(spark, f"{folder}/arrivals/{name}", cut)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(copy)
+
+
+def batch_number() -> Column:
+    """The number of the batch that a streamed row arrives in, which Spark tells each task."""
+
+    def repeated(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(repeated, "bigint").asNondeterministic()(F.lit(0))
 
 
 def catch_up(writer: DataStreamWriter, folder: str) -> None:

@@ -11,9 +11,17 @@ from tabfold.plans.runs.scores import read_labels
 from tabfold.plans.training.wide_models import fit_linear_scorer
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.sources.runs import oof_values
-from tabfold.sources.storage import complete_copy, workspace
+from tabfold.sources.storage import complete_copy
 from tabfold.sources.tables import read_table
-from tabfold.streaming.plumbing import append_stream, apply_updates, replay, upsert_batch
+from tabfold.streaming.plumbing import (
+    BATCH_BYTES,
+    append_stream,
+    apply_updates,
+    batch_number,
+    follow,
+    stream_folder,
+    upsert_batch,
+)
 
 # How the scores of several sets of cards combine into those of all of them.
 _POOLED_SCORES = {
@@ -42,26 +50,30 @@ def track_errors(predictions: DataFrame, labels: DataFrame, folder: str) -> Data
             parts = parts.unionByName(stored)
         upsert_batch(scores, measure(parts.groupBy("datapath"), _POOLED_SCORES), batch)
 
-    arrivals = derive(predictions, {"arrived": "current_timestamp()"}).groupBy("datapath", "card_id")
+    arrivals = predictions.withColumn("arrived", batch_number()).groupBy("datapath", "card_id")
     per_card = measure(arrivals, {"value": "max(value)", "is_new": "min(arrived) = max(arrived)"})
     apply_updates(per_card, apply, folder)
     return scores.read()
 
 
 @job
-def stream_run_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_run_rmse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each run's error current while its out-of-fold predictions arrive, ignoring rows delivered again."""
-    folder = f"{workspace(spark, output_dir)}/run_errors"
-    predictions = oof_values(replay(spark, data_dir, "run_oof", folder))
+    folder = f"{stream_folder(spark, data_dir, output_dir, ['run_oof'], ['card_train'])}/run_errors"
+    predictions = oof_values(follow(spark, data_dir, "run_oof", folder, batch_bytes))
     return track_errors(predictions, read_labels(spark, data_dir), folder)
 
 
 @job
-def stream_score_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Score the wide test rows as they arrive with saved scaling figures and fold models, trained first if absent."""
-    root = workspace(spark, output_dir)
+    root = stream_folder(spark, data_dir, output_dir, ["wide_test"], ["wide_train"])
     models, folder = f"{root}/linear_scorer", f"{root}/scored_rows"
     if complete_copy(spark, models) is None:
         fit_linear_scorer(read_table(spark, data_dir, "wide_train")).save(spark, models)
-    scored = Scorer.load(spark, models).score(replay(spark, data_dir, "wide_test", folder), ["id_code"])
+    scored = Scorer.load(spark, models).score(follow(spark, data_dir, "wide_test", folder, batch_bytes), ["id_code"])
     return append_stream(scored.drop("fold_predictions"), folder)

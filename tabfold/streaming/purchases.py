@@ -12,9 +12,16 @@ from tabfold.plans.features.merchants import PREFIX, clean_merchants
 from tabfold.plans.features.purchase_rows import HIST, NEW, PERIODS, clean_purchases, describe_purchases
 from tabfold.plans.registry import job
 from tabfold.sources.keyed_table import KeyedTable
-from tabfold.sources.storage import workspace
 from tabfold.sources.tables import read_table
-from tabfold.streaming.plumbing import append_stream, apply_updates, replay, upsert_batch, upsert_stream
+from tabfold.streaming.plumbing import (
+    BATCH_BYTES,
+    append_stream,
+    apply_updates,
+    follow,
+    stream_folder,
+    upsert_batch,
+    upsert_stream,
+)
 
 RUNNING_SPEC = AggSpec(
     {
@@ -77,25 +84,34 @@ def roll_up_stream(purchases: DataFrame, keys: list[str], folder: str) -> DataFr
 
 
 @job
-def stream_txn_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean new purchases as they arrive, add row and merchant features, and append them to a table exactly once."""
-    folder = f"{workspace(spark, output_dir)}/enriched_purchases"
-    purchases = NEW.mark(replay(spark, data_dir, NEW.table, folder))
+def stream_txn_enrich(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Clean new purchases as they arrive, add row and merchant features, and append them to a table exactly once.
+
+    Each purchase keeps the merchant features that were listed when it arrived.
+    """
+    folder = f"{stream_folder(spark, data_dir, output_dir, [NEW.table])}/enriched_purchases"
+    purchases = NEW.mark(follow(spark, data_dir, NEW.table, folder, batch_bytes))
     merchants = read_table(spark, data_dir, "merchants")
     return append_stream(enrich_purchases(purchases, merchants, seen=NEW.read(spark, data_dir)), folder)
 
 
 @job
-def stream_card_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_card_aggregates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each card's purchase statistics current in a keyed table while its history streams in."""
-    folder = f"{workspace(spark, output_dir)}/card_statistics"
-    purchases = HIST.mark(replay(spark, data_dir, HIST.table, folder))
+    folder = f"{stream_folder(spark, data_dir, output_dir, [HIST.table])}/card_statistics"
+    purchases = HIST.mark(follow(spark, data_dir, HIST.table, folder, batch_bytes))
     return upsert_stream(running_card_statistics(purchases), ["card_id"], folder)
 
 
 @job
-def stream_card_merchant_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_card_merchant_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep the summary per merchant, and then per card, current while both periods' purchases stream in."""
-    folder = f"{workspace(spark, output_dir)}/merchant_rollup"
-    streams = (period.mark(replay(spark, data_dir, period.table, folder)) for period in PERIODS)
+    folder = f"{stream_folder(spark, data_dir, output_dir, [HIST.table, NEW.table])}/merchant_rollup"
+    streams = (period.mark(follow(spark, data_dir, period.table, folder, batch_bytes)) for period in PERIODS)
     return roll_up_stream(union_all(streams), ["source", "card_id"], folder)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tabfold.plans.features.card_merchant import hist_new_pair_features
-from tabfold.plans.features.card_purchases import hist_card_features
+from tabfold.plans.features.card_purchases import hist_card_features, new_card_features
 from tabfold.plans.features.card_summaries import approx_card_distincts, custom_aggregation_spec, span
 from tabfold.plans.features.cards import card_base_features_onehot
 from tabfold.plans.features.feature_table import card_feature_table_merchants, card_feature_table_onehot
@@ -26,6 +26,7 @@ from tabfold.plans.profiling.columns import approx_column_overview
 from tabfold.plans.profiling.drift import origin_balanced_sample
 from tabfold.plans.runs.scores import approx_run_outlier_auc
 from tabfold.plans.training.denoising import marginal_denoise_layers
+from tabfold.sources import storage
 from tests.brute_force import auc, measurements, read, standardised, with_spread
 from tests.comparing import assert_same_rows
 from tests.odd_tables import write_table
@@ -65,10 +66,9 @@ def test_a_stored_matrix_needs_no_inputs(spark, odd_dir, tmp_path):
     assert_same_rows(wide_rank_gauss(spark, str(tmp_path / "absent"), str(tmp_path)).collect(), first.collect())
 
 
-def test_a_stored_matrix_of_other_inputs_is_refused(spark, odd_dir, data_dir, tmp_path):
-    wide_standard_scale(spark, odd_dir, str(tmp_path))
-    with pytest.raises(ValueError, match="another version of wide_train"):
-        wide_standard_scale(spark, data_dir, str(tmp_path))
+def test_a_stored_matrix_of_other_inputs_is_not_reused(spark, odd_dir, data_dir, tmp_path):
+    counts = [wide_standard_scale(spark, inputs, str(tmp_path)).count() for inputs in (odd_dir, data_dir, odd_dir)]
+    assert counts == [231, 1700, 231]
 
 
 def test_only_unfinished_fold_sets_are_computed_again(spark, odd_dir, tmp_path):
@@ -212,10 +212,13 @@ def test_the_table_can_carry_merchant_profiles(spark, odd_dir):
         np.testing.assert_allclose(table[expected.columns], expected, atol=1e-9)
 
 
-def test_feature_parts_are_stored_with_one_column_each(spark, odd_dir, tmp_path):
-    for job in (hist_card_features, hist_new_pair_features, card_base_features_onehot):
-        job(spark, odd_dir, str(tmp_path))
-    stored = {folder.name: pd.read_parquet(folder) for folder in tmp_path.iterdir()}
+def test_feature_parts_are_stored_with_one_column_each(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda spark, real=storage.shared_folder: real(spark) and tmp_path)
+    for job in (hist_card_features, new_card_features, hist_new_pair_features, card_base_features_onehot):
+        job(spark, odd_dir)
+    stored = {folder.name: pd.read_parquet(folder) for folder in tmp_path.glob("*/*")}
+    assert stored["new_features"].shape[1] == 1 + 129
+    assert len(stored["new_card_merchants"]) == stored["new_features"].new_merchant_id_nunique.sum()
     assert (stored["hist_features"].shape[1], stored["pair_features"].shape[1]) == (1 + 137, 1 + 112)
     assert "hist_duration_max_merchant_card_std" in stored["hist_features"]
     assert len(stored["hist_card_merchants"]) == stored["hist_features"].hist_merchant_id_nunique.sum()

@@ -1,18 +1,19 @@
 """Streams and incremental loads resume after a stop without losing or repeating input."""
 
-import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabfold.plans.features.purchase_rows import HIST
 from tabfold.plans.registry import sql_definition
+from tabfold.plans.training.wide_models import saved_models_scoring
 from tabfold.sources.keyed_table import KeyedTable
 from tabfold.streaming.incremental import LOADS, CardRefresh, incremental_card_refresh
-from tabfold.streaming.predictions import stream_run_rmse
+from tabfold.streaming.predictions import stream_run_rmse, stream_score_rows
 from tabfold.streaming.purchases import stream_card_aggregates, stream_card_merchant_rollup, stream_txn_enrich
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import purchases, write_odd_tables, write_table
 
 
 class Stop(Exception):
@@ -48,18 +49,39 @@ def test_a_stream_resumes_from_a_stop_in_mid_batch(spark, odd_dir, tmp_path, mon
     assert len(list(tmp_path.glob("*/table/*-changes"))) == 3
 
 
-def test_files_that_arrive_later_are_appended_once(spark, tmp_path):
-    inputs, output = tmp_path / "inputs", str(tmp_path / "output")
-    inputs.mkdir()
-    write_odd_tables(inputs)
-    landing = inputs / "new_transactions.parquet"
-    landing.unlink()
-    landing.mkdir()
-    for arrivals in (range(3), range(3, 5)):
-        for number in arrivals:
-            write_table(landing, "new_transactions", purchases(random.Random(number), 20, [1, 2]))
-            (landing / landing.name).rename(landing / f"part-{number}.parquet")
-        assert_final(stream_txn_enrich, stream_txn_enrich(spark, str(inputs), output), str(inputs))
+def deliver(tables, inputs, number):
+    """Add the given third of each table to its landing folder."""
+    for name, table in tables.items():
+        (inputs / f"{name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(table[number::3], inputs / f"{name}.parquet" / f"part-{number}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("job", "followed"),
+    [
+        (stream_txn_enrich, ["new_transactions"]),
+        (stream_card_aggregates, ["hist_transactions"]),
+        (stream_card_merchant_rollup, ["hist_transactions", "new_transactions"]),
+        (stream_run_rmse, ["run_oof"]),
+        (stream_score_rows, ["wide_test"]),
+    ],
+)
+def test_a_stream_that_began_with_one_file_takes_later_ones_in_bounded_batches(spark, odd_dir, tmp_path, job, followed):
+    inputs, output = shutil.copytree(odd_dir, tmp_path / "inputs"), tmp_path / "output"
+    tables = {name: pq.read_table(inputs / f"{name}.parquet") for name in followed}
+    for name in followed:
+        (inputs / f"{name}.parquet").unlink()
+    deliver(tables, inputs, 0)
+    job(spark, str(inputs), str(output))
+    deliver(tables, inputs, 1)
+    deliver(tables, inputs, 2)
+    result = job(spark, str(inputs), str(output), batch_bytes=1)
+    assert len(list(output.glob("*/progress/commits/[0-9]"))) == 3
+    if job is stream_score_rows:
+        scored = saved_models_scoring(spark, odd_dir).where("split = 'test'").select("id_code", "prediction")
+        assert_same_rows(result.collect(), scored.collect())
+    else:
+        assert_final(job, result, odd_dir)
 
 
 def test_a_stopped_merge_leaves_the_last_table_readable(spark, odd_dir, tmp_path, monkeypatch):
