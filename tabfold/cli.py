@@ -6,12 +6,12 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import get_args, get_type_hints
 
 from tabfold.plans.registry import Job, all_jobs
 from tabfold.session import build_session
 
-_PLAIN_TYPES = (bool, int, float, str)
 _SHOWN_COLUMNS = 12
 
 
@@ -20,43 +20,44 @@ def _defaults(function: Job) -> dict[str, object]:
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
 
 
-def _options(function: Job) -> Iterator[tuple[str, object]]:
-    """A job's optional arguments with their defaults; a learner's settings appear as ``learner.setting``."""
+def _options(function: Job) -> Iterator[tuple[str, object, type]]:
+    """A job's optional arguments with their defaults and types; a learner's settings appear as ``learner.setting``."""
     for name, default in _defaults(function).items():
         if dataclasses.is_dataclass(default):
-            yield from ((f"{name}.{setting}", value) for setting, value in vars(default).items())
+            yield from ((f"{name}.{setting}", value, type(value)) for setting, value in vars(default).items())
         else:
-            yield name, default
+            yield name, default, get_args(get_type_hints(function)[name])[0] if default is None else type(default)
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object, kind: type) -> None:
     flag, shared = "--" + name.replace("_", "-"), {"dest": name, "default": argparse.SUPPRESS, "help": f"({default})"}
-    if isinstance(default, bool):
+    if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
-    elif default is None or isinstance(default, _PLAIN_TYPES):
-        parser.add_argument(flag, type=str if default is None else type(default), metavar="VALUE", **shared)
-    elif isinstance(default, tuple) and all(isinstance(entry, str) for entry in default):
+    elif kind in (int, float, str):
+        parser.add_argument(flag, type=kind, metavar="VALUE", **shared)
+    elif kind is tuple and all(isinstance(entry, str) for entry in default):
         parser.add_argument(flag, nargs="+", metavar="VALUE", **shared)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its plain arguments."""
-    parser = argparse.ArgumentParser(prog="tabfold", description="Tabular features and out-of-fold models on Spark.")
+    parser = argparse.ArgumentParser(prog="tabfold", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in jobs.items():
         about = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="the folder of the input tables")
         command.add_argument("--result", help="a new folder for the returned rows as Parquet; else a few are shown")
-        for option, default in _options(function):
-            _add_option(command, option, default)
+        for option in _options(function):
+            _add_option(command, *option)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. The cluster and its settings come from ``spark-submit`` or Spark's own configuration."""
-    given = vars(build_parser().parse_args(arguments))
-    function, result_path = all_jobs()[given.pop("job")], given.pop("result")
+    jobs = jobs or all_jobs()
+    given = vars(build_parser(jobs).parse_args(arguments))
+    function, result_path = jobs[given.pop("job")], given.pop("result")
     for option in [option for option in given if "." in option]:
         name, setting = option.split(".")
         given[name] = dataclasses.replace(given.get(name, _defaults(function)[name]), **{setting: given.pop(option)})

@@ -23,7 +23,10 @@ class FoldModels(Protocol):
     """One fitted model per fold."""
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``fold_predictions``, each model's output for ``features``, in fold order."""
+        """Add ``fold_predictions``, each model's output for ``features``, in fold order.
+
+        Where an optional column ``only_fold`` is not null, the other folds' outputs may be left null.
+        """
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the models to a new folder."""
@@ -50,12 +53,16 @@ class CrossValidation:
     learner: Learner
     models: FoldModels
 
-    @cached_property
-    def predictions(self) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """``key, fold, label, prediction``: by the model that never saw the row, or else the mean of all models."""
         prediction = f"IF(fold IS NULL, {MEAN_OF_MODELS}, fold_predictions[fold]) AS prediction"
-        scored = self.models.score(self.examples.to_predict)
-        return checkpointed(scored.selectExpr(self.examples.key, "fold", "label", prediction))
+        scored = self.models.score(rows.selectExpr("*", "fold AS only_fold"))
+        return scored.selectExpr(self.examples.key, "fold", "label", prediction)
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """The predictions for all examples, computed once."""
+        return checkpointed(self.predict(self.examples.to_predict))
 
     def report(self, score: float | None, value_name: str = "prediction", score_name: str = "cv_score") -> DataFrame:
         """``split, key, fold``, the prediction and the score, under the given names."""
@@ -71,15 +78,15 @@ def cross_validate(examples: Examples, learner: Learner) -> CrossValidation:
     return CrossValidation(examples, learner, learner.fit(examples))
 
 
-def fold_rmses(result: CrossValidation) -> dict[int, float]:
+def fold_rmses(predictions: DataFrame) -> dict[int, float]:
     """The held-out RMSE of each fold that has rows."""
-    held_out = result.predictions.where("fold IS NOT NULL")
+    held_out = predictions.where("fold IS NOT NULL")
     return dict(sorted(measure(held_out.groupBy("fold"), {"rmse": rmse("prediction", "label")}).collect()))
 
 
 def mean_fold_rmse(result: CrossValidation) -> float | None:
     """The plain mean of the folds' RMSEs."""
-    scores = fold_rmses(result).values()
+    scores = fold_rmses(result.predictions).values()
     return sum(scores) / len(scores) if scores else None
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import TypeVar
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,18 +26,42 @@ from tabfold.sources.storage import read_json, write_json
 # Spark's trees take no missing values. Far below all real values, they get a branch of their own where that helps.
 BELOW_ALL_VALUES = -1e300
 
+# The rounds that a first fit allows for before patience begins to count.
+_FIRST_ROUNDS = 14
+# A relative gain below this is no gain.
+_ROUNDING = 1e-9
+
+T = TypeVar("T")
+
 
 def _with_vector(rows: DataFrame, missing: float) -> DataFrame:
     filled = F.expr(f"transform(features, x -> IF({is_finite('x')}, x, {literal(missing)}))")
     return rows.withColumn("features", array_to_vector(filled))
 
 
+def _for_each_fold(examples: Examples, missing: float, fit: Callable[[DataFrame], T]) -> list[T]:
+    """Call ``fit`` side by side on each model's rows, as vectors and with its own fold marked as ``held_out``."""
+    vectors = _with_vector(examples.labelled.drop(examples.key), missing).persist()
+
+    def fit_fold(fold: int) -> T:
+        return fit(vectors.where(f"model_no IN ({EVERY_MODEL}, {fold})").selectExpr("*", f"fold = {fold} AS held_out"))
+
+    try:
+        return concurrently(vectors.sparkSession, [partial(fit_fold, fold) for fold in range(examples.folds.count)])
+    finally:
+        vectors.unpersist()
+
+
 @dataclass(frozen=True)
 class SparkModels:
-    """Fitted Spark ML models, one per fold. A classifier's prediction is the probability of label 1."""
+    """Fitted Spark ML models, one per fold. A classifier's prediction is the probability of label 1.
+
+    Freshly boosted trees also have ``curves``, each fold's held-out error after every round that was run.
+    """
 
     models: list[Transformer]
     missing: float
+    curves: Sequence[Sequence[float]] = ()
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fold_predictions``."""
@@ -42,6 +70,8 @@ class SparkModels:
         for fold, model in enumerate(self.models):
             predicted = model.transform(scored)
             value = vector_to_array("probability")[1] if "probability" in predicted.columns else F.col("prediction")
+            if "only_fold" in kept:
+                value = F.when(F.expr(f"coalesce(only_fold = {fold}, TRUE)"), value)
             scored = predicted.withColumn(f"_fold_{fold}", value).selectExpr(*scored.columns, f"_fold_{fold}")
             outputs.append(f"_fold_{fold}")
         return scored.selectExpr(*kept, f"array({', '.join(outputs)}) AS fold_predictions")
@@ -86,18 +116,12 @@ class SparkLearner:
     def fit(self, examples: Examples) -> SparkModels:
         """Fit one model per fold."""
         indicator = self.settings.get("validationIndicatorCol")
-        vectors = _with_vector(examples.for_parallel_fits().drop(examples.key), self.missing).persist()
 
-        def fit_fold(fold: int) -> Transformer:
-            rows = vectors.where(f"model_no IN ({EVERY_MODEL}, {fold})")
-            rows = rows.selectExpr("*", f"fold = {fold} AS {indicator}") if indicator else rows.where(f"fold != {fold}")
-            return self.estimator.copy().fit(rows)
+        def fit_fold(rows: DataFrame) -> Transformer:
+            given = rows.withColumnRenamed("held_out", indicator) if indicator else rows.where("NOT held_out")
+            return self.estimator.copy().fit(given)
 
-        try:
-            fits = [partial(fit_fold, fold) for fold in range(examples.folds.count)]
-            return SparkModels(concurrently(vectors.sparkSession, fits), self.missing)
-        finally:
-            vectors.unpersist()
+        return SparkModels(_for_each_fold(examples, self.missing, fit_fold), self.missing)
 
 
 def as_learner(learner: Learner | Estimator) -> Learner:
@@ -105,9 +129,31 @@ def as_learner(learner: Learner | Estimator) -> Learner:
     return SparkLearner(learner, type(learner).__name__.lower()) if isinstance(learner, Estimator) else learner
 
 
+def rounds_run(errors: Sequence[float], patience: int) -> int | None:
+    """The round that lies ``patience`` after the first with the lowest error so far; None if there is none yet."""
+    best = 0
+    for place, error in enumerate(errors):
+        best = place if error < errors[best] else best
+        if place - best >= patience:
+            return place + 1
+    return None
+
+
+def _first_trees(model: Transformer, count: int) -> Transformer:
+    """The boosted model as it was after so many rounds."""
+    whole = model._java_obj
+    kind = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+    shorter = kind(whole.uid(), whole.trees()[:count], whole.treeWeights()[:count], whole.numFeatures())
+    return model._copyValues(type(model)(shorter))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Spark's gradient-boosted trees, stopping at the first tree that does not help on the held-out fold.
+    """Spark's gradient-boosted trees, grown until ``patience`` rounds have not helped on the held-out fold.
+
+    Each model ends at its best round. Spark can stop by itself only with a patience of 1, and cannot continue a fit.
+    For more patience, a fit that turns out too short is therefore repeated with twice the rounds; the same seed gives
+    the same first trees.
 
     Spark does not shrink the first tree by the learning rate, so deep trees overfit however small the rate is.
     """
@@ -116,6 +162,7 @@ class BoostedTrees:
     max_depth: int = 7
     min_leaf_rows: int = 80
     max_trees: int = 10_000
+    patience: int = 500
     learning_rate: float = 0.0061
     row_share: float = 0.9
     column_share: float = 0.5
@@ -135,14 +182,29 @@ class BoostedTrees:
         estimator = kind(
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            maxIter=self.max_trees,
             stepSize=step,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(max(1, round(self.column_share * len(examples.names)))),
             maxBins=self.bins,
             seed=self.seed,
             weightCol="weight",
-            validationIndicatorCol="held_out",
-            validationTol=0.0,
         )
-        return SparkLearner(estimator, self.name, BELOW_ALL_VALUES).fit(examples)
+        models, curves = zip(*_for_each_fold(examples, BELOW_ALL_VALUES, partial(self._fit_fold, estimator)))
+        return SparkModels(list(models), BELOW_ALL_VALUES, curves)
+
+    def _fit_fold(self, estimator: Estimator, rows: DataFrame) -> tuple[Transformer, list[float]]:
+        """One fold's model, and its held-out RMSE or log loss by round unless Spark did the stopping."""
+        if self.patience == 1:
+            stopping = {estimator.validationIndicatorCol: "held_out", estimator.validationTol: _ROUNDING}
+            return estimator.fit(rows, {estimator.maxIter: self.max_trees, **stopping}), []
+        fitting, held_out = rows.where("NOT held_out"), rows.where("held_out")
+        rounds = self.patience + _FIRST_ROUNDS
+        while True:
+            model = estimator.fit(fitting, {estimator.maxIter: min(rounds, self.max_trees)})
+            if self.classify:
+                errors = list(model.evaluateEachIteration(held_out))
+            else:
+                errors = list(map(math.sqrt, model.evaluateEachIteration(held_out, "squared")))
+            if (end := rounds_run(errors, self.patience)) or rounds >= self.max_trees:
+                return _first_trees(model, int(np.argmin(errors[:end])) + 1), errors[:end]
+            rounds *= 2

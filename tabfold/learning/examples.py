@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfold.functions.hashing import hash_fold, random_order
 from tabfold.functions.literals import literal_array
 from tabfold.operators.columns import summarise_cells
+from tabfold.operators.matrices import constant_places
 from tabfold.operators.reshape import derive, melt, packed
 from tabfold.operators.scaling import Scale, scaled_array
 from tabfold.operators.splits import deal_folds, with_class_weights
@@ -21,11 +22,13 @@ from tabfold.sources.storage import checkpointed
 # The model_no of a row that serves the models of all folds.
 EVERY_MODEL = -1
 
-# Learners pass over the rows many times, so a task should have enough to be worth starting and still fit in memory.
-_FEWEST_ROWS_PER_TASK = 2_500
+# Names the number of partitions that learners get. Tree sampling and weight averaging follow the partitions, so this
+# number never follows the size of the cluster: unless it is set, it comes from the size of the data alone.
+TASKS_SETTING = "spark.tabfold.trainingTasks"
+
+# A task's rows are passed over many times, so they should fit in its memory.
 _MOST_VALUES_PER_TASK = 16_000_000
 _VALUES_PER_ROW_OVERHEAD = 16
-_PARALLEL_FITS = 4
 
 
 @dataclass(frozen=True)
@@ -41,13 +44,18 @@ class Folds:
     method: Literal["dealt", "stratified", "hashed"] = "dealt"
     stratum: str = "label"
 
-    def assign(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``fold`` to rows with a ``label`` column; it is null where the label is."""
+    def assign(self, rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+        """Add ``fold`` to rows with a ``label`` column; it is null where the label is.
+
+        With ``tasks``, the result is partitioned by key into so many parts, by the same shuffle that brings the folds.
+        """
+        placed = rows.repartition(tasks, key) if tasks else rows
         if self.method == "hashed":
-            return derive(rows, {"fold": f"IF(label IS NULL, NULL, {hash_fold(key, self.count, self.seed)})"})
+            return derive(placed, {"fold": f"IF(label IS NULL, NULL, {hash_fold(key, self.count, self.seed)})"})
         stratify = {"dealt": None, "stratified": self.stratum}[self.method]
         dealt = deal_folds(rows.where("label IS NOT NULL").select(key, "label"), key, self.count, self.seed, stratify)
-        return rows.join(dealt.drop("label"), key, "left")
+        folds = dealt.drop("label").repartition(tasks, key) if tasks else dealt.drop("label")
+        return placed.join(folds.hint("shuffle_hash"), key, "left")
 
 
 @dataclass(frozen=True)
@@ -76,11 +84,6 @@ class Examples:
         """One row per key: for a labelled row, the copy that its own fold's model has not seen."""
         return self.rows.where(f"model_no IN ({EVERY_MODEL}, fold)")
 
-    def for_parallel_fits(self) -> DataFrame:
-        """The labelled rows in fewer partitions where memory allows, since the folds' fits share the cluster."""
-        shared = math.ceil(self.rows.rdd.getNumPartitions() / _PARALLEL_FITS)
-        return self.labelled.coalesce(max(shared, _tasks_for_memory(self.size, len(self.names))))
-
     def where(self, condition: str) -> Examples:
         """Only some of the rows, in the same folds."""
         return replace(self, rows=self.rows.where(condition))
@@ -95,10 +98,9 @@ class Examples:
 
     def varying(self, also_unlabelled: bool = False) -> Examples:
         """Without the features that are constant among the labelled rows or, if asked, among the others."""
-        rows = self.rows if also_unlabelled else self.labelled
-        summaries = summarise_cells(melt(rows, "features", "fold IS NULL AS unlabelled"), ["unlabelled"])
-        constant = {column_no for (_, column_no), summary in summaries.items() if not summary.varies}
-        return self.only([name for column_no, name in enumerate(self.names) if column_no not in constant])
+        parts = [self.labelled, *[self.rows.where("fold IS NULL")] * also_unlabelled]
+        constant = set().union(*(constant_places(rows, "features") for rows in parts))
+        return self.only([name for place, name in enumerate(self.names) if place not in constant])
 
     def standardised(self) -> Examples:
         """The features standardised by the labelled rows' finite values, with gaps at 0."""
@@ -121,20 +123,24 @@ def _at_least_one(names: Sequence[str]) -> Sequence[str]:
     return names
 
 
-def _tasks_for_memory(count: int, width: int) -> int:
-    return max(1, math.ceil(count * (width + _VALUES_PER_ROW_OVERHEAD) / _MOST_VALUES_PER_TASK))
+def training_tasks(spark: SparkSession, count: int, width: int) -> int:
+    """The partitions for ``count`` rows of ``width`` features; they and their rows grow alike while memory allows."""
+    wanted = int(spark.conf.get(TASKS_SETTING, "0")) or math.ceil(math.sqrt(count) / 40)
+    return max(wanted, math.ceil(count * (width + _VALUES_PER_ROW_OVERHEAD) / _MOST_VALUES_PER_TASK), 1)
+
+
+def _stored_in_random_order(partitioned: DataFrame, *keys: str) -> DataFrame:
+    return checkpointed(partitioned.sortWithinPartitions(F.expr(random_order(0, *keys))))
 
 
-def lay_out(rows: DataFrame, key: str, count: int, width: int) -> DataFrame:
-    """Store ``count`` rows of ``width`` features in evenly sized partitions, in a random but repeatable order."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _FEWEST_ROWS_PER_TASK)), _tasks_for_memory(count, width))
-    return checkpointed(rows.repartition(tasks, key).sortWithinPartitions(F.expr(random_order(0, key))))
+def lay_out(rows: DataFrame, keys: Sequence[str], count: int, width: int) -> DataFrame:
+    """Store ``count`` uniquely keyed rows of ``width`` features in even partitions, in a random, repeatable order."""
+    return _stored_in_random_order(rows.repartition(training_tasks(rows.sparkSession, count, width), *keys), *keys)
 
 
 def make_examples(table: DataFrame, key: str, names: Sequence[str], label: str, folds: Folds = Folds()) -> Examples:
     """Pack the named columns of a uniquely keyed table and assign folds, once for any number of learners."""
     rows = table.selectExpr(key, f"double({label}) AS label", f"{packed(_at_least_one(names))} AS features")
     size = table.count()
-    stored = lay_out(folds.assign(rows, key), key, size, len(names))
+    stored = _stored_in_random_order(folds.assign(rows, key, training_tasks(table.sparkSession, size, len(names))), key)
     return Examples(derive(stored, {"weight": "1D", "model_no": str(EVERY_MODEL)}), key, list(names), folds, size)

@@ -87,24 +87,24 @@ class Network:
 
 
 class Descent:
-    """Gradient steps with weight decay on a copy of some weights: plain ones, or by Adam (Kingma and Ba, 2015).
+    """Gradient steps with weight decay: plain ones, or by Adam (Kingma and Ba, 2015).
 
-    Every task starts Adam afresh, so its mean is not corrected for starting at zero; that eases into the first steps.
+    It works on a copy of ``state``, which stacks each array of weights with its two moments after ``steps`` steps.
     """
 
-    def __init__(self, weights: Weights, rate: float, decay: float, adam: bool):
-        self.weights = [part.copy() for part in weights]
-        self._rate, self._decay, self._adam, self._steps = rate, decay, adam, 0
-        self._moments = [np.zeros((2, *part.shape), part.dtype) for part in weights]
+    def __init__(self, state: list[np.ndarray], steps: float, rate: float, decay: float, adam: bool):
+        self.state, self.steps = [part.copy() for part in state], steps
+        self.weights = [part[0] for part in self.state]
+        self._rate, self._decay, self._adam = rate, decay, adam
 
     def step(self, gradients: Weights) -> None:
         """Move the weights against the gradients."""
-        self._steps += 1
-        for value, gradient, (mean, square) in zip(self.weights, gradients, self._moments):
+        self.steps += 1
+        for (value, mean, square), gradient in zip(self.state, gradients):
             direction, rate = gradient + self._decay * value, self._rate
             if self._adam:
                 mean += 0.1 * (direction - mean)
                 square += 0.001 * (direction * direction - square)
                 direction = mean / (np.sqrt(square) + 1e-8)
-                rate *= (1 - 0.999**self._steps) ** 0.5
+                rate *= (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
             value -= rate * direction

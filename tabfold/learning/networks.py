@@ -2,47 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Literal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tabfold.learning.epochs import History, Training, train_networks
+from tabfold.learning.epochs import Training, train_networks
 from tabfold.learning.examples import EVERY_MODEL, Examples, lay_out
 from tabfold.learning.layers import Network, Weights, sigmoid
 from tabfold.operators.matrices import map_rows
-from tabfold.operators.metrics import roc_auc
-from tabfold.operators.reshape import derive, melt
+from tabfold.operators.reshape import derive
 from tabfold.sources.storage import read_json, write_json
 
 
 def hold_out_rows(rows: DataFrame, key: str, width: int) -> DataFrame:
     """Store rows with ``features``, ``label`` and a ``held_out`` flag for training a single network, model 0."""
     roles = {"fold": "IF(held_out, 0, 1)", "weight": "1D", "model_no": str(EVERY_MODEL)}
-    return derive(lay_out(rows, key, rows.count(), width), roles)
-
-
-def held_out_aucs(rows: DataFrame, network: Network, histories: Sequence[History]) -> dict[tuple[int, int], float]:
-    """The exact held-out ROC AUC by model and epoch, of all kept weights in one job."""
-    kept = [history.weights for history in histories]
-    epochs = max(max(weights) for weights in kept)
-
-    def outputs(matrix: np.ndarray) -> np.ndarray:
-        scores = np.full((len(matrix), epochs + 1), np.nan)
-        for model_no, by_epoch in enumerate(kept):
-            own = matrix[:, -1] == model_no
-            x = matrix[own, :-1]
-            for epoch, weights in by_epoch.items():
-                scores[own, epoch] = network.activations(weights, x)[-1][:, 0]
-        return scores
-
-    held_out = rows.where(f"fold < {len(histories)} AND model_no IN ({EVERY_MODEL}, fold)")
-    per_epoch = held_out.withColumn("scores", map_rows("array_append(features, fold)", outputs))
-    scored = melt(per_epoch, "scores", "fold", "label")
-    aucs = roc_auc(scored, ["fold", "column_no"], "value", "label = 1").where("auc IS NOT NULL")
-    return {(row.fold, row.column_no): row.auc for row in aucs.collect()}
+    return derive(lay_out(rows, [key], rows.count(), width), roles)
 
 
 def learned_features(array: str, network: Network, weights: Weights) -> Column:
@@ -93,23 +69,15 @@ class NetworkLearner:
 
     network: Network
     training: Training
-    best_by: Literal["loss", "auc"] = "loss"
     name: str = "nn"
 
     @property
     def settings(self) -> dict[str, object]:
         """The shape and the training settings."""
-        return {**asdict(self.network), **asdict(self.training), "best_by": self.best_by}
+        return {**asdict(self.network), **asdict(self.training)}
 
     def fit(self, examples: Examples) -> NetworkModels:
         """Train all folds together. The features must be finite and should be scaled."""
-        rows, by_auc = examples.labelled, self.best_by == "auc"
-        histories = train_networks(rows, len(examples.names), examples.folds.count, self.network, self.training, by_auc)
-        aucs = held_out_aucs(rows, self.network, histories) if by_auc else {}
-
-        def best_weights(model_no: int, history: History) -> Weights:
-            best = max(history.epochs, key=lambda epoch: (aucs.get((model_no, epoch.number), 0), -epoch.valid_loss))
-            return history.weights[best.number]
-
-        chosen = [best_weights(model_no, history) for model_no, history in enumerate(histories)]
-        return NetworkModels(self.network, chosen, self.training.loss == "bce")
+        width, models = len(examples.names), examples.folds.count
+        histories = train_networks(examples.labelled, width, models, self.network, self.training)
+        return NetworkModels(self.network, [history.weights for history in histories], self.training.loss == "bce")

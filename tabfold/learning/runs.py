@@ -81,6 +81,10 @@ def save_run(
         writes.append(partial(Scorer.of(result).save, spark, f"{folder}/models"))
     if (importances := importance_table(result)) is not None:
         writes.append(partial(write_importances, importances, f"{folder}/feature_importance"))
+    if isinstance(result.models, SparkModels) and any(result.models.curves):
+        rounds = [(fold, *entry) for fold, curve in enumerate(result.models.curves) for entry in enumerate(curve, 1)]
+        curves = small_table(spark, rounds, "fold int, round int, held_out_error double")
+        writes.append(partial(write_report, curves, f"{folder}/rounds"))
     concurrently(spark, writes)
     store.log.add({"datapath": run.name, "cv_score": score, **_identity(result.learner, result.examples.folds)})
     logger.info("saved run %s", folder)

@@ -82,3 +82,22 @@ def reduce_partitions(
         parts = math.ceil(parts / _FAN_IN)
     last = summaries.toArrow()
     return combined(last) if len(last) else None
+
+
+def constant_places(rows: DataFrame, array: str) -> set[int]:
+    """The places at which all rows of an array column are equal, with null and NaN as one value; none without rows."""
+
+    def varying_of(matrix: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(matrix[0].copy(), ((matrix != matrix[0]) & ~(np.isnan(matrix) & np.isnan(matrix[0]))).any(axis=0))]
+
+    def merged(first: list, second: list) -> list:
+        if not (first and second):
+            return first or second
+        [(row, varies)] = varying_of(np.array([first[0][0], second[0][0]]))
+        return [(row, varies | first[0][1] | second[0][1])]
+
+    def summarise(blocks: Iterator[Block]) -> list:
+        return reduce(merged, (varying_of(block[array]) for block in blocks), [])
+
+    found = reduce_partitions(rows.select(array), summarise, merged)
+    return set(np.flatnonzero(~found[0][1]).tolist()) if found else set()

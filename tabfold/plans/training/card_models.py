@@ -29,8 +29,10 @@ from tabfold.sources.versions import job_folder
 
 # Small trees in large steps. With Spark's boosting they score better than the long schedule that is the default of
 # BoostedTrees, and they need far fewer passes over the rows: one per level of each tree.
-TREES = BoostedTrees("gbt", max_depth=3, max_trees=15, learning_rate=0.3)
-DEEP_TREES = BoostedTrees("deep_gbt", max_depth=5, min_leaf_rows=40, max_trees=15, learning_rate=0.2, column_share=0.8)
+TREES = BoostedTrees("gbt", max_depth=3, patience=5, learning_rate=0.3)
+DEEP_TREES = replace(
+    TREES, name="deep_gbt", max_depth=5, min_leaf_rows=40, max_trees=20_000, learning_rate=0.2, column_share=0.8
+)
 TREE_LEARNERS = {learner.name: learner for learner in (TREES, DEEP_TREES)}
 
 STRONG_RIDGE = Ridge(penalty=100.0, penalty_per_row=0.1)
@@ -81,13 +83,18 @@ def retrain_from_feature_table(
     output_dir: str | None = None,
     folds: int = 5,
     learner: str = DEEP_TREES.name,
-    max_trees: int = DEEP_TREES.max_trees,
-    learning_rate: float = DEEP_TREES.learning_rate,
+    max_trees: int | None = None,
+    patience: int | None = None,
+    learning_rate: float | None = None,
 ) -> DataFrame:
-    """Train a learner chosen by name on the stored feature table and save the run. ``cv_score`` is a pooled RMSE."""
+    """Train a learner chosen by name on the stored feature table and save the run. ``cv_score`` is a pooled RMSE.
+
+    The learner keeps its own value of each setting that is not given.
+    """
     if learner not in TREE_LEARNERS:
         raise ValueError(f"unknown learner {learner!r}; choose from {sorted(TREE_LEARNERS)}")
-    chosen = replace(TREE_LEARNERS[learner], max_trees=max_trees, learning_rate=learning_rate)
+    given = {"max_trees": max_trees, "patience": patience, "learning_rate": learning_rate}
+    chosen = replace(TREE_LEARNERS[learner], **{name: value for name, value in given.items() if value is not None})
     folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     examples = card_examples(stored_features(spark, data_dir, folder), Folds(folds))
     return _train_and_save(examples, chosen, pooled_rmse, folder)
@@ -110,12 +117,17 @@ def scaled_learner_oof_run(
 
 @job
 def dense_net_oof_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, max_epochs: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 5,
+    max_epochs: int = 20,
+    patience: int = 30,
 ) -> DataFrame:
     """Train a dense network per fold on scaled card features, keep its best epoch and save the run."""
     folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
     examples = card_examples(stored_features(spark, data_dir, folder), Folds(folds), for_net=True)
-    training = Training(learning_rate=0.001, batch_rows=256, max_epochs=max_epochs, patience=3)
+    training = Training(learning_rate=0.001, batch_rows=256, max_epochs=max_epochs, patience=patience)
     learner = NetworkLearner(Network((256, 256), slope=0.2), training)
     prepared = prepare_fold_sets(examples, f"{folder}/net")
     return _train_and_save(prepared, learner, pooled_rmse, folder, with_models=False)
@@ -123,17 +135,23 @@ def dense_net_oof_run(
 
 @job
 def factorization_oof_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = 5, passes: int = 40
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 5,
+    max_passes: int = 10_000,
+    tolerance: float = 0.005,
 ) -> DataFrame:
     """Predict the target from the three card codes alone with a factorisation machine, and save the run.
 
-    Every code value of train or test, and null, has its own place in one shared indicator vector.
+    Every code value of train or test, and null, has its own place in one shared indicator vector. A fit ends when a
+    pass moves the parameters by less than ``tolerance`` of their size.
     """
-    cards = read_cards(spark, data_dir)
+    folder, cards = job_folder(spark, data_dir, output_dir, CARD_TABLES), read_cards(spark, data_dir)
     flags = indicator_columns(fit_indicators(cards, CODES, with_null=True))
     examples = make_examples(derive(cards, flags), "card_id", list(flags), "target", Folds(folds))
-    learner = SparkLearner(FMRegressor(factorSize=4, initStd=0.1, stepSize=0.1, maxIter=passes, seed=0), "fm")
-    return _train_and_save(examples, learner, pooled_rmse, job_folder(spark, data_dir, output_dir, CARD_TABLES))
+    machine = FMRegressor(factorSize=4, initStd=0.1, stepSize=0.1, maxIter=max_passes, tol=tolerance, seed=0)
+    return _train_and_save(examples, SparkLearner(machine, "fm"), pooled_rmse, folder)
 
 
 @job

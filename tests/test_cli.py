@@ -9,7 +9,7 @@ from tabfold.plans.training.card_models import TREES
 
 
 def test_every_job_has_a_command_with_help(capsys):
-    parser = cli.build_parser()
+    parser = cli.build_parser(all_jobs())
     for arguments in (["--help"], *([name, "--help"] for name in all_jobs())):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args(arguments)
@@ -32,3 +32,8 @@ def test_learner_settings_are_changed_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(cli, "all_jobs", lambda: {"remember": remember})
     cli.main(["remember", "--data-dir", "any", "--learner.max-trees", "7", "--learner.learning-rate", "0.5"])
     assert (seen[0].max_trees, seen[0].learning_rate, seen[0].max_depth) == (7, 0.5, TREES.max_depth)
+
+
+def test_an_option_without_a_default_has_the_type_of_its_argument():
+    arguments = ["retrain_from_feature_table", "--data-dir", "any", "--patience", "7"]
+    assert cli.build_parser(all_jobs()).parse_args(arguments).patience == 7

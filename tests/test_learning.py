@@ -7,9 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from tabfold.learning.cross_validation import cross_validate, pooled_rmse
+from tabfold.learning.cross_validation import cross_validate, fold_rmses, pooled_rmse
 from tabfold.learning.epochs import Training, train_networks
-from tabfold.learning.estimators import BoostedTrees, as_learner
+from tabfold.learning.estimators import BoostedTrees, as_learner, rounds_run
 from tabfold.learning.examples import Folds, make_examples
 from tabfold.learning.fold_sets import prepare_fold_sets
 from tabfold.learning.layers import LOSSES, Network, swapped
@@ -17,6 +17,7 @@ from tabfold.learning.linear import Ridge
 from tabfold.learning.networks import NetworkLearner
 from tabfold.learning.scorer import Scorer
 from tabfold.learning.search import log_uniform, one_of, search, uniform, whole
+from tests.brute_force import auc
 from tests.comparing import assert_same_rows
 
 NAMES = ["a", "b", "gappy"]
@@ -80,13 +81,62 @@ def test_constant_features_are_left_out(table):
     assert_same_rows(kept.collect(), table.selectExpr("key", "array(b)").collect())
 
 
-def test_trees_take_gaps_and_stop_early(table):
+@pytest.mark.parametrize("patience", [1, 4])
+def test_trees_take_gaps_and_stop_early(table, patience):
     noise_only = make_examples(table, "key", ["gappy"], "y", Folds(2))
-    result = cross_validate(noise_only, replace(LEARNERS["trees"], max_trees=200, learning_rate=0.5))
+    result = cross_validate(noise_only, replace(LEARNERS["trees"], max_trees=200, patience=patience, learning_rate=0.5))
     assert all(model.getNumTrees < 10 for model in result.models.models)
     assert np.isfinite(result.predictions.toPandas().prediction).all()
 
 
+def test_patience_counts_from_the_first_lowest_error():
+    errors = [5, 4, 4.5, 3, 3, 3.5, 2]
+    assert [rounds_run(errors, patience) for patience in (1, 2, 3)] == [3, 6, None]
+
+
+def test_patient_trees_outlast_a_setback_and_end_at_their_best_round(table):
+    examples = make_examples(table, "key", NAMES, "y", Folds(2))
+    learner = BoostedTrees(max_depth=1, min_leaf_rows=40, patience=6, learning_rate=1.0, column_share=0.3)
+    result, hasty = cross_validate(examples, learner), cross_validate(examples, replace(learner, patience=1))
+    scores = fold_rmses(result.predictions)
+    for fold, (model, curve) in enumerate(zip(result.models.models, result.models.curves)):
+        assert model.getNumTrees == np.argmin(curve) + 1 == len(curve) - 6
+        assert scores[fold] == pytest.approx(min(curve))
+    assert pooled_rmse(result) < pooled_rmse(hasty)
+
+
+@pytest.mark.parametrize("name", ["trees", "network"])
+def test_models_do_not_depend_on_the_size_of_the_cluster(spark, table, name):
+    learner = replace(LEARNERS[name], max_trees=3, row_share=0.5) if name == "trees" else LEARNERS[name]
+    rows = table.selectExpr("*", "explode(sequence(1, 9)) AS copy").selectExpr("key || copy AS key", *NAMES, "y")
+    settings, found = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 7):
+            settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            examples = make_examples(rows.repartition(cores), "key", NAMES, "y", Folds(2)).standardised()
+            found.append(cross_validate(examples, learner).predictions.collect())
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert_same_rows(*found)
+
+
+def test_wide_rows_are_shuffled_once_to_get_their_folds(table, no_broadcast):
+    plan = Folds(3).assign(table.selectExpr("key", "y AS label", "a"), "key", 5)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange") == plan.toString().count("REPARTITION_BY_NUM") == 2
+
+
+def test_a_classifier_learns_on_64_partitions_and_knows_its_auc(spark):
+    signs = ", ".join(f"hash(id, {i}) / pow(2, 30)" for i in range(2))
+    rows = spark.range(0, 32_000, 1, 64).selectExpr(f"array({signs}) AS features", "int(id % 5) AS fold")
+    rows = rows.selectExpr("*", "int(features[0] * features[1] > 0) AS label", "1 AS weight", "-1 AS model_no")
+    network, training = Network((16,)), Training("bce", learning_rate=0.02, batch_rows=8, max_epochs=2, best_by="auc")
+    [history] = train_networks(rows, 2, 1, network, training)
+    held_out = rows.where("fold = 0").toPandas()
+    exact = auc(network.activations(history.weights, np.stack(held_out.features))[-1][:, 0], held_out.label == 1)
+    assert history.best.valid_auc == pytest.approx(exact, abs=1e-4) and exact > 0.98
+
+
 @pytest.mark.parametrize("name", ["ridge", "network"])
 def test_unfilled_gaps_are_refused(table, name):
     with pytest.raises(ValueError, match="finite"):
@@ -121,8 +171,7 @@ def test_training_over_many_partitions_is_repeatable_and_keeps_its_best_epoch(ex
     [first], [second] = (train_networks(rows, 3, 1, network, training) for _ in range(2))
     assert first.epochs == second.epochs and first.best.valid_loss < 0.3
     held_out = rows.where("fold = 0").toPandas()
-    [weights] = first.weights.values()
-    errors = network.activations(weights, np.stack(held_out.features))[-1][:, 0] - held_out.label
+    errors = network.activations(first.weights, np.stack(held_out.features))[-1][:, 0] - held_out.label
     assert (errors**2).mean() == pytest.approx(first.best.valid_loss, rel=1e-4)
 
 

@@ -47,12 +47,12 @@ def test_finished_run_folders_stand_in_for_the_collected_tables(spark, odd_dir,
 
 def test_a_short_run_is_refused_before_anything_is_written(spark, data_dir, tmp_path):
     with pytest.raises(ValueError, match="fewer than"):
-        blend_oof_pair(spark, data_dir, str(tmp_path), fewest_cards=200_000)
+        blend_oof_pair(spark, data_dir, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
 def test_a_blend_is_written_and_logged(spark, data_dir, tmp_path):
-    blend = blend_oof_pair(spark, data_dir, str(tmp_path)).toPandas()
+    blend = blend_oof_pair(spark, data_dir, str(tmp_path), fewest_cards=1).toPandas()
     [record] = pd.read_parquet(tmp_path / "blend_log").itertuples()
     assert_same_rows(read_csv_folder(next(tmp_path.glob("blends/oof_*"))).values, blend[["card_id", "blend"]].values)
     submitted = read(data_dir, "run_submissions").pivot_table("target", "card_id", "datapath")

@@ -85,6 +85,8 @@ def test_the_main_run_learns_and_leaves_a_usable_folder(spark, data_dir, output)
     importances = read_csv_folder(folder / "feature_importance")
     assert importances.importance.is_monotonic_decreasing and set(importances.feature) == set(scorer.names)
     assert not NOT_FEATURES & set(scorer.names)
+    for (_, rounds), model in zip(read_csv_folder(folder / "rounds").groupby("fold"), scorer.models.models):
+        assert model.getNumTrees == rounds.held_out_error.argmin() + 1 == len(rounds) - card_models.TREES.patience
 
     [logged] = leaderboard(store.log.read()).where(f"datapath = '{name}'").collect()
     assert (logged.cv_score, logged.num_folds, logged.max_depth) == (score, 5, card_models.TREES.max_depth)
@@ -112,6 +114,13 @@ def test_unknown_learners_and_missing_labels_are_refused(spark, data_dir):
         card_models.card_examples(spark.range(1), label="outliers")
 
 
+def test_a_learner_chosen_by_name_keeps_its_own_settings(spark, data_dir, output, monkeypatch):
+    monkeypatch.setattr(card_models, "card_examples", lambda *_: None)
+    monkeypatch.setattr(card_models, "_train_and_save", lambda examples, learner, *_: learner)
+    chosen = card_models.retrain_from_feature_table(spark, data_dir, output, learner="gbt", patience=9)
+    assert chosen == replace(card_models.TREES, patience=9)
+
+
 def test_factorisation_learns_an_interaction(spark, tmp_path):
     codes = list(itertools.product([1, 2], [1, None], [0, 1])) * 30
     targets = [1.0 if (first == 1) == (second is None) else -1.0 for first, second, _ in codes]
@@ -175,7 +184,7 @@ def test_odd_card_ids_survive_the_run_folders(spark, odd_dir):
 )
 def test_tuning_marks_the_best_trial_and_reports_progress(spark, data_dir, output, caplog, job, score, sign):
     with caplog.at_level(logging.INFO, "tabfold.learning.search"):
-        trials = job(spark, data_dir, output).toPandas()
+        trials = job(spark, data_dir, output, trials=6).toPandas()
     assert list(trials.trial) == list(range(6)) and trials.learning_rate.is_unique and "6 of 6 done" in caplog.text
     assert list(trials.trial[trials.is_best]) == [(sign * trials[score]).idxmin()]
 
@@ -309,6 +318,12 @@ def test_wide_classifiers_learn_on_stratified_folds(spark, data_dir, output, job
     assert np.ptp(rows.groupby("fold").target.sum()) <= 1
 
 
+def test_the_crossed_model_converges_before_its_limit(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(wide_models, "_classify_and_save", lambda examples, learner, _: learner.fit(examples))
+    for pipeline in wide_models.wide_cross_classifier_run(spark, odd_dir, folds=2).models:
+        assert pipeline.stages[1].summary.totalIterations < pipeline.stages[1].getMaxIter()
+
+
 def test_class_weights_raise_the_rare_label(spark, data_dir, output):
     def mean_probability(class_weighted):
         run = wide_models.wide_net_classifier_run(spark, data_dir, output, max_epochs=4, class_weighted=class_weighted)
@@ -332,6 +347,7 @@ def test_the_dense_autoencoder_denoises(spark, data_dir, output):
     losses = read_csv_folder(next(Path(output).glob("denoising/*_mse_dense_adam_standard/losses")))
     # Handing the noised row back unchanged would cost twice the swapped share.
     assert rows.valid_loss[0] == losses.valid_loss.min() < 0.28
+    assert len(losses) == losses.valid_loss.argmin() + 1 + 30 < 1000
 
 
 def test_the_shared_autoencoder_encodes_each_value_on_its_own(spark, odd_dir):
