@@ -45,6 +45,17 @@ def _tasks_of_key(keys: Sequence[str], hot: dict[int, int]) -> str:
     return f"IF({_is_hot(keys, hot)}, map({tasks})[{_key_hash(keys)}], 1)"
 
 
+def _shared_shuffle(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a key, partitioned by it in a shuffle that runs once however many branches read it.
+
+    Spark reuses only identical shuffles, and would prune each branch's columns differently. It cannot look into the
+    array in which they travel here.
+    """
+    others = ", ".join(quoted(name) for name in rows.columns if name != key)
+    sealed = rows.where(f"{key} IS NOT NULL").selectExpr(key, f"array(struct({others})) AS _row")
+    return sealed.repartition(key).selectExpr(key, "inline(_row)").selectExpr(*map(quoted, rows.columns))
+
+
 @dataclass(frozen=True)
 class KeySplit:
     """Runs a plan that never mixes the rows of different keys, in the way that suits each key.
@@ -62,13 +73,23 @@ class KeySplit:
         """Find the hot keys of a table."""
         return cls(key, frozenset(hot_keys(rows, [key])))
 
-    def run(self, plan: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
-        """The same rows as ``plan(*tables)``."""
-        if not self.hot:
-            return plan(*(table.repartition(self.key) for table in tables))
-        is_hot = _is_hot([self.key], self.hot)
-        ordinary = plan(*(table.where(f"NOT {is_hot}").repartition(self.key) for table in tables))
-        return ordinary.union(plan(*(table.where(is_hot) for table in tables)))
+    def run(self, plan: Callable[..., DataFrame], *tables: DataFrame, branching: DataFrame | None = None) -> DataFrame:
+        """The same rows as ``plan(*tables)``.
+
+        Name as ``branching`` the table that several branches of the plan read. They then share one shuffle of its
+        ordinary rows and one stored copy of its hot ones.
+        """
+        is_hot = _is_hot([self.key], self.hot) if self.hot else "FALSE"
+
+        def ordinary(table: DataFrame) -> DataFrame:
+            rows = table.where(f"NOT {is_hot}")
+            return _shared_shuffle(rows, self.key) if table is branching else rows.repartition(self.key)
+
+        def hot(table: DataFrame) -> DataFrame:
+            return checkpointed(table.where(is_hot)) if table is branching else table.where(is_hot)
+
+        result = plan(*map(ordinary, tables))
+        return result.union(plan(*map(hot, tables))) if self.hot else result
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot: dict[int, int]) -> DataFrame:
@@ -86,8 +107,8 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of flat columns against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    spark = table.sparkSession
-    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    spark, sized = table.sparkSession, ("string", "binary")
+    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind in sized]
     row_bytes = " + ".join([f"{8 * len(table.columns)}L", *text])
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

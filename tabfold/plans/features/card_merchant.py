@@ -43,8 +43,8 @@ PAIR_SPEC = AggSpec(
 RECENCY_COLUMNS = [f"purchase_date_{name}" for name in ("diff", "average", "uptonow", "uptomin")]
 PAIR_COLUMNS = [*PAIR_SPEC.outputs, "clv", *RECENCY_COLUMNS]
 
-# The ways to compare one pair statistic between the periods; null unless the merchant occurs in both.
-_COMPARISONS = {"sum": "new + hist", "ratio": ratio("new", "hist")}
+# The two directions in which a pair statistic of one period can be divided by that of the other.
+PAIR_RATIOS = {"new/hist": ratio("new", "hist"), "hist/new": ratio("hist", "new")}
 _ACROSS_MERCHANTS = ("mean", "std")
 
 
@@ -68,14 +68,17 @@ def summarise_pairs(purchases: DataFrame) -> DataFrame:
     return with_value_and_recency(aggregate(described, ["source", *PAIR_KEYS], PAIR_SPEC), "subsector_id_count")
 
 
-def roll_up_pairs(pairs: DataFrame, periods: Sequence[Period] = PERIODS, comparisons_only: bool = False) -> DataFrame:
+def roll_up_pairs(
+    pairs: DataFrame, periods: Sequence[Period] = PERIODS, comparisons_only: bool = False, pair_ratio: str = "new/hist"
+) -> DataFrame:
     """Per card, the mean and deviation across its merchants of every pair statistic, per period and compared.
 
-    They are held in one array column, which ``rollup_columns`` and ``comparison_columns`` know how to read.
+    A comparison needs a merchant that occurs in both periods. All are held in one array column, which
+    ``rollup_columns`` and ``comparison_columns`` know how to read.
     """
     names = [period.name for period in periods]
     own = [] if comparisons_only else names
-    views = dict(zip(own, own)) | (_COMPARISONS if len(periods) > 1 else {})
+    views = dict(zip(own, own)) | ({"sum": "new + hist", "ratio": PAIR_RATIOS[pair_ratio]} if names[1:] else {})
     figures = {f"{view}_{s}": finite(STATISTICS[s].of(x)) for view, x in views.items() for s in _ACROSS_MERCHANTS}
     counts = {f"{name}_count": f"count({name})" for name in own}
 

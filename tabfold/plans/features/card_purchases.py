@@ -29,7 +29,6 @@ from tabfold.plans.features.purchase_rows import (
     amounts_by_category,
     clean_purchases,
     describe_purchases,
-    per_card,
 )
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
@@ -133,11 +132,14 @@ class PurchaseFeatures:
         rolled_up = [*rollup_columns(period, "mean"), *rollup_columns(period, "std")]
         return [f"{period.name}_{name}" for name in (*self._spec(period).outputs, *rolled_up, "clv", *RECENCY_COLUMNS)]
 
-    def summarise(self, purchases: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    def summarise(
+        self, purchases: DataFrame, pairs: DataFrame | None = None, pair_ratio: str = "new/hist"
+    ) -> tuple[DataFrame, dict[str, str]]:
         """One row per card of the raw purchases, with the expression that reads each feature from it.
 
         Three branches are joined: the plain statistics, the distinct trade codes, and the roll-up of the merchants,
-        which also counts them. If the purchases are partitioned by card, none of this needs a shuffle.
+        which also counts them. If the purchases are partitioned by card, none of this needs a shuffle. ``pairs`` is
+        their summary per card and merchant, if it is at hand.
         """
         keys = ["card_id", "source"]
         rows = derive(self.amounts.attach_to(clean_purchases(purchases), "purchase"), self.plan_flags or {})
@@ -149,20 +151,20 @@ class PurchaseFeatures:
             rolled_up = rollup_columns(period, "mean") | rollup_columns(period, "std")
             rolled_up["merchant_id_nunique"] = merchant_count(period)
             columns |= {f"{period.name}_{name}": expression for name, expression in rolled_up.items()}
-        merchants = roll_up_pairs(summarise_pairs(purchases), self.periods)
+        merchants = roll_up_pairs(pairs or summarise_pairs(purchases), self.periods, pair_ratio=pair_ratio)
         table = never_broadcast(own).join(trades, "card_id").join(never_broadcast(merchants), "card_id")
         return never_broadcast(table), columns | trade_columns
 
 
-def period_features(purchases: DataFrame, period: Period) -> DataFrame:
-    """One row per card and one column per feature, from one period's raw purchases."""
-    features = PurchaseFeatures.fit(purchases, [period])
+def period_features(purchases: DataFrame, pairs: DataFrame, features: PurchaseFeatures) -> DataFrame:
+    """One row per card and one column per feature, from one period's raw purchases and their summary per merchant."""
+    [period] = features.periods
 
-    def unpack(rows: DataFrame) -> DataFrame:
-        table, columns = features.summarise(rows)
+    def unpack(rows: DataFrame, own_pairs: DataFrame) -> DataFrame:
+        table, columns = features.summarise(rows, own_pairs)
         return table.selectExpr("card_id", *named({name: columns[name] for name in features.names(period)}))
 
-    return features.split.run(unpack, purchases)
+    return features.split.run(unpack, purchases, pairs, branching=purchases)
 
 
 def _bundled(features: DataFrame, period: Period) -> DataFrame:
@@ -182,8 +184,9 @@ def _bundled(features: DataFrame, period: Period) -> DataFrame:
 
 def _period_job(spark: SparkSession, data_dir: str, output_dir: str | None, period: Period) -> DataFrame:
     purchases, folder = period.read(spark, data_dir), job_folder(spark, data_dir, output_dir, CARD_TABLES)
-    write_table(per_card(purchases, summarise_pairs), f"{folder}/{period.name}_card_merchants")
-    return _bundled(write_table(period_features(purchases, period), f"{folder}/{period.name}_features"), period)
+    features, path = PurchaseFeatures.fit(purchases, [period]), f"{folder}/{period.name}"
+    pairs = write_table(features.split.run(summarise_pairs, purchases), f"{path}_card_merchants")
+    return _bundled(write_table(period_features(purchases, pairs, features), f"{path}_features"), period)
 
 
 @job

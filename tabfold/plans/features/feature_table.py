@@ -12,10 +12,10 @@ from tabfold.functions.numeric import finite, ratio
 from tabfold.operators.aggregate import AggSpec, aggregate
 from tabfold.operators.reshape import derive, gather, named, never_broadcast, with_prefix
 from tabfold.operators.skew import KeySplit
-from tabfold.plans.features.card_merchant import PAIR_COLUMNS, comparison_columns, with_value_and_recency
+from tabfold.plans.features.card_merchant import PAIR_COLUMNS, PAIR_RATIOS, comparison_columns, with_value_and_recency
 from tabfold.plans.features.card_purchases import PurchaseFeatures, by_period
 from tabfold.plans.features.cards import card_features, onehot_card_features
-from tabfold.plans.features.merchants import merchant_profile
+from tabfold.plans.features.merchants import clean_merchants, merchant_profile, once_per_listing, onehot_merchants
 from tabfold.plans.features.purchase_rows import PERIODS, clean_purchases, describe_purchases, read_all_purchases
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
@@ -98,7 +98,7 @@ def combined_features(columns: Mapping[str, str]) -> dict[str, str]:
 
 
 def _with_merchant_profiles(cards: DataFrame, purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    profiles = merchant_profile(purchases, merchants)
+    profiles = merchant_profile(purchases, merchants).drop("paired_rows")
     doubles = [name for name, kind in profiles.dtypes if kind == "double"]
     profiles = checkpointed(derive(profiles, {name: finite(name) for name in doubles}))
     for period in PERIODS:
@@ -108,26 +108,34 @@ def _with_merchant_profiles(cards: DataFrame, purchases: DataFrame, merchants: D
 
 
 def build_feature_table(
-    cards: DataFrame, purchases: DataFrame, onehot: bool = False, merchants: DataFrame | None = None
+    cards: DataFrame,
+    purchases: DataFrame,
+    onehot: bool = False,
+    merchants: DataFrame | None = None,
+    pair_ratio: str = "new/hist",
 ) -> DataFrame:
     """One row per card and one column per feature; a card without purchases has nulls. No value is NaN or infinite.
 
     ``onehot`` turns the card codes and payment plans into indicators. ``merchants`` adds each period's merchant
-    profile.
+    profile, and makes a purchase count once per listing of its merchant in all but the table-wide figures.
+    ``pair_ratio`` is the direction in which the two periods at one merchant are divided.
     """
+    if pair_ratio not in PAIR_RATIOS:
+        raise ValueError(f"unknown pair ratio {pair_ratio!r}; choose from {sorted(PAIR_RATIOS)}")
     describe_cards = onehot_card_features if onehot else card_features
     fits = [partial(describe_cards, cards), partial(PurchaseFeatures.fit, purchases, onehot=onehot)]
     cards, features = concurrently(cards.sparkSession, fits)
     if merchants is not None:
-        cards = _with_merchant_profiles(cards, purchases, merchants)
+        described = onehot_merchants(merchants)[0] if onehot else clean_merchants(merchants)
+        cards, purchases = _with_merchant_profiles(cards, purchases, described), once_per_listing(purchases, merchants)
 
     def assemble(listed: DataFrame, bought: DataFrame) -> DataFrame:
-        summaries, columns = features.summarise(bought)
+        summaries, columns = features.summarise(bought, pair_ratio=pair_ratio)
         outputs = {name: columns[name] for period in PERIODS for name in features.names(period)}
         outputs |= comparison_columns(*PAIR_COLUMNS) | combined_features(columns)
         return listed.join(summaries, "card_id", "left").selectExpr(*listed.columns, *named(outputs))
 
-    return features.split.run(assemble, cards, purchases)
+    return features.split.run(assemble, cards, purchases, branching=purchases)
 
 
 def stored_features(
@@ -137,6 +145,7 @@ def stored_features(
     onehot: bool = False,
     with_merchants: bool = False,
     with_test: bool = True,
+    pair_ratio: str = "new/hist",
 ) -> DataFrame:
     """The feature table in a job's ``folder``, built only if it is not completely there.
 
@@ -146,9 +155,10 @@ def stored_features(
     def build() -> DataFrame:
         merchants = read_table(spark, data_dir, "merchants") if with_merchants else None
         cards = read_cards(spark, data_dir, with_test)
-        return build_feature_table(cards, read_all_purchases(spark, data_dir), onehot, merchants)
+        return build_feature_table(cards, read_all_purchases(spark, data_dir), onehot, merchants, pair_ratio)
 
-    name = "features" + "_onehot" * onehot + "_merchants" * with_merchants + "_train_only" * (not with_test)
+    name = "features" + "_onehot" * onehot + "_merchants" * with_merchants
+    name += "_hist_over_new" * (pair_ratio != "new/hist") + "_train_only" * (not with_test)
     return stored_table(spark, f"{folder}/{name}", build, partition_by=["split"])
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tabfold.functions.literals import array_of
 from tabfold.functions.numeric import finite, ratio, recoded
 from tabfold.operators.aggregate import aggregate_melted, pooled_moments
-from tabfold.operators.encoding import fit_indicators
+from tabfold.operators.encoding import Indicator, fit_indicators, indicator_columns
 from tabfold.operators.reshape import derive, measure, named
 from tabfold.operators.skew import KeySplit, Lookup
-from tabfold.plans.features.purchase_rows import FLAG_CODES, clean_purchases, read_all_purchases
+from tabfold.plans.features.purchase_rows import FILL_VALUES, FLAG_CODES, clean_purchases, read_all_purchases
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
 from tabfold.sources.tables import read_table
@@ -43,22 +43,27 @@ def clean_merchants(merchants: DataFrame) -> DataFrame:
     return merchants.selectExpr("merchant_id", *named(_FLAGS | bands | region | _sales_figures()))
 
 
-def onehot_merchants(merchants: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Merchant features with size bands and region as an ``indicators`` array, and the names of its entries."""
+def onehot_merchants(merchants: DataFrame) -> tuple[DataFrame, list[Indicator]]:
+    """Merchant features that begin with one indicator column per size band and region, and those indicators."""
     rows = derive(merchants, {"category_2": f"{finite('category_2')} - category_2 % 1"})
     indicators = fit_indicators(rows, [*_BANDS, "category_2"])
-    flags = {"indicators": array_of((indicator.flag for indicator in indicators), "int")}
-    features = rows.selectExpr("merchant_id", *named(flags | _FLAGS | _sales_figures()))
-    return features, [indicator.label for indicator in indicators]
+    flags = {PREFIX + name: flag for name, flag in indicator_columns(indicators).items()}
+    return rows.selectExpr("merchant_id", *named(flags | _FLAGS | _sales_figures())), indicators
 
 
-def merchant_profile(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+def once_per_listing(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The raw purchases, each as often as its merchant is listed and at least once."""
+    repeated = Lookup.of(merchants.groupBy("merchant_id").count().where("count > 1"))
+    counted = repeated.attach_to(purchases.fillna(FILL_VALUES["merchant_id"], "merchant_id"), ["merchant_id"])
+    return counted.selectExpr("*", "explode(sequence(1L, coalesce(count, 1)))").select(purchases.columns)
+
+
+def merchant_profile(purchases: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Per period and card, the mean and deviation of each merchant feature over all pairings of purchase and listing.
 
-    The pairings are never built. Purchases shrink to a visit count per merchant and listings to their moments, so
-    the join is one to one however often a merchant is visited or listed.
+    ``cleaned`` has ``merchant_id`` and the features. The pairings are never built. Purchases shrink to a visit count
+    per merchant and listings to their moments, so the join is one to one however often a merchant is visited or listed.
     """
-    cleaned = clean_merchants(merchants)
     features = cleaned.columns[1:]
     moments = {"listings": "count(1)"}
     for name in features:
@@ -91,11 +96,14 @@ def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def merchant_features_onehot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant list with indicators for size bands and region. Their names are in the column's metadata."""
-    features, names = onehot_merchants(read_table(spark, data_dir, "merchants"))
-    return features.withMetadata("indicators", {"names": names})
+    features, indicators = onehot_merchants(read_table(spark, data_dir, "merchants"))
+    flags, others = features.columns[1 : 1 + len(indicators)], features.columns[1 + len(indicators) :]
+    gathered = features.selectExpr("merchant_id", f"{array_of(flags, 'int')} AS indicators", *others)
+    return gathered.withMetadata("indicators", {"names": [indicator.label for indicator in indicators]})
 
 
 @job
 def card_merchant_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card, per period, described by the mean and spread of the features of the merchants it buys from."""
-    return merchant_profile(read_all_purchases(spark, data_dir), read_table(spark, data_dir, "merchants"))
+    merchants = clean_merchants(read_table(spark, data_dir, "merchants"))
+    return merchant_profile(read_all_purchases(spark, data_dir), merchants)

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tabfold.plans.features.card_merchant import card_merchant_aggregates, hist_new_pair_features
+from tabfold.operators import skew
+from tabfold.plans.features.card_merchant import card_merchant_aggregates, compare_periods
 from tabfold.plans.features.card_summaries import card_modes, card_subset_aggregates
 from tabfold.plans.features.feature_table import build_feature_table
 from tabfold.plans.features.purchase_rows import (
@@ -37,16 +38,27 @@ def test_row_wise_jobs_shuffle_no_rows(spark, odd_dir, plan_of, job):
     assert shuffles(plan_of(job(spark, odd_dir))) == 0
 
 
+def compared_periods(spark, folder):
+    return compare_periods(read_all_purchases(spark, folder))
+
+
 @pytest.mark.parametrize(
-    "job", [card_merchant_aggregates, hist_new_pair_features, card_modes, card_subset_aggregates, swap_noise]
+    "job", [card_merchant_aggregates, compared_periods, card_modes, card_subset_aggregates, swap_noise]
 )
 def test_all_levels_share_one_shuffle(spark, odd_dir, plan_of, job):
     assert shuffles(plan_of(job(spark, odd_dir))) == 1
 
 
-def test_the_feature_table_shuffles_only_raw_rows(spark, odd_dir, plan_of):
-    plan = plan_of(build_feature_table(read_cards(spark, odd_dir), read_all_purchases(spark, odd_dir)))
-    assert shuffles(plan) == plan.count("REPARTITION_BY_COL") == 4
+@pytest.mark.parametrize("hot_card", [False, True])
+def test_the_feature_table_scans_and_shuffles_the_purchases_once(spark, odd_dir, monkeypatch, hot_card):
+    """The rows of a hot card take one more scan, before the plan, which stores them for all its branches."""
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", float(hot_card))
+    table = build_feature_table(read_cards(spark, odd_dir), read_all_purchases(spark, odd_dir))
+    table.collect()
+    plan = table._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*purchase_date", plan)) == 2
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_COL", plan)) == 2
+    assert ("ENSURE_REQUIREMENTS" in plan) == hot_card
     assert "Expand" not in plan and "Python" not in plan
 
 

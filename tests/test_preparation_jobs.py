@@ -206,8 +206,9 @@ def test_the_onehot_table_has_indicators_and_plan_shares(spark, odd_dir, tmp_pat
 
 def test_the_table_can_carry_merchant_profiles(spark, odd_dir):
     table = card_feature_table_merchants(spark, odd_dir).toArrow().to_pandas().set_index("card_id")
-    assert table.shape == (190, 433 + 2 * 29)
+    assert table.shape == (190, 433 + 2 * 28)
     for source, own in card_merchant_profile(spark, odd_dir).toPandas().groupby("source"):
+        own = own.rename(columns={"paired_rows": "card_id_count"})
         expected = own.drop(columns="source").set_index("card_id").add_prefix(f"{source}_").reindex(table.index)
         np.testing.assert_allclose(table[expected.columns], expected, atol=1e-9)
 
