@@ -120,13 +120,12 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], spec: AggSpec) -> DataFrame:
-    """One row per key with the statistics of the specification. Rows with a null key belong to no group.
+    """One row per key with the statistics of the specification. Null is a key like any other.
 
     Statistics skip nulls. Every stage combines rows before it shuffles them and keeps a fixed amount of state per
     group, so one huge key costs no more than many small ones. Spark would copy the whole row for each of several
     distinct counts; these, and modes, come from a separate, narrow count per key and value instead.
     """
-    rows = rows.dropna(subset=list(keys))
     direct, counted = [], {}
     for output, column, entry in spec.each_output():
         if not isinstance(entry, Statistic):
@@ -145,7 +144,9 @@ def aggregate(rows: DataFrame, keys: Sequence[str], spec: AggSpec) -> DataFrame:
         narrow = rows.selectExpr(*keys, *(f"{column} AS {slot}" for column, slot in slots.items()))
         statistics = {output: entry.of(slots[column]) for output, (column, entry) in counted.items()}
         from_counts = measure(value_counts(narrow, keys, list(slots.values())).groupBy(*keys), statistics)
-        result = from_counts if result is None else result.join(from_counts, list(keys), "left")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+        marked = from_counts.withColumnsRenamed({key: f"_{key}" for key in keys})
+        result = from_counts if result is None else result.join(marked, same_key)
     return result.selectExpr(*keys, *map(quoted, spec.outputs))
 
 

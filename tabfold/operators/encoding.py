@@ -53,6 +53,21 @@ def fit_indicators(rows: DataFrame, columns: Sequence[str], with_null: bool = Fa
     ]
 
 
+def coded_cells(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One ``column_name, held`` row per row and column: the label of the indicator that its value sets, or null."""
+    labels = ", ".join(f"{literal(column)}, {literal(f'{column}_')} || {quoted(column)}" for column in columns)
+    return rows.selectExpr(*keep, f"stack({len(columns)}, {labels}) AS (column_name, held)")
+
+
+def with_each_indicator(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Repeat each row for every ``indicator`` that some cell of its ``column_name`` holds.
+
+    In this long form the indicators stay a table, so there may be any number of them.
+    """
+    indicators = cells.selectExpr("column_name", "held AS indicator").dropna().distinct()
+    return Lookup.of(indicators).attach_to(rows, ["column_name"], "inner")
+
+
 def indicator_columns(indicators: Sequence[Indicator]) -> dict[str, str]:
     """Column names with their flag expressions.
 

@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfold.functions.literals import array_of
 from tabfold.functions.numeric import recoded
 from tabfold.operators.aggregate import AggSpec, Entry, aggregate
-from tabfold.operators.encoding import fit_indicators
-from tabfold.operators.reshape import column_name, derive, measure, melt, union_all
-from tabfold.plans.features.purchase_rows import HIST, clean_purchases, per_card, read_all_purchases, txn_row_features
+from tabfold.operators.encoding import coded_cells, with_each_indicator
+from tabfold.operators.reshape import derive, measure, union_all
+from tabfold.plans.features.purchase_rows import HIST, clean_purchases, describe_purchases, per_card, read_all_purchases
 from tabfold.plans.registry import job
+from tabfold.sources.storage import checkpointed
 from tabfold.sources.tables import read_cards
 
 # For each flag column, the subset that each of its values belongs to.
@@ -54,7 +54,7 @@ def card_subset_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summarise(purchases: DataFrame) -> DataFrame:
         rows = clean_purchases(purchases).selectExpr("*", f"explode(array({memberships})) AS subset")
-        return aggregate(rows, ["card_id", "subset"], SUBSET_SPEC)
+        return aggregate(rows.where("subset IS NOT NULL"), ["card_id", "subset"], SUBSET_SPEC)
 
     return per_card(HIST.read(spark, data_dir), summarise)
 
@@ -71,16 +71,13 @@ def card_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_indicator_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per card and value of the text categories, missing included, the number and share of its past purchases."""
     columns = ["authorized_flag", "category_1", "category_3"]
-    rows = derive(HIST.read(spark, data_dir), {column: f"nullif({column}, 'nan')" for column in columns})
-    indicators = fit_indicators(rows, columns, with_null=True)
-    tallies = array_of((f"sum({indicator.flag})" for indicator in indicators), "bigint")
-    cards = measure(rows.groupBy("card_id"), {"size": "count(1)", "tallies": tallies})
-    return melt(cards, "tallies", "card_id", "size").selectExpr(
-        "card_id",
-        f"{column_name([indicator.label for indicator in indicators])} AS indicator",
-        "value AS purchases",
-        "value / size AS share",
-    )
+    cells = coded_cells(HIST.read(spark, data_dir).fillna("nan", columns), columns, "card_id")
+    counts = checkpointed(cells.groupBy("card_id", "column_name", "held").count())
+    sizes = measure(counts.groupBy("card_id", "column_name"), {"size": "sum(count)"})
+    known = counts.selectExpr("column_name", "explode(array(held, column_name || '_nan')) AS held")
+    seen = counts.selectExpr("card_id", "held AS indicator", "count AS purchases")
+    rows = with_each_indicator(sizes, known).join(seen, ["card_id", "indicator"], "left").fillna(0, "purchases")
+    return rows.selectExpr("card_id", "indicator", "purchases", "purchases / size AS share")
 
 
 @job
@@ -90,9 +87,16 @@ def custom_aggregation_spec(
     keys: Sequence[str] = ("source", "merchant_id"),
     entries: Sequence[Mapping[str, Sequence[Entry]]] = (DEFAULT_SPEC,),
 ) -> DataFrame:
-    """Aggregate the purchases and their row features by any keys. Later entries replace earlier ones per column."""
+    """Aggregate the purchases and their row features by any keys. Later entries replace earlier ones per column.
+
+    Statistics are taken of the cleaned values. A key that is an input column keeps its raw values, null among them, so
+    every purchase is in exactly one group.
+    """
     spec = AggSpec({column: statistics for entry in entries for column, statistics in entry.items()})
-    return aggregate(txn_row_features(spark, data_dir), keys, spec)
+    purchases = read_all_purchases(spark, data_dir)
+    raw = {key: f"raw_{key}" for key in keys if key in purchases.columns}
+    rows = describe_purchases(clean_purchases(derive(purchases, {copy: key for key, copy in raw.items()})))
+    return aggregate(rows, [raw.get(key, key) for key in keys], spec).toDF(*keys, *spec.outputs)
 
 
 @job

@@ -7,10 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.dates import days_until, epoch_seconds
-from tabfold.functions.literals import array_of
 from tabfold.functions.numeric import ratio, row_statistics
-from tabfold.operators.encoding import encode_label_means, fit_indicators, indicator_columns
-from tabfold.operators.reshape import column_name, derive, melt
+from tabfold.operators.encoding import (
+    coded_cells,
+    encode_label_means,
+    fit_indicators,
+    indicator_columns,
+    with_each_indicator,
+)
+from tabfold.operators.reshape import derive
 from tabfold.plans.features.purchase_rows import BASE_DATE
 from tabfold.plans.registry import job
 from tabfold.sources.storage import write_table
@@ -65,20 +70,18 @@ def card_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def card_base_features_onehot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def card_base_features_onehot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_wide: bool = True
+) -> DataFrame:
     """The one-hot card features in long form, one row per card and indicator, so the schema never changes.
 
-    Train and test are also stored with one row per card and the same indicator columns.
+    Train and test are also stored with one row per card and the same indicator columns. Turn ``store_wide`` off for
+    codes with more values than a table can have columns.
     """
     cards, folder = read_cards(spark, data_dir), job_folder(spark, data_dir, output_dir, CARD_TABLES)
-    write_table(onehot_card_features(cards), f"{folder}/cards_onehot", partition_by=["split"])
-    indicators = fit_indicators(cards, CODES)
-    flags = array_of((indicator.flag for indicator in indicators), "int")
-    rows = melt(_with_age(cards), flags, "split", "card_id", "elapsed_time").selectExpr(
-        "split",
-        "card_id",
-        f"{column_name([indicator.label for indicator in indicators])} AS indicator",
-        "value AS flag",
-        "elapsed_time",
-    )
+    if store_wide:
+        write_table(onehot_card_features(cards), f"{folder}/cards_onehot", partition_by=["split"])
+    cells = coded_cells(_with_age(cards), CODES, "split", "card_id", "elapsed_time")
+    flag = "int(held <=> indicator) AS flag"
+    rows = with_each_indicator(cells, cells).selectExpr("split", "card_id", "indicator", flag, "elapsed_time")
     return derive(rows, _age_products(["flag"]))

@@ -74,9 +74,10 @@ def test_statistics_equal_those_of_pandas(rows, frame):
     np.testing.assert_allclose(found.astype(float), expected.astype(float), rtol=1e-9, atol=1e-9)
 
 
-def test_rows_without_a_key_form_no_group(spark):
-    table = small_table(spark, [("a", 1), (None, 2)], "key string, x int")
-    assert aggregate(table, ["key"], AggSpec({"x": ["nunique"]})).collect() == [("a", 1)]
+def test_rows_without_a_key_form_a_group(spark):
+    table = small_table(spark, [("a", 1), (None, 2), (None, 2)], "key string, x int")
+    found = aggregate(table, ["key"], AggSpec({"x": ["size", "nunique", "mode"]}))
+    assert set(found.collect()) == {("a", 1, 1, 1), (None, 2, 1, 2)}
 
 
 def test_later_entries_replace_earlier_ones():

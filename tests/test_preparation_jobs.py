@@ -1,6 +1,7 @@
 """Jobs whose results are random, estimated or beyond SQL, against brute force and their defining properties."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -234,6 +235,12 @@ def test_callers_choose_the_keys_and_statistics(spark, odd_dir):
     assert_same_rows(found.collect(), [(source, 12, size) for source, size in sizes.items()])
 
 
+def test_every_purchase_counts_under_its_raw_key(spark, odd_dir):
+    found = custom_aggregation_spec(spark, odd_dir, ["category_3"]).select("category_3", "card_id_size")
+    plans = [plan for source in ("hist", "new") for plan in read(odd_dir, f"{source}_transactions").category_3]
+    assert dict(found.collect()) == Counter(plans) and {None, "b"} <= set(plans)
+
+
 def test_merchant_indicators_carry_their_names(spark, data_dir):
     names = merchant_features_onehot(spark, data_dir).schema["indicators"].metadata["names"]
     assert "most_recent_sales_range_A" in names and names[-5:] == [f"category_2_{code}" for code in range(1, 6)]
