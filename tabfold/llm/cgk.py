@@ -26,12 +26,14 @@ _WIDEST_WINDOW = 64
 _WINDOWS_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 1 << 20
 _TRIALS = 200
+_MOST_TABLES = 64
 
 
 def window_keys(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, table: int) -> np.ndarray:
     """A row of keys for each window ``symbols[start:end]`` of at most ``width`` symbols, one per repetition."""
     random = np.random.default_rng([width, table])
-    steps = max(3 * width // 2, SAMPLED_STEPS)
+    # Every sampled step is drawn from two or more, so that no single symbol is part of all keys.
+    steps = max(3 * width // 2, 2 * SAMPLED_STEPS)
     coins = random.integers(0, 2**64, steps, np.uint64)
     strata = np.arange(SAMPLED_STEPS + 1) * steps // SAMPLED_STEPS
     sampled = random.integers(strata[:-1], strata[1:], (REPETITIONS, SAMPLED_STEPS))
@@ -137,6 +139,8 @@ class PassageIndex:
             passage = self.items[number][: 2 * _WIDEST_WINDOW]
             missed.append((number, randomly_edited(passage, int(max_edit_share * len(passage) + 1e-9), random)))
         while not group.tables or len(missed) > (1 - target_recall) * _TRIALS:
+            if len(group.tables) == _MOST_TABLES:
+                raise ValueError(f"a recall of {target_recall} is out of reach; lower it or the share of edits")
             keys = window_keys(symbols, starts, starts + group.width, group.width, len(group.tables)).ravel()
             order = np.argsort(keys)
             group.tables.append((keys[order], owners[order]))
