@@ -25,8 +25,10 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
 BUCKET_BITS = 21
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# A G statistic that chance alone gives about one n-gram in two thousand.
-_LEAST_EVIDENCE = 12.0
+# A G statistic that chance alone gives about one n-gram in fifteen thousand.
+_LEAST_EVIDENCE = 16.0
+# Every bag is padded with this many zero vectors, so that one n-gram cannot condemn a text of a few words.
+_PADDING = 256
 # A telling n-gram makes up about a thousandth of a text, so training measures shares in this unit.
 _SHARE_UNIT = 1e-3
 
@@ -67,7 +69,7 @@ class Vocabulary:
 
     def bags(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Triples of text, embedding and the share of the text's n-grams that have this embedding, by text."""
-        keys, totals, width = [], np.zeros(len(texts)), max(len(self.buckets), 1)
+        keys, totals, width = [], np.full(len(texts), _PADDING), max(len(self.buckets), 1)
         for buckets, whole, offsets in _ngram_buckets(texts):
             slots = self._slot_of.take(buckets)
             places = np.flatnonzero((slots != 0) & whole)
@@ -118,10 +120,14 @@ def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], limit: int) -> V
 
 
 def _train(
-    vocabulary: Vocabulary, bags: tuple, toxic: np.ndarray, weight: np.ndarray, dimensions: int, decay: float
+    vocabulary: Vocabulary, bags: tuple, toxic: np.ndarray, weight: np.ndarray, dimensions: int, penalty: float
 ) -> ToxicityModel:
-    """Fit embeddings and softmax together on the weighted cross-entropy, with weight decay on both."""
-    owners, slots, shares = bags[0], bags[1], bags[2] / _SHARE_UNIT
+    """Fit embeddings and softmax together on the weighted cross-entropy.
+
+    The penalty is on the lengths of the embeddings, which silences n-grams that add nothing, and a third of it is
+    weight decay.
+    """
+    owners, slots, shares, decay = bags[0], bags[1], bags[2] / _SHARE_UNIT, penalty / 3
     size, contrast = len(vocabulary.buckets), np.array([-1.0, 1.0])
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,12 +141,13 @@ def _train(
         errors = weight * (sigmoid(log_odds) - toxic)
         by_slot = np.bincount(slots, shares * errors[owners], size)
         loss = weight @ (np.logaddexp(0, log_odds) - toxic * log_odds) + decay / 2 * (point[:-2] @ point[:-2])
+        lengths = np.sqrt((embeddings**2).sum(1, keepdims=True) + 1e-4)
         gradients = (
-            np.outer(by_slot, weights @ contrast) + decay * embeddings,
+            np.outer(by_slot, weights @ contrast) + (decay + penalty / lengths) * embeddings,
             np.outer(by_slot @ embeddings, contrast) + decay * weights,
             errors.sum() * contrast,
         )
-        return loss, np.concatenate([gradient.ravel() for gradient in gradients])
+        return loss + penalty * lengths.sum(), np.concatenate([gradient.ravel() for gradient in gradients])
 
     random = np.random.default_rng(0)
     start = np.concatenate([random.normal(0, 0.01, size * dimensions), random.normal(0, 0.3, 2 * dimensions), [0, 0]])
@@ -155,7 +162,7 @@ def fit_toxicity(
     bound: SampleBound = SampleBound(max_documents=6000, max_chars=30_000_000),
     vocabulary_size: int = 2048,
     dimensions: int = 8,
-    decay: float = 0.5,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Train on a sample, within ``bound``, of the documents (``doc_id, text``) that ``labels`` marks with 0 or 1.
 
@@ -181,4 +188,4 @@ def fit_toxicity(
     lists, toxic = examples["bag"].combine_chunks(), examples["label"].to_numpy()
     bags = (lists.value_parent_indices().to_numpy(), *(field.to_numpy() for field in lists.flatten().flatten()))
     weight = np.array([sample.label_counts[k] / sizes[k] for k in (0, 1)])[toxic]
-    return _train(vocabulary, bags, toxic, weight / weight.mean(), dimensions, decay)
+    return _train(vocabulary, bags, toxic, weight / weight.mean(), dimensions, penalty)
