@@ -133,3 +133,17 @@ def token_files(
     write_token_store(read_corpus(spark, data_dir), path, TokenEncoder.load(spark, tokenizer_file(tokenizer), end_id))
     checked = F.arrow_udf(_checksums, "struct<n_tokens: bigint, ids_crc32: bigint>")("ids").alias("checked")
     return read_token_store(spark, path).select("doc_id", "start", checked).select("doc_id", "start", "checked.*")
+
+
+JOBS = (
+    quality_scores,
+    toxicity_scores,
+    language_predictions,
+    near_duplicate_components,
+    document_fingerprints,
+    benchmark_leaks,
+    secret_report,
+    license_report,
+    token_files,
+    packed_sequences,
+)

@@ -10,7 +10,17 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from tabfold.llm.arrays import SPACE, batches_of, distinct, joined_bytes, mix, offsets_of, ranges, span_hashes, true_runs
+from tabfold.llm.arrays import (
+    SPACE,
+    batches_of,
+    distinct,
+    joined_bytes,
+    mix,
+    offsets_of,
+    ranges,
+    span_hashes,
+    true_runs,
+)
 
 # A cell of a matrix product costs about this many times less than counting a pair.
 _PRODUCT_ADVANTAGE = 200

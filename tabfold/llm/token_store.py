@@ -52,8 +52,8 @@ def _serialised(encoder: TokenEncoder, texts: pa.Array) -> list[bytes]:
 def _train_dictionary(docs: DataFrame, encoder: TokenEncoder, size: int, sample_documents: int) -> bytes:
     rank, stride = F.xxhash64("doc_id"), math.ceil(docs.count() / sample_documents) or 1
     drawn = docs.where((F.pmod(rank, stride) == 0) & (F.octet_length("text") <= _SHORT_TEXT))
-    serialised = drawn.select(rank.alias("rank"), map_texts("text", partial(_serialised, encoder), "binary").alias("ids"))
-    samples = [bytes(row.ids) for row in serialised.orderBy("rank", "ids").take(sample_documents)]
+    ids = map_texts("text", partial(_serialised, encoder), "binary").alias("ids")
+    samples = [row.ids for row in drawn.select(rank.alias("rank"), ids).orderBy("rank", "ids").take(sample_documents)]
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=8).as_bytes()
     except zstandard.ZstdError:
