@@ -63,28 +63,45 @@ def _classes_within(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.
     return data, offsets[1:], classes
 
 
+@dataclass(frozen=True)
+class _Chains:
+    """The filters of some digests as rows of words, their numbers of set bits, and each digest's offset among them."""
+
+    filters: np.ndarray
+    bits: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, digests: Sequence[bytes]) -> _Chains:
+        data, offsets = joined_bytes(digests)
+        filters = data.view(np.uint64).reshape(-1, FILTER_BITS // 64)
+        return cls(filters, np.bitwise_count(filters).sum(1, float), offsets * 8 // FILTER_BITS)
+
+    def explained_by(self, other: _Chains) -> np.ndarray:
+        """For each digest, how many of its bits its partner accounts for.
+
+        The chains of two texts need not break at the same places, so a filter is matched with the best two in a row.
+        """
+        owners = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        partners, best = np.diff(other.offsets)[owners], np.zeros(len(owners))
+        for part in batches_of(partners, _FILTER_PAIRS_AT_ONCE):
+            i = np.repeat(np.arange(part.start, part.stop), partners[part])
+            j = ranges(other.offsets[owners[part]], partners[part])
+            own, foreign = self.bits[i], other.bits[j]
+            chance = own * foreign / FILTER_BITS
+            chance += _CHANCE_MARGIN * np.sqrt(chance * (1 - own / FILTER_BITS) * (1 - foreign / FILTER_BITS))
+            excess = np.bitwise_count(self.filters[i] & other.filters[j]).sum(1) - chance
+            shares = np.divide(excess, own - chance, out=np.zeros(len(i)), where=excess > 0)
+            shares[:-1] += shares[1:] * (i[1:] == i[:-1])
+            np.maximum.at(best, i, shares.clip(max=1))
+        return np.bincount(owners, best * self.bits, len(self.offsets) - 1)
+
+
 def likeness_of(left: Sequence[bytes], right: Sequence[bytes]) -> np.ndarray:
-    """For pairs of digests, the share of their bits that the best-matching filter of the other digest explains."""
-    (a, a_offsets), (b, b_offsets) = (joined_bytes(digests) for digests in (left, right))
-    a, b = (filters.view(np.uint64).reshape(-1, FILTER_BITS // 64) for filters in (a, b))
-    a_counts, b_counts = (np.diff(offsets) * 8 // FILTER_BITS for offsets in (a_offsets, b_offsets))
-    a_owners, b_owners = (np.repeat(np.arange(len(left)), counts) for counts in (a_counts, b_counts))
-    a_bits, b_bits = (np.bitwise_count(filters).sum(1, float) for filters in (a, b))
-
-    a_best, b_best, b_firsts = np.zeros(len(a)), np.zeros(len(b)), offsets_of(b_counts)
-    for part in batches_of(b_counts[a_owners], _FILTER_PAIRS_AT_ONCE):
-        owners = a_owners[part]
-        i, j = np.repeat(np.arange(part.start, part.stop), b_counts[owners]), ranges(b_firsts[owners], b_counts[owners])
-        chance = a_bits[i] * b_bits[j] / FILTER_BITS
-        chance += _CHANCE_MARGIN * np.sqrt(chance * (1 - a_bits[i] / FILTER_BITS) * (1 - b_bits[j] / FILTER_BITS))
-        excess = np.bitwise_count(a[i] & b[j]).sum(1) - chance
-        i, j, chance, excess = (values[excess > 0] for values in (i, j, chance, excess))
-        np.maximum.at(a_best, i, excess / (a_bits[i] - chance))
-        np.maximum.at(b_best, j, excess / (b_bits[j] - chance))
-
-    owners, bits = np.append(a_owners, b_owners), np.append(a_bits, b_bits)
-    explained, total = (np.bincount(owners, values, len(left)) for values in (np.append(a_best, b_best) * bits, bits))
-    return np.divide(explained, total, out=np.ones(len(left)), where=total > 0)
+    """For pairs of digests, the share of the bits of both that the other accounts for beyond chance."""
+    one, other = _Chains.of(left), _Chains.of(right)
+    total = sum(np.diff(offsets_of(chains.bits)[chains.offsets]) for chains in (one, other))
+    return np.divide(one.explained_by(other) + other.explained_by(one), total, out=np.ones(len(left)), where=total > 0)
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -174,7 +191,8 @@ class Fingerprinter:
             texts = list({text for column in columns for text in column})
             digest_of = dict(zip(texts, self.digests(texts)))
             digests = [[digest_of[text] for text in column] for column in columns]
-            entries = [zip(map(base64.b64encode, column), likeness_of(digests[0], column)) for column in digests]
+            scores = [np.ones(len(digests[0])), *(likeness_of(digests[0], column) for column in digests[1:])]
+            entries = [zip(map(base64.b64encode, column), own) for column, own in zip(digests, scores)]
             return pa.array(list(map(list, zip(*entries))), pa.list_(entry_type))
 
         def apply(*columns: pa.Array) -> pa.Array:
