@@ -98,7 +98,8 @@ def write_token_store(
     dictionary_sha256 = hashlib.sha256(dictionary).hexdigest()
 
     def compress(texts: pa.Array) -> list[tuple[int, bytes]]:
-        compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
         return [(len(ids) // encoder.id_type.itemsize, compressor.compress(ids)) for ids in _serialised(encoder, texts)]
 
     shard, shards = id_ranges(docs)
