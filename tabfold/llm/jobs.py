@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,7 @@ from tabfold.llm.packing import pack_documents
 from tabfold.llm.quality import fit_quality
 from tabfold.llm.secret_scan import BASE_RULES, secret_spans
 from tabfold.llm.shingles import Similarity
-from tabfold.llm.token_store import read_token_store, write_token_store
+from tabfold.llm.token_store import token_checksums, write_token_store
 from tabfold.llm.tokens import TokenEncoder
 from tabfold.llm.toxicity import fit_toxicity
 from tabfold.llm.vocabularies import tokenizer_file
@@ -119,20 +116,13 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str = TOKENI
     return pack_texts(read_corpus(spark, data_dir), tokenizer)
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
-    sums = [zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids]
-    columns = [ids.value_lengths().cast(pa.int64()), pa.array(sums, pa.int64())]
-    return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_crc32"])
-
-
 def token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str = TOKENIZER, end_id: int = END_ID
 ) -> DataFrame:
     """Store every document's token ids in ``tokens``, and read back its place, its length and a CRC-32 of its ids."""
     path = f"{workspace(spark, output_dir)}/tokens"
     write_token_store(read_corpus(spark, data_dir), path, TokenEncoder.load(spark, tokenizer_file(tokenizer), end_id))
-    checked = F.arrow_udf(_checksums, "struct<n_tokens: bigint, ids_crc32: bigint>")("ids").alias("checked")
-    return read_token_store(spark, path).select("doc_id", "start", checked).select("doc_id", "start", "checked.*")
+    return token_checksums(spark, path)
 
 
 JOBS = (

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Collection, Iterator
+import zlib
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from tabfold.llm.arrays import batches_of, list_array, offsets_of
 from tabfold.llm.id_ranges import id_ranges
-from tabfold.llm.tokens import TokenEncoder
+from tabfold.llm.tokens import CHUNK_BYTES, TokenEncoder
 from tabfold.llm.udfs import map_texts, ship_library, utf8
 from tabfold.sources.storage import complete_copy, read_file, read_json, write_file, write_json, write_once
 
@@ -46,7 +47,7 @@ _SHORT_TEXT = 8192
 
 
 def _serialised(encoder: TokenEncoder, texts: pa.Array) -> list[bytes]:
-    return [encoder.ids(text).astype(encoder.id_type.newbyteorder("<")).tobytes() for text in utf8(texts)]
+    return [ids.astype(encoder.id_type.newbyteorder("<")).tobytes() for ids in encoder.ids(utf8(texts))]
 
 
 def _train_dictionary(docs: DataFrame, encoder: TokenEncoder, size: int, sample_documents: int) -> bytes:
@@ -103,7 +104,7 @@ def write_token_store(
         return [(len(ids) // encoder.id_type.itemsize, compressor.compress(ids)) for ids in _serialised(encoder, texts)]
 
     shard, shards = id_ranges(docs)
-    encoded = map_texts("text", compress, "struct<n_tokens: bigint, frame: binary>")
+    encoded = map_texts("text", compress, "struct<n_tokens: bigint, frame: binary>", CHUNK_BYTES)
     frames = docs.select("doc_id", encoded.alias("encoded")).select(shard.alias("shard"), "doc_id", "encoded.*")
     ordered = frames.repartitionById(shards, "shard").sortWithinPartitions("doc_id", "frame")
     pack = partial(_pack_blocks, to_arrow_schema(StructType.fromDDL(_BLOCK_COLUMNS)), dictionary_sha256)
@@ -125,12 +126,14 @@ def write_token_store(
     write_once(spark, path, write)
 
 
-def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
-    """``doc_id, start, ids`` of all documents, or of those named; ``start`` counts the ids of all documents before.
-
-    Named documents are found through the blocks' ranges and offsets, and no other frame is decompressed. A dictionary
-    that is not the one the blocks were written with is an error, as is a damaged frame.
-    """
+def _read_documents(
+    spark: SparkSession,
+    path: str,
+    doc_ids: Collection[int] | None,
+    columns: str,
+    columns_of: Callable[[Sequence[np.ndarray]], dict],
+) -> DataFrame:
+    """``doc_id, start`` of stored documents, and the further columns that a function makes of their id arrays."""
     ship_library()
     folder = complete_copy(spark, path)
     if folder is None:
@@ -156,12 +159,34 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] |
                 some = batch.slice(first, _BLOCKS_PER_BATCH).to_pylist()
                 if rows := [row for block in some for row in documents_of(block, decompressor)]:
                     found, starts, arrays = zip(*rows)
-                    ids = list_array(np.concatenate(arrays).astype(np.int32), offsets_of(list(map(len, arrays))))
-                    yield pa.record_batch({"doc_id": pa.array(found, pa.int64()), "start": starts, "ids": ids})
+                    places = {"doc_id": pa.array(found, pa.int64()), "start": starts}
+                    yield pa.record_batch(places | columns_of(arrays))
 
     blocks = spark.read.schema(_BLOCK_COLUMNS).parquet(f"{folder}/blocks")
     if wanted is not None:
         first, last = F.col("first_doc_id"), F.col("last_doc_id")
         blocks = blocks.where((last >= min(wanted, default=0)) & (first <= max(wanted, default=0)))
         blocks = blocks.where(F.exists(F.lit(sorted(wanted)), lambda doc_id: doc_id.between(first, last)))
-    return blocks.mapInArrow(unpack, "doc_id bigint, start bigint, ids array<int>")
+    return blocks.mapInArrow(unpack, f"doc_id bigint, start bigint, {columns}")
+
+
+def read_token_store(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
+    """``doc_id, start, ids`` of all documents, or of those named; ``start`` counts the ids of all documents before.
+
+    Named documents are found through the blocks' ranges and offsets, and no other frame is decompressed. A dictionary
+    that is not the one the blocks were written with is an error, as is a damaged frame.
+    """
+
+    def as_lists(arrays: Sequence[np.ndarray]) -> dict:
+        return {"ids": list_array(np.concatenate(arrays).astype(np.int32), offsets_of(list(map(len, arrays))))}
+
+    return _read_documents(spark, path, doc_ids, "ids array<int>", as_lists)
+
+
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Read a whole store back as ``doc_id, start, n_tokens, ids_crc32``, the CRC-32 of little-endian 32-bit ids."""
+
+    def summarised(arrays: Sequence[np.ndarray]) -> dict:
+        return {"n_tokens": list(map(len, arrays)), "ids_crc32": [zlib.crc32(ids.astype("<u4")) for ids in arrays]}
+
+    return _read_documents(spark, path, None, "n_tokens bigint, ids_crc32 bigint", summarised)

@@ -3,66 +3,103 @@
 from __future__ import annotations
 
 import hashlib
-from array import array
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
+from tabfold.llm.arrays import SPACE, joined_bytes, offsets_of, ranges, span_hashes
 from tabfold.llm.udfs import map_texts, utf8
 
-# A worker remembers this many words, of at most this many bytes, in about 130 MB.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 48
+CHUNK_BYTES = 1 << 20
 
-_TRAILING_MARKS = b".,;:!?"
-_PROBE = " The quick,  brown FOX's den;\tit isn't\n\nhere... 42 times (naïve Ünïcode)! Unbelievably so? \r\n".encode()
+# A worker's memory of words has this many slots, each for this many ids: about 60 MB.
+_SLOTS = 1 << 21
+_IDS_PER_SLOT = 10
 
+# The common Latin and Cyrillic letters beyond ASCII, and by two bytes of UTF-8 whether they are one of them.
+_LETTERS = [letter for letter in map(chr, (*range(0xC0, 0x180), *range(0x400, 0x460))) if letter.lower().isalpha()]
+_IS_LETTER_PAIR = np.isin(np.arange(2**16), [int.from_bytes(letter.encode()) for letter in _LETTERS]).reshape(256, 256)
 
-class _WordIds(dict):
-    """The packed ids of words, under a tokenizer that ignores case and white space and splits punctuation off."""
+_PROBE = " The quick,  brown FOX's den;\tit isn't\n\nhere... 4x2 B52s (naïve Ünïcodé)! Well-known да? \r\n".encode()
 
-    def __init__(self, tokenizer: Tokenizer, type_code: str) -> None:
-        self.tokenizer, self.model, self.type_code = tokenizer, tokenizer.model, type_code
 
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_TRAILING_MARKS)
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not word.isalpha():
-            ids = array(self.type_code, self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        elif word.islower():
-            ids = array(self.type_code, [token.id for token in self.model.tokenize(word.decode())]).tobytes()
-        else:
-            ids = self[word.lower()]
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+def _words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with most of A-Z lower-cased, the starts and ends of their words, and each text's offset among those.
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    A word ends at white space, and also where an ASCII mark or digit follows a letter.
+    """
+    data, offsets = joined_bytes([b"", *texts], b"  ")
+    capitals, data = np.flatnonzero(data - np.uint8(ord("A")) < 26), data.copy()
+    # A capital before a combining mark stays, since it may compose otherwise than its small form.
+    data[capitals[(data[capitals + 1] < 0x80) | _IS_LETTER_PAIR[data[capitals + 1], data[capitals + 2]]]] |= 0x20
+    letter, visible = (data | 0x20) - np.uint8(ord("a")) < 26, (data != SPACE) & (data - np.uint8(ord("\t")) > 4)
+    marks = np.flatnonzero(visible & ~letter & (data < 0x80))
+    edge = np.diff(visible, prepend=False)
+    edge[marks[letter[marks - 1] | _IS_LETTER_PAIR[data[marks - 2], data[marks - 1]]]] = True
+    starts, ends = np.flatnonzero(edge & visible), np.flatnonzero(edge[1:] & visible[:-1]) + 1
+    return data, starts, ends, np.searchsorted(starts, offsets[1:])
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, type_code: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to packed ids. It goes word by word, from memory, if the tokenizer allows that."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _Encoder:
+    """A worker's tokenizer, which is asked about a word only once while it stays in a memory of fixed size.
 
-    def whole(text: bytes) -> bytes:
-        return array(type_code, tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+    That is many times faster, and gives the same ids if the tokenizer ignores case and white space and ends a word at
+    a mark. A probe decides this; other tokenizers, and texts that hold a special token, are encoded whole.
+    """
 
-    by_word = _WordIds(tokenizer, type_code).encode
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    return by_word if all(by_word(probe) == whole(probe) for probe in (_PROBE, *added)) else whole
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.hashes, self.lengths = np.zeros(_SLOTS, np.uint64), np.zeros(_SLOTS, np.uint8)
+        self.ids = np.zeros((_SLOTS, _IDS_PER_SLOT), id_type)
+        self.goes_by_word = np.array_equal(self._by_word([_PROBE])[0], self._whole(_PROBE))
+
+    def _whole(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def _of_word(self, word: bytes) -> list[int]:
+        plain = word.isalpha() and word.islower()
+        return [token.id for token in self.model.tokenize(word.decode())] if plain else self._whole(word)
+
+    def _by_word(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        data, starts, ends, offsets = _words(texts)
+        occurrences, hashes = pd.factorize(span_hashes(data, starts, ends))
+        slots, example = (hashes % _SLOTS).view(np.int64), np.empty(len(hashes), np.int64)
+        example[occurrences] = np.arange(len(occurrences))
+        known, lengths = self.ids.take(slots, axis=0).ravel(), self.lengths[slots].astype(np.int64)
+        places, new = np.arange(len(hashes)) * _IDS_PER_SLOT, np.flatnonzero(self.hashes[slots] != hashes)
+
+        content, spans = data.tobytes(), zip(starts[example[new]].tolist(), ends[example[new]].tolist())
+        fresh = [self._of_word(content[start:end]) for start, end in spans]
+        pool = np.append(known, np.fromiter(chain.from_iterable(fresh), known.dtype))
+        lengths[new] = list(map(len, fresh))
+        places[new] = len(known) + offsets_of(lengths[new])[:-1]
+
+        fitting = new[lengths[new] <= _IDS_PER_SLOT]
+        kept = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        self.hashes[slots[kept]], self.lengths[slots[kept]] = hashes[kept], lengths[kept]
+        self.ids.ravel()[ranges(slots[kept] * _IDS_PER_SLOT, lengths[kept])] = pool[ranges(places[kept], lengths[kept])]
+        counts = lengths[occurrences]
+        return np.split(pool[ranges(places[occurrences], counts)], offsets_of(counts)[offsets[1:-1]])
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        simple = [self.goes_by_word and not any(token in text for token in self.special) for text in texts]
+        by_word = iter(self._by_word([text for text, chosen in zip(texts, simple) if chosen]))
+        return [next(by_word) if ok else np.array(self._whole(text), self.ids.dtype) for text, ok in zip(texts, simple)]
+
+
+_worker_encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 @dataclass(frozen=True)
@@ -82,11 +119,11 @@ class TokenEncoder:
         id_type = np.dtype(np.uint16 if largest < 2**16 else np.uint32)
         return cls(spark.sparkContext.broadcast(content.decode()), hashlib.sha256(content).hexdigest(), end_id, id_type)
 
-    def ids(self, text: bytes) -> np.ndarray:
-        """The ids of one whole text and the end id."""
-        packed = _encoder(self.definition.value, self.id_type.char)(text)
-        return np.frombuffer(packed + self.id_type.type(self.end_id).tobytes(), self.id_type)
+    def ids(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """For each of a few whole texts, its ids and the end id."""
+        encoded = _worker_encoder(self.definition.value, self.id_type).encode(texts)
+        return [np.append(ids, self.id_type.type(self.end_id)) for ids in encoded]
 
     def count(self, text: Column | str = "text") -> Column:
         """The number of ids of the whole text with its end id, so 1 for a null or empty text."""
-        return map_texts(text, lambda texts: [len(self.ids(text)) for text in utf8(texts)], "bigint")
+        return map_texts(text, lambda texts: list(map(len, self.ids(utf8(texts)))), "bigint", CHUNK_BYTES)

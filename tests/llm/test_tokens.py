@@ -17,7 +17,8 @@ from tabfold.llm.vocabularies import tokenizer_file
 from tabfold.session import small_table
 from tests.llm.corpus import documents, prose
 
-FRAGMENTS = [*"aaAbéÉİßΣ中1.,!?'- \n\t\xa0\x1c\x00́😀", "'s", " the", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = "aaAbJéÉİßΣж×中1.,!?='- \n\t\xa0\x1c\x00\u0301\u030c\u0338😀"
+FRAGMENTS = [*CHARACTERS, "'s", " the", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def ids_of(name, texts):
@@ -34,7 +35,8 @@ def encoder(spark):
 def test_ids_are_those_of_the_whole_text(spark, name):
     source, own = random.Random(0), TokenEncoder.load(spark, tokenizer_file(name), 2)
     texts = ["".join(source.choices(FRAGMENTS, k=source.randrange(30))) for _ in range(3000)]
-    assert [own.ids(text.encode()).tolist() for text in texts] == ids_of(name, texts)
+    chunks = (own.ids([text.encode() for text in texts[first : first + 500]]) for first in range(0, 3000, 500))
+    assert [ids.tolist() for chunk in chunks for ids in chunk] == ids_of(name, texts)
 
 
 def test_a_store_gives_back_every_document_in_order(spark, encoder, tmp_path):
@@ -51,7 +53,7 @@ def test_a_store_gives_back_every_document_in_order(spark, encoder, tmp_path):
     assert sorted(read_token_store(spark, path, [4, 5, 599**2]).collect()) == [expected[6], expected[-1]]
 
     short = pq.read_table(f"{path}/blocks", filters=[("first_doc_id", ">", 1)]).to_pylist()
-    alone = [zstandard.compress(encoder.ids(dict(rows)[i].encode())) for block in short for i in block["doc_ids"]]
+    alone = map(zstandard.compress, encoder.ids([dict(rows)[i].encode() for block in short for i in block["doc_ids"]]))
     assert sum(len(block["payload"]) for block in short) < 0.8 * sum(map(len, alone))
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), path, encoder)
