@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabfold.sources.storage import is_complete, list_folder, write_once
 
-_BATCH_FOLDER = re.compile(r"(\d+)-(changes|snapshot)(\.retry\d+)?")
+_BATCH_FOLDER = re.compile(r"(\d+)-(\d+)-changes(\.retry\d+)?")
 
 
 @dataclass(frozen=True)
@@ -19,23 +19,24 @@ class KeyedTable:
     """A table with one current row per key.
 
     Each numbered batch writes only its changed rows, to a folder of its own, and a read takes each key's latest
-    row. Every ``snapshot_every`` batches the whole table is written instead, which bounds what a read has to merge.
-    Folders before the last snapshot are no longer read and can be left to a retention policy.
+    row. Keys are hashed into ``buckets``, and once there are that many folders each batch also carries one bucket
+    along, in turn. So no batch rewrites more than that part of the table, and a read merges at most twice as many
+    folders as there are buckets. Older ones can be left to a retention policy.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    snapshot_every: int = 20
+    buckets: int = 16
 
     def _live_batches(self) -> dict[int, str]:
-        """The finished folders from the last snapshot on, by batch number."""
+        """The finished folders that a read needs, by batch number, the latest first."""
         live = {}
         for name in reversed(list_folder(self.spark, self.path)):
             match = _BATCH_FOLDER.fullmatch(name)
             if match and is_complete(self.spark, f"{self.path}/{name}"):
                 live[int(match[1])] = f"{self.path}/{name}"
-                if match[2] == "snapshot":
+                if len(live) == 2 * self.buckets:
                     break
         return live
 
@@ -56,11 +57,12 @@ class KeyedTable:
         if not folders:
             return None
         versions = choose_keys(self.spark.read.parquet(*folders))
-        return (versions if len(folders) == 1 else self._latest(versions)).drop("_batch")
+        return (versions if len(folders) == 1 else self._latest(versions)).drop("_batch", "_bucket")
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that one of the latest batches inserted or replaced."""
-        return self.spark.read.parquet(self._live_batches()[batch]).where(f"_batch = {batch}").drop("_batch")
+        rows = self.spark.read.parquet(self._live_batches()[batch])
+        return rows.where(f"_batch = {batch}").drop("_batch", "_bucket")
 
     def insert_new(self, rows: DataFrame, batch: int) -> bool:
         """Like ``upsert``, but only for the keys that the table does not have yet."""
@@ -73,8 +75,12 @@ class KeyedTable:
         live = self._live_batches()
         if batch <= max(live, default=-1):
             return False
-        rows, kind = changes.withColumn("_batch", F.lit(batch).cast("bigint")), "changes"
-        if len(live) >= self.snapshot_every:
-            rows, kind = self._latest(self.spark.read.parquet(*live.values()).unionByName(rows)), "snapshot"
-        write_once(self.spark, f"{self.path}/{batch:012d}-{kind}", rows.write.parquet)
+        turn = (int(_BATCH_FOLDER.fullmatch(live[max(live)].rpartition("/")[2])[2]) + 1) % self.buckets if live else 0
+        bucket = F.pmod(F.xxhash64(*self.keys), self.buckets)
+        rows = changes.withColumns({"_batch": F.lit(batch).cast("bigint"), "_bucket": bucket})
+        if len(live) >= self.buckets:
+            rows = self._latest(self.spark.read.parquet(*live.values()).where(f"_bucket = {turn}").unionByName(rows))
+        # In bucket order, a scan for one bucket skips the row groups and pages of the others.
+        ordered = rows.sortWithinPartitions("_bucket")
+        write_once(self.spark, f"{self.path}/{batch:012d}-{turn}-changes", ordered.write.parquet)
         return True

@@ -121,9 +121,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], buckets=2), {}
     assert table.read() is None
-    for batch in range(5):
+    for batch in (0, 1, 2, 4, 6, 8, 9):
         changes = {batch: batch, batch + 1: -batch}
         assert table.upsert(small_table(spark, changes.items(), "key int, value int"), batch)
         expected |= changes
