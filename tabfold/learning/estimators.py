@@ -151,9 +151,9 @@ def _first_trees(model: Transformer, count: int) -> Transformer:
 class BoostedTrees:
     """Spark's gradient-boosted trees, grown until ``patience`` rounds have not helped on the held-out fold.
 
-    Each model ends at its best round. Spark can stop by itself only with a patience of 1, and cannot continue a fit.
-    For more patience, a fit that turns out too short is therefore repeated with twice the rounds; the same seed gives
-    the same first trees.
+    Each model ends at its best round. Spark cannot continue a fit, so one that turns out too short is repeated with
+    twice the rounds; the same seed gives the same first trees. With a patience of 0 Spark itself stops, in a single
+    fit, at the first tree that does not help, and no curve of errors is kept.
 
     Spark does not shrink the first tree by the learning rate, so deep trees overfit however small the rate is.
     """
@@ -194,7 +194,7 @@ class BoostedTrees:
 
     def _fit_fold(self, estimator: Estimator, rows: DataFrame) -> tuple[Transformer, list[float]]:
         """One fold's model, and its held-out RMSE or log loss by round unless Spark did the stopping."""
-        if self.patience == 1:
+        if not self.patience:
             stopping = {estimator.validationIndicatorCol: "held_out", estimator.validationTol: _ROUNDING}
             return estimator.fit(rows, {estimator.maxIter: self.max_trees, **stopping}), []
         fitting, held_out = rows.where("NOT held_out"), rows.where("held_out")

@@ -138,9 +138,15 @@ def lay_out(rows: DataFrame, keys: Sequence[str], count: int, width: int) -> Dat
     return _stored_in_random_order(rows.repartition(training_tasks(rows.sparkSession, count, width), *keys), *keys)
 
 
-def make_examples(table: DataFrame, key: str, names: Sequence[str], label: str, folds: Folds = Folds()) -> Examples:
-    """Pack the named columns of a uniquely keyed table and assign folds, once for any number of learners."""
-    rows = table.selectExpr(key, f"double({label}) AS label", f"{packed(_at_least_one(names))} AS features")
+def make_examples(
+    table: DataFrame, key: str, names: Sequence[str], label: str, folds: Folds = Folds(), array: str | None = None
+) -> Examples:
+    """Pack the named columns of a uniquely keyed table and assign folds, once for any number of learners.
+
+    If the features are packed already, ``array`` is their column and ``names`` names its entries.
+    """
+    features = f"CAST({array} AS array<double>)" if array else packed(_at_least_one(names))
+    rows = table.selectExpr(key, f"double({label}) AS label", f"{features} AS features")
     size = table.count()
     stored = _stored_in_random_order(folds.assign(rows, key, training_tasks(table.sparkSession, size, len(names))), key)
     return Examples(derive(stored, {"weight": "1D", "model_no": str(EVERY_MODEL)}), key, list(names), folds, size)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from tabfold.functions.literals import literal_array
 from tabfold.learning.cross_validation import Learner, Metric, cross_validate, mean_fold_rmse, pooled_rmse
 from tabfold.learning.epochs import Training
 from tabfold.learning.estimators import BoostedTrees, SparkLearner, as_learner
@@ -19,10 +21,12 @@ from tabfold.learning.networks import NetworkLearner
 from tabfold.learning.runs import importance_table, save_run, settings_key, write_importances
 from tabfold.operators.columns import numeric_columns
 from tabfold.operators.encoding import fit_indicators, indicator_columns
-from tabfold.operators.reshape import derive
+from tabfold.operators.reshape import derive, never_broadcast, packed, union_all
 from tabfold.plans.features.cards import CODES, IS_OUTLIER, OUTLIER_BELOW
 from tabfold.plans.features.feature_table import NOT_FEATURES, stored_features
+from tabfold.plans.features.merchants import PREFIX as MERCHANT_PREFIX
 from tabfold.plans.registry import job
+from tabfold.session import concurrently
 from tabfold.sources.runs import RunStore
 from tabfold.sources.tables import CARD_TABLES, read_cards
 from tabfold.sources.versions import job_folder
@@ -100,6 +104,42 @@ def retrain_from_feature_table(
     return _train_and_save(examples, chosen, pooled_rmse, folder)
 
 
+@job
+def merchant_model_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 5,
+    patience: int = 500,
+    pair_ratio: str = "new/hist",
+    learner: BoostedTrees = TREES,
+) -> DataFrame:
+    """Train the card model with merchant features, once numerical and once one-hot, and save both runs to compare.
+
+    ``merchant_values`` holds the features that the merchants add. Each fold's model ends at ``best_round``, after
+    ``rounds_run`` rounds were tried.
+    """
+    folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
+
+    def run(mode: str) -> DataFrame:
+        table = stored_features(spark, data_dir, folder, mode == "onehot", with_merchants=True, pair_ratio=pair_ratio)
+        trees = replace(learner, name=f"{learner.name}_merchants_{mode}", patience=patience)
+        result = cross_validate(card_examples(table, Folds(folds)), trees)
+        score = mean_fold_rmse(result)
+        save_run(RunStore(spark, folder), result, score)
+
+        values = packed(name for name in table.columns if MERCHANT_PREFIX in name)
+        shown = table.selectExpr("card_id", "hist_card_id_count", f"{values} AS merchant_values")
+        best = literal_array((curve.index(min(curve)) + 1 for curve in result.models.curves), "int")
+        tried = literal_array(map(len, result.models.curves), "int")
+        return result.report(score).join(never_broadcast(shown), "card_id").selectExpr(
+            *(f"'{mode}' AS mode", "split", *shown.columns, "fold"),
+            *(f"{best}[fold] AS best_round", f"{tried}[fold] AS rounds_run", "prediction", "cv_score"),
+        )
+
+    return union_all(concurrently(spark, [partial(run, mode) for mode in ("numerical", "onehot")]))
+
+
 @job
 def scaled_learner_oof_run(
     spark: SparkSession,

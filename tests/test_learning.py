@@ -81,7 +81,7 @@ def test_constant_features_are_left_out(table):
     assert_same_rows(kept.collect(), table.selectExpr("key", "array(b)").collect())
 
 
-@pytest.mark.parametrize("patience", [1, 4])
+@pytest.mark.parametrize("patience", [0, 4])
 def test_trees_take_gaps_and_stop_early(table, patience):
     noise_only = make_examples(table, "key", ["gappy"], "y", Folds(2))
     result = cross_validate(noise_only, replace(LEARNERS["trees"], max_trees=200, patience=patience, learning_rate=0.5))
@@ -97,7 +97,7 @@ def test_patience_counts_from_the_first_lowest_error():
 def test_patient_trees_outlast_a_setback_and_end_at_their_best_round(table):
     examples = make_examples(table, "key", NAMES, "y", Folds(2))
     learner = BoostedTrees(max_depth=1, min_leaf_rows=40, patience=6, learning_rate=1.0, column_share=0.3)
-    result, hasty = cross_validate(examples, learner), cross_validate(examples, replace(learner, patience=1))
+    result, hasty = cross_validate(examples, learner), cross_validate(examples, replace(learner, patience=0))
     scores = fold_rmses(result.predictions)
     for fold, (model, curve) in enumerate(zip(result.models.models, result.models.curves)):
         assert model.getNumTrees == np.argmin(curve) + 1 == len(curve) - 6

@@ -15,10 +15,12 @@ from tabfold.learning.examples import Folds
 from tabfold.learning.linear import Ridge
 from tabfold.learning.scorer import Scorer
 from tabfold.plans.features.feature_table import NOT_FEATURES, stored_features
+from tabfold.plans.features.merchants import card_merchant_profile
 from tabfold.plans.profiling.drift import card_feature_drift
-from tabfold.plans.runs.blending import candidate_pair_report
+from tabfold.plans.runs.blending import blend_oof_pair, blend_submissions, candidate_pair_report
 from tabfold.plans.runs.catalogue import leaderboard, scan_runs
 from tabfold.plans.training import card_models, denoising, outliers, selection, stacking, tuning, wide_models
+from tabfold.plans.training.ensemble import named_runs_ensemble
 from tabfold.sources.runs import RunStore, run_name
 from tabfold.streaming.predictions import stream_score_rows
 from tests.brute_force import (
@@ -222,6 +224,56 @@ def test_linear_stacking_equals_ridge_per_fold(spark, odd_dir):
     np.testing.assert_allclose(found.cv_score, np.mean([rmse(expected[folds == k], y[folds == k]) for k in range(5)]))
 
 
+def test_the_ensemble_of_named_runs_equals_its_definition(spark, odd_dir, tmp_path):
+    stacked = ["subm_cv=9.5_clf=a", "subm_cv=9.5_clf=patched"]
+    blended = ["non_outlier_subm_cv=1.5_clf=a", "non_outlier_subm_cv=1.25_clf=b"]
+    with pytest.raises(ValueError, match="no runs named"):
+        named_runs_ensemble(spark, odd_dir, str(tmp_path), ["absent"], blended)
+    assert not list(tmp_path.iterdir())
+
+    found = named_runs_ensemble(spark, odd_dir, str(tmp_path), stacked, blended).toPandas().set_index("card_id")
+    second_level = stacking.stack_linear_run(spark, odd_dir, runs=stacked).toPandas().set_index("card_id").prediction
+    np.testing.assert_allclose(found.stacked, second_level.reindex(found.index))
+    train_blend = blend_oof_pair(spark, odd_dir, fewest_cards=1, pair=blended).select("card_id", "blend")
+    halves = [dict(rows.collect()) for rows in (train_blend, blend_submissions(spark, odd_dir, pair=blended))]
+    blend = [halves[split == "test"].get(card) for card, split in found.split.items()]
+    np.testing.assert_allclose(found.blend, np.array(blend, float))
+
+    chance = read(odd_dir, "outlier_scores").set_index("card_id").outlier_proba.reindex(found.index)
+    takes_stacked = found.blend.isna() | (chance > 0.5) | (chance.isna() & (found.split == "train"))
+    np.testing.assert_array_equal(found.prediction, found.stacked.where(takes_stacked, found.blend))
+    [logged] = pd.read_parquet(tmp_path / "ensemble_log").itertuples()
+    score = rmse(found.prediction, read(odd_dir, "card_train").set_index("card_id").target.reindex(found.index))
+    assert len(found) == 190 and logged.prediction_rmse == found.prediction_rmse.iloc[0] == pytest.approx(score)
+    assert list(logged.stacked_runs) == stacked and len(read_csv_folder(Path(logged.path, "submission"))) == 130
+
+
+def test_merchant_models_end_by_patience_and_carry_the_merchant_profile(spark, data_dir, output):
+    result = card_models.merchant_model_run(spark, data_dir, output, folds=2, patience=2).toPandas()
+    profile = card_merchant_profile(spark, data_dir).where("source = 'hist'").toPandas().set_index("card_id")
+    for mode, rows in result.set_index("card_id").groupby("mode"):
+        assert len(rows) == 1600 and set((rows.rounds_run - rows.best_round)[rows.split == "train"]) == {2}
+        np.testing.assert_array_equal(rows.hist_card_id_count, profile.paired_rows.reindex(rows.index))
+        values, expected = np.stack(rows.merchant_values).astype(float), profile.iloc[:, 2:].reindex(rows.index)
+        if mode == "numerical":
+            np.testing.assert_allclose(values[:, :28], expected, atol=1e-9)
+        else:
+            np.testing.assert_allclose(np.hsplit(values, 2)[0][:, -18:], expected.iloc[:, -18:], atol=1e-9)
+        importances = read_csv_folder(next(Path(output).glob(f"runs/*merchants_{mode}/feature_importance")))
+        assert ("new_merchant_org_category_2_3_mean" in set(importances.feature)) == (mode == "onehot")
+
+
+def test_card_selection_drops_the_named_weak_set(spark, data_dir, output):
+    report = selection.card_feature_selection_run(spark, data_dir, output).toPandas().sort_values("position")
+    improve, reduce = (np.stack(report[f"{mode}_scores"]).sum(axis=1) / 2 for mode in ("improve", "reduce"))
+    hurts_both = (np.diff(improve, prepend=np.inf) > 0) & (np.diff(reduce, append=np.inf) < 0)
+    assert list(report.dropped) == list(hurts_both) == ["no_both_total" in sets for sets in report.weak_sets]
+    assert all(list(sets) == sorted(sets) for sets in report.weak_sets)
+    kept = read_csv_folder(next(Path(output).glob("runs/no_both_total_*/feature_importance"))).feature
+    assert set(kept) == set(report.feature[~report.dropped]) and report.dropped.any()
+    assert len(read_csv_folder(Path(output, "card_selection/ridge/weak_sets"))) == sum(map(len, report.weak_sets))
+
+
 def wide_problem(folder):
     raw = measurements(folder, "train")[with_spread(folder, "train")]
     return raw, standardised(raw), read(folder, "wide_train").set_index("id_code").target
@@ -276,6 +328,13 @@ def test_the_tree_sweep_finds_the_useful_features(spark, narrow_dir):
     assert set(sweep.index[sweep.cv_score_diff > 0.03]) == {("improve", 4), ("reduce", 1)}
 
 
+def test_weak_sets_can_come_from_the_tree_sweep(spark, narrow_dir):
+    weak = selection.weak_feature_sets(spark, narrow_dir, "trees")
+    assert {row.feature for row in weak.collect()} == {"var_1", "var_2"}
+    with pytest.raises(ValueError, match="weak sets"):
+        selection.drop_weak_and_refit(spark, narrow_dir, sets=["no_such_set"])
+
+
 def test_refits_drop_only_weak_features_and_are_saved(spark, narrow_dir, tmp_path):
     short = replace(card_models.TREES, max_trees=3, column_share=1.0)
     report = selection.drop_weak_and_refit(spark, narrow_dir, str(tmp_path), learner=short).collect()
@@ -319,7 +378,7 @@ def test_wide_classifiers_learn_on_stratified_folds(spark, data_dir, output, job
 
 
 def test_the_crossed_model_converges_before_its_limit(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(wide_models, "_classify_and_save", lambda examples, learner, _: learner.fit(examples))
+    monkeypatch.setattr(wide_models, "classify_and_save", lambda examples, learner, _: learner.fit(examples))
     for pipeline in wide_models.wide_cross_classifier_run(spark, odd_dir, folds=2).models:
         assert pipeline.stages[1].summary.totalIterations < pipeline.stages[1].getMaxIter()
 
@@ -357,3 +416,15 @@ def test_the_shared_autoencoder_encodes_each_value_on_its_own(spark, odd_dir):
     for place, name in enumerate(inputs):
         assert (pd.DataFrame(blocks[:, place]).groupby(inputs[name].to_numpy()).nunique() == 1).all(axis=None)
     assert blocks.min() == 0 < blocks.max()
+
+
+def test_learned_features_are_stored_for_a_restart_and_feed_classifiers(spark, narrow_dir, tmp_path, monkeypatch):
+    trainings, train = [], denoising.train_networks
+    monkeypatch.setattr(denoising, "train_networks", lambda *given: trainings.append(given[-1]) or train(*given))
+    rows = denoising.learned_features_classifier_run(spark, narrow_dir, str(tmp_path), 256, max_epochs=3).toPandas()
+    scores = rows.groupby("feature_set").cv_auc.max()
+    assert len(rows) == 3 * 1500 and 0.75 < scores["noised"] < 0.83 < min(scores["clean"], scores["inputs"])
+    assert len(list(tmp_path.glob("runs/*/submission"))) == 3
+    monkeypatch.setattr(denoising, "classify_and_save", lambda examples, *_: examples.rows)
+    denoising.learned_features_classifier_run(spark, narrow_dir, str(tmp_path), 256, max_epochs=3)
+    assert [training.batch_rows for training in trainings] == [256]

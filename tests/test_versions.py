@@ -19,6 +19,7 @@ from tabfold.sources.tables import read_table
 from tests.comparing import assert_same_rows
 
 STORING = {name: job for name, job in all_jobs().items() if "output_dir" in inspect.signature(job).parameters}
+REQUIRED = {"named_runs_ensemble": {"stacked": ["only_oof"], "blended": ["only_oof", "only_submitted"]}}
 
 
 class Checked(Exception):
@@ -40,7 +41,7 @@ def test_every_job_checks_its_inputs_before_it_uses_its_output_folder(spark, odd
 
     monkeypatch.setattr(versions, "fingerprints", stop)
     with pytest.raises(Checked):
-        STORING[name](spark, odd_dir, str(tmp_path))
+        STORING[name](spark, odd_dir, str(tmp_path), **REQUIRED.get(name, {}))
     assert not list(tmp_path.iterdir())
 
 
