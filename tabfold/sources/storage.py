@@ -49,6 +49,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    file_system, hadoop_path = _open_path(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The length of a file, or of all files under a folder."""
     file_system, hadoop_path = _open_path(spark, path)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabfold.sources.storage import complete_copy, exists, stored_value, workspace
+from tabfold.sources.storage import exists, list_folder, make_folder, workspace
 from tabfold.sources.tables import source_path
 
 logger = logging.getLogger(__name__)
@@ -42,15 +42,14 @@ def job_folder(spark: SparkSession, data_dir: str, output_dir: str | None, input
     if not output_dir:
         return workspace(spark, None)
     current = fingerprints(spark, data_dir, inputs)
-
-    def agrees(folder: str, name: str) -> bool:
-        return stored_value(spark, f"{folder}/input_versions/{name}", partial(current.get, name)) == current[name]
-
     folders = itertools.chain([output_dir], (f"{output_dir}/version_{number}" for number in itertools.count(2)))
     for folder, following in itertools.pairwise(folders):
-        # The tables that the folder knows come first, so that nothing is noted in a folder that does not fit.
-        known_first = sorted(current, key=lambda name: not complete_copy(spark, f"{folder}/input_versions/{name}"))
-        if all(agrees(folder, name) for name in known_first) and (current or not exists(spark, following)):
+        # A version is noted as the name of an empty folder, which jobs that start together can all create.
+        noted = dict(entry.split("=") for entry in list_folder(spark, f"{folder}/input_versions"))
+        agrees = all(noted.get(name, digest) == digest for name, digest in current.items())
+        if agrees and (current or not exists(spark, following)):
+            for name in current.keys() - noted.keys():
+                make_folder(spark, f"{folder}/input_versions/{name}={current[name]}")
             if folder != output_dir:
                 logger.info("%s holds results of other inputs; using %s", output_dir, folder)
             return folder

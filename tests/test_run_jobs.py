@@ -1,5 +1,7 @@
 """What the blending, patching and cataloguing jobs write, log and refuse."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 
@@ -19,7 +21,7 @@ def one_run_dir(tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", [blend_oof_pair, outlier_patch_resume, outlier_patch_top_n])
+@pytest.mark.parametrize("job", [partial(blend_oof_pair, fewest_cards=1), outlier_patch_resume, outlier_patch_top_n])
 def test_without_two_runs_there_are_no_rows(spark, odd_dir, one_run_dir, job):
     result = job(spark, one_run_dir)
     assert result.count() == 0 and result.dtypes == job(spark, odd_dir).dtypes

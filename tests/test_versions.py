@@ -2,6 +2,7 @@
 
 import inspect
 import shutil
+from functools import partial
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tabfold.plans.preparation.wide_matrices import wide_standard_scale
 from tabfold.plans.registry import all_jobs
 from tabfold.plans.training.stacking import stack_input_tables
 from tabfold.plans.training.wide_models import saved_models_scoring
+from tabfold.session import concurrently
 from tabfold.sources import versions
 from tabfold.sources.runs import RunStore, run_name
 from tabfold.sources.storage import write_csv
@@ -69,7 +71,8 @@ def test_each_version_keeps_its_folder(spark, odd_dir, data_dir, tmp_path):
     def folder(inputs, *tables):
         return versions.job_folder(spark, inputs, str(tmp_path), tables)
 
-    assert folder(odd_dir, "card_train") == folder(data_dir, "wide_train") == str(tmp_path)
+    assert set(concurrently(spark, [partial(folder, odd_dir, "card_train")] * 4)) == {str(tmp_path)}
+    assert folder(data_dir, "wide_train") == str(tmp_path)
     assert folder(data_dir, "card_test", "card_train") == folder("absent", "card_train") == f"{tmp_path}/version_2"
     assert folder(odd_dir, "card_test", "card_train") == str(tmp_path)
 
