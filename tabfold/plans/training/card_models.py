@@ -32,8 +32,9 @@ from tabfold.sources.tables import CARD_TABLES, read_cards
 from tabfold.sources.versions import job_folder
 
 # Small trees in large steps. With Spark's boosting they score better than the long schedule that is the default of
-# BoostedTrees, and they need far fewer passes over the rows: one per level of each tree.
-TREES = BoostedTrees("gbt", max_depth=3, patience=5, learning_rate=0.3)
+# BoostedTrees, and they need far fewer passes over the rows: one per level of each tree. Validation ends each fit;
+# patience gains about a percent more, for several times the passes.
+TREES = BoostedTrees("gbt", max_depth=3, patience=0, learning_rate=0.3)
 DEEP_TREES = replace(
     TREES, name="deep_gbt", max_depth=5, min_leaf_rows=40, max_trees=20_000, learning_rate=0.2, column_share=0.8
 )
@@ -119,6 +120,8 @@ def merchant_model_run(
     ``merchant_values`` holds the features that the merchants add. Each fold's model ends at ``best_round``, after
     ``rounds_run`` rounds were tried.
     """
+    if patience < 1:
+        raise ValueError("the rounds are recorded only with a patience of at least 1")
     folder = job_folder(spark, data_dir, output_dir, CARD_TABLES)
 
     def run(mode: str) -> DataFrame:

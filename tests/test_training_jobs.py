@@ -87,8 +87,7 @@ def test_the_main_run_learns_and_leaves_a_usable_folder(spark, data_dir, output)
     importances = read_csv_folder(folder / "feature_importance")
     assert importances.importance.is_monotonic_decreasing and set(importances.feature) == set(scorer.names)
     assert not NOT_FEATURES & set(scorer.names)
-    for (_, rounds), model in zip(read_csv_folder(folder / "rounds").groupby("fold"), scorer.models.models):
-        assert model.getNumTrees == rounds.held_out_error.argmin() + 1 == len(rounds) - card_models.TREES.patience
+    assert all(model.getNumTrees < card_models.TREES.max_trees for model in scorer.models.models)
 
     [logged] = leaderboard(store.log.read()).where(f"datapath = '{name}'").collect()
     assert (logged.cv_score, logged.num_folds, logged.max_depth) == (score, 5, card_models.TREES.max_depth)
@@ -259,7 +258,12 @@ def test_merchant_models_end_by_patience_and_carry_the_merchant_profile(spark, d
             np.testing.assert_allclose(values[:, :28], expected, atol=1e-9)
         else:
             np.testing.assert_allclose(np.hsplit(values, 2)[0][:, -18:], expected.iloc[:, -18:], atol=1e-9)
-        importances = read_csv_folder(next(Path(output).glob(f"runs/*merchants_{mode}/feature_importance")))
+        [folder] = Path(output).glob(f"runs/*merchants_{mode}")
+        errors = read_csv_folder(folder / "rounds").groupby("fold").held_out_error
+        assert errors.min().mean() == pytest.approx(rows.cv_score.iloc[0])
+        saved = Scorer.load(spark, f"{folder}/models").models.models
+        assert [model.getNumTrees for model in saved] == list(rows.groupby("fold").best_round.max())
+        importances = read_csv_folder(folder / "feature_importance")
         assert ("new_merchant_org_category_2_3_mean" in set(importances.feature)) == (mode == "onehot")
 
 
