@@ -28,8 +28,6 @@ BELOW_ALL_VALUES = -1e300
 
 # The rounds that a first fit allows for before patience begins to count.
 _FIRST_ROUNDS = 14
-# A relative gain below this is no gain.
-_ROUNDING = 1e-9
 
 T = TypeVar("T")
 
@@ -153,7 +151,7 @@ class BoostedTrees:
 
     Each model ends at its best round. Spark cannot continue a fit, so one that turns out too short is repeated with
     twice the rounds; the same seed gives the same first trees. With a patience of 0 Spark itself stops, in a single
-    fit, at the first tree that does not help, and no curve of errors is kept.
+    fit, at the first tree that does not lower the error by ``min_gain`` of it, and no curve of errors is kept.
 
     Spark does not shrink the first tree by the learning rate, so deep trees overfit however small the rate is.
     """
@@ -163,6 +161,7 @@ class BoostedTrees:
     min_leaf_rows: int = 80
     max_trees: int = 10_000
     patience: int = 500
+    min_gain: float = 1e-6
     learning_rate: float = 0.0061
     row_share: float = 0.9
     column_share: float = 0.5
@@ -195,7 +194,7 @@ class BoostedTrees:
     def _fit_fold(self, estimator: Estimator, rows: DataFrame) -> tuple[Transformer, list[float]]:
         """One fold's model, and its held-out RMSE or log loss by round unless Spark did the stopping."""
         if not self.patience:
-            stopping = {estimator.validationIndicatorCol: "held_out", estimator.validationTol: _ROUNDING}
+            stopping = {estimator.validationIndicatorCol: "held_out", estimator.validationTol: self.min_gain}
             return estimator.fit(rows, {estimator.maxIter: self.max_trees, **stopping}), []
         fitting, held_out = rows.where("NOT held_out"), rows.where("held_out")
         rounds = self.patience + _FIRST_ROUNDS
