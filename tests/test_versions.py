@@ -21,7 +21,10 @@ from tabfold.sources.tables import read_table
 from tests.comparing import assert_same_rows
 
 STORING = {name: job for name, job in all_jobs().items() if "output_dir" in inspect.signature(job).parameters}
-REQUIRED = {"named_runs_ensemble": {"stacked": ["only_oof"], "blended": ["only_oof", "only_submitted"]}}
+REQUIRED = {
+    "blend_oof_pair": {"fewest_cards": 1},
+    "named_runs_ensemble": {"stacked": ["only_oof"], "blended": ["only_oof", "only_submitted"]},
+}
 
 
 class Checked(Exception):
