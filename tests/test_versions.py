@@ -20,6 +20,8 @@ from tabfold.sources.storage import write_csv
 from tabfold.sources.tables import read_table
 from tests.comparing import assert_same_rows
 
+# These two add each new delivery to the same tables, so they have no versions.
+APPENDING = {"txn_csv_ingest", "run_log_leaderboard"}
 STORING = {name: job for name, job in all_jobs().items() if "output_dir" in inspect.signature(job).parameters}
 REQUIRED = {
     "blend_oof_pair": {"fewest_cards": 1},
@@ -39,7 +41,7 @@ def rewrite(path, column, factor):
     return path.stat().st_size
 
 
-@pytest.mark.parametrize("name", STORING)
+@pytest.mark.parametrize("name", sorted(STORING.keys() - APPENDING))
 def test_every_job_checks_its_inputs_before_it_uses_its_output_folder(spark, odd_dir, tmp_path, monkeypatch, name):
     def stop(spark, data_dir, names):
         raise Checked
