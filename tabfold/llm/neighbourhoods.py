@@ -120,6 +120,13 @@ def _leads_of_rare_shingles(sets: DataFrame) -> DataFrame:
     return dealt.groupBy("bucket").applyInArrow(lead, "row bigint, region bigint")
 
 
+def _without_loners(members: DataFrame) -> DataFrame:
+    """Drop the neighbourhoods of a single text. Others may be huge, so the join is on a key that no two rows share."""
+    keyed = members.withColumn("member", F.xxhash64("digest"))
+    sizes = keyed.groupBy("region").agg(F.count("*").alias("texts"), F.min("member").alias("member"))
+    return keyed.join(sizes.where("texts = 1"), ["region", "member"], "left_anti").drop("member")
+
+
 def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``region, digest, n_shingles`` for the distinct texts of each neighbourhood that has more than one.
 
@@ -136,5 +143,4 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     lightest_first = Window.partitionBy("row").orderBy("count", "region")
     essential = F.sum("count").over(lightest_first) > F.expr(f"{needed(needed('n_shingles'))} DIV {2 * _SLACK}")
     kept = weighed.withColumn("essential", essential).where("essential").select("region", "digest", "n_shingles")
-    members = checkpointed(kept.distinct())
-    return members.join(members.groupBy("region").count().where("count > 1").select("region"), "region")
+    return _without_loners(checkpointed(kept.distinct()))
