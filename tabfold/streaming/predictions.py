@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.learning.scorer import Scorer
-from tabfold.operators.reshape import derive, measure
+from tabfold.operators.reshape import derive, measure, union_all
+from tabfold.operators.skew import Lookup
 from tabfold.plans.registry import job
 from tabfold.plans.runs.scores import read_labels
 from tabfold.plans.training.wide_models import fit_linear_scorer
@@ -32,6 +33,18 @@ _POOLED_SCORES = {
 }
 
 
+def score_parts(cards: DataFrame, labels: DataFrame) -> DataFrame:
+    """What some predictions (``datapath, card_id, value``) add to their runs' scores: a sighting each, and an error.
+
+    Counting them apart from their labels allows an inner join, in which a batch that is measured to be small goes to
+    the labels. Those are shuffled only for a batch too large to broadcast.
+    """
+    batch = Lookup.of(cards.select("datapath", "card_id", "value"))
+    errors = derive(batch.attach_to(labels, ["card_id"], "inner"), {"error": "abs(value - target)"})
+    scored = errors.selectExpr("datapath", "bigint(error IS NOT NULL) AS cards_scored", "error AS rmse", "error AS mae")
+    return union_all([batch.table.selectExpr("datapath", "1L AS cards_seen", "0L AS cards_scored"), scored])
+
+
 def track_errors(predictions: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Keep each run's counts and errors current in the keyed table under ``folder``; return the table.
 
@@ -42,10 +55,7 @@ def track_errors(predictions: DataFrame, labels: DataFrame, folder: str) -> Data
     scores = KeyedTable(predictions.sparkSession, f"{folder}/table", ["datapath"])
 
     def apply(cards: DataFrame, batch: int) -> None:
-        errors = derive(cards.where("is_new").join(labels, "card_id", "left"), {"error": "abs(value - target)"})
-        parts = errors.selectExpr(
-            "datapath", "1L AS cards_seen", "bigint(error IS NOT NULL) AS cards_scored", "error AS rmse", "error AS mae"
-        )
+        parts = score_parts(cards.where("is_new"), labels)
         if (stored := scores.read()) is not None:
             parts = parts.unionByName(stored)
         upsert_batch(scores, measure(parts.groupBy("datapath"), _POOLED_SCORES), batch)

@@ -16,7 +16,9 @@ from tabfold.plans.features.purchase_rows import (
 )
 from tabfold.plans.preparation.wide_matrices import approx_rank_gauss, swap_noise
 from tabfold.plans.profiling.drift import binned_drift_auc
+from tabfold.session import small_table
 from tabfold.sources.tables import read_cards
+from tabfold.streaming.predictions import score_parts
 from tests.comparing import assert_same_rows
 
 
@@ -62,6 +64,12 @@ def test_the_feature_table_scans_and_shuffles_the_purchases_once(spark, odd_dir,
     assert "Expand" not in plan and "Python" not in plan
 
 
+def test_a_small_batch_of_predictions_shuffles_no_labels(spark, plan_of):
+    labels = spark.range(10**10).selectExpr("string(id) AS card_id", "double(id) AS target")
+    batch = small_table(spark, [("run", "7", 1.0)], "datapath string, card_id string, value double")
+    assert shuffles(plan_of(score_parts(batch, labels))) == 0
+
+
 def test_scans_read_only_the_columns_used(spark, odd_dir, plan_of):
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(txn_amount_average_rank(spark, odd_dir)))
     assert columns == "card_id:string,purchase_date:timestamp_ntz,purchase_amount:double"
