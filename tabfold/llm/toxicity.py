@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfold.llm.arrays import SPACE, code_points, distinct, folded, list_array
+from tabfold.llm.arrays import SPACE, batches_of, code_points, folded, list_array
 from tabfold.llm.optimize import minimize, sigmoid
 from tabfold.llm.sampling import SampleBound, labelled_sample
 from tabfold.llm.udfs import map_texts
@@ -25,12 +25,13 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
 BUCKET_BITS = 21
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# A G statistic that chance alone gives about one n-gram in fifteen thousand.
-_LEAST_EVIDENCE = 16.0
 # Every bag is padded with this many zero vectors, so that one n-gram cannot condemn a text of a few words.
 _PADDING = 256
 # A telling n-gram makes up about a thousandth of a text, so training measures shares in this unit.
 _SHARE_UNIT = 1e-3
+# Training first moves this many embeddings away from zero, and then at most doubles their number with each pass.
+_FIRST_MOVED = 256
+_ENTRIES_AT_ONCE = 1 << 20
 
 
 def _ngram_buckets(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -47,17 +48,9 @@ def _ngram_buckets(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarra
         whole = whole & in_word[last : last + size]
 
 
-def _distinct_buckets(texts: pa.Array) -> pa.Array:
-    keys = []
-    for buckets, whole, offsets in _ngram_buckets(texts.to_pylist()):
-        keys.append((np.repeat(np.arange(len(texts)) << BUCKET_BITS, np.diff(offsets)) | buckets)[whole])
-    owners, buckets = np.divmod(distinct(np.concatenate(keys)), 2**BUCKET_BITS)
-    return list_array(buckets.astype(np.int32), np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """The n-gram buckets that have an embedding. All other n-grams count as the zero vector."""
+    """The n-gram buckets whose embeddings are stored. Training left those of all others at zero."""
 
     buckets: np.ndarray
 
@@ -105,54 +98,101 @@ class ToxicityModel:
         return map_texts(text, lambda texts: self.probabilities(texts.to_pylist()), "double")
 
 
-def _telling_ngrams(examples: DataFrame, sizes: dict[int, int], limit: int) -> Vocabulary:
-    """The buckets whose presence in a document says most about its label, by the G statistic."""
-    present = examples.select("label", F.explode(map_texts("text", _distinct_buckets, "array<int>")).alias("bucket"))
-    counted = present.groupBy("bucket").agg(*(F.count_if(F.col("label") == k).alias(f"with_{k}") for k in sizes))
-    share = (F.col("with_0") + F.col("with_1")) / sum(sizes.values())
-    evidence = sum(
-        F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
-        for k, size in sizes.items()
-        for seen, expected in ((F.col(f"with_{k}"), size * share), (size - F.col(f"with_{k}"), size * (1 - share)))
-    )
-    best = counted.where(evidence >= _LEAST_EVIDENCE).orderBy(evidence.desc(), "bucket").limit(limit)
-    return Vocabulary(np.array(sorted(row.bucket for row in best.collect()), np.int64))
+@cache
+def _every_bucket() -> Vocabulary:
+    return Vocabulary(np.arange(2**BUCKET_BITS, dtype=np.int32))
 
 
-def _train(
-    vocabulary: Vocabulary, bags: tuple, toxic: np.ndarray, weight: np.ndarray, dimensions: int, penalty: float
-) -> ToxicityModel:
-    """Fit embeddings and softmax together on the weighted cross-entropy.
+def _whole_bags(texts: pa.Array) -> pa.ListArray:
+    """For each text, the buckets of all its n-grams and their shares."""
+    owners, buckets, shares = _every_bucket().bags(texts.to_pylist())
+    entries = pa.StructArray.from_arrays([buckets.astype(np.int32), shares.astype(np.float32)], ["bucket", "share"])
+    return list_array(entries, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
-    The penalty is on the lengths of the embeddings, which silences n-grams that add nothing, and a third of it is
-    weight decay.
-    """
-    owners, slots, shares, decay = bags[0], bags[1], bags[2] / _SHARE_UNIT, penalty / 3
-    size, contrast = len(vocabulary.buckets), np.array([-1.0, 1.0])
+
+def _entries(bags: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Triples of text, bucket and share in the unit of training, for a few texts at a time."""
+    lengths = bags.value_lengths().to_numpy()
+    for part in batches_of(lengths, _ENTRIES_AT_ONCE):
+        buckets, shares = (field.to_numpy() for field in bags[part].flatten().flatten())
+        yield np.repeat(np.arange(part.start, part.stop), lengths[part]), buckets, shares / _SHARE_UNIT
+
+
+def _narrowed(bags: pa.ListArray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of some buckets, each with the place of its bucket in ``kept``."""
+    slot_of, parts = np.full(2**BUCKET_BITS, -1), []
+    slot_of[kept] = np.arange(len(kept))
+    for owners, buckets, shares in _entries(bags):
+        slots = slot_of.take(buckets)
+        known = np.flatnonzero(slots >= 0)
+        parts.append((owners[known], slots[known], shares[known]))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _descend(
+    start: tuple, entries: tuple, toxic: np.ndarray, weight: np.ndarray, penalties: np.ndarray, decay: float
+) -> tuple[tuple, np.ndarray]:
+    """The best embeddings, weights and biases from those in ``start``, and the weighted error left on each text."""
+    (owners, slots, shares), (size, dimensions), contrast = entries, start[0].shape, np.array([-1.0, 1.0])
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         embeddings, weights, biases = np.split(point, [size * dimensions, (size + 2) * dimensions])
         return embeddings.reshape(size, dimensions), weights.reshape(dimensions, 2), biases
 
+    def log_odds_of(embeddings: np.ndarray, weights: np.ndarray, biases: np.ndarray) -> np.ndarray:
+        pull = embeddings @ (weights @ contrast)
+        return np.bincount(owners, shares * pull[slots], len(toxic)) + biases @ contrast
+
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         embeddings, weights, biases = unpack(point)
-        pull = embeddings @ (weights @ contrast)
-        log_odds = np.bincount(owners, shares * pull[slots], len(toxic)) + biases @ contrast
+        log_odds = log_odds_of(embeddings, weights, biases)
         errors = weight * (sigmoid(log_odds) - toxic)
         by_slot = np.bincount(slots, shares * errors[owners], size)
         loss = weight @ (np.logaddexp(0, log_odds) - toxic * log_odds) + decay / 2 * (point[:-2] @ point[:-2])
-        lengths = np.sqrt((embeddings**2).sum(1, keepdims=True) + 1e-4)
+        lengths = np.sqrt((embeddings**2).sum(1) + 1e-4)
         gradients = (
-            np.outer(by_slot, weights @ contrast) + (decay + penalty / lengths) * embeddings,
+            np.outer(by_slot, weights @ contrast) + (decay + penalties / lengths)[:, None] * embeddings,
             np.outer(by_slot @ embeddings, contrast) + decay * weights,
             errors.sum() * contrast,
         )
-        return loss + penalty * lengths.sum(), np.concatenate([gradient.ravel() for gradient in gradients])
+        return loss + penalties @ lengths, np.concatenate([gradient.ravel() for gradient in gradients])
+
+    best = unpack(minimize(objective, np.concatenate([part.ravel() for part in start])))
+    return best, weight * (sigmoid(log_odds_of(*best)) - toxic)
+
+
+def _train(bags: pa.ListArray, toxic: np.ndarray, weight: np.ndarray, dimensions: int, penalty: float) -> ToxicityModel:
+    """Fit an embedding for every bucket, together with the softmax, on the weighted cross-entropy.
+
+    The penalty is on the lengths of the embeddings, which silences n-grams that add nothing, and a third of it is
+    weight decay. What an n-gram gains by chance grows with the root of the number of texts that hold it, and so does
+    its penalty; otherwise common n-grams would crowd out the insults of a rare language.
+
+    Zero is the best embedding as long as the loss is no steeper there than the penalty, so those at zero are not
+    stored. Each pass takes the slopes of all buckets, and training only ends when none at zero is steeper.
+    """
+    holders = np.zeros(2**BUCKET_BITS)
+    for owners, buckets, _ in _entries(bags):
+        np.add.at(holders, buckets, weight[owners])
+    penalties = penalty * np.sqrt(np.maximum(holders, 1))
 
     random = np.random.default_rng(0)
-    start = np.concatenate([random.normal(0, 0.01, size * dimensions), random.normal(0, 0.3, 2 * dimensions), [0, 0]])
-    embeddings, weights, biases = unpack(minimize(objective, start))
-    return ToxicityModel(vocabulary, embeddings / _SHARE_UNIT, weights, biases)
+    moved, embeddings = np.zeros(0, np.int64), np.zeros((0, dimensions))
+    weights, biases = random.normal(0, 0.3, (dimensions, 2)), np.log(np.bincount(toxic, weight))
+    errors = weight * (sigmoid(biases[1] - biases[0]) - toxic)
+    while True:
+        slopes = np.zeros(2**BUCKET_BITS)
+        for owners, buckets, shares in _entries(bags):
+            np.add.at(slopes, buckets, shares * errors[owners])
+        steepness = np.abs(slopes) * np.linalg.norm(weights[:, 1] - weights[:, 0]) / penalties
+        steepness[moved] = 0
+        if not len(steep := np.flatnonzero(steepness > 1)):
+            return ToxicityModel(Vocabulary(moved), embeddings / _SHARE_UNIT, weights, biases)
+        added = steep[np.argsort(-steepness[steep], kind="stable")[: max(_FIRST_MOVED, len(moved))]]
+        moved = np.append(moved, added)
+        start = np.concatenate([embeddings, random.normal(0, 0.01, (len(added), dimensions))]), weights, biases
+        best, errors = _descend(start, _narrowed(bags, moved), toxic, weight, penalties[moved], penalty / 3)
+        embeddings, weights, biases = best
 
 
 def fit_toxicity(
@@ -160,7 +200,6 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     bound: SampleBound = SampleBound(max_documents=6000, max_chars=30_000_000),
-    vocabulary_size: int = 2048,
     dimensions: int = 8,
     penalty: float = 0.3,
 ) -> ToxicityModel:
@@ -176,16 +215,8 @@ def fit_toxicity(
     if not all(sizes.values()):
         biases = np.log([sizes[0] + 1, sizes[1] + 1e-300])
         return ToxicityModel(Vocabulary(np.zeros(0, np.int64)), np.zeros((0, 1)), np.zeros((1, 2)), biases)
-    vocabulary = _telling_ngrams(sample.rows, sizes, vocabulary_size)
-
-    def bag_of(texts: pa.Array) -> pa.Array:
-        owners, slots, shares = vocabulary.bags(texts.to_pylist())
-        entries = pa.StructArray.from_arrays([slots.astype(np.int32), shares.astype(np.float32)], ["slot", "share"])
-        return list_array(entries, np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-    bag = map_texts("text", bag_of, "array<struct<slot: int, share: float>>")
+    bag = map_texts("text", _whole_bags, "array<struct<bucket: int, share: float>>")
     examples = sample.rows.select("rank", "label", bag.alias("bag")).toArrow().sort_by("rank")
-    lists, toxic = examples["bag"].combine_chunks(), examples["label"].to_numpy()
-    bags = (lists.value_parent_indices().to_numpy(), *(field.to_numpy() for field in lists.flatten().flatten()))
+    toxic = examples["label"].to_numpy()
     weight = np.array([sample.label_counts[k] / sizes[k] for k in (0, 1)])[toxic]
-    return _train(vocabulary, bags, toxic, weight / weight.mean(), dimensions, penalty)
+    return _train(examples["bag"].combine_chunks(), toxic, weight / weight.mean(), dimensions, penalty)
