@@ -6,7 +6,9 @@ size, and each block is broadcast and run past the whole corpus, which is never
 
 from __future__ import annotations
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,16 +19,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabfold.llm.arrays import SPACE, code_points, folded, span_hashes, true_runs
+from tabfold.llm.arrays import SPACE, code_points, folded, mix, offsets_of, span_hashes, true_runs
 from tabfold.llm.cgk import PassageIndex
 from tabfold.llm.udfs import clean_text, map_texts
 from tabfold.sources.storage import checkpointed
 
+logger = logging.getLogger(__name__)
+
 _CHUNK_BYTES = 1 << 21
 # What an item's keys count for in a block, besides its characters.
 _ITEM_CHARS = 256
-# Kana and ideographs are written without spaces, so each counts as a word.
-_FIRST_UNSPACED, _LAST_UNSPACED = 0x3040, 0x9FFF
+# In scripts without spaces each character is compared as a word. These are the starts and exclusive ends of their
+# ranges: Thai and Lao, Myanmar and Khmer, and then kana and ideographs.
+_UNSPACED_LETTERS = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800)
+_UNSPACED = (*_UNSPACED_LETTERS, 0x3040, 0xA000)
+# So many of the unspaced letters say about as much as one word.
+_LETTERS_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -35,14 +43,59 @@ class LeakSearch:
 
     A document leaks an item if some run of its words is at most ``max_edit_share`` of the item's words away from it,
     in words replaced, added or dropped. Unedited copies are always found, and those at the limit with about
-    ``target_recall``. Items of under ``min_words`` words occur by chance and are not looked for. A block of items
-    holds about ``block_chars`` characters.
+    ``target_recall``. Items of under ``min_words`` words must occur unedited; four letters of Thai, Lao, Myanmar or
+    Khmer count as one word towards that. If such an item also has under ``min_chars`` letters and digits, it occurs by
+    chance and is skipped, and a warning counts these items. A block of items holds about ``block_chars`` characters.
     """
 
     max_edit_share: float = 0.2
     target_recall: float = 0.98
     min_words: int = 5
     block_chars: int = 4_000_000
+    min_chars: int = 12
+
+
+class _ExactIndex:
+    """Finds the unedited copies of short items."""
+
+    def __init__(self, items: Sequence[np.ndarray]) -> None:
+        self.items, self.numbers, keys = list(items), defaultdict(list), defaultdict(list)
+        for number, item in enumerate(items):
+            self.numbers[item.tobytes()].append(number)
+            keys[len(item)].append(self._window_keys(item, len(item)))
+        self.keys = {width: np.sort(np.concatenate(parts)) for width, parts in keys.items()}
+
+    @staticmethod
+    def _window_keys(symbols: np.ndarray, width: int) -> np.ndarray:
+        keys = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
+        for place in range(width):
+            keys = mix(keys + symbols[place : place + len(keys)])
+        return keys
+
+    def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first occurrence of each item in each text, in the form of ``PassageIndex.matches``."""
+        for width, stored in self.keys.items():
+            keys, firsts = self._window_keys(symbols, width), {}
+            starts = np.flatnonzero(stored.take(np.searchsorted(stored, keys), mode="clip") == keys)
+            for start, text in zip(starts.tolist(), (np.searchsorted(offsets, starts, "right") - 1).tolist()):
+                if start + width <= offsets[text + 1]:
+                    firsts.setdefault((text, symbols[start : start + width].tobytes()), start)
+            for (text, window), start in firsts.items():
+                yield from ((text, number, 0, start, start + width) for number in self.numbers.get(window, ()))
+
+
+def _within(points: np.ndarray, edges: tuple[int, ...]) -> np.ndarray:
+    inside = points >= edges[0]
+    inside[np.flatnonzero(inside)] = np.searchsorted(edges, points[inside], "right") % 2 == 1
+    return inside
+
+
+def _sizes(texts: Sequence[str], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's ``words`` with unspaced letters counted as parts of one, and its number of letters and digits."""
+    points, offsets = code_points(texts, " ")
+    points = folded(points)
+    letters = np.diff(offsets_of(_within(points, _UNSPACED_LETTERS))[offsets])
+    return words - letters + letters / _LETTERS_PER_WORD, np.diff(offsets_of(points != SPACE)[offsets])
 
 
 def words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +107,7 @@ def words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     points[sharp] = ord("s")
     spelled = np.insert(points.astype(np.uint16), sharp, ord("s"))
 
-    unspaced = (points >= _FIRST_UNSPACED) & (points <= _LAST_UNSPACED)
+    unspaced = _within(points, _UNSPACED)
     starts, ends = true_runs((points != SPACE) & ~unspaced)
     if len(singles := np.flatnonzero(unspaced)):
         starts, ends = np.sort(np.append(starts, singles)), np.sort(np.append(ends, singles + 1))
@@ -65,11 +118,11 @@ def words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _find(block: Broadcast, texts: pa.Array) -> list[list[tuple]]:
-    item_ids, index = block.value
     symbols, offsets, starts, ends = words_of(texts.to_pylist())
     leaks = [[] for _ in range(len(texts))]
-    for text, item, edits, start, end in index.matches(symbols, offsets):
-        leaks[text].append((item_ids[item], edits, len(index.items[item]), int(starts[start]), int(ends[end - 1])))
+    for ids, index in block.value:
+        for text, item, edits, start, end in index.matches(symbols, offsets):
+            leaks[text].append((ids[item], edits, len(index.items[item]), int(starts[start]), int(ends[end - 1])))
     return leaks
 
 
@@ -77,18 +130,26 @@ def _leaks_by_block(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column
     """For each block of items, the column that lists the leaks of ``text``. There is at least one block."""
     items = benchmark.select("item_id", clean_text("text").alias("text"))
     size = items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 1
-    blocks = math.ceil(size / search.block_chars)
+    blocks, skipped = math.ceil(size / search.block_chars), 0
     id_type = items.schema["item_id"].dataType.simpleString()
     result_type = f"array<struct<item_id: {id_type}, edits: int, item_words: int, start: bigint, end: bigint>>"
+    passage_index = partial(PassageIndex, max_edit_share=search.max_edit_share, target_recall=search.target_recall)
     for number in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).distinct().collect()
         rows.sort(key=lambda row: row.text)
         symbols, offsets, _, _ = words_of([row.text for row in rows])
-        usable = np.flatnonzero(np.diff(offsets) >= max(search.min_words, 1))
-        passages = [symbols[offsets[item] : offsets[item + 1]] for item in usable]
-        index = PassageIndex(passages, search.max_edit_share, search.target_recall)
-        block = benchmark.sparkSession.sparkContext.broadcast(([rows[item].item_id for item in usable], index))
+        words, chars = _sizes([row.text for row in rows], np.diff(offsets))
+        long = words >= max(search.min_words, 1)
+        short = ~long & (chars >= max(search.min_chars, 1))
+        skipped += np.count_nonzero(~long & ~short)
+        indexes = []
+        for chosen, build in ((np.flatnonzero(long), passage_index), (np.flatnonzero(short), _ExactIndex)):
+            passages = [symbols[offsets[item] : offsets[item + 1]] for item in chosen]
+            indexes.append(([rows[item].item_id for item in chosen], build(passages)))
+        block = benchmark.sparkSession.sparkContext.broadcast(indexes)
         yield map_texts("text", partial(_find, block), result_type, _CHUNK_BYTES)
+    if skipped:
+        logger.warning("%d benchmark items are empty or too short to tell from chance, and are skipped", skipped)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

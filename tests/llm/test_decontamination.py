@@ -69,6 +69,32 @@ def test_leaks_are_located_whatever_their_case_and_layout(spark):
     assert kept.columns == docs.columns and sorted(row[:2] for row in kept.collect()) == clean
 
 
+def test_short_items_are_matched_exactly_and_skipped_ones_are_counted(spark, caplog):
+    items = [(1, "Grifuta wensal dorpe"), (2, "Salrendorwengri"), (3, "ba ko"), (4, None), (5, "grifuta wensal")]
+    benchmark = small_table(spark, items, "item_id bigint, text string")
+    leaking = [(1, "Mi GRIFUTA,\nwensal dorpe; grifuta wensal dorpe"), (2, "salrendorwengri")]
+    clean = [(3, "ba ko grifuta"), (4, "wensal dorpe"), (5, "grifuta mi dorpe salrendorwengrifu"), (6, None)]
+    docs = documents(spark, leaking + clean)
+    found = sorted(find_leaks(docs.coalesce(1), benchmark).collect())
+    assert found == [(1, 1, 0, 3, 3, 24), (1, 5, 0, 2, 3, 18), (2, 2, 0, 1, 0, 15)]
+    assert "2 benchmark items" in caplog.text
+    assert sorted(row[:2] for row in without_leaks(docs, benchmark).collect()) == clean
+    assert (3, 3, 0, 2, 0, 5) in find_leaks(docs, benchmark, LeakSearch(min_chars=1)).collect()
+
+
+def test_items_in_scripts_without_spaces_are_found_within_longer_runs(spark):
+    source, items, texts, expected = random.Random(3), [], [], []
+    for number, first in enumerate("กນကក"):
+        # A made-up run of Thai, Lao, Myanmar or Khmer letters, and a corrupted copy of it.
+        run = "".join(chr(ord(first) + source.randrange(7)) for _ in range(80))
+        items += [(number, run[10:50]), (number + 10, run[60:75]), (number + 20, run[:6])]
+        texts += [(number, run), (number + 10, run[:30] + run[31:60])]
+        expected += [(number, number, 0, 40, 10, 50), (number, number + 10, 0, 15, 60, 75)]
+        expected.append((number + 10, number, 1, 40, 10, 49))
+    found = find_leaks(documents(spark, texts), small_table(spark, items, "item_id bigint, text string"))
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_an_empty_side_leaks_nothing(spark):
     benchmark = small_table(spark, [(1, "one two three four five")], "item_id bigint, text string")
     assert find_leaks(documents(spark, []), benchmark).collect() == []
