@@ -1,16 +1,19 @@
-"""The corpus jobs: each applies one operator to the whole ``documents`` table of a folder."""
+"""The corpus jobs: each applies one operator to the whole ``documents`` or ``embeddings`` table of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabfold.llm.class_model import score_documents
 from tabfold.llm.decontamination import LeakSearch, find_leaks
 from tabfold.llm.fingerprints import Fingerprinter
+from tabfold.llm.hard_negatives import Mining, mine_hard_negatives
 from tabfold.llm.language import Pieces, fit_languages
 from tabfold.llm.licenses import scan_licenses
 from tabfold.llm.near_duplicates import near_duplicate_groups
 from tabfold.llm.packing import pack_documents
+from tabfold.llm.product_codes import Compression, compress_vectors
 from tabfold.llm.quality import fit_quality
 from tabfold.llm.secret_scan import BASE_RULES, secret_spans
 from tabfold.llm.shingles import Similarity
@@ -18,7 +21,10 @@ from tabfold.llm.token_store import token_checksums, write_token_store
 from tabfold.llm.tokens import TokenEncoder
 from tabfold.llm.toxicity import fit_toxicity
 from tabfold.llm.vocabularies import tokenizer_file
-from tabfold.sources.storage import workspace
+from tabfold.llm.word_classes import Clustering
+from tabfold.operators.reshape import derive, measure
+from tabfold.operators.skew import Lookup
+from tabfold.sources.storage import checkpointed, workspace
 from tabfold.sources.tables import locate
 
 QUALITY_THRESHOLD = 0.5
@@ -29,7 +35,7 @@ END_ID = 2
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents`` (``doc_id, text, ...``), ``labels`` (``doc_id, quality, toxic``) or ``benchmark``."""
+    """Read ``documents`` (``doc_id, text, ...``), ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(locate(spark, data_dir, f"{name}.parquet"))
 
 
@@ -125,6 +131,36 @@ def token_files(
     return token_checksums(spark, path)
 
 
+def perplexity_scores(spark: SparkSession, data_dir: str, clustering: Clustering = Clustering()) -> DataFrame:
+    """Score every document by a class-based bigram model; a seventh of them are held out to judge it."""
+    return score_documents(read_corpus(spark, data_dir), held_out(7, 2), clustering)
+
+
+def hard_negative_triplets(
+    spark: SparkSession, data_dir: str, anchor_every: int = 100, mining: Mining = Mining()
+) -> DataFrame:
+    """List positives and their hard negatives for each embedding whose id is a multiple of ``anchor_every``."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % anchor_every == 0), mining)
+
+
+def vector_codes(
+    spark: SparkSession, data_dir: str, codebook_file: str | None = None, compression: Compression = Compression()
+) -> DataFrame:
+    """Compress every embedding to a byte per part, and report the squared error of each row and of its label.
+
+    The codes come in hexadecimal. The codebooks that decode them are written to ``codebook_file``, if it is given.
+    """
+    coded, codebooks = compress_vectors(read_corpus(spark, data_dir, "embeddings"), compression)
+    if codebook_file:
+        codebooks.save(spark, codebook_file)
+    coded = checkpointed(derive(coded, {"label": "to_json(array(label))"}))
+    by_label = Lookup.of(measure(coded.groupBy("label"), {"label_error": "sum(error)"}))
+    return by_label.attach_to(coded, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.sha256}' AS codebooks_sha256"
+    )
+
+
 JOBS = (
     quality_scores,
     toxicity_scores,
@@ -136,4 +172,7 @@ JOBS = (
     license_report,
     token_files,
     packed_sequences,
+    perplexity_scores,
+    hard_negative_triplets,
+    vector_codes,
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.session import small_table
@@ -35,3 +36,11 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 def python_passes(rows: DataFrame) -> int:
     """How many times a plan sends its rows through Python."""
     return rows._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+
+
+def run_corpus_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the embeddings of a folder."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS FROM '{data_dir}/embeddings.parquet'")
+        result = connection.sql(statement)
+        return list(result.columns), result.fetchall()
