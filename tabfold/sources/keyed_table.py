@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabfold.sources.storage import is_complete, list_folder, write_once
+from tabfold.sources.ranged_table import ROWS_PER_FILE, RangedTable, write_ranges
+from tabfold.sources.storage import checkpointed, is_complete, list_folder, write_once
 
 _BATCH_FOLDER = re.compile(r"(\d+)-(\d+)-changes(\.retry\d+)?")
 
@@ -22,12 +23,17 @@ class KeyedTable:
     row. Keys are hashed into ``buckets``, and once there are that many folders each batch also carries one bucket
     along, in turn. So no batch rewrites more than that part of the table, and a read merges at most twice as many
     folders as there are buckets. Older ones can be left to a retention policy.
+
+    With ``find_by``, some of the keys, each folder is laid out in ranges of them, so that a batch which asks for a few
+    of their values opens only a few files.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     buckets: int = 16
+    find_by: Sequence[str] = ()
+    rows_per_file: int = ROWS_PER_FILE
 
     def _live_batches(self) -> dict[int, str]:
         """The finished folders that a read needs, by batch number, the latest first."""
@@ -40,6 +46,12 @@ class KeyedTable:
                     break
         return live
 
+    def _versions(self, folders: Collection[str], wanted: DataFrame | None = None) -> DataFrame:
+        if not self.find_by:
+            return self.spark.read.parquet(*folders)
+        table = RangedTable(self.spark, list(folders), self.find_by)
+        return table.read() if wanted is None else table.rows_of(wanted)
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
@@ -48,26 +60,26 @@ class KeyedTable:
         """The number of the last finished batch; -1 before the first."""
         return max(self._live_batches(), default=-1)
 
-    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame | None:
+    def read(self, wanted: DataFrame | None = None) -> DataFrame | None:
         """The table as of the last finished batch; None before the first.
 
-        ``choose_keys`` narrows the stored rows to some keys before their versions are merged.
+        With ``wanted``, only the rows that share their values of ``find_by`` with one of those.
         """
         folders = self._live_batches().values()
         if not folders:
             return None
-        versions = choose_keys(self.spark.read.parquet(*folders))
+        versions = self._versions(folders, wanted)
         return (versions if len(folders) == 1 else self._latest(versions)).drop("_batch", "_bucket")
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that one of the latest batches inserted or replaced."""
-        rows = self.spark.read.parquet(self._live_batches()[batch])
+        rows = self._versions([self._live_batches()[batch]])
         return rows.where(f"_batch = {batch}").drop("_batch", "_bucket")
 
     def insert_new(self, rows: DataFrame, batch: int) -> bool:
         """Like ``upsert``, but only for the keys that the table does not have yet."""
         if folders := self._live_batches().values():
-            rows = rows.join(self.spark.read.parquet(*folders), list(self.keys), "left_anti")
+            rows = rows.join(self._versions(folders, rows), list(self.keys), "left_anti")
         return self.upsert(rows, batch)
 
     def upsert(self, changes: DataFrame, batch: int) -> bool:
@@ -76,11 +88,17 @@ class KeyedTable:
         if batch <= max(live, default=-1):
             return False
         turn = (int(_BATCH_FOLDER.fullmatch(live[max(live)].rpartition("/")[2])[2]) + 1) % self.buckets if live else 0
-        bucket = F.pmod(F.xxhash64(*self.keys), self.buckets)
+        # A bucket is a range of the hash, so in either layout a scan for one skips the row groups of the others.
+        bucket = F.shiftright(F.shiftrightunsigned(F.xxhash64(*(self.find_by or self.keys)), 32) * self.buckets, 32)
         rows = changes.withColumns({"_batch": F.lit(batch).cast("bigint"), "_bucket": bucket})
         if len(live) >= self.buckets:
-            rows = self._latest(self.spark.read.parquet(*live.values()).where(f"_bucket = {turn}").unionByName(rows))
-        # In bucket order, a scan for one bucket skips the row groups and pages of the others.
-        ordered = rows.sortWithinPartitions("_bucket")
-        write_once(self.spark, f"{self.path}/{batch:012d}-{turn}-changes", ordered.write.parquet)
+            rows = self._latest(self._versions(live.values()).where(f"_bucket = {turn}").unionByName(rows))
+
+        def write(folder: str) -> None:
+            if self.find_by:
+                write_ranges(checkpointed(rows), folder, self.find_by, self.rows_per_file)
+            else:
+                rows.sortWithinPartitions("_bucket").write.parquet(folder)
+
+        write_once(self.spark, f"{self.path}/{batch:012d}-{turn}-changes", write)
         return True

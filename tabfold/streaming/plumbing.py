@@ -6,14 +6,12 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tabfold.session import small_table
 from tabfold.sources.keyed_table import KeyedTable
-from tabfold.sources.storage import is_folder, size_in_bytes, workspace, write_once
+from tabfold.sources.storage import is_complete, is_folder, list_folder, size_in_bytes, workspace, write_once
 from tabfold.sources.tables import read_table, table_path
 from tabfold.sources.versions import job_folder
 
@@ -51,15 +49,6 @@ def follow(spark: SparkSession, data_dir: str, name: str, folder: str, batch_byt
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(copy)
 
 
-def batch_number() -> Column:
-    """The number of the batch that a streamed row arrives in, which Spark tells each task."""
-
-    def repeated(rows: pa.Array) -> pa.Array:
-        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
-
-    return F.arrow_udf(repeated, "bigint").asNondeterministic()(F.lit(0))
-
-
 def catch_up(writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the last run, then stop. Progress is kept under ``folder``."""
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
@@ -75,8 +64,24 @@ def append_stream(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
 
 
+def append_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Append what ``transform`` makes of each batch to the table under ``folder``, exactly once; return the table.
+
+    Unlike a streaming plan, it may look at a batch before it decides what else to read. A batch has a folder of its
+    own, so one that is replayed finds its result there.
+    """
+    spark, table = stream.sparkSession, f"{folder}/table"
+
+    def append(rows: DataFrame, batch: int) -> None:
+        write_once(spark, f"{table}/{batch:012d}", lambda target: transform(rows).write.parquet(target))
+
+    catch_up(stream.writeStream.foreachBatch(append), folder)
+    batches = [path for name in list_folder(spark, table) if is_complete(spark, path := f"{table}/{name}")]
+    return spark.read.parquet(*batches) if batches else transform(small_table(spark, [], stream.schema.toDDL()))
+
+
 def apply_updates(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str) -> None:
-    """Hand the rows that each batch changes in a streaming aggregate to ``apply``, with the batch's number."""
+    """Hand the rows that each batch adds or changes in a stream to ``apply``, with the batch's number."""
     catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), folder)
 
 

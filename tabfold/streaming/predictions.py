@@ -11,18 +11,11 @@ from tabfold.plans.registry import job
 from tabfold.plans.runs.scores import read_labels
 from tabfold.plans.training.wide_models import fit_linear_scorer
 from tabfold.sources.keyed_table import KeyedTable
+from tabfold.sources.ranged_table import RangedTable
 from tabfold.sources.runs import oof_values
-from tabfold.sources.storage import complete_copy
+from tabfold.sources.storage import checkpointed, complete_copy
 from tabfold.sources.tables import read_table
-from tabfold.streaming.plumbing import (
-    BATCH_BYTES,
-    append_stream,
-    apply_updates,
-    batch_number,
-    follow,
-    stream_folder,
-    upsert_batch,
-)
+from tabfold.streaming.plumbing import BATCH_BYTES, append_stream, apply_updates, follow, stream_folder
 
 # How the scores of several sets of cards combine into those of all of them.
 _POOLED_SCORES = {
@@ -48,21 +41,23 @@ def score_parts(cards: DataFrame, labels: DataFrame) -> DataFrame:
 def track_errors(predictions: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
     """Keep each run's counts and errors current in the keyed table under ``folder``; return the table.
 
-    A copy may come at any later time, so the cards seen are never forgotten. They are the state of an aggregation,
-    which unlike ``dropDuplicates`` merges a flood of copies before it shuffles them. A card is new in the batch that
-    holds both its first and its last arrival.
+    A copy may come at any later time, so the cards seen are never forgotten. They and the labels are stored in ranges
+    of cards, and a batch opens only the files of its own.
     """
-    scores = KeyedTable(predictions.sparkSession, f"{folder}/table", ["datapath"])
-
-    def apply(cards: DataFrame, batch: int) -> None:
-        parts = score_parts(cards.where("is_new"), labels)
+    spark = predictions.sparkSession
+    scores = KeyedTable(spark, f"{folder}/table", ["datapath"])
+    seen = KeyedTable(spark, f"{folder}/seen", ["datapath", "card_id"], find_by=["card_id"])
+    stored_labels = RangedTable.stored(spark, f"{folder}/labels", ["card_id"], lambda: labels)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        seen.insert_new(checkpointed(measure(arrived.groupBy(*seen.keys), {"value": "max(value)"})), batch)
+        cards = seen.changed_by(batch)
+        parts = score_parts(cards, stored_labels.rows_of(cards))
         if (stored := scores.read()) is not None:
             parts = parts.unionByName(stored)
-        upsert_batch(scores, measure(parts.groupBy("datapath"), _POOLED_SCORES), batch)
+        scores.upsert(measure(parts.groupBy("datapath"), _POOLED_SCORES), batch)
 
-    arrivals = predictions.withColumn("arrived", batch_number()).groupBy("datapath", "card_id")
-    per_card = measure(arrivals, {"value": "max(value)", "is_new": "min(arrived) = max(arrived)"})
-    apply_updates(per_card, apply, folder)
+    apply_updates(predictions, apply, folder)
     return scores.read()
 
 

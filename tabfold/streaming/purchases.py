@@ -64,16 +64,15 @@ def roll_up_stream(purchases: DataFrame, keys: list[str], folder: str) -> DataFr
     """Keep visits and spend per key and merchant, and their spread per key, current; return the per-key table.
 
     The first level is streaming state. After each batch the second level is taken afresh from the stored first level,
-    for the keys that the batch touched.
+    for the keys that the batch touched, whose files alone are read.
     """
     spark = purchases.sparkSession
-    pairs = KeyedTable(spark, f"{folder}/pairs", [*keys, "merchant_id"])
+    pairs = KeyedTable(spark, f"{folder}/pairs", [*keys, "merchant_id"], find_by=keys)
     summaries = KeyedTable(spark, f"{folder}/table", keys)
 
     def apply(changes: DataFrame, batch: int) -> None:
         upsert_batch(pairs, changes, batch)
-        changed_keys = Lookup.of(pairs.changed_by(batch).select(*keys).distinct())
-        touched = pairs.read(lambda stored: changed_keys.attach_to(stored, keys, "left_semi"))
+        touched = pairs.read(pairs.changed_by(batch))
         rolled_up = aggregate(touched, keys, ROLLUP_SPEC).withColumnRenamed("merchant_id_size", "merchant_count")
         summaries.upsert(rolled_up, batch)
 
