@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfold.functions.literals import quoted
+from tabfold.operators.python_statistics import PythonStatistic, python_statistics
 from tabfold.operators.reshape import measure, named
 from tabfold.operators.skew import Lookup
+from tabfold.sources.storage import read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -59,15 +62,15 @@ STATISTICS = {
 # Distinct values of a column known to lie in 0..63, such as an hour: one bit each, and no second shuffle.
 SMALL_NUNIQUE = Statistic("nunique", "bigint(coalesce(bit_count(bit_or(shiftleft(1L, {x}))), 0))")
 
-Entry = str | Statistic | Callable[[Column], Column]
+Entry = str | Statistic | PythonStatistic | Callable[[Column], Column]
 
 
 class AggSpec(Mapping[str, tuple[Entry, ...]]):
     """Which statistics to take of which columns; the outputs are named ``column_statistic``.
 
-    An entry is the name of a built-in statistic, a ``Statistic`` or a named function from ``Column`` to an
-    aggregate ``Column``. In ``spec | {...}`` a column's later statistics replace its earlier ones; ``spec + other``
-    takes those of both.
+    An entry is the name of a built-in statistic, a ``Statistic``, a ``PythonStatistic`` or a named function from
+    ``Column`` to an aggregate ``Column``. In ``spec | {...}`` a column's later statistics replace its earlier ones;
+    ``spec + other`` takes those of both.
     """
 
     def __init__(self, entries: Mapping[str, Sequence[Entry]]):
@@ -98,7 +101,7 @@ class AggSpec(Mapping[str, tuple[Entry, ...]]):
 
     def statistic_names(self, column: str) -> list[str]:
         """The names of the statistics taken of one column."""
-        return [entry.name if isinstance(entry, Statistic) else entry.__name__ for entry in self[column]]
+        return [entry.__name__ if callable(entry) else entry.name for entry in self[column]]
 
     def each_output(self) -> Iterator[tuple[str, str, Entry]]:
         """Output name, input column and statistic, in order."""
@@ -119,17 +122,27 @@ def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return measure(cells.groupBy(*keys, *columns), {"occurrences": "count(1)"})
 
 
+def _counts_for(rows: DataFrame, keys: Sequence[str], outputs: Mapping[str, tuple]) -> tuple[DataFrame, dict]:
+    """The value counts that some ``output: (column, statistic)`` need, and those outputs in terms of them."""
+    slots = {column: f"_value{i}" for i, (column, _) in enumerate(outputs.values())}
+    narrow = rows.selectExpr(*keys, *(f"{column} AS {slot}" for column, slot in slots.items()))
+    slotted = {output: (slots[column], entry) for output, (column, entry) in outputs.items()}
+    return value_counts(narrow, keys, list(slots.values())), slotted
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], spec: AggSpec) -> DataFrame:
     """One row per key with the statistics of the specification. Null is a key like any other.
 
     Statistics skip nulls. Every stage combines rows before it shuffles them and keeps a fixed amount of state per
     group, so one huge key costs no more than many small ones. Spark would copy the whole row for each of several
-    distinct counts; these, and modes, come from a separate, narrow count per key and value instead.
+    distinct counts; these, modes and Python statistics come from a separate, narrow count per key and value instead.
     """
-    direct, counted = [], {}
+    direct, counted, in_python = [], {}, {}
     for output, column, entry in spec.each_output():
-        if not isinstance(entry, Statistic):
+        if callable(entry):
             direct.append(entry(F.col(quoted(column))).alias(output))
+        elif isinstance(entry, PythonStatistic):
+            in_python[output] = (quoted(column), entry)
         elif entry.over_counts:
             counted[output] = (quoted(column), entry)
         else:
@@ -138,16 +151,21 @@ def aggregate(rows: DataFrame, keys: Sequence[str], spec: AggSpec) -> DataFrame:
         output, (column, _) = counted.popitem()
         direct.append(F.expr(f"count(DISTINCT {column}) AS {quoted(output)}"))
 
-    result = rows.groupBy(*keys).agg(*direct) if direct else None
+    parts = [rows.groupBy(*keys).agg(*direct)] if direct else []
     if counted:
-        slots = {column: f"_value{i}" for i, (column, _) in enumerate(counted.values())}
-        narrow = rows.selectExpr(*keys, *(f"{column} AS {slot}" for column, slot in slots.items()))
-        statistics = {output: entry.of(slots[column]) for output, (column, entry) in counted.items()}
-        from_counts = measure(value_counts(narrow, keys, list(slots.values())).groupBy(*keys), statistics)
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-        marked = from_counts.withColumnsRenamed({key: f"_{key}" for key in keys})
-        result = from_counts if result is None else result.join(marked, same_key)
-    return result.selectExpr(*keys, *map(quoted, spec.outputs))
+        counts, slotted = _counts_for(rows, keys, counted)
+        statistics = {output: entry.of(slot) for output, (slot, entry) in slotted.items()}
+        parts.append(measure(counts.groupBy(*keys), statistics))
+    if in_python:
+        counts, slotted = _counts_for(rows, keys, in_python)
+        parts.append(python_statistics(counts, keys, slotted))
+
+    def beside(first: DataFrame, second: DataFrame) -> DataFrame:
+        marks = {key: f"_{key}" for key in keys}
+        same_key = [F.col(key).eqNullSafe(F.col(mark)) for key, mark in marks.items()] or F.lit(True)
+        return first.join(second.withColumnsRenamed(marks), same_key).drop(*marks.values())
+
+    return reduce(beside, parts).selectExpr(*keys, *map(quoted, spec.outputs))
 
 
 def aggregate_melted(cells: DataFrame, keys: Sequence[str], statistics: Mapping[str, str], output: str) -> DataFrame:
@@ -185,6 +203,17 @@ class CategoryStatistics:
         figures = measure(groups, {name: STATISTICS[name].of(value) for name in statistics})
         return cls(Lookup.of(figures), categories, within)
 
+    def save(self, folder: str) -> None:
+        """Write the statistics to a new folder."""
+        table = self.lookup.table
+        write_json(table.sparkSession, f"{folder}/keys.json", {"categories": self.categories, "within": self.within})
+        table.write.parquet(f"{folder}/statistics")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CategoryStatistics:
+        """Read what ``save`` wrote."""
+        return cls(Lookup.of(spark.read.parquet(f"{folder}/statistics")), **read_json(spark, f"{folder}/keys.json"))
+
     def attach_to(self, rows: DataFrame, prefix: str) -> DataFrame:
         """Add the columns ``PREFIX_category_statistic``; they are null where the category is."""
         statistics = [name for name in self.lookup.table.columns if name not in (*self.within, *self.categories)]
