@@ -28,11 +28,12 @@ class Loss(NamedTuple):
     derivative: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-# For cross-entropy, z is the log-odds.
+# For cross-entropy, z is the log-odds. The hinge pulls z down for label 1, and up to at least 1 for label 0.
 LOSSES = {
     "mse": Loss(lambda z, y: (z - y) ** 2, lambda z, y: 2 * (z - y)),
     "mae": Loss(lambda z, y: np.abs(z - y), lambda z, y: np.sign(z - y)),
     "bce": Loss(lambda z, y: np.logaddexp(0, z) - y * z, lambda z, y: sigmoid(z) - y),
+    "hinge": Loss(lambda z, y: y * z + (1 - y) * np.maximum(1 - z, 0), lambda z, y: y - (1 - y) * (z < 1)),
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,19 +65,37 @@ class NetworkModels:
 
 @dataclass(frozen=True)
 class NetworkLearner:
-    """A network per fold, kept as it was after the epoch with the best held-out loss or AUC."""
+    """A network per fold, kept as it was after the epoch with the best held-out loss or AUC.
+
+    With a ``folder``, every epoch is stored there, and a stopped fit goes on from the last one.
+    """
 
     network: Network
     training: Training
     name: str = "nn"
+    folder: str | None = None
 
     @property
     def settings(self) -> dict[str, object]:
         """The shape and the training settings."""
         return {**asdict(self.network), **asdict(self.training)}
 
+    def _best_weights(self, examples: Examples, training: Training) -> list[Weights]:
+        width, models = len(examples.names), examples.folds.count
+        histories = train_networks(examples.labelled, width, models, self.network, training, self.folder)
+        return [history.weights for history in histories]
+
     def fit(self, examples: Examples) -> NetworkModels:
         """Train all folds together. The features must be finite and should be scaled."""
-        width, models = len(examples.names), examples.folds.count
-        histories = train_networks(examples.labelled, width, models, self.network, self.training)
-        return NetworkModels(self.network, [history.weights for history in histories], self.training.loss == "bce")
+        return NetworkModels(self.network, self._best_weights(examples, self.training), self.training.loss == "bce")
+
+
+@dataclass(frozen=True)
+class RankingNetworks(NetworkLearner):
+    """Classifiers under any loss, kept by their held-out AUC. They predict an unbounded score, higher for label 1."""
+
+    def fit(self, examples: Examples) -> NetworkModels:
+        """Train all folds together. A fit that diverges keeps its best weights until then."""
+        folds = self._best_weights(examples, replace(self.training, best_by="auc", may_diverge=True))
+        signed = [[*weights[:-2], *(self.training.score_sign * part for part in weights[-2:])] for weights in folds]
+        return NetworkModels(self.network, signed, classify=False)

@@ -14,6 +14,7 @@ from tabfold.learning.cross_validation import CrossValidation, Learner, cross_va
 from tabfold.learning.estimators import SparkModels
 from tabfold.learning.examples import Examples, Folds
 from tabfold.learning.scorer import Scorer
+from tabfold.learning.trees import TreeSums
 from tabfold.session import concurrently, small_table
 from tabfold.sources.runs import Run, RunStore, run_name
 from tabfold.sources.storage import write_csv, write_report
@@ -62,10 +63,12 @@ def save_run(
     prefix: str = "",
     oof_extras: Sequence[str] = (),
     with_models: bool = True,
+    log_again: bool = True,
 ) -> Run:
     """Write a run's folder, named by score and learner, and then log it. Finished files of that name are kept.
 
-    ``oof_extras`` are further select-list entries for the out-of-fold file; they may use ``target``.
+    ``oof_extras`` are further select-list entries for the out-of-fold file; they may use ``target``. Without
+    ``log_again``, a run that is logged with these very settings gets no second record.
     """
     spark, key = store.spark, result.examples.key
     run = Run(run_name(score, result.learner.name, prefix), score)
@@ -81,12 +84,14 @@ def save_run(
         writes.append(partial(Scorer.of(result).save, spark, f"{folder}/models"))
     if (importances := importance_table(result)) is not None:
         writes.append(partial(write_importances, importances, f"{folder}/feature_importance"))
-    if isinstance(result.models, SparkModels) and any(result.models.curves):
+    if isinstance(result.models, (SparkModels, TreeSums)) and any(result.models.curves):
         rounds = [(fold, *entry) for fold, curve in enumerate(result.models.curves) for entry in enumerate(curve, 1)]
         curves = small_table(spark, rounds, "fold int, round int, held_out_error double")
         writes.append(partial(write_report, curves, f"{folder}/rounds"))
     concurrently(spark, writes)
-    store.log.add({"datapath": run.name, "cv_score": score, **_identity(result.learner, result.examples.folds)})
+    identity = {"datapath": run.name, **_identity(result.learner, result.examples.folds)}
+    if log_again or not store.finished(prefix, identity):
+        store.log.add({"cv_score": score, **identity})
     logger.info("saved run %s", folder)
     return run
 

@@ -11,11 +11,12 @@ from tabfold.learning.cross_validation import MEAN_OF_MODELS, CrossValidation, F
 from tabfold.learning.estimators import SparkModels
 from tabfold.learning.linear import LinearModels
 from tabfold.learning.networks import NetworkModels
+from tabfold.learning.trees import TreeSums
 from tabfold.operators.reshape import packed
 from tabfold.operators.scaling import Scale, scaled_array
 from tabfold.sources.storage import complete_copy, read_json, write_json, write_once
 
-_KINDS = {kind.__name__: kind for kind in (SparkModels, LinearModels, NetworkModels)}
+_KINDS = {kind.__name__: kind for kind in (SparkModels, LinearModels, NetworkModels, TreeSums)}
 
 
 @dataclass(frozen=True)
