@@ -146,6 +146,15 @@ def make_examples(
     If the features are packed already, ``array`` is their column and ``names`` names its entries.
     """
     features = f"CAST({array} AS array<double>)" if array else packed(_at_least_one(names))
+    return _laid_out(table, key, names, label, features, folds)
+
+
+def sparse_examples(table: DataFrame, key: str, fields: Sequence[str], label: str, folds: Folds = Folds()) -> Examples:
+    """Assign folds to a uniquely keyed table whose ``features`` are the sparse indicators of some fields."""
+    return _laid_out(table, key, fields, label, "features", folds)
+
+
+def _laid_out(table: DataFrame, key: str, names: Sequence[str], label: str, features: str, folds: Folds) -> Examples:
     rows = table.selectExpr(key, f"double({label}) AS label", f"{features} AS features")
     size = table.count()
     stored = _stored_in_random_order(folds.assign(rows, key, training_tasks(table.sparkSession, size, len(names))), key)
