@@ -84,9 +84,10 @@ class LinearModels:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fold_predictions``."""
         products = (f"zip_with(features, {literal_array(own)}, (x, weight) -> x * weight)" for own in self.coefficients)
+        wanted = "only_fold" if "only_fold" in rows.columns else "NULL"
         predictions = array_of(
-            f"aggregate({terms}, {literal(intercept)}, (total, term) -> total + term)"
-            for terms, intercept in zip(products, self.intercepts)
+            f"IF({wanted} != {fold}, NULL, aggregate({terms}, {literal(intercept)}, (total, term) -> total + term))"
+            for fold, (terms, intercept) in enumerate(zip(products, self.intercepts))
         )
         return derive(rows, {"fold_predictions": predictions})
 
