@@ -95,7 +95,12 @@ def pooled_rmse(result: CrossValidation) -> float | None:
     return measure(result.predictions, {"rmse": rmse("prediction", "label")}).first().rmse
 
 
+def held_out_auc(predictions: DataFrame) -> float | None:
+    """The mean ROC AUC of the folds of some predictions that hold both labels."""
+    per_fold = roc_auc(predictions.where("fold IS NOT NULL"), ["fold"], "prediction", "label = 1")
+    return measure(per_fold, {"auc": "avg(auc)"}).first().auc
+
+
 def mean_fold_auc(result: CrossValidation) -> float | None:
     """The mean ROC AUC of the folds that hold both labels."""
-    per_fold = roc_auc(result.predictions.where("fold IS NOT NULL"), ["fold"], "prediction", "label = 1")
-    return measure(per_fold, {"auc": "avg(auc)"}).first().auc
+    return held_out_auc(result.predictions)
