@@ -112,13 +112,20 @@ class PurchaseFeatures:
     plan_flags: Mapping[str, str] | None
 
     @classmethod
-    def fit(cls, purchases: DataFrame, periods: Sequence[Period] = PERIODS, onehot: bool = False) -> PurchaseFeatures:
-        """Take the table-wide figures from raw purchases; each needs only a few columns."""
+    def fit(
+        cls,
+        purchases: DataFrame,
+        periods: Sequence[Period] = PERIODS,
+        onehot: bool = False,
+        amounts: CategoryStatistics | None = None,
+    ) -> PurchaseFeatures:
+        """Take the table-wide figures, but for any given ``amounts``, from raw purchases; each needs few columns."""
 
         def plan_flags() -> dict[str, str] | None:
             return indicator_columns(fit_indicators(clean_purchases(purchases), ["category_3"])) if onehot else None
 
-        fits = [partial(amounts_by_category, purchases), partial(KeySplit.of, purchases, "card_id"), plan_flags]
+        split = partial(KeySplit.of, purchases, "card_id")
+        fits = [lambda: amounts or amounts_by_category(purchases), split, plan_flags]
         return cls(periods, *concurrently(purchases.sparkSession, fits))
 
     def _spec(self, period: Period) -> AggSpec:

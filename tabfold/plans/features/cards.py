@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.dates import days_until, epoch_seconds
 from tabfold.functions.numeric import ratio, row_statistics
+from tabfold.operators.aggregate import CategoryStatistics
 from tabfold.operators.encoding import (
     coded_cells,
     encode_label_means,
@@ -46,14 +47,23 @@ def _age_products(columns: Iterable[str]) -> dict[str, str]:
     return products | {f"days_{name}_ratio": ratio(name, "elapsed_time") for name in columns}
 
 
-def card_features(cards: DataFrame) -> DataFrame:
+def outlier_rates(cards: DataFrame) -> CategoryStatistics:
+    """The share of outliers among the labelled cards with each value of each code."""
+    return CategoryStatistics.of(with_outlier_label(cards), "outliers", ["mean"], CODES)
+
+
+def card_features(cards: DataFrame, rates: CategoryStatistics | None = None) -> DataFrame:
     """Age and code features from the raw codes; each code is then replaced by its outlier rate in train.
 
-    ``features_var`` holds the standard deviation of the codes.
+    ``features_var`` holds the standard deviation of the codes. ``rates`` are earlier cards' rates, to use instead.
     """
     across = {f"features_{name.replace('std', 'var')}": value for name, value in row_statistics(CODES).items()}
     derived = _age_products(CODES) | across
-    encoded = encode_label_means(derive(_with_age(cards), derived), {code: code for code in CODES}, "outliers")
+    rows = derive(_with_age(cards), derived)
+    if rates:
+        encoded = derive(rates.attach_to(rows, "rate"), {code: f"rate_{code}_mean" for code in CODES})
+    else:
+        encoded = encode_label_means(rows, {code: code for code in CODES}, "outliers")
     return encoded.selectExpr(*_LEADING, *derived, *CODES)
 
 

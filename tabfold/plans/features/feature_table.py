@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.dates import days_between, epoch_seconds
 from tabfold.functions.numeric import finite, ratio
-from tabfold.operators.aggregate import AggSpec, aggregate
+from tabfold.operators.aggregate import AggSpec, CategoryStatistics, aggregate
 from tabfold.operators.reshape import derive, gather, named, never_broadcast, with_prefix
 from tabfold.operators.skew import KeySplit
 from tabfold.plans.features.card_merchant import PAIR_COLUMNS, PAIR_RATIOS, comparison_columns, with_value_and_recency
 from tabfold.plans.features.card_purchases import PurchaseFeatures, by_period
-from tabfold.plans.features.cards import card_features, onehot_card_features
+from tabfold.plans.features.cards import card_features, onehot_card_features, outlier_rates
 from tabfold.plans.features.merchants import clean_merchants, merchant_profile, once_per_listing, onehot_merchants
-from tabfold.plans.features.purchase_rows import PERIODS, clean_purchases, describe_purchases, read_all_purchases
+from tabfold.plans.features.purchase_rows import (
+    PERIODS,
+    amounts_by_category,
+    clean_purchases,
+    describe_purchases,
+    read_all_purchases,
+)
 from tabfold.plans.registry import job
 from tabfold.session import concurrently
-from tabfold.sources.storage import checkpointed, stored_table
+from tabfold.sources.storage import checkpointed, complete_copy, stored_table, write_once
 from tabfold.sources.tables import CARD_TABLES, read_cards, read_table
 from tabfold.sources.versions import job_folder
 
@@ -107,23 +114,57 @@ def _with_merchant_profiles(cards: DataFrame, purchases: DataFrame, merchants: D
     return cards.selectExpr("split", "* EXCEPT (split)")
 
 
+@dataclass(frozen=True)
+class FittedFigures:
+    """All that the numerical features take from other cards: the codes' outlier rates and the categories' amounts."""
+
+    rates: CategoryStatistics
+    amounts: CategoryStatistics
+
+    @classmethod
+    def fit(cls, cards: DataFrame, purchases: DataFrame) -> FittedFigures:
+        """Take the figures from labelled cards and raw purchases."""
+        fits = [partial(outlier_rates, cards), partial(amounts_by_category, purchases)]
+        return cls(*concurrently(cards.sparkSession, fits))
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write both tables, keeping a finished earlier copy."""
+
+        def write(folder: str) -> None:
+            self.rates.save(f"{folder}/rates")
+            self.amounts.save(f"{folder}/amounts")
+
+        return write_once(spark, path, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedFigures:
+        """Read what ``save`` wrote."""
+        folder = complete_copy(spark, path)
+        if folder is None:
+            raise FileNotFoundError(f"there are no finished figures in {path}")
+        return cls(*(CategoryStatistics.load(spark, f"{folder}/{name}") for name in ("rates", "amounts")))
+
+
 def build_feature_table(
     cards: DataFrame,
     purchases: DataFrame,
     onehot: bool = False,
     merchants: DataFrame | None = None,
     pair_ratio: str = "new/hist",
+    figures: FittedFigures | None = None,
 ) -> DataFrame:
     """One row per card and one column per feature; a card without purchases has nulls. No value is NaN or infinite.
 
     ``onehot`` turns the card codes and payment plans into indicators. ``merchants`` adds each period's merchant
     profile, and makes a purchase count once per listing of its merchant in all but the table-wide figures.
-    ``pair_ratio`` is the direction in which the two periods at one merchant are divided.
+    ``pair_ratio`` is the direction in which the two periods at one merchant are divided. With ``figures``, nothing in
+    the numerical table is taken across these cards, so each row depends on its own card alone.
     """
     if pair_ratio not in PAIR_RATIOS:
         raise ValueError(f"unknown pair ratio {pair_ratio!r}; choose from {sorted(PAIR_RATIOS)}")
-    describe_cards = onehot_card_features if onehot else card_features
-    fits = [partial(describe_cards, cards), partial(PurchaseFeatures.fit, purchases, onehot=onehot)]
+    rates, amounts = (figures.rates, figures.amounts) if figures else (None, None)
+    describe_cards = partial(onehot_card_features, cards) if onehot else partial(card_features, cards, rates)
+    fits = [describe_cards, partial(PurchaseFeatures.fit, purchases, onehot=onehot, amounts=amounts)]
     cards, features = concurrently(cards.sparkSession, fits)
     if merchants is not None:
         described = onehot_merchants(merchants)[0] if onehot else clean_merchants(merchants)
