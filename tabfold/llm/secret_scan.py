@@ -58,12 +58,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+_KEY_LINE = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# What parts the lines of a key in a file, in JSON, in a comment or in source code.
+_KEY_BREAK = r"""(?:[\s"',#>*]|\\+[nrt]|[+/]{1,2}\s|\\\s)"""
+# Without an END line, a key is the headers and the long base64 lines that follow, and a last short one.
+_KEY_BODY = (
+    rf"(?:{_KEY_BREAK}*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+|(?:[A-Za-z0-9+/=]|\\/){{16,}}+))*+"
+    rf"""(?:{_KEY_BREAK}*+[A-Za-z0-9+/=]++(?=[\r\n\\"']|\.\.\.|\Z))?"""
+)
 # The published formats of further credentials.
 FORMAT_RULES = (
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", rf"-----BEGIN {_KEY_LINE}(?:(?s:(?!-----BEGIN ).)*?-----END {_KEY_LINE}|{_KEY_BODY})"),
     Rule("github_token", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_api_key", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -103,7 +108,10 @@ def secret_spans(text: Column | str = "text", rules: Sequence[Rule] = RULES) ->
 
 
 def redacted(text: Column | str = "text", rules: Sequence[Rule] = RULES, mark: str = "[SECRET]") -> Column:
-    """The text with one ``mark`` for each stretch of overlapping secrets, or null if it holds none."""
+    """The text with one ``mark`` for each stretch of overlapping secrets, or null if it holds none.
+
+    The whole text is read, however long. A null or empty one holds no secret, and repeated rows fare alike.
+    """
 
     def without(text: str, spans: list[Span]) -> str:
         kept, done = [], 0
