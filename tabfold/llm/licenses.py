@@ -34,11 +34,10 @@ LEGAL_CUES = (
     "cc-by",
 )
 
-_UNDER = (
-    r"(?<!not )(?:licensed|released|distributed|available|published|provided|modify it) under "
-    r"(?:the terms of )?(?:the |an? )?"
+_DENIALS = ("not", "n t", "never", "no longer", "not yet", "formerly", "previously")
+_NAMED = "".join(f"(?<!{denial} )" for denial in _DENIALS) + (
+    r"(?:licensed|released|distributed|available|published|provided|modify it) under (?:the terms of )?(?:the |an? )?"
 )
-_NAMED = rf"(?:{_UNDER}|spdx license identifier )"
 _PUBLISHED = r"(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
 _GPL = rf"{_NAMED}(?:gnu )?(?:general public license(?: gpl)?|gpl) ?{_PUBLISHED}"
 _LGPL = rf"{_NAMED}(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl) ?{_PUBLISHED}"
@@ -79,9 +78,33 @@ _NOTICES = {
 }
 _GNU_LICENSES = ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
 
+# The titles with which the full texts of licences begin.
+_TITLES = {
+    "Apache-2.0": "apache license version 2 0 january 2004",
+    "MPL-2.0": "^mozilla public license version 2 0",
+    "GPL-2.0": "gnu general public license version 2 june 1991",
+    "GPL-3.0": "gnu general public license version 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license version 2 1 february 1999",
+    "LGPL-3.0": "gnu lesser general public license version 3 29 june 2007",
+    "AGPL-3.0": "gnu affero general public license version 3 19 november 2007",
+}
+
+# Each licence of an SPDX expression, as it is written. Normalising would lose the difference between MIT and MIT-0.
+_SPDX_NAME = (
+    r"(?:spdx-licen[cs]e-identifier:|\G(?!^)[ )]+(?:and|or)\b)[ \t(]*([a-z0-9.-]*[a-z0-9]\+?)(?: with [a-z0-9.-]+)?"
+)
+# Licences that are recognised by their SPDX identifier alone.
+_SPDX_ONLY = ("MIT-0", "0BSD", "Zlib", "BSL-1.0", "EPL-2.0")
+_GNU_SUFFIXES = {"-only": "", "+": " or_later", "-or-later": " or_later"}
+SPDX_SENTENCES = {
+    **{name.lower(): f"notice:{name}" for name in (*_NOTICES, *_SPDX_ONLY)},
+    **{name.lower() + end: f"notice:{name}{more}" for name in _GNU_LICENSES for end, more in _GNU_SUFFIXES.items()},
+}
+
 # The notices, and the telling words of the sentences that common licence texts are made of.
 SENTENCES = {
     **{f"notice:{name}": pattern for name, pattern in _NOTICES.items()},
+    **{f"notice:{name}": f"{_NOTICES[name]}|{title}" for name, title in _TITLES.items()},
     "or_later": r"any later version|[0-9] or later",
     "copyright": r"copyright (?:c )?[0-9]{4}",
     "rights_reserved": r"all rights reserved",
@@ -105,9 +128,9 @@ RULES = (
     ("ISC", r"isc_grant as_is"),
     *((f"{name}-or-later", f"notice:{name} or_later") for name in _GNU_LICENSES),
     *((f"{name}-only", f"notice:{name}") for name in _GNU_LICENSES),
-    *((name, f"notice:{name}") for name in _NOTICES if name not in _GNU_LICENSES),
-    # The words are a formula, not a restriction, where the text of a BSD licence follows them.
-    ("LicenseRef-All-Rights-Reserved", r"rights_reserved(?! <BSD)"),
+    *((name, f"notice:{name}") for name in (*_NOTICES, *_SPDX_ONLY) if name not in _GNU_LICENSES),
+    # The words are a formula, not a restriction, where they stand beside the grant of a licence.
+    ("LicenseRef-All-Rights-Reserved", r"(?<!> )(?<!> copyright )(?<!> \? )rights_reserved(?!(?: [^< ]+){0,8} <)"),
 )
 
 # A stop before white space ends a sentence unless it closes an abbreviation, and so does a blank line.
@@ -119,7 +142,8 @@ def _is_legal(lowered: Column, cues: Sequence[str]) -> Column:
 
 
 def _normalised(lowered: Column) -> Column:
-    words = F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "))
+    spelled_out = F.regexp_replace(lowered, r"""\blicen[cs]e["']? *[:=]""", " licensed under ")
+    words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
     return F.replace(words, F.lit("licence"), F.lit("license"))
 
 
@@ -129,8 +153,17 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
         F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
         for name, pattern in sentences.items()
     ]
-    found = F.array_join(F.sort_array(F.filter(F.array(*places), lambda entry: entry.place > 0))["name"], " ")
-    return F.regexp_replace(found, "^$", UNKNOWN_SENTENCE)
+    return F.sort_array(F.filter(F.array(*places), lambda entry: entry.place > 0))["name"]
+
+
+def _identified(lowered: Column, sentences: Mapping[str, str]) -> Column:
+    """The identifiers of the prose of one sentence, and then of the licences that it names by SPDX expression."""
+    known = F.create_map(*(F.lit(text) for entry in SPDX_SENTENCES.items() for text in entry))
+    names = F.regexp_extract_all(lowered, F.lit(_SPDX_NAME))
+    tagged = F.transform(names, lambda name: F.coalesce(F.try_element_at(known, name), F.lit(UNKNOWN_SENTENCE)))
+    prose = F.array(_normalised(F.regexp_replace(lowered, _SPDX_NAME, " ")))
+    found = F.concat(F.transform(prose, lambda words: _identifiers(words, sentences))[0], tagged)
+    return F.regexp_replace(F.array_join(found, " "), "^$", UNKNOWN_SENTENCE)
 
 
 def sentence_identifiers(
@@ -140,7 +173,7 @@ def sentence_identifiers(
 
     def of_text(lowered: Column) -> Column:
         legal = F.filter(F.split(lowered, _SENTENCE_END), lambda sentence: _is_legal(sentence, cues))
-        named = F.transform(F.transform(legal, _normalised), lambda sentence: _identifiers(sentence, sentences))
+        named = F.transform(legal, lambda sentence: _identified(sentence, sentences))
         return F.when(_is_legal(lowered, cues), F.array_join(named, " ")).otherwise("")
 
     # The one-element array names the lower-cased text, which would otherwise be computed for each cue.
@@ -163,7 +196,7 @@ def license_terms(licenses: Column) -> Column:
     return (
         F.when(names.contains("All-Rights-Reserved"), "reserved")
         .when(names.rlike("-NC-|-ND-"), "restricted")
-        .when(names.rlike("GPL-|MPL-|-SA-"), "copyleft")
+        .when(names.rlike("GPL-|MPL-|EPL-|-SA-"), "copyleft")
         .when(names != "", "permissive")
         .otherwise("none")
     )

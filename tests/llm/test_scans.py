@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -70,6 +71,35 @@ def test_overlapping_secrets_become_one_mark(spark):
     assert dict(docs.select("doc_id", redacted()).collect()) == {0: "a [SECRET] b [SECRET]", 1: None, 2: None}
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = ["Made/Up+" * 8, "Made/Up+" * 8, "Up=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    layouts = product(("\n", "\r\n", "\\n", '\\n" +\n  "', "\n# "), (body, headers + body), ([end], []))
+    texts = [f'key: "{gap.join([begin, *lines, *last])}" and more words' for gap, lines, last in layouts]
+    cleaned = documents(spark, enumerate(texts)).select(redacted()).distinct().collect()
+    assert cleaned == [('key: "[SECRET]" and more words',)]
+
+
+def test_base_spans_equal_a_plain_scan_of_every_text(spark):
+    source, patterns = random.Random(0), {
+        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "access": (r"AKIA[A-Z0-9]+", 0, 16),
+        "hex": (r"[0-9a-f]+", 0, 32),
+    }
+    parts = ["Token", "passwd", "API_KEY", "secret=", ": ", "=", '"', " ", "é😀", "AKIA", "Z9" * 3, "0a" * 8, "1" * 16]
+    texts = ["".join(source.choices(parts, k=source.randrange(25))) for _ in range(900)]
+
+    def plain(text):
+        for kind, (pattern, group, shortest) in patterns.items():
+            yield from ((kind, *own.span()) for own in re.finditer(pattern, text) if len(own[group]) >= shortest)
+
+    expected = [sorted(plain(text), key=lambda span: span[1]) for text in texts]
+    assert {kind for spans in expected for kind, _, _ in spans} == set(patterns)
+    found = documents(spark, enumerate(texts)).select("doc_id", secret_spans())
+    assert sorted(found.collect()) == list(enumerate(expected))
+
+
 def test_a_stored_index_answers_rules_written_later(spark, tmp_path):
     rows = [*enumerate(SECRETS), (None, "ticket-1234"), (None, "ticket-1234")]
     build_index(documents(spark, rows)).write.parquet(str(tmp_path / "index"))
@@ -100,6 +130,25 @@ LICENSES = {
     "This is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "RELEASED UNDER THE MIT LICENCE. Licensed under CC BY-NC-SA 4.0.": (["MIT", "CC-BY-NC-SA-4.0"], "restricted"),
     "Some words. " * 100_000 + "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
+    "Copyright 2020 Nobody. All rights reserved.\nLicensed under the Apache License, Version 2.0": (
+        ["Apache-2.0"],
+        "permissive",
+    ),
+    "License: MIT\n\nCopyright (c) 2020 Nobody. All rights reserved.": (["MIT"], "permissive"),
+    "# SPDX-License-Identifier: MIT AND GPL-3.0-only\nimport os": (["MIT", "GPL-3.0-only"], "copyleft"),
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT-0 */": (
+        ["GPL-2.0-or-later", "MIT-0"],
+        "copyleft",
+    ),
+    "SPDX-License-Identifier: MIT-CMU": ([], "none"),
+    "  GNU LESSER GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007": (
+        ["LGPL-3.0-only"],
+        "copyleft",
+    ),
+    "It is no longer licensed under the MIT License. All rights reserved.": (
+        ["LicenseRef-All-Rights-Reserved"],
+        "reserved",
+    ),
     "This is not licensed under the MIT License. She lost her licence.": ([], "none"),
     "": ([], "none"),
     None: ([], "none"),
