@@ -9,6 +9,7 @@ texts holds many times is scored once.
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,14 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfold.llm.arrays import SPACE, code_points, folded, offsets_of, ranges, span_hashes, true_runs
+from tabfold.llm.arrays import SPACE, code_points, folded, offsets_of, span_hashes, true_runs
 from tabfold.llm.sampling import SampleBound, labelled_sample
 from tabfold.llm.udfs import chunks_of, map_texts, ship_library
 
 UNDETERMINED = "und"
 
-# A longer run of letters is read as consecutive words of this many bytes, which bounds the steps of a lattice.
-LONGEST_WORD = 256
+# Words advance through their lattices together, a byte a step. Longer ones would hold the rest up, and go alone.
+_LOCKSTEP_BYTES = 256
 
 _CHUNK_BYTES = 1 << 22
 # The words times languages whose lattices are held at once.
@@ -56,15 +57,26 @@ class Words:
         data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
         starts, ends = true_runs(data != SPACE)
         starts = starts - 1
-        parts = -((starts - ends) // LONGEST_WORD)
-        if (parts > 1).any():
-            starts = np.repeat(starts, parts) + LONGEST_WORD * ranges(np.zeros_like(parts), parts)
-            ends, offsets = np.minimum(np.repeat(ends, parts), starts + LONGEST_WORD), offsets_of(parts)[offsets]
         occurrences, hashes = pd.factorize(span_hashes(data, starts, ends))
         example = np.empty(len(hashes), np.int64)
         example[occurrences] = np.arange(len(occurrences))
         return cls(data, starts[example], (ends - starts)[example], occurrences, offsets)
 
+    def long_ones(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The number and the bytes of each word that is too long to advance with the others."""
+        for number in np.flatnonzero(self.lengths > _LOCKSTEP_BYTES):
+            yield number, self.data[self.starts[number] :][: self.lengths[number]]
+
+
+def _path_sums(origins: np.ndarray, targets: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
+    """For each place of one lattice, the log of the summed probabilities of all paths to it from place 0."""
+    order, sums = np.argsort(targets, stable=True), [0.0] + [-math.inf] * int(targets.max())
+    for part in np.array_split(order, len(order) // _LATTICE_CELLS + 1):
+        for origin, target, log_prob in zip(*(values[part].tolist() for values in (origins, targets, log_probs))):
+            known, further = sums[target], sums[origin] + log_prob
+            sums[target] = max(known, further) + math.log1p(math.exp(-abs(known - further)))
+    return np.array(sums)
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -92,13 +104,24 @@ class Pieces:
         """Read a tiktoken rank file: a piece in base64 and its rank on each line."""
         return cls.of([base64.b64decode(line.split()[0]) for line in Path(rank_file).read_bytes().splitlines()])
 
+    def _lattice(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The edges (from, to, piece) of one word, found from all its places at once."""
+        origins, node, length, edges = np.arange(len(word)), np.zeros(len(word), np.int64), 0, []
+        while len(origins):
+            node, length = self.steps.get_indexer(256 * node + word[origins + length]) + 1, length + 1
+            ending = self.piece_at[node] >= 0
+            edges.append((origins[ending], origins[ending] + length, self.piece_at[node[ending]]))
+            going_on = (node > 0) & (origins + length < len(word))
+            origins, node = origins[going_on], node[going_on]
+        return tuple(map(np.concatenate, zip(*edges)))
+
     def _forward(self, words: Words, part: slice, log_probs: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         """Sum over the segmentations of some of the words, for each row of ``log_probs``.
 
         Returns the log-probability of every prefix, each word's offset among the prefixes, and the lattices' edges
-        (from, to, piece) in the order of the steps that found them. All words advance one byte a step.
+        (from, to, piece) in the order of the steps that found them. Long words count as empty here.
         """
-        starts, lengths = words.starts[part], words.lengths[part]
+        starts, lengths = words.starts[part], words.lengths[part] * (words.lengths[part] <= _LOCKSTEP_BYTES)
         offsets = offsets_of(lengths + 1)
         prefixes, edges = np.zeros((len(log_probs), offsets[-1])), []
         active = np.arange(len(starts))
@@ -131,6 +154,9 @@ class Pieces:
         for first in range(0, len(words.starts), step):
             prefixes, offsets, _ = self._forward(words, slice(first, first + step), log_probs)
             by_word[:, first : first + step] = prefixes[:, offsets[1:] - 1]
+        for number, word in words.long_ones():
+            origins, targets, pieces = self._lattice(word)
+            by_word[:, number] = [_path_sums(origins, targets, log_prob[pieces])[-1] for log_prob in log_probs]
         owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
         return np.array([np.bincount(owners, row[words.occurrences], len(texts)) for row in by_word], float)
 
@@ -147,6 +173,12 @@ class Pieces:
                 used = passing[target] * np.exp(prefix[origin] + log_prob[piece] - prefix[target])
                 passing[origin] += used
                 np.add.at(counts, piece, used)
+        for number, word in words.long_ones():
+            origins, targets, pieces = self._lattice(word)
+            before = _path_sums(origins, targets, log_prob[pieces])
+            after = _path_sums(len(word) - targets, len(word) - origins, log_prob[pieces])[::-1]
+            used = np.exp(before[origins] + log_prob[pieces] + after[targets] - before[-1])
+            np.add.at(counts, pieces, frequencies[number] * used)
         return counts
 
 
@@ -209,7 +241,7 @@ def fit_languages(
     pieces: Pieces,
     label: str = "lang",
     bound: SampleBound = SampleBound(max_documents=2000, max_chars=10_000_000),
-    passes: int = 3,
+    tolerance: float = 1e-3,
     smoothing: float = 0.01,
 ) -> LanguageModel:
     """Fit piece probabilities on a sample, within ``bound``, of documents (``doc_id, text``) that name their language.
@@ -217,6 +249,7 @@ def fit_languages(
     Each language gets an equal share of the sample, while the priors count all labelled rows. Rows with a null id or
     language teach nothing, and a language whose examples hold no letter is not learned; an empty table gives a model
     of no language. ``smoothing`` is the share of each language's probability that is spread evenly over all pieces.
+    Fitting ends when a pass raises the expected log-likelihood by less than ``tolerance`` of it.
     """
     ship_library()
     labels = docs.select("doc_id", F.col(label).cast("string"))
@@ -224,9 +257,10 @@ def fit_languages(
     languages = np.array(sorted(sample.label_counts), object)
     log_priors = np.log([sample.label_counts[language] for language in languages])
     log_probs = np.full((len(languages), pieces.size), -np.log(pieces.size))
-    for _ in range(passes):
+    while True:
         counts = _expected_counts(sample.rows, LanguageModel(pieces, tuple(languages), log_priors, log_probs))
         seen = counts.any(1)
-        languages, log_priors, counts = languages[seen], log_priors[seen], counts[seen]
+        languages, log_priors, counts, earlier = languages[seen], log_priors[seen], counts[seen], log_probs[seen]
         log_probs = np.log((1 - smoothing) * counts / counts.sum(1, keepdims=True) + smoothing / pieces.size)
-    return LanguageModel(pieces, tuple(languages), log_priors, log_probs)
+        if (counts * (log_probs - earlier)).sum() <= -tolerance * (counts * log_probs).sum():
+            return LanguageModel(pieces, tuple(languages), log_priors, log_probs)
