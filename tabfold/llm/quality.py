@@ -20,6 +20,7 @@ from tabfold.llm.arrays import all_characters, changes, code_points, list_array,
 from tabfold.llm.optimize import minimize, sigmoid
 from tabfold.llm.sampling import SampleBound, labelled_sample
 from tabfold.llm.udfs import map_texts
+from tabfold.session import small_table
 
 LINE_FEATURES = (
     "log_length",
@@ -42,8 +43,8 @@ _SENTENCE_ENDS = [ord(mark) for mark in ".?!\"”…。？！"]
 
 # Evidence beyond these log-odds is certain already, and would only overflow.
 _LARGEST_EVIDENCE = 50.0
-# Training chains run through this many documents, whose boundaries supply the changes of label.
-_DOCUMENTS_PER_CHAIN = 4
+# Training puts lines of the other label before about this share of a document's lines, mostly one or two at a time.
+_SPLICED_SHARE = 0.1
 
 
 @cache
@@ -173,17 +174,33 @@ class QualityModel:
         return map_texts(text, weighted, "double")
 
 
+def spliced_lines(offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """For each document its lines by number, with short runs from documents of the other label among them.
+
+    Labels mark whole documents, so these mixtures are what teaches that a line can differ from its neighbours.
+    """
+    random, mixtures = np.random.default_rng(0), []
+    lines = np.split(np.arange(offsets[-1]), offsets[1:-1])
+    others = [np.flatnonzero(labels != label) for label in (0, 1)]
+    for own, label in zip(lines, labels):
+        parts = []
+        for stretch in np.split(own, np.flatnonzero(random.random(len(own) + 1) < _SPLICED_SHARE)):
+            donor = lines[random.choice(others[label])]
+            parts += [stretch, donor[random.integers(len(donor)) :][: random.geometric(0.6)]]
+        mixtures.append(np.concatenate(parts[:-1]))
+    return mixtures
+
+
 def train_chains(features: np.ndarray, offsets: np.ndarray, good: np.ndarray, penalty: float) -> QualityModel:
     """Maximise the penalised conditional likelihood of the lines' labels, given each document's offset among them."""
     inputs = _with_neighbours(features, offsets)
-    chains = np.append(offsets[:-1:_DOCUMENTS_PER_CHAIN], offsets[-1])
     changed = changes(good)
-    changed[chains[:-1]] = False
+    changed[offsets[:-1]] = False
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         evidence = np.clip(inputs @ point[:-1], -_LARGEST_EVIDENCE, _LARGEST_EVIDENCE)
         switch_cost = np.clip(point[-1], -_LARGEST_EVIDENCE, _LARGEST_EVIDENCE)
-        marginals, expected_changes, log_partition = forward_backward(evidence, chains, switch_cost)
+        marginals, expected_changes, log_partition = forward_backward(evidence, offsets, switch_cost)
         loss = log_partition - evidence @ good + switch_cost * changed.sum() + penalty / 2 * (point @ point)
         return loss, np.append((marginals - good) @ inputs, changed.sum() - expected_changes) + penalty * point
 
@@ -201,27 +218,32 @@ def fit_quality(
 ) -> QualityModel:
     """Train on a sample of the documents (``doc_id, text``) that ``labels`` marks with 1 (good) or 0 (bad).
 
-    The sample holds whole documents, within ``bound`` and ``max_lines``, and each line takes its document's label.
-    Rows with a null id, or a null or other label, teach nothing. Without examples of both classes nothing can be told
-    apart, and the model takes every line for good.
+    The sample holds whole documents, as many as fit within ``bound`` and ``max_lines``. Each line takes its document's
+    label, and the documents are then mixed by ``spliced_lines``. Rows with a null id, or a null or other label, teach
+    nothing. Without examples of both classes nothing can be told apart, and the model takes every line for good.
     """
     known = labels.where(F.col(label).cast("int").isin(0, 1)).select("doc_id", F.col(label).cast("int"))
     rows = labelled_sample(docs, known, label, bound, balanced=False).rows
     line_count = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
-    rows = rows.where(F.col("text").rlike(r"\S") & (line_count <= max_lines // 10))
-    sizes = rows.groupBy("rank").agg(F.sum(line_count).alias("lines")).toArrow().sort_by("rank")
-    last_rank = sizes["rank"].to_numpy()[np.cumsum(sizes["lines"].to_numpy()) <= max_lines].max(initial=-1.0)
+    rows, room, ranks = rows.where(F.col("text").rlike(r"\S")), max_lines, []
+    for rank, lines in sorted(rows.groupBy("rank").agg(F.sum(line_count)).collect()):
+        if lines <= room:
+            room -= lines
+            ranks.append((rank,))
+    rows = rows.join(F.broadcast(small_table(docs.sparkSession, ranks, "rank double")), "rank", "left_semi")
 
     def flat_features(texts: pa.Array) -> pa.Array:
         features, _, offsets = describe_lines(texts.to_pylist())
         return list_array(features.ravel(), offsets * len(LINE_FEATURES))
 
     described = map_texts("text", flat_features, "array<float>").alias("features")
-    examples = rows.where(F.col("rank") <= float(last_rank)).select("rank", "label", described).toArrow()
-    examples = examples.sort_by("rank")
+    examples = rows.select("rank", "label", described).toArrow().sort_by("rank")
     if len(examples["label"].unique()) < 2:
         return QualityModel(np.append(np.zeros(3 * len(LINE_FEATURES) + 2), _LARGEST_EVIDENCE), 0.0)
     lists = examples["features"].combine_chunks()
     lines = lists.value_lengths().to_numpy() // len(LINE_FEATURES)
     features = lists.flatten().to_numpy().reshape(-1, len(LINE_FEATURES))
-    return train_chains(features, offsets_of(lines), np.repeat(examples["label"].to_numpy(), lines), penalty)
+    good = examples["label"].to_numpy()
+    mixtures = spliced_lines(offsets_of(lines), good)
+    order = np.concatenate(mixtures)
+    return train_chains(features[order], offsets_of(list(map(len, mixtures))), np.repeat(good, lines)[order], penalty)
