@@ -2,7 +2,8 @@
 
 Each word is cut into character n-grams, with a mark at either end. The n-grams' embeddings are averaged over the whole
 text and a linear softmax turns the mean into a probability; both are trained together. A misspelling that training
-never saw still shares most n-grams, and so most vectors, with the word it stands for.
+never saw still shares some n-grams, and so some vectors, with the word it stands for. So that those are enough,
+training also sees every text with most of its n-grams dropped.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ BUCKET_BITS = 21
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Every bag is padded with this many zero vectors, so that one n-gram cannot condemn a text of a few words.
 _PADDING = 256
+# No n-gram weighs more than this in a mean, so that a word repeated for pages cannot drown out all the others.
+_LARGEST_SHARE = 0.005
+# The share of its n-grams that a thinned text keeps, about as many as one typo leaves of a short word.
+_THINNED_SHARE = 0.3
 # A telling n-gram makes up about a thousandth of a text, so training measures shares in this unit.
 _SHARE_UNIT = 1e-3
 # Training first moves this many embeddings away from zero, and then at most doubles their number with each pass.
@@ -70,7 +75,7 @@ class Vocabulary:
             totals += np.add.reduceat(whole.view(np.uint8), offsets[:-1], dtype=np.uint32)
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         owners, slots = np.divmod(keys, width)
-        return owners, slots, counts / totals[owners]
+        return owners, slots, np.minimum(counts / totals[owners], _LARGEST_SHARE)
 
 
 @dataclass(frozen=True)
@@ -111,11 +116,17 @@ def _whole_bags(texts: pa.Array) -> pa.ListArray:
 
 
 def _entries(bags: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Triples of text, bucket and share in the unit of training, for a few texts at a time."""
+    """Triples of text, bucket and share in the unit of training, for a few texts at a time.
+
+    Each text comes a second time, always thinned alike, and numbered after all the whole ones.
+    """
     lengths = bags.value_lengths().to_numpy()
     for part in batches_of(lengths, _ENTRIES_AT_ONCE):
         buckets, shares = (field.to_numpy() for field in bags[part].flatten().flatten())
-        yield np.repeat(np.arange(part.start, part.stop), lengths[part]), buckets, shares / _SHARE_UNIT
+        owners, shares = np.repeat(np.arange(part.start, part.stop), lengths[part]), shares / _SHARE_UNIT
+        kept = np.flatnonzero(np.random.default_rng(part.start).random(len(owners), np.float32) < _THINNED_SHARE)
+        yield owners, buckets, shares
+        yield owners[kept] + len(bags), buckets[kept], shares[kept]
 
 
 def _narrowed(bags: pa.ListArray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,7 +182,7 @@ def _train(bags: pa.ListArray, toxic: np.ndarray, weight: np.ndarray, dimensions
     Zero is the best embedding as long as the loss is no steeper there than the penalty, so those at zero are not
     stored. Each pass takes the slopes of all buckets, and training only ends when none at zero is steeper.
     """
-    holders = np.zeros(2**BUCKET_BITS)
+    toxic, weight, holders = np.tile(toxic, 2), np.tile(weight / 2, 2), np.zeros(2**BUCKET_BITS)
     for owners, buckets, _ in _entries(bags):
         np.add.at(holders, buckets, weight[owners])
     penalties = penalty * np.sqrt(np.maximum(holders, 1))
