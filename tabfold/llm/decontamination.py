@@ -1,31 +1,31 @@
 """Finding benchmark items in a corpus, also where some of their words were changed.
 
-Texts are compared as lower-cased words, without punctuation or layout. The items are indexed in blocks of bounded
-size, and each block is broadcast and run past the whole corpus, which is never shuffled. ``cgk`` has the method.
+Texts are compared as lower-cased words, without punctuation or layout; ``cgk`` has the method. The items are indexed
+on the executors, in blocks of bounded size, and the corpus is scanned once. A single block is broadcast. For several,
+a bitmap of fixed size screens the corpus, and only the texts that pass it are sent to the blocks.
 """
 
 from __future__ import annotations
 
-import logging
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tabfold.llm.arrays import SPACE, code_points, folded, mix, offsets_of, span_hashes, true_runs
 from tabfold.llm.cgk import PassageIndex
-from tabfold.llm.udfs import clean_text, map_texts
+from tabfold.llm.udfs import chunks_of, clean_text, map_texts, ship_library
+from tabfold.operators.skew import Lookup
 from tabfold.sources.storage import checkpointed
 
-logger = logging.getLogger(__name__)
-
 _CHUNK_BYTES = 1 << 21
 # What an item's keys count for in a block, besides its characters.
 _ITEM_CHARS = 256
@@ -35,6 +35,9 @@ _UNSPACED_LETTERS = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800)
 _UNSPACED = (*_UNSPACED_LETTERS, 0x3040, 0xA000)
 # So many of the unspaced letters say about as much as one word.
 _LETTERS_PER_WORD = 4
+# Items of fewer words that allow no edit are looked up directly.
+_FEWEST_EMBEDDED_WORDS = 5
+_SCREEN_BITS = 25
 
 
 @dataclass(frozen=True)
@@ -43,17 +46,29 @@ class LeakSearch:
 
     A document leaks an item if some run of its words is at most ``max_edit_share`` of the item's words away from it,
     in words replaced, added or dropped. Unedited copies are always found, and those at the limit with about
-    ``target_recall``. Items of under ``min_words`` words must occur unedited; four letters of Thai, Lao, Myanmar or
-    Khmer count as one word towards that. If such an item also has under ``min_chars`` letters and digits, it occurs by
-    chance and is skipped, and a warning counts these items. A block of items holds about ``block_chars`` characters.
+    ``target_recall``. Every item that has a word is searched for. One of under ``min_words`` words and under
+    ``min_chars`` letters and digits may well occur by chance, so its matches are marked as ``trivial``; four letters of
+    Thai, Lao, Myanmar or Khmer count as one word towards that. A block of items holds about ``block_chars`` characters.
     """
 
     max_edit_share: float = 0.2
     target_recall: float = 0.98
-    min_words: int = 5
+    min_words: int = 3
     block_chars: int = 4_000_000
     min_chars: int = 12
 
+    def edits(self, words: np.ndarray) -> np.ndarray:
+        """The edits that items of so many words allow."""
+        return (self.max_edit_share * words + 1e-9).astype(np.int64)
+
+
+def _run_keys(symbols: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of so many symbols."""
+    keys = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
+    for place in range(width):
+        keys = mix(keys + symbols[place : place + len(keys)])
+    return keys
+
 
 class _ExactIndex:
     """Finds the unedited copies of short items."""
@@ -62,20 +77,13 @@ class _ExactIndex:
         self.items, self.numbers, keys = list(items), defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
             self.numbers[item.tobytes()].append(number)
-            keys[len(item)].append(self._window_keys(item, len(item)))
+            keys[len(item)].append(_run_keys(item, len(item)))
         self.keys = {width: np.sort(np.concatenate(parts)) for width, parts in keys.items()}
 
-    @staticmethod
-    def _window_keys(symbols: np.ndarray, width: int) -> np.ndarray:
-        keys = np.zeros(max(len(symbols) - width + 1, 0), np.uint64)
-        for place in range(width):
-            keys = mix(keys + symbols[place : place + len(keys)])
-        return keys
-
     def matches(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """The first occurrence of each item in each text, in the form of ``PassageIndex.matches``."""
         for width, stored in self.keys.items():
-            keys, firsts = self._window_keys(symbols, width), {}
+            keys, firsts = _run_keys(symbols, width), {}
             starts = np.flatnonzero(stored.take(np.searchsorted(stored, keys), mode="clip") == keys)
             for start, text in zip(starts.tolist(), (np.searchsorted(offsets, starts, "right") - 1).tolist()):
                 if start + width <= offsets[text + 1]:
@@ -117,55 +125,163 @@ def words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return span_hashes(spelled, starts + added[:-1], ends + added[1:]), offsets, starts - origins, ends - origins
 
 
-def _find(block: Broadcast, texts: pa.Array) -> list[list[tuple]]:
+def _index_block(items: pa.Table, search: LeakSearch) -> list[tuple[list, list, PassageIndex | _ExactIndex]]:
+    """The indexes of some items, each with the ids of its own and whether they are trivial."""
+    ids, texts = (column.to_pylist() for column in items.sort_by("text").select(["item_id", "text"]).columns)
+    symbols, offsets, _, _ = words_of(texts)
+    lengths, passages = np.diff(offsets), np.split(symbols, offsets[1:-1])
+    words, chars = _sizes(texts, lengths)
+    trivial = (words < search.min_words) & (chars < search.min_chars)
+    embedded = (lengths >= _FEWEST_EMBEDDED_WORDS) | (search.edits(lengths) > 0)
+    long, short = np.flatnonzero(embedded), np.flatnonzero(~embedded & (lengths > 0))
+    indexes = (
+        (long, PassageIndex([passages[item] for item in long], search.max_edit_share, search.target_recall)),
+        (short, _ExactIndex([passages[item] for item in short])),
+    )
+    return [([ids[item] for item in chosen], trivial[chosen].tolist(), index) for chosen, index in indexes]
+
+
+def _find(block: list, texts: pa.Array) -> list[list[tuple]]:
     symbols, offsets, starts, ends = words_of(texts.to_pylist())
     leaks = [[] for _ in range(len(texts))]
-    for ids, index in block.value:
+    for ids, trivial, index in block:
         for text, item, edits, start, end in index.matches(symbols, offsets):
-            leaks[text].append((ids[item], edits, len(index.items[item]), int(starts[start]), int(ends[end - 1])))
+            span = int(starts[start]), int(ends[end - 1])
+            leaks[text].append((ids[item], edits, len(index.items[item]), *span, trivial[item]))
     return leaks
 
 
-def _leaks_by_block(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
-    """For each block of items, the column that lists the leaks of ``text``. There is at least one block."""
-    items = benchmark.select("item_id", clean_text("text").alias("text"))
-    size = items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 1
-    blocks, skipped = math.ceil(size / search.block_chars), 0
-    id_type = items.schema["item_id"].dataType.simpleString()
-    result_type = f"array<struct<item_id: {id_type}, edits: int, item_words: int, start: bigint, end: bigint>>"
-    passage_index = partial(PassageIndex, max_edit_share=search.max_edit_share, target_recall=search.target_recall)
-    for number in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).distinct().collect()
-        rows.sort(key=lambda row: row.text)
-        symbols, offsets, _, _ = words_of([row.text for row in rows])
-        words, chars = _sizes([row.text for row in rows], np.diff(offsets))
-        long = words >= max(search.min_words, 1)
-        short = ~long & (chars >= max(search.min_chars, 1))
-        skipped += np.count_nonzero(~long & ~short)
-        indexes = []
-        for chosen, build in ((np.flatnonzero(long), passage_index), (np.flatnonzero(short), _ExactIndex)):
-            passages = [symbols[offsets[item] : offsets[item + 1]] for item in chosen]
-            indexes.append(([rows[item].item_id for item in chosen], build(passages)))
-        block = benchmark.sparkSession.sparkContext.broadcast(indexes)
-        yield map_texts("text", partial(_find, block), result_type, _CHUNK_BYTES)
-    if skipped:
-        logger.warning("%d benchmark items are empty or too short to tell from chance, and are skipped", skipped)
+@dataclass(frozen=True)
+class _Screen:
+    """Tells the texts that may hold an item from those that cannot, by runs of up to three words.
+
+    Items fall into classes by the bit length of their number of words. An edit spoils only the runs that cover it, so a
+    leak leaves ``needed`` runs of its class within ``reach`` words. ``rules`` has the run, the reach and that number
+    for each class, and ``bits`` a bit for each class at the hash of every run.
+    """
+
+    rules: dict[int, tuple[int, int, int]]
+    bits: np.ndarray
+
+    @staticmethod
+    def _rule(size_class: int, search: LeakSearch) -> tuple[int, int, int]:
+        lengths = np.arange(1 << (size_class - 1), 1 << size_class)
+        left = {run: int((lengths + 1 - run - run * search.edits(lengths)).min()) for run in (1, 2, 3)}
+        run = max(run for run, count in left.items() if count > 0)
+        return run, int((lengths + search.edits(lengths)).max()), left[run]
+
+    @staticmethod
+    def _slots(symbols: np.ndarray, run: int) -> np.ndarray:
+        return (_run_keys(symbols, run) >> np.uint64(64 - _SCREEN_BITS)).astype(np.int64)
+
+    @classmethod
+    def of(cls, items: DataFrame, search: LeakSearch) -> _Screen:
+        def entries_of(item: np.ndarray) -> np.ndarray:
+            size_class = max(len(item).bit_length(), 1)
+            return cls._slots(item, cls._rule(size_class, search)[0]) << 6 | size_class
+
+        def entries(texts: pa.Array) -> list[np.ndarray]:
+            symbols, offsets, _, _ = words_of(texts.to_pylist())
+            return list(map(entries_of, np.split(symbols, offsets[1:-1])))
+
+        runs = items.select(F.explode(map_texts("text", entries, "array<bigint>")).alias("entry"))
+        # Eight slots make a word of the bitmap, so the table that comes back has a bounded size.
+        words = runs.groupBy(F.expr("int(entry >> 9) AS word")).agg(
+            F.expr("bit_or(1L << int((entry >> 6) % 8 * 8 + entry % 8)) AS bits"),
+            F.expr("bit_or(1L << int(entry % 64)) AS classes"),
+        )
+        word, bits, classes = (column.to_numpy() for column in words.toArrow().columns)
+        bitmap, present = np.zeros(1 << (_SCREEN_BITS - 3), "<i8"), int(np.bitwise_or.reduce(classes))
+        bitmap[word] = bits
+        return cls({own: cls._rule(own, search) for own in range(64) if present >> own & 1}, bitmap.view(np.uint8))
+
+    def passes(self, texts: pa.Array) -> np.ndarray:
+        symbols, offsets, _, _ = words_of(texts.to_pylist())
+        flags = {run: self.bits.take(self._slots(symbols, run)) for run in {run for run, _, _ in self.rules.values()}}
+        passing = np.zeros(len(texts), bool)
+        for size_class, (run, reach, needed) in self.rules.items():
+            known = np.flatnonzero(flags[run] & (1 << size_class % 8))
+            firsts = known[: max(len(known) - needed + 1, 0)]
+            passing[np.searchsorted(offsets, firsts[known[needed - 1 :] - firsts < reach], "right") - 1] = True
+        return passing
+
+
+@dataclass(frozen=True)
+class _Benchmark:
+    """The distinct items, and a row of ``block, index`` for each of their blocks."""
+
+    search: LeakSearch
+    items: DataFrame
+    blocks: int
+    indexes: DataFrame
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, search: LeakSearch) -> _Benchmark:
+        ship_library()
+        items = benchmark.select("item_id", clean_text("text").alias("text")).distinct()
+        blocks = math.ceil((items.agg(F.sum(F.length("text") + _ITEM_CHARS)).first()[0] or 1) / search.block_chars)
+
+        def index(own: pa.Table) -> pa.Table:
+            return pa.table({"block": own["block"][:1], "index": [pickle.dumps(_index_block(own, search))]})
+
+        dealt = items.withColumn("block", F.pmod(F.hash("item_id", "text"), blocks)).repartitionById(blocks, "block")
+        return cls(search, items, blocks, dealt.groupBy("block").applyInArrow(index, "block int, index binary"))
+
+    @property
+    def _leaks_type(self) -> str:
+        fields = "edits: int, item_words: int, start: bigint, end: bigint, trivial: boolean"
+        return f"array<struct<item_id: {self.items.schema['item_id'].dataType.simpleString()}, {fields}>>"
+
+    def leaks_in_place(self) -> Column:
+        """The leaks of ``text``, for a benchmark of one block."""
+        indexes = [own for row in self.indexes.collect() for own in pickle.loads(row["index"])]
+        block = self.items.sparkSession.sparkContext.broadcast(indexes)
+        return map_texts("text", lambda texts: _find(block.value, texts), self._leaks_type, _CHUNK_BYTES)
+
+    def leaks_by_block(self, docs: DataFrame, key: Column) -> DataFrame:
+        """A row for each leak, with its document's ``key``. A task meets one block and a bounded share of the texts."""
+        screen = docs.sparkSession.sparkContext.broadcast(_Screen.of(self.items, self.search))
+        passes = map_texts("text", lambda texts: screen.value.passes(texts), "boolean", _CHUNK_BYTES)
+        suspects = checkpointed(docs.where(passes).select(key.alias("key"), clean_text("text").alias("text")))
+        shares = math.ceil((suspects.agg(F.sum(F.length("text"))).first()[0] or 1) / (8 * _CHUNK_BYTES))
+        schema = StructType.fromDDL(f"{suspects.select('key').schema.toNullable().toDDL()}, leaks {self._leaks_type}")
+        leaks_type = to_arrow_type(schema["leaks"].dataType)
+
+        def search(texts: pa.Table, stored: pa.Table) -> pa.Table:
+            block = [own for index in stored["index"] for own in pickle.loads(index.as_buffer())]
+            parts = [texts["text"][chunk] for chunk in chunks_of(texts["text"], _CHUNK_BYTES)]
+            leaks = [own for part in parts for own in _find(block, part)]
+            return pa.table({"key": texts["key"], "leaks": pa.array(leaks, leaks_type)})
+
+        share = f"int(pmod(xxhash64(monotonically_increasing_id()), {shares})) AS share"
+        texts = suspects.selectExpr("*", share).selectExpr("*", f"explode(sequence(0, {self.blocks - 1})) AS block")
+        indexes = self.indexes.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share")
+        tiles = texts.groupBy("block", "share").cogroup(indexes.groupBy("block", "share"))
+        return tiles.applyInArrow(search, schema).selectExpr("key", "inline(leaks)")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """``doc_id, item_id, edits, item_words, start, end`` for each document and benchmark item that it leaks.
+    """``doc_id, item_id, edits, item_words, start, end, trivial`` for each document and benchmark item that it leaks.
 
     The span, in code points, is that of the item's closest occurrence, and of the first on a tie. Whole texts are
     searched, however long. Null and empty texts neither leak nor are leaked, and an empty table on either side gives
     no rows. Null ids are carried. Repeated documents are each reported, while repeated items count once. Columns
     other than ``doc_id``, ``item_id`` and ``text`` are ignored.
     """
-    found = (docs.select("doc_id", F.inline(leaks)) for leaks in _leaks_by_block(benchmark, search))
-    return reduce(DataFrame.union, found)
-
-
-def without_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows, with all their columns, in whose text ``find_leaks`` finds nothing."""
-    for number, leaks in enumerate(_leaks_by_block(benchmark, search)):
-        docs = (checkpointed(docs) if number else docs).where(F.size(leaks) == 0)
-    return docs
+    items = _Benchmark.of(benchmark, search)
+    if items.blocks == 1:
+        return docs.select("doc_id", F.inline(items.leaks_in_place()))
+    return items.leaks_by_block(docs, F.col("doc_id")).withColumnRenamed("key", "doc_id")
+
+
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch(), also_trivial: bool = False
+) -> DataFrame:
+    """The rows, with all their columns, in which ``find_leaks`` finds nothing but, unless asked, trivial matches."""
+    items, strict = _Benchmark.of(benchmark, search), F.lit(also_trivial)
+    if items.blocks == 1:
+        return docs.where(~F.exists(items.leaks_in_place(), lambda leak: strict | ~leak.trivial))
+    digest = F.unhex(F.sha2(clean_text("text"), 256))
+    leaking = Lookup.of(items.leaks_by_block(docs, digest).where(strict | ~F.col("trivial")).select("key").distinct())
+    keyed = docs.select(digest.alias("key"), F.struct("*").alias("row"))
+    return leaking.attach_to(keyed, ["key"], "left_anti").select("row.*")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from tabfold.llm import decontamination
 from tabfold.llm.arrays import offsets_of
 from tabfold.llm.cgk import PassageIndex, closest_end, randomly_edited
 from tabfold.llm.decontamination import LeakSearch, find_leaks, without_leaks, words_of
@@ -58,7 +61,7 @@ def test_leaks_are_located_whatever_their_case_and_layout(spark):
 
     found = find_leaks(docs, benchmark)
     assert python_passes(found) == 1
-    unnamed, *named = found.orderBy("doc_id").collect()
+    unnamed, *named = found.where("NOT trivial").drop("trivial").orderBy("doc_id").collect()
     assert unnamed[:4] == (None, None, 3, 40) and len(filler) < unnamed.start < unnamed.end == len(leaking[3][1])
     assert named == [
         (1, 1, 0, 10, 3, 3 + len(item)),
@@ -69,17 +72,45 @@ def test_leaks_are_located_whatever_their_case_and_layout(spark):
     assert kept.columns == docs.columns and sorted(row[:2] for row in kept.collect()) == clean
 
 
-def test_short_items_are_matched_exactly_and_skipped_ones_are_counted(spark, caplog):
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_chars=600)])
+def test_short_items_are_found_and_the_shortest_are_marked(spark, search):
     items = [(1, "Grifuta wensal dorpe"), (2, "Salrendorwengri"), (3, "ba ko"), (4, None), (5, "grifuta wensal")]
-    benchmark = small_table(spark, items, "item_id bigint, text string")
-    leaking = [(1, "Mi GRIFUTA,\nwensal dorpe; grifuta wensal dorpe"), (2, "salrendorwengri")]
+    benchmark = small_table(spark, [*items, (6, "What is 17*23?")], "item_id bigint, text string")
+    leaking = [(1, "Mi GRIFUTA,\nwensal dorpe; grifuta wensal dorpe"), (2, "salrendorwengri"), (7, "So what is 17*23?")]
     clean = [(3, "ba ko grifuta"), (4, "wensal dorpe"), (5, "grifuta mi dorpe salrendorwengrifu"), (6, None)]
     docs = documents(spark, leaking + clean)
-    found = sorted(find_leaks(docs.coalesce(1), benchmark).collect())
-    assert found == [(1, 1, 0, 3, 3, 24), (1, 5, 0, 2, 3, 18), (2, 2, 0, 1, 0, 15)]
-    assert "2 benchmark items" in caplog.text
-    assert sorted(row[:2] for row in without_leaks(docs, benchmark).collect()) == clean
-    assert (3, 3, 0, 2, 0, 5) in find_leaks(docs, benchmark, LeakSearch(min_chars=1)).collect()
+    assert sorted(find_leaks(docs.coalesce(1), benchmark, search).collect()) == [
+        (1, 1, 0, 3, 3, 24, False),
+        (1, 5, 0, 2, 3, 18, False),
+        (2, 2, 0, 1, 0, 15, False),
+        (3, 3, 0, 2, 0, 5, True),
+        (7, 6, 0, 4, 3, 16, False),
+    ]
+    assert sorted(row[:2] for row in without_leaks(docs, benchmark, search).collect()) == clean
+    assert without_leaks(docs, benchmark, also_trivial=True).count() == len(clean) - 1
+
+
+def test_a_benchmark_of_many_blocks_scans_the_corpus_once_and_screens_no_leak_out(spark):
+    source, seen = random.Random(4), spark.sparkContext.accumulator(0)
+    items = [words(source, count) for count in (5, 7, 9, 10, 15, 16, 33, 70, 300)]
+    texts = [prose(source) for _ in range(30)]
+    for item in items:
+        copy = [word if place % 5 != 2 or place >= len(item) // 5 * 5 else "x" for place, word in enumerate(item)]
+        texts += [" ".join(copy), f"{prose(source)} {' '.join(item)}"]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(texts))
+    benchmark = small_table(spark, enumerate(map(" ".join, items)), "item_id bigint, text string")
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark, LeakSearch(block_chars=2000)).collect()
+    assert seen.value == len(texts) and {31 + 2 * number for number in range(9)} <= {row.doc_id for row in found}
+    assert all((row.doc_id - 30) // 2 == row.item_id for row in found) and len(found) > 14
+    screen = decontamination._Screen.of(benchmark, LeakSearch())
+    passing = screen.passes(pa.array(texts))
+    assert passing[30:].all() and passing[:30].mean() < 0.3
 
 
 def test_items_in_scripts_without_spaces_are_found_within_longer_runs(spark):
@@ -92,7 +123,7 @@ def test_items_in_scripts_without_spaces_are_found_within_longer_runs(spark):
         expected += [(number, number, 0, 40, 10, 50), (number, number + 10, 0, 15, 60, 75)]
         expected.append((number + 10, number, 1, 40, 10, 49))
     found = find_leaks(documents(spark, texts), small_table(spark, items, "item_id bigint, text string"))
-    assert sorted(found.collect()) == sorted(expected)
+    assert sorted(found.where("NOT trivial").drop("trivial").collect()) == sorted(expected)
 
 
 def test_an_empty_side_leaks_nothing(spark):
