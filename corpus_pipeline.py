@@ -36,7 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``. Null and empty texts stay; repeated rows fare alike."""
+    """Drop the documents that hold an item of ``benchmark``, unless it is a word or two that occur by chance.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return without_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
