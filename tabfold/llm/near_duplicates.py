@@ -20,6 +20,7 @@ from tabfold.llm.shingles import Similarity
 from tabfold.llm.udfs import clean_text
 from tabfold.llm.voronoi import MetricJoin
 from tabfold.operators.skew import Lookup
+from tabfold.sources.storage import checkpointed
 
 TASK_SHINGLES = 1 << 19
 
@@ -33,8 +34,13 @@ def _node() -> Column:
 
 def _edges(docs: DataFrame, sets: DataFrame, join: MetricJoin) -> DataFrame:
     keyed = docs.select("doc_id", text_digest().alias("digest"), clean_text("text").alias("text"))
+    regions = checkpointed(neighbourhoods(sets, join.similarity))
+    candidates = Lookup.of(regions.select("digest").distinct())
+    if candidates.small:
+        # The texts that lie in no neighbourhood then never leave their tasks.
+        keyed = candidates.attach_to(keyed, ["digest"], "left_semi")
     texts = keyed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
-    members = texts.join(neighbourhoods(sets, join.similarity), "digest")
+    members = texts.join(regions, "digest")
     return join.edges(members.select("region", _node().alias("node"), "n_shingles", "text"))
 
 
@@ -69,10 +75,12 @@ def without_near_duplicates(
     def key(digest: Column) -> Column:
         return F.concat(digest, F.concat_ws("", "doc_id").cast("binary")).alias("key")
 
-    rooted = _with_roots(docs, similarity, task_shingles).where("root_digest IS NOT NULL")
-    dropped = rooted.where("NOT (digest = root_digest AND doc_id <=> root_id)").select(key(F.col("digest"))).distinct()
-    rows = docs.select(key(text_digest()), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(dropped, "key", "left_anti").select("row.*")
+    rooted = checkpointed(_with_roots(docs, similarity, task_shingles).select("*", key(F.col("digest"))))
+    copies = rooted.where("root_digest IS NOT NULL AND NOT (digest = root_digest AND doc_id <=> root_id)")
+    rows = docs.select(key(text_digest()), F.struct("*").alias("row"))
+    kept = Lookup.of(copies.select("key").distinct()).attach_to(rows, ["key"], "left_anti", sampled=rooted)
+    has_repeats = rooted.groupBy("key").count().where("count > 1").count()
+    return (kept.dropDuplicates(["key"]) if has_repeats else kept).select("row.*")
 
 
 def jaccard_links(

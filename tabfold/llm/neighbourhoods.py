@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tabfold.llm.arrays import changes, list_array, offsets_of
 from tabfold.llm.shingles import Similarity
 from tabfold.llm.udfs import clean_text, map_texts, utf8
+from tabfold.operators.skew import Lookup
 from tabfold.session import shuffle_partitions
 from tabfold.sources.storage import checkpointed, workspace, write_table
 
@@ -87,7 +88,7 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     prefix = map_texts("text", lambda texts: frequent.value.prefixes(texts, similarity), result_type)
     described = docs.select("doc_id", text_digest().alias("digest"), prefix.alias("prefix"))
     rows = described.select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", "prefix.*")
-    return write_table(rows, f"{workspace(spark, None)}/shingle_prefixes")
+    return write_table(rows.withColumn("n_rare", F.size("rare")), f"{workspace(spark, None)}/shingle_prefixes")
 
 
 def _leads_of_rare_shingles(sets: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def _leads_of_rare_shingles(sets: DataFrame) -> DataFrame:
 
     Postings travel in arrays, one for each batch and bucket of shingles, which is far cheaper than a row for each.
     """
-    postings = sets.agg(F.sum(F.size("rare"))).first()[0] or 0
+    postings = sets.agg(F.sum("n_rare")).first()[0] or 0
     buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), 2 * shuffle_partitions(sets.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +128,19 @@ def _without_loners(members: DataFrame) -> DataFrame:
     return keyed.join(sizes.where("texts = 1"), ["region", "member"], "left_anti").drop("member")
 
 
+def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the texts that have too many shingles of their own to link even with the shortest of their neighbourhood.
+
+    This keeps pages that share nothing but a template from all being compared. It holds where a frequent shingle leads,
+    since all rare ones of those texts lie in their prefixes; elsewhere ``sharable`` is null.
+    """
+    (numerator, denominator), led = similarity.ratio, members.where("sharable IS NOT NULL")
+    shortest = Lookup.of(led.groupBy("region").agg(F.min("n_shingles").alias("shortest")))
+    may_link = f"sharable * {numerator + denominator} >= {numerator} * (n_shingles + shortest)"
+    kept = shortest.attach_to(led, ["region"]).where(may_link).drop("shortest")
+    return members.where("sharable IS NULL").unionByName(kept).drop("sharable")
+
+
 def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``region, digest, n_shingles`` for the distinct texts of each neighbourhood that has more than one.
 
@@ -134,13 +148,17 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     the neighbourhoods that few of its shingles lead to, up to half that slack, and both still meet in one. This removes
     nearly all that share a phrase by chance.
     """
-    leads = _leads_of_rare_shingles(sets).union(sets.select("row", F.explode("regions")))
-    weighed = leads.groupBy("row", "region").count().join(sets.select("row", "digest", "n_shingles"), "row")
+    by_rare = _leads_of_rare_shingles(sets).withColumn("frequent", F.lit(False))
+    leads = by_rare.union(sets.select("row", F.explode("regions"), F.lit(True)))
+    counted = leads.groupBy("row", "region", "frequent").count()
+    weighed = counted.join(sets.select("row", "digest", "n_shingles", "n_rare"), "row")
 
     def needed(size: str) -> str:
         return f"(({size} * {similarity.ratio[0]} + {similarity.ratio[1] - 1}) DIV {similarity.ratio[1]})"
 
     lightest_first = Window.partitionBy("row").orderBy("count", "region")
     essential = F.sum("count").over(lightest_first) > F.expr(f"{needed(needed('n_shingles'))} DIV {2 * _SLACK}")
-    kept = weighed.withColumn("essential", essential).where("essential").select("region", "digest", "n_shingles")
-    return _without_loners(checkpointed(kept.distinct()))
+    sharable = F.expr("IF(frequent, n_shingles - n_rare + sum(IF(frequent, 0, count)) OVER (PARTITION BY row), NULL)")
+    kept = weighed.withColumns({"essential": essential, "sharable": sharable}).where("essential")
+    members = checkpointed(kept.select("region", "digest", "n_shingles", "sharable").distinct())
+    return _without_loners(_within_reach(members, similarity))
