@@ -161,7 +161,8 @@ class ClassModel:
 
         def along(tags: pa.Array) -> pa.Array:
             steps = (_steps(tags[chunk], len(scores)) for chunk in chunks_of(tags, TEXT_CHUNK_BYTES))
-            return pa.array(np.concatenate([np.add.reduceat(scores.take(cells), starts[:-1]) for cells, starts in steps]))
+            sums = [np.add.reduceat(scores.take(cells), offsets[:-1]) for cells, offsets in steps]
+            return pa.array(np.concatenate(sums))
 
         per_token = literal(math.log10(tokens + self.members.sum() + 1))
         return tagged.withColumn("score", F.arrow_udf(along, "double")("tags") + F.col("log_discounted")).selectExpr(

@@ -91,7 +91,8 @@ class Ranking:
 
     def meets(self, asking: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Whether the annuli of some probes intersect the given ranges of angles."""
-        inner, outer = (_angle(edge[asking] / self._unit[asking]) for edge in (self.probes.ceilings, self.scores[:, -1]))
+        edges = self.probes.ceilings, self.scores[:, -1]
+        inner, outer = (_angle(edge[asking] / self._unit[asking]) for edge in edges)
         return (least <= outer) & (most >= inner)
 
     def offer(self, asking: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:

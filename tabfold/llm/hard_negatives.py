@@ -80,7 +80,8 @@ class ScoreIndex:
             tree = Tree.grow(matrix, ids, labels, radius, layout.degree, layout.leaf_rows)
             to_points = angles(on_sphere(matrix, radius), points)
             ranges = {"nearest": [to_points.min(axis=0)], "farthest": [to_points.max(axis=0)]}
-            return pa.table({"cell": rows["cell"][:1], "shard": rows["shard"][:1], "tree": [pickle.dumps(tree)], **ranges})
+            place = {name: rows[name][:1] for name in ("cell", "shard")}
+            return pa.table({**place, "tree": [pickle.dumps(tree)], **ranges})
 
         dealt = vectors.rows.withColumn("cell", F.arrow_udf(closest, "int")("vector"))
         sizes = dict(dealt.groupBy("cell").count().collect())
@@ -151,7 +152,7 @@ class ScoreIndex:
             bars = {"bar_score": "coalesce(score, bar_score)", "bar_id": "coalesce(found_id, bar_id)"}
             narrowed = derive(probes.join(best.where(f"rank = {count}"), _PROBE, "left"), bars).select(probes.columns)
             routed = self._routed(narrowed).where(f"{shards} > {wave.start}")
-            visits = routed.selectExpr("*", f"explode(sequence({wave.start}, least({shards}, {wave.stop}) - 1)) AS shard")
+            visits = derive(routed, {"shard": f"explode(sequence({wave.start}, least({shards}, {wave.stop}) - 1))"})
             found = self._visit(visits.where("cell != home OR shard > 0"), wave, blocks, count, same_label)
             best, wave = best_of(best.drop("rank").union(found)), range(wave.stop, wave.stop * _WAVE_GROWTH)
         return best

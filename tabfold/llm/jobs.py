@@ -24,7 +24,7 @@ from tabfold.llm.vocabularies import tokenizer_file
 from tabfold.llm.word_classes import Clustering
 from tabfold.operators.reshape import derive, measure
 from tabfold.operators.skew import Lookup
-from tabfold.sources.storage import checkpointed, workspace
+from tabfold.sources.storage import checkpointed, stored_value, workspace
 from tabfold.sources.tables import locate
 
 QUALITY_THRESHOLD = 0.5
@@ -45,6 +45,7 @@ def held_out(modulus: int, remainder: int) -> Column:
 
 
 def _decisions(docs: DataFrame, held: Column, score: Column, threshold: float) -> DataFrame:
+    """``doc_id, held_out, score, predicted``; a score equal to the threshold predicts 1."""
     scored = docs.select("doc_id", held.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -105,10 +106,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str, similarity: Si
     return near_duplicate_groups(read_corpus(spark, data_dir), similarity)
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a similarity digest, by which it can be compared without its text."""
+def document_fingerprints(spark: SparkSession, data_dir: str, ranks_dir: str | None = None) -> DataFrame:
+    """Give every document a similarity digest, by which it can be compared without its text.
+
+    Digests of two corpora can be compared only if both name the same ``ranks_dir``; the first stores its ranks there.
+    """
     docs = read_corpus(spark, data_dir)
-    return docs.select("doc_id", Fingerprinter.fit(docs).fingerprint().alias("fingerprint"))
+    ranks = stored_value(spark, f"{workspace(spark, ranks_dir)}/ranks", lambda: Fingerprinter.fit(docs).ranks)
+    return docs.select("doc_id", Fingerprinter(tuple(ranks)).fingerprint().alias("fingerprint"))
 
 
 def pack_texts(docs: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:

@@ -75,7 +75,7 @@ class Codebooks:
         return Codebooks(np.where(counts > 0, sums // np.maximum(counts, 1), self.entries))
 
     def encode(self, vector: Column | str = "vector") -> Column:
-        """``code``, a byte per part, and ``error``, the squared distance lost, of integer vectors of the right width."""
+        """``code``, a byte per part, and ``error``, the squared distance lost, of vectors like those fitted."""
         ship_library()
         count, _, width = self.entries.shape
 

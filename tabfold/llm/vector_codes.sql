@@ -11,12 +11,13 @@ WITH RECURSIVE usable AS (
     UNION ALL
     SELECT rounds + 1, part, number,
            CASE WHEN members IS NULL THEN entry
-                ELSE [floor(list_sum([member[i + 1] FOR member IN members]) / len(members)) FOR i IN range(len(entry))] END
+                ELSE [floor(list_sum([x[i + 1] FOR x IN members]) / len(members)) FOR i IN range(len(entry))] END
     FROM (
         SELECT rounds, part, number, any_value(entry) AS entry, list(own) FILTER (WHERE place = 1) AS members
         FROM (
             SELECT *, row_number() OVER (
-                PARTITION BY vec_id, part ORDER BY list_dot_product(entry, entry) - 2 * list_dot_product(own, entry), number
+                PARTITION BY vec_id, part
+                ORDER BY list_dot_product(entry, entry) - 2 * list_dot_product(own, entry), number
             ) AS place
             FROM codebooks JOIN parts USING (part)
             WHERE rounds < 4
@@ -25,7 +26,8 @@ WITH RECURSIVE usable AS (
     )
 ), assigned AS (
     SELECT vec_id, label, part, number,
-           (list_dot_product(own, own) + list_dot_product(entry, entry) - 2 * list_dot_product(own, entry))::BIGINT AS distance
+           (list_dot_product(own, own) + list_dot_product(entry, entry) - 2 * list_dot_product(own, entry))::BIGINT
+               AS distance
     FROM parts JOIN codebooks USING (part)
     WHERE rounds = 4
     QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, number) = 1

@@ -26,7 +26,7 @@ def on_grid(embeddings: DataFrame, scale: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Stored rows of ``vec_id, label, vector``: ``count`` vectors of ``width`` integers, none longer than ``radius``."""
+    """Stored ``vec_id, label, vector``: ``count`` vectors of ``width`` integers, of norms up to ``radius``."""
 
     rows: DataFrame
     count: int

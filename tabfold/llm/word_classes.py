@@ -61,7 +61,8 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, text_offsets = joined_bytes([text.lower() for text in utf8(texts)], b" ")
     starts, ends = true_runs((data != SPACE) & ((data < ord("\t")) | (data > ord("\r"))))
     offsets = np.searchsorted(starts, text_offsets)
-    return np.insert(span_hashes(data, starts, ends).view(np.int64), offsets[1:], END), offsets + np.arange(len(offsets))
+    words = span_hashes(data, starts, ends).view(np.int64)
+    return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
 def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -178,6 +179,7 @@ def classify_words(docs: DataFrame, clustering: Clustering = Clustering()) -> Da
 
     gains = gains_per_neighbour(class_bigrams(bigrams, classes, clustering.states))
     rare = _join_best_classes(frequent.neighbours_of_others(docs, classes, clustering.states), gains)
-    entries = zip([END, None, *frequent.words.tolist()], bigrams.sum(axis=0).astype(np.int64).tolist(), classes.tolist())
+    occurrences = bigrams.sum(axis=0).astype(np.int64)
+    entries = zip([END, None, *frequent.words.tolist()], occurrences.tolist(), classes.tolist())
     seen = [entry for entry in entries if entry[0] is not None and entry[1]]
     return checkpointed(rare.union(small_table(docs.sparkSession, seen, _VOCABULARY)))

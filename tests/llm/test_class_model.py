@@ -125,9 +125,8 @@ def test_the_model_is_a_distribution_and_prefers_the_order_that_it_learned(spark
 def test_empty_tables_and_training_without_words(spark):
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
     docs = documents(spark, [(0, None), (1, "two words")])
-    assert_same_rows(
-        score_documents(docs, F.lit(True)).collect(), [(0, True, 1, 0, 0, 0.0, 0.0, 1.0), (1, True, 3, 0, 0, 0.0, 0.0, 1.0)]
-    )
+    unknown = [(0, True, 1, 0, 0, 0.0, 0.0, 1.0), (1, True, 3, 0, 0, 0.0, 0.0, 1.0)]
+    assert_same_rows(score_documents(docs, F.lit(True)).collect(), unknown)
     _, unseen = sorted(score_documents(docs, F.col("doc_id") == 1).collect())
     assert unseen[2:5] == (3, 1, 1) and unseen.score == pytest.approx(math.log10(DISCOUNT**2 * (1 - DISCOUNT)))
 

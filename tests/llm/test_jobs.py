@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabfold import cli
@@ -87,6 +88,20 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, corpus
     assert python_passes(corpus_pipeline.redact_secrets(spark, before, corpus_dir)) == 1
 
 
+def test_the_last_two_stages_take_null_empty_and_repeated_texts(spark, corpus_dir):
+    # The credential is made up.
+    docs = documents(spark, [(1, None), (2, ""), *[(3, "token=made-up-one")] * 2])
+    cleaned = corpus_pipeline.redact_secrets(spark, docs, corpus_dir)
+    assert sorted(row[:2] for row in cleaned.collect()) == [(1, None), (2, ""), *[(3, "[SECRET]")] * 2]
+    packed = corpus_pipeline.pack_sequences(spark, docs, corpus_dir)
+    assert sorted(row.doc_id for row in packed.collect()) == [1, 2, 3, 3]
+
+
+def test_a_score_at_the_threshold_predicts_one(spark):
+    [row] = jobs._decisions(documents(spark, [(1, "")]), F.lit(False), F.lit(0.3), 0.3).collect()
+    assert row.predicted == 1
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), corpus_dir).collect() == []
