@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from tabfold.sources.storage import checkpointed
 # Taken off every word's count; within each class it makes up the probability of a word that training never saw.
 DISCOUNT = 0.75
 
-# The words that every task gets, at 17 bytes each. The choice affects the work, never the result.
+# The most words that every task gets, at 17 bytes each. The choice affects the work, never the result.
 _BROADCAST_WORDS = 1 << 19
 
 # What a text's known tokens add up to, each by its count in training.
@@ -39,9 +40,18 @@ def _byte_strings(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def _commonest(vocabulary: DataFrame) -> pa.Table:
+    """As many of the highest tiers of counts as may be broadcast. Unlike a sort, this sends no other word anywhere."""
+    tier = F.expr("int(4 * log2(occurrences))")
+    tiers = sorted(vocabulary.groupBy(tier).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in tiers)
+    fitting = [number for (number, _), total in zip(tiers, totals) if total <= _BROADCAST_WORDS]
+    return vocabulary.where(tier >= min(fitting, default=math.inf)).toArrow()
+
+
 def _tag_common_words(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``carried, tags`` and the sums by the commonest words alone, and as ``rare`` each other word with its places."""
-    top = vocabulary.orderBy(F.desc("occurrences"), "word").limit(_BROADCAST_WORDS).toArrow()
+    top = _commonest(vocabulary)
     # A last entry stands for all other words.
     classes = np.append(top["word_class"].to_numpy(), NO_CLASS).astype(np.uint8)
     common = (pd.Index(top["word"].to_numpy()), np.append(top["occurrences"].to_numpy(), 0), classes)
