@@ -26,7 +26,7 @@ from tabfold.operators.reshape import derive, measure
 from tabfold.session import small_table
 from tabfold.sources.storage import checkpointed
 
-# The root's split points are chosen among this many rows. The choice affects the work, never the result.
+# The root's split points are chosen among about this many rows. The choice affects the work, never the result.
 _CANDIDATE_POINTS = 4096
 _MOST_CELLS = 256
 # Each wave of a search covers this many times the shards of those before it.
@@ -68,7 +68,8 @@ class ScoreIndex:
         """Index all of some rows, at least one, that have unique integer ids and integer labels."""
         ship_library()
         width, radius = vectors.width, vectors.radius
-        drawn = vectors.rows.orderBy(F.xxhash64("vec_id")).limit(_CANDIDATE_POINTS).toArrow()
+        is_drawn = F.pmod(F.xxhash64("vec_id"), vectors.count) < _CANDIDATE_POINTS
+        drawn = vectors.rows.where(is_drawn).toArrow().sort_by("vec_id")
         degree = min(max(layout.degree, vectors.count // layout.shard_rows), _MOST_CELLS)
         points = split_points(on_sphere(as_matrix(drawn["vector"], width), radius), degree)
 
