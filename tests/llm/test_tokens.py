@@ -80,6 +80,30 @@ def test_the_length_that_is_cheapest_per_token_is_opened():
     assert best_fit([4] * 4, {4: 4, 8: 7, 16: 12})[2] == [16]
 
 
+def plain_best_fit(sizes, costs):
+    rooms, contents, sequences = [], [], []
+    for piece, size in enumerate(sizes):
+        if max(rooms, default=0) < size:
+            later, choices = sizes[piece + 1 :], []
+            for length in (length for length in costs if length >= size):
+                fitting = sum(other for other in later if other <= length - size)
+                hoped = min(length - size, fitting, max(sum(later) - sum(rooms), 0))
+                choices.append((costs[length] / (size + hoped), length))
+            rooms.append(min(choices)[1])
+            contents.append(0)
+        sequences.append(min((room, number) for number, room in enumerate(rooms) if room >= size)[1])
+        rooms[sequences[-1]] -= size
+        contents[sequences[-1]] += size
+    return sequences, [min((length for length in costs if length >= used), key=costs.get) for used in contents]
+
+
+def test_packing_equals_trying_every_sequence_and_length():
+    source = random.Random(1)
+    for _ in range(200):
+        sizes = sorted((int(8192 ** source.random()) for _ in range(source.randrange(40))), reverse=True)
+        assert best_fit(sizes, SEQUENCE_COSTS)[::2] == plain_best_fit(sizes, SEQUENCE_COSTS)
+
+
 def test_every_token_is_placed_once_with_little_padding(spark):
     source = random.Random(2)
     rows = [(i, int(source.lognormvariate(6, 1)) + 1) for i in range(2000)]
