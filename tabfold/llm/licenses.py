@@ -8,6 +8,7 @@ of one licence are not counted again for a shorter one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN_SENTENCE = "?"
 
-# A sentence is legal if it holds one of these. Every known sentence must.
+# A sentence is legal if it holds one of these, whatever parts their words. Every known sentence must.
 LEGAL_CUES = (
     "licen",
     "copyright",
@@ -31,7 +32,6 @@ LEGAL_CUES = (
     "commons",
     "cc0",
     "cc by",
-    "cc-by",
 )
 
 _DENIALS = ("not", "n t", "never", "no longer", "not yet", "formerly", "previously")
@@ -105,7 +105,7 @@ SPDX_SENTENCES = {
 SENTENCES = {
     **{f"notice:{name}": pattern for name, pattern in _NOTICES.items()},
     **{f"notice:{name}": f"{_NOTICES[name]}|{title}" for name, title in _TITLES.items()},
-    "or_later": r"any later version|[0-9] or later",
+    "or_later": r"any later version|(?<=[0-9] )or later",
     "copyright": r"copyright (?:c )?[0-9]{4}",
     "rights_reserved": r"all rights reserved",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -135,15 +135,19 @@ RULES = (
 
 # A stop before white space ends a sentence unless it closes an abbreviation, and so does a blank line.
 _SENTENCE_END = r"[.!?\n](?:(?<=[.!?])(?<!\b(?:v|ver|inc|ltd|no)\.)\s|(?<=\n)[ \t\r#*/;-]*\n)"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
 def _is_legal(lowered: Column, cues: Sequence[str]) -> Column:
-    return reduce(or_, (lowered.contains(cue) for cue in cues))
+    def holds(words: list[str]) -> Column:
+        return lowered.rlike(_BETWEEN_WORDS.join(map(re.escape, words))) if words[1:] else lowered.contains(words[0])
+
+    return reduce(or_, (holds(cue.split()) for cue in cues))
 
 
 def _normalised(lowered: Column) -> Column:
     spelled_out = F.regexp_replace(lowered, r"""\blicen[cs]e["']? *[:=]""", " licensed under ")
-    words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(spelled_out, _BETWEEN_WORDS, " "))
     return F.replace(words, F.lit("licence"), F.lit("license"))
 
 

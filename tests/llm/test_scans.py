@@ -126,6 +126,7 @@ LICENSES = {
         ["GPL-2.0-or-later"],
         "copyleft",
     ),
+    "Licensed under GPLv2 or later.": (["GPL-2.0-or-later"], "copyleft"),
     "// SPDX-License-Identifier: LGPL-2.1-only": (["LGPL-2.1-only"], "copyleft"),
     "This is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "RELEASED UNDER THE MIT LICENCE. Licensed under CC BY-NC-SA 4.0.": (["MIT", "CC-BY-NC-SA-4.0"], "restricted"),
