@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tabfold.llm.arrays import changes, list_array, offsets_of
 from tabfold.llm.shingles import Similarity
 from tabfold.llm.udfs import clean_text, map_texts, utf8
+from tabfold.operators.reshape import derive, measure
 from tabfold.operators.skew import Lookup
 from tabfold.session import shuffle_partitions
 from tabfold.sources.storage import checkpointed, workspace, write_table
@@ -32,6 +33,7 @@ _SLACK = 12
 _SAMPLE_SHARE = 0.01
 _MOST_FREQUENT = 1 << 21
 _POSTINGS_PER_BUCKET = 1 << 19
+_GUESTS_TOGETHER = 256
 
 
 def text_digest() -> Column:
@@ -59,7 +61,8 @@ class _FrequentShingles:
         shingles = map_texts("text", lambda texts: _lists(similarity.sets(utf8(texts))), "array<bigint>")
         sampled = docs.select("text").sample(_SAMPLE_SHARE, seed=0).withColumn("holder", F.xxhash64("text"))
         held = sampled.select("holder", F.explode(shingles).alias("shingle")).groupBy("shingle")
-        repeated = checkpointed(held.agg(F.count("*").alias("seen"), F.min("holder").alias("region")).where("seen > 1"))
+        holders = measure(held, {"seen": "count(1)", "region": "min(holder)", "last_holder": "max(holder)"})
+        repeated = checkpointed(holders.where("region != last_holder").drop("last_holder"))
         tiers = sorted(repeated.groupBy("seen").count().collect(), reverse=True)
         fitting = [tier.seen for tier, total in zip(tiers, accumulate(n for _, n in tiers)) if total <= _MOST_FREQUENT]
         table = repeated.where(F.col("seen") >= min(fitting, default=math.inf)).toArrow()
@@ -91,6 +94,13 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return write_table(rows.withColumn("n_rare", F.size("rare")), f"{workspace(spark, None)}/shingle_prefixes")
 
 
+def _without_exact_copies(sets: DataFrame) -> DataFrame:
+    """One row of each text, so that no shingle counts as shared merely because its text is repeated."""
+    copies = measure(sets.groupBy("digest"), {"copies": "count(1)", "first_row": "min(row)"})
+    repeated = Lookup.of(copies.where("copies > 1").drop("copies"))
+    return repeated.attach_to(sets, ["digest"]).where("first_row IS NULL OR first_row = row").drop("first_row")
+
+
 def _leads_of_rare_shingles(sets: DataFrame) -> DataFrame:
     """``row, region`` for each rare shingle of a prefix that another prefix holds too.
 
@@ -128,17 +138,35 @@ def _without_loners(members: DataFrame) -> DataFrame:
     return keyed.join(sizes.where("texts = 1"), ["region", "member"], "left_anti").drop("member")
 
 
+def _with_guests_apart(members: DataFrame) -> DataFrame:
+    """Deal the guests of a crowded neighbourhood into parts, each of which gets all its hosts.
+
+    A part takes at least about as many guests as there are hosts, so the rows no more than double.
+    """
+    parts = f"ceil(count_if(NOT host) / greatest(count_if(host), {_GUESTS_TOGETHER}))"
+    crowded = Lookup.of(measure(members.groupBy("region"), {"parts": parts}).where("parts > 1"))
+    sized = crowded.attach_to(members, ["region"]).fillna(1, "parts")
+    dealt = sized.selectExpr("*", "explode(IF(host, sequence(0L, parts - 1), array(pmod(hash(digest), parts)))) part")
+    return derive(dealt, {"region": "xxhash64(region, part)"})
+
+
 def _within_reach(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop the texts that have too many shingles of their own to link even with the shortest of their neighbourhood.
+    """Keep pages that share nothing but a template from all being compared.
 
-    This keeps pages that share nothing but a template from all being compared. It holds where a frequent shingle leads,
-    since all rare ones of those texts lie in their prefixes; elsewhere ``sharable`` is null.
+    ``sharable`` counts a text's shingles that others may hold. It is known where a frequent shingle leads, since all
+    rare ones of those texts lie in their prefixes, and null elsewhere. A host has enough of them to link with a text of
+    its own size, as the shorter of any two linked texts must. All others are guests: they never link with each other,
+    and leave if they cannot link even with the shortest host.
     """
-    (numerator, denominator), led = similarity.ratio, members.where("sharable IS NOT NULL")
-    shortest = Lookup.of(led.groupBy("region").agg(F.min("n_shingles").alias("shortest")))
-    may_link = f"sharable * {numerator + denominator} >= {numerator} * (n_shingles + shortest)"
-    kept = shortest.attach_to(led, ["region"]).where(may_link).drop("shortest")
-    return members.where("sharable IS NULL").unionByName(kept).drop("sharable")
+    numerator, denominator = similarity.ratio
+
+    def may_link(other_size: str) -> str:
+        return f"sharable * {numerator + denominator} >= {numerator} * (n_shingles + {other_size})"
+
+    led = derive(members.where("sharable IS NOT NULL"), {"host": may_link("n_shingles")})
+    shortest = Lookup.of(measure(led.where("host").groupBy("region"), {"shortest": "min(n_shingles)"}))
+    kept = _with_guests_apart(shortest.attach_to(led, ["region"]).where(may_link("shortest")))
+    return members.where("sharable IS NULL").union(kept.select(members.columns)).drop("sharable")
 
 
 def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,6 +176,7 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     the neighbourhoods that few of its shingles lead to, up to half that slack, and both still meet in one. This removes
     nearly all that share a phrase by chance.
     """
+    sets = _without_exact_copies(sets)
     by_rare = _leads_of_rare_shingles(sets).withColumn("frequent", F.lit(False))
     leads = by_rare.union(sets.select("row", F.explode("regions"), F.lit(True)))
     counted = leads.groupBy("row", "region", "frequent").count()
@@ -160,5 +189,5 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     essential = F.sum("count").over(lightest_first) > F.expr(f"{needed(needed('n_shingles'))} DIV {2 * _SLACK}")
     sharable = F.expr("IF(frequent, n_shingles - n_rare + sum(IF(frequent, 0, count)) OVER (PARTITION BY row), NULL)")
     kept = weighed.withColumns({"essential": essential, "sharable": sharable}).where("essential")
-    members = checkpointed(kept.select("region", "digest", "n_shingles", "sharable").distinct())
+    members = checkpointed(kept.select("region", "digest", "n_shingles", "sharable"))
     return _without_loners(_within_reach(members, similarity))
