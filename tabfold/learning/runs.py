@@ -22,9 +22,15 @@ from tabfold.sources.storage import write_csv, write_report
 logger = logging.getLogger(__name__)
 
 
+def _fold_importances(result: CrossValidation) -> list[list[float]]:
+    if isinstance(result.models, TreeSums):
+        return result.models.split_shares(len(result.examples.names))
+    return result.models.importances() if isinstance(result.models, SparkModels) else []
+
+
 def importance_table(result: CrossValidation) -> DataFrame | None:
     """``position, feature, mean_importance, fold_importances``, strongest first; None unless the models are trees."""
-    per_fold = result.models.importances() if isinstance(result.models, SparkModels) else []
+    per_fold = _fold_importances(result)
     if not per_fold:
         return None
     features = [(name, sum(own) / len(own), own) for name, own in zip(result.examples.names, zip(*per_fold))]

@@ -58,22 +58,42 @@ def sum_of_trees(trees: Sequence[Tree], features: np.ndarray) -> np.ndarray:
     return totals
 
 
+def _split_places(tree: Tree) -> Iterator[int]:
+    if isinstance(tree, list):
+        yield tree[0]
+        for branch in tree[2:]:
+            yield from _split_places(branch)
+
+
 @dataclass(frozen=True)
 class TreeSums:
-    """For each fold, trees that add up to its prediction, and its held-out error after every round that was run."""
+    """For each fold, trees that add up to its prediction, and its held-out error after every round that was run.
+
+    With ``log_odds`` they add up to the log-odds of label 1, and the prediction is its probability.
+    """
 
     trees: list[list[Tree]]
     curves: Sequence[Sequence[float]] = ()
+    log_odds: bool = False
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fold_predictions``."""
-        folds = self.trees
-        predictions = map_rows("features", lambda x: np.column_stack([sum_of_trees(own, x) for own in folds]))
-        return rows.withColumn("fold_predictions", predictions)
+        folds, log_odds = self.trees, self.log_odds
+
+        def predict(features: np.ndarray) -> np.ndarray:
+            sums = np.column_stack([sum_of_trees(own, features) for own in folds])
+            return np.exp(-np.logaddexp(0, -sums)) if log_odds else sums
+
+        return rows.withColumn("fold_predictions", map_rows("features", predict))
+
+    def split_shares(self, width: int) -> list[list[float]]:
+        """The share of each fold's splits that each of ``width`` features makes; all zero without a split."""
+        places = ([place for tree in own for place in _split_places(tree)] for own in self.trees)
+        return [(np.bincount(np.array(own, int), minlength=width) / max(len(own), 1)).tolist() for own in places]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees as JSON."""
-        write_json(spark, f"{folder}/models.json", {"trees": self.trees})
+        write_json(spark, f"{folder}/models.json", {"trees": self.trees, "log_odds": self.log_odds})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeSums:

@@ -11,13 +11,14 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from tabfold.learning import epochs
 from tabfold.learning.boosting import ContinuedBoosting
-from tabfold.learning.cross_validation import cross_validate, fold_rmses
+from tabfold.learning.cross_validation import cross_validate, fold_rmses, mean_fold_auc
 from tabfold.learning.epochs import Training, train_networks
 from tabfold.learning.examples import Folds, make_examples
 from tabfold.learning.layers import Network
+from tabfold.learning.runs import importance_table
 from tabfold.learning.scorer import Scorer
 from tabfold.learning.trees import sum_of_trees, tree_expression, tree_of
-from tabfold.plans.training.continued import continued_boosting_run, resumed_autoencoder_training
+from tabfold.plans.training.continued import continued_boosting_run, continued_outlier_run, resumed_autoencoder_training
 from tabfold.sources.runs import RunStore
 from tests.brute_force import read, read_csv_folder, rmse
 
@@ -51,7 +52,8 @@ def test_boosting_fits_no_round_twice_and_ends_alike_wherever_it_pauses(examples
     replace(stored, patience=1).fit(examples)
     assert stored.fit(examples) == unpaused.models
     assert len(fitted) == sum(map(len, unpaused.models.curves))
-    for trees, curve, score in zip(*vars(unpaused.models).values(), fold_rmses(unpaused.predictions).values()):
+    scores = fold_rmses(unpaused.predictions).values()
+    for trees, curve, score in zip(unpaused.models.trees, unpaused.models.curves, scores):
         assert len(trees) == np.argmin(curve) + 1 == len(curve) - 2
         assert score == pytest.approx(min(curve)) and score < 1.6
 
@@ -59,6 +61,50 @@ def test_boosting_fits_no_round_twice_and_ends_alike_wherever_it_pauses(examples
     assert len(list(tmp_path.glob("fit_*"))) == 2
 
 
+def test_a_continued_classifier_takes_newton_steps_on_the_weighted_log_loss(spark, examples, tmp_path):
+    classes = examples.relabelled("double(label > 11)").class_weighted()
+    shape = {"max_depth": 2, "min_leaf_rows": 10, "row_share": 1.0, "column_share": 1.0}
+    learner = ContinuedBoosting(str(tmp_path), classify=True, max_rounds=3, learning_rate=0.5, **shape)
+    learner.advance(classes, 1)
+    result = cross_validate(classes, learner)
+    rows = classes.labelled.toPandas()
+    rows["features"] = [np.array(features, float) for features in rows.features]
+    for fold, (trees, curve) in enumerate(zip(result.models.trees, result.models.curves)):
+        fitting, held_out = rows[rows.fold != fold], rows[rows.fold == fold]
+        earlier, last = (sum_of_trees(own, np.stack(fitting.features)) for own in (trees[:-1], trees[-1:]))
+        chance = 1 / (1 + np.exp(-earlier))
+        residual = fitting.label - chance
+        curvature = np.maximum(chance * (1 - chance), residual.abs() / 4)
+        steps = (fitting.weight * residual).groupby(last).sum() / (fitting.weight * curvature).groupby(last).sum()
+        assert len(trees) > 1 and list(steps.index) == pytest.approx(list(steps / 2))
+        chance = 1 / (1 + np.exp(-sum_of_trees(trees, np.stack(held_out.features))))
+        losses = -np.log(np.where(held_out.label == 1, chance, 1 - chance))
+        assert min(curve) == pytest.approx(np.average(losses, weights=held_out.weight))
+    assert mean_fold_auc(result) > 0.85
+
+    shares = {row.feature: row.mean_importance for row in importance_table(result).collect()}
+    assert shares["a"] > shares["c"] and sum(shares.values()) == pytest.approx(1)
+    saved = Scorer.load(spark, Scorer.of(result).save(spark, str(tmp_path / "models")))
+    assert saved.models == replace(result.models, curves=())
+
+
+def test_a_continued_classifier_of_one_class_is_sure_of_it(examples):
+    result = cross_validate(examples.relabelled("label * 0"), ContinuedBoosting(classify=True, max_rounds=1))
+    assert result.predictions.toPandas().prediction.between(0, 1e-5).all()
+
+
+def test_a_more_patient_outlier_run_fits_only_the_further_rounds(spark, odd_dir, tmp_path, monkeypatch):
+    fitted, next_tree = [], ContinuedBoosting._next_tree
+    monkeypatch.setattr(ContinuedBoosting, "_next_tree", lambda *given: fitted.append(given) or next_tree(*given))
+    for patience in (1, 2):
+        learner = ContinuedBoosting(patience=patience, max_rounds=patience + 1, min_leaf_rows=3)
+        cards = continued_outlier_run(spark, odd_dir, str(tmp_path), folds=2, learner=learner).toPandas()
+    rounds = cards.groupby("fold")[["best_round", "rounds_run"]].first()
+    assert len(fitted) == rounds.rounds_run.sum() == 6 and (rounds.best_round <= rounds.rounds_run).all()
+    assert cards.card_id.is_unique and cards.outlier_proba.between(0, 1).all()
+    assert len(cards) == len(read(odd_dir, "card_train")) + len(read(odd_dir, "card_test"))
+
+
 def test_the_continued_run_is_saved_and_logged_once(spark, odd_dir, tmp_path):
     settings = {"folds": 2, "pause_after": 2, "patience": 2, "learner": ContinuedBoosting(min_leaf_rows=5, max_depth=1)}
     continued_boosting_run(spark, odd_dir, str(tmp_path), **settings)
