@@ -82,12 +82,14 @@ def test_no_part_of_a_private_key_is_left(spark):
 
 
 def test_base_spans_equal_a_plain_scan_of_every_text(spark):
-    source, patterns = random.Random(0), {
+    source = random.Random(0)
+    patterns = {
         "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         "access": (r"AKIA[A-Z0-9]+", 0, 16),
         "hex": (r"[0-9a-f]+", 0, 32),
     }
-    parts = ["Token", "passwd", "API_KEY", "secret=", ": ", "=", '"', " ", "é😀", "AKIA", "Z9" * 3, "0a" * 8, "1" * 16]
+    parts = ["Token", "passwd", "API_KEY", "secret=", ": ", "=", '"', " ", "é😀"]
+    parts += ["AKIA", "Z9" * 3, "0a" * 8, "1" * 16]
     texts = ["".join(source.choices(parts, k=source.randrange(25))) for _ in range(900)]
 
     def plain(text):
