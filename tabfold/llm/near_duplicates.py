@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabfold.llm.components import connected_components
+from tabfold.llm.key_filter import may_occur_in
 from tabfold.llm.neighbourhoods import describe_sets, neighbourhoods, text_digest
 from tabfold.llm.shingles import Similarity
 from tabfold.llm.udfs import clean_text
 from tabfold.llm.voronoi import MetricJoin
-from tabfold.operators.skew import Lookup
+from tabfold.operators.skew import Lookup, hot_keys, salted_join
 from tabfold.sources.storage import checkpointed
 
 TASK_SHINGLES = 1 << 19
@@ -35,11 +36,8 @@ def _node() -> Column:
 def _edges(docs: DataFrame, sets: DataFrame, join: MetricJoin) -> DataFrame:
     keyed = docs.select("doc_id", text_digest().alias("digest"), clean_text("text").alias("text"))
     regions = checkpointed(neighbourhoods(sets, join.similarity))
-    candidates = Lookup.of(regions.select("digest").distinct())
-    if candidates.small:
-        # The texts that lie in no neighbourhood then never leave their tasks.
-        keyed = candidates.attach_to(keyed, ["digest"], "left_semi")
-    texts = keyed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
+    candidates = keyed.where(may_occur_in(regions, "digest"))
+    texts = candidates.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("text").alias("text"))
     members = texts.join(regions, "digest")
     return join.edges(members.select("region", _node().alias("node"), "n_shingles", "text"))
 
@@ -78,7 +76,10 @@ def without_near_duplicates(
     rooted = checkpointed(_with_roots(docs, similarity, task_shingles).select("*", key(F.col("digest"))))
     copies = rooted.where("root_digest IS NOT NULL AND NOT (digest = root_digest AND doc_id <=> root_id)")
     rows = docs.select(key(text_digest()), F.struct("*").alias("row"))
-    kept = Lookup.of(copies.select("key").distinct()).attach_to(rows, ["key"], "left_anti", sampled=rooted)
+    unwanted = checkpointed(copies.select("key").distinct())
+    suspect = may_occur_in(unwanted, "key")
+    cleared = salted_join(rows.where(suspect), unwanted.hint("merge"), ["key"], "left_anti", hot_keys(rooted, ["key"]))
+    kept = rows.where(~suspect).unionByName(cleared)
     has_repeats = rooted.groupBy("key").count().where("count > 1").count()
     return (kept.dropDuplicates(["key"]) if has_repeats else kept).select("row.*")
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfold.llm.arrays import changes, list_array, offsets_of
+from tabfold.llm.key_filter import may_occur_in
 from tabfold.llm.shingles import Similarity
 from tabfold.llm.udfs import clean_text, map_texts, utf8
 from tabfold.operators.reshape import derive, measure
@@ -94,20 +95,28 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return write_table(rows.withColumn("n_rare", F.size("rare")), f"{workspace(spark, None)}/shingle_prefixes")
 
 
-def _without_exact_copies(sets: DataFrame) -> DataFrame:
-    """One row of each text, so that no shingle counts as shared merely because its text is repeated."""
+def _without_exact_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``row, digest, n_shingles, n_rare`` and ``row, rare`` for one row of each text.
+
+    No shingle then counts as shared merely because its text is repeated. Only the prefixes of repeated texts move.
+    """
     copies = measure(sets.groupBy("digest"), {"copies": "count(1)", "first_row": "min(row)"})
     repeated = Lookup.of(copies.where("copies > 1").drop("copies"))
-    return repeated.attach_to(sets, ["digest"]).where("first_row IS NULL OR first_row = row").drop("first_row")
 
+    def first_copies(rows: DataFrame) -> DataFrame:
+        return repeated.attach_to(rows, ["digest"], sampled=sets).where("first_row IS NULL OR first_row = row")
+
+    suspect = may_occur_in(repeated.table, "digest")
+    prefixes = sets.where(~suspect).select("row", "rare").union(first_copies(sets.where(suspect)).select("row", "rare"))
+    return first_copies(sets).select("row", "digest", "n_shingles", "n_rare"), prefixes
 
-def _leads_of_rare_shingles(sets: DataFrame) -> DataFrame:
+
+def _leads_of_rare_shingles(prefixes: DataFrame, postings: int) -> DataFrame:
     """``row, region`` for each rare shingle of a prefix that another prefix holds too.
 
     Postings travel in arrays, one for each batch and bucket of shingles, which is far cheaper than a row for each.
     """
-    postings = sets.agg(F.sum("n_rare")).first()[0] or 0
-    buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), 2 * shuffle_partitions(sets.sparkSession))
+    buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), 2 * shuffle_partitions(prefixes.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +136,7 @@ def _leads_of_rare_shingles(sets: DataFrame) -> DataFrame:
         shared = np.bincount(codes)[codes] > 1
         return pa.table({"row": rows[shared], "region": first_holder[codes[shared]]})
 
-    dealt = sets.select("row", "rare").mapInArrow(deal, "bucket bigint, shingles array<bigint>, rows array<bigint>")
+    dealt = prefixes.mapInArrow(deal, "bucket bigint, shingles array<bigint>, rows array<bigint>")
     return dealt.groupBy("bucket").applyInArrow(lead, "row bigint, region bigint")
 
 
@@ -176,11 +185,12 @@ def neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     the neighbourhoods that few of its shingles lead to, up to half that slack, and both still meet in one. This removes
     nearly all that share a phrase by chance.
     """
-    sets = _without_exact_copies(sets)
-    by_rare = _leads_of_rare_shingles(sets).withColumn("frequent", F.lit(False))
+    texts, prefixes = _without_exact_copies(sets)
+    postings = sets.agg(F.sum("n_rare")).first()[0] or 0
+    by_rare = _leads_of_rare_shingles(prefixes, postings).withColumn("frequent", F.lit(False))
     leads = by_rare.union(sets.select("row", F.explode("regions"), F.lit(True)))
     counted = leads.groupBy("row", "region", "frequent").count()
-    weighed = counted.join(sets.select("row", "digest", "n_shingles", "n_rare"), "row")
+    weighed = counted.join(texts, "row")
 
     def needed(size: str) -> str:
         return f"(({size} * {similarity.ratio[0]} + {similarity.ratio[1] - 1}) DIV {similarity.ratio[1]})"
