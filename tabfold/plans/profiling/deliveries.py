@@ -30,6 +30,15 @@ DELIVERIES = (
 )
 
 
+def delivery_readers(spark: SparkSession, data_dir: str) -> list[Callable[[], DataFrame]]:
+    """For each delivery, in order, a function that reads its raw purchases."""
+
+    def read(table: str, condition: str) -> DataFrame:
+        return read_table(spark, data_dir, table).where(condition)
+
+    return [partial(read, *own) for own in DELIVERIES]
+
+
 @dataclass(frozen=True)
 class RunningProfile:
     """A folder with a small summary of every column for each numbered delivery."""
@@ -78,9 +87,5 @@ def incremental_column_profile(spark: SparkSession, data_dir: str, output_dir: s
     """
     folder = job_folder(spark, data_dir, output_dir, [HIST.table, NEW.table])
     profile = RunningProfile(spark, f"{folder}/purchase_profile")
-
-    def read(table: str, condition: str) -> DataFrame:
-        return read_table(spark, data_dir, table).where(condition)
-
-    concurrently(spark, [partial(profile.add, number, partial(read, *own)) for number, own in enumerate(DELIVERIES)])
+    concurrently(spark, [partial(profile.add, *own) for own in enumerate(delivery_readers(spark, data_dir))])
     return profile.report()
