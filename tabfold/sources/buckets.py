@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabfold.functions.literals import quoted
+from tabfold.operators.reshape import measure, union_all
 from tabfold.session import shuffle_partitions
 from tabfold.sources.storage import PARQUET_OPTIONS, complete_copy, read_json, stored_value, write_json, write_once
 
@@ -72,3 +73,48 @@ class BucketedTables:
 
         write_once(self.spark, f"{self.folder}/{name}", write)
         return self.read(name)
+
+
+@dataclass(frozen=True)
+class BucketedTotals:
+    """Totals over numbered deliveries, by the tables' key and ``other_keys``. Stored rows are never shuffled again.
+
+    ``merges`` names for each figure the aggregate that combines its parts, such as ``sum``, ``min`` or ``max``. Every
+    second delivery is merged with the one before it, every fourth with the three before it, and so on (Fenwick, 1994).
+    So among n deliveries a row is rewritten, and a read opens a table, about log2(n) times at most.
+    """
+
+    tables: BucketedTables
+    other_keys: Sequence[str]
+    merges: Mapping[str, str]
+
+    def _stretches(self, start: int, stop: int) -> Iterator[DataFrame]:
+        """The stored tables that together cover the deliveries from ``start`` until before ``stop``."""
+        while stop > start:
+            first = stop & (stop - 1)
+            yield self.tables.read(f"deliveries_{first}_to_{stop - 1}")
+            stop = first
+
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+        # A union keeps the buckets only if its sides' keys are alike, which those of two tables are not until renamed.
+        rows = union_all(part.withColumnRenamed(self.tables.key, "_key") for part in parts)
+        figures = {name: f"{merge}({quoted(name)})" for name, merge in self.merges.items()}
+        return measure(rows.groupBy("_key", *self.other_keys), figures).withColumnRenamed("_key", self.tables.key)
+
+    def add(self, delivery: int, read: Callable[[], DataFrame]) -> None:
+        """Take in rows of keys and figures. Deliveries come in order, from 0; one that was added before is not read.
+
+        The rows are combined where they lie before they go to their buckets, so a heavy key sends only its totals.
+        """
+        if delivery < 0:
+            raise ValueError("deliveries are numbered from 0")
+        own = self.tables.stored(f"deliveries_{delivery}_to_{delivery}", lambda: self._merged([read()]))
+        if (first := delivery & (delivery + 1)) < delivery:
+            name = f"deliveries_{first}_to_{delivery}"
+            self.tables.stored(name, lambda: self._merged([own, *self._stretches(first, delivery)]))
+
+    def as_of(self, delivery: int) -> DataFrame:
+        """The totals of a delivery and all before it, still in their buckets. A missing one is an error."""
+        if delivery < 0:
+            raise ValueError("deliveries are numbered from 0")
+        return self._merged(list(self._stretches(0, delivery + 1)))
