@@ -14,7 +14,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfold.functions.literals import literal
@@ -23,7 +23,7 @@ from tabfold.llm.udfs import chunks_of, clean_text, ship_library
 from tabfold.llm.word_classes import END_CLASS, NO_CLASS, TEXT_CHUNK_BYTES, Clustering, classify_words, tokens_of
 from tabfold.operators.reshape import measure, never_broadcast
 from tabfold.operators.skew import hot_keys, salted_join
-from tabfold.sources.storage import checkpointed
+from tabfold.sources.storage import checkpointed, complete_copy, read_json, write_json, write_once
 
 # Taken off every word's count; within each class it makes up the probability of a word that training never saw.
 DISCOUNT = 0.75
@@ -148,6 +148,25 @@ class ClassModel:
         members = dict(vocabulary.groupBy("word_class").count().collect())
         return cls(vocabulary, _count_transitions(tagged, states), np.array([members.get(i, 0) for i in range(states)]))
 
+    def save(self, path: str) -> None:
+        """Write the vocabulary as a Parquet table and the counts by class as JSON, keeping a finished earlier copy."""
+        spark = self.vocabulary.sparkSession
+        counts = {"transitions": self.transitions.tolist(), "members": self.members.tolist()}
+
+        def write(folder: str) -> None:
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+            write_json(spark, f"{folder}/classes.json", counts)
+
+        write_once(spark, path, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassModel:
+        """Read what ``save`` wrote, to score other corpora on the same scale. An unfinished copy is refused."""
+        if (folder := complete_copy(spark, path)) is None:
+            raise FileNotFoundError(f"there is no finished model in {path}")
+        counts = {name: np.array(values) for name, values in read_json(spark, f"{folder}/classes.json").items()}
+        return cls(spark.read.parquet(f"{folder}/vocabulary"), **counts)
+
     def step_scores(self) -> np.ndarray:
         """By the classes before and of a token, its log10 probability less that of its discounted count.
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabfold.llm import class_model, jobs
-from tabfold.llm.class_model import DISCOUNT, fit_class_model, score_documents
+from tabfold.llm.class_model import DISCOUNT, ClassModel, fit_class_model, score_documents
 from tabfold.llm.exchange import class_bigrams, exchange, log_likelihood
 from tabfold.llm.word_classes import Clustering, classify_words, tokens_of
 from tabfold.operators import skew
@@ -122,6 +122,17 @@ def test_the_model_is_a_distribution_and_prefers_the_order_that_it_learned(spark
     assert ordered.base_score == pytest.approx(reverse.base_score) and 50 * ordered.perplexity < reverse.perplexity
 
 
+def test_a_saved_model_scores_another_corpus_alike_after_a_stopped_save(spark, tmp_path):
+    source, path = random.Random(3), tmp_path / "model"
+    model = fit_class_model(documents(spark, [(i, sentences(source, 3)) for i in range(30)]), Clustering(5, 20))
+    path.mkdir()
+    with pytest.raises(FileNotFoundError):
+        ClassModel.load(spark, str(path))
+    model.save(str(path))
+    other = documents(spark, enumerate([sentences(source, 9), "never seen", "", None]))
+    assert_same_rows(ClassModel.load(spark, str(path)).score(other).collect(), model.score(other).collect())
+
+
 def test_empty_tables_and_training_without_words(spark):
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
     docs = documents(spark, [(0, None), (1, "two words")])
