@@ -87,6 +87,24 @@ class Codebooks:
 
         return F.arrow_udf(encode, "struct<code: binary, error: bigint>")(vector)
 
+    def compress(self, embeddings: DataFrame, scale: int) -> DataFrame:
+        """``vec_id, label, code, error`` of further embeddings, so that their codes match those stored before.
+
+        ``scale`` is the one that the codebooks were fitted at. Odd rows fare as in ``compress_vectors``; vectors wider
+        than the fitted ones, and codebooks without entries, are refused.
+        """
+        parts, entries, part_width = self.entries.shape
+        vectors = Vectors.of(on_grid(embeddings, scale), parts * part_width)
+        if vectors.width > parts * part_width or not entries:
+            raise ValueError(f"{entries} entries for {parts * part_width} components cannot stand for these vectors")
+        reach = np.linalg.norm(np.abs(self.entries).max(axis=1))
+        require_64_bits((vectors.radius + reach) ** 2)
+        return self.coded(vectors)
+
+    def coded(self, vectors: Vectors) -> DataFrame:
+        """``vec_id, label, code, error`` of integer vectors like those fitted."""
+        return vectors.rows.select("vec_id", "label", self.encode().alias("coded")).select("vec_id", "label", "coded.*")
+
     def decode(self, code: Column | str = "code") -> Column:
         """The integer vector that a code stands for; null for a null code."""
         ship_library()
@@ -151,5 +169,4 @@ def compress_vectors(embeddings: DataFrame, compression: Compression = Compressi
     codebooks = Codebooks(np.stack(np.hsplit(as_matrix(first["vector"], vectors.width), compression.parts)))
     for _ in range(compression.rounds if vectors.count else 0):
         codebooks = codebooks.refined(vectors)
-    coded = vectors.rows.select("vec_id", "label", codebooks.encode().alias("coded"))
-    return coded.select("vec_id", "label", "coded.*"), codebooks
+    return codebooks.coded(vectors), codebooks
