@@ -111,10 +111,22 @@ class ScoreIndex:
                 yield batch.append_column("home", homes).append_column("cells", cells)
 
         routed = probes.mapInArrow(route, f"{probes.schema.toDDL()}, home int, cells array<int>")
-        return routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
-
-    def _visit(self, visits: DataFrame, shards: range, blocks: int, count: int, same_label: bool) -> DataFrame:
-        """The best rows of each probe in each ``cell, shard`` that it is listed for."""
+        return checkpointed(routed).selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+
+    def _blocks(self, routed: DataFrame) -> str:
+        """An expression for the number of blocks that the probes routed to a ``cell`` fill."""
+        visitors = dict(routed.groupBy("cell").count().collect())
+        cells = range(len(self.shard_counts))
+        blocks = [math.ceil(visitors.get(cell, 0) / self.layout.block_queries) for cell in cells]
+        return f"{literal_array(blocks, 'int')}[cell]"
+
+    def _copies(self, shards: range, blocks: str) -> DataFrame:
+        """Some shards of every cell, once for each ``block`` of its probes. A cell without any sends none."""
+        needed = self.shards.where(f"shard >= {shards.start} AND shard < {shards.stop} AND {blocks} > 0")
+        return needed.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block")
+
+    def _visit(self, visits: DataFrame, shards: range, blocks: str, count: int, same_label: bool) -> DataFrame:
+        """The best rows of each probe in each ``cell, shard`` that it is listed for, in the ``blocks`` of that cell."""
         width, tile = self.vectors.width, ["cell", "shard", "block"]
 
         def search(asking: pa.Table, stored: pa.Table) -> pa.Table:
@@ -125,9 +137,7 @@ class ScoreIndex:
             return pa.table({**{name: asking[name].take(owners) for name in _PROBE}, "found_id": ids, "score": scores})
 
         asking = derive(visits, {"block": f"int(pmod(xxhash64(vec_id, window), {blocks}))"})
-        stored = self.shards.where(f"shard >= {shards.start} AND shard < {shards.stop}")
-        stored = stored.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-        return asking.groupBy(*tile).cogroup(stored.groupBy(*tile)).applyInArrow(search, _FOUND)
+        return asking.groupBy(*tile).cogroup(self._copies(shards, blocks).groupBy(*tile)).applyInArrow(search, _FOUND)
 
     def search(self, queries: DataFrame, count: int, same_label: bool) -> DataFrame:
         """``vec_id, window, found_id, score, rank``: each query's first ``count`` other rows, by score and then by id.
@@ -140,21 +150,21 @@ class ScoreIndex:
         """
         edges = {"ceiling": f"coalesce(high, ~{_LOWEST})", "bar_score": f"coalesce(low - 1, {_LOWEST})"}
         probes = checkpointed(derive(queries, {**edges, "bar_id": _LOWEST}).drop("low", "high"))
-        blocks = math.ceil(probes.count() / self.layout.block_queries) or 1
         rank = f"row_number() OVER (PARTITION BY {', '.join(_PROBE)} ORDER BY score DESC, found_id)"
 
         def best_of(found: DataFrame) -> DataFrame:
             return checkpointed(derive(found, {"rank": rank}).where(f"rank <= {count}"))
 
         at_home = derive(self._routed(probes).where("cell = home"), {"shard": "0"})
-        best, wave = best_of(self._visit(at_home, range(1), blocks, count, same_label)), range(_WAVE_GROWTH)
-        shards = f"{literal_array(self.shard_counts, 'int')}[cell]"
+        best = best_of(self._visit(at_home, range(1), self._blocks(at_home), count, same_label))
+        shards, wave = f"{literal_array(self.shard_counts, 'int')}[cell]", range(_WAVE_GROWTH)
         while wave.start < max(self.shard_counts):
             bars = {"bar_score": "coalesce(score, bar_score)", "bar_id": "coalesce(found_id, bar_id)"}
             narrowed = derive(probes.join(best.where(f"rank = {count}"), _PROBE, "left"), bars).select(probes.columns)
             routed = self._routed(narrowed).where(f"{shards} > {wave.start}")
             visits = derive(routed, {"shard": f"explode(sequence({wave.start}, least({shards}, {wave.stop}) - 1))"})
-            found = self._visit(visits.where("cell != home OR shard > 0"), wave, blocks, count, same_label)
+            unseen = visits.where("cell != home OR shard > 0")
+            found = self._visit(unseen, wave, self._blocks(routed), count, same_label)
             best, wave = best_of(best.drop("rank").union(found)), range(wave.stop, wave.stop * _WAVE_GROWTH)
         return best
 

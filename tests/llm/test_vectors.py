@@ -110,6 +110,16 @@ def test_copies_are_spread_over_shards_and_the_root_keeps_queries_from_far_cells
     assert 600 <= index._routed(probes).count() < 2 * 600
 
 
+def test_a_shard_is_copied_only_for_the_queries_that_visit_its_cell(spark):
+    points, labels = clustered(600)
+    vectors = Vectors.of(on_grid(embeddings(spark, zip(range(600), points.tolist(), labels.tolist())), 256))
+    index = ScoreIndex.build(vectors, Layout(degree=12, block_queries=30))
+    probes = vectors.rows.selectExpr("*", "99999L AS ceiling", "60000L AS bar_score", "0L AS bar_id")
+    # Sending every shard to every block would take 240 copies for all rows, and 12 for a single one.
+    for asking, least, most in ((probes, 20, 52), (probes.where("vec_id = 0"), 1, 3)):
+        assert least <= index._copies(range(1), index._blocks(index._routed(asking))).count() <= most
+
+
 def plain_codes(rows, compression):
     rows = sorted(integers(rows, compression.scale, 8), key=lambda row: (row[0] is None, row[0], row[1]))
     codes, errors, books = [], 0, []
@@ -154,6 +164,17 @@ def test_saved_codebooks_decode_to_within_the_reported_error(spark, data_dir, tm
         assert row.back is None if row.vec_id == 0 else (np.subtract(row.vector, row.back) ** 2).sum() == row.error
 
 
+def test_later_vectors_get_the_codes_that_they_would_have_had(spark):
+    rows, compression = odd_embeddings(60), Compression(entries=9, rounds=1)
+    coded, codebooks = compress_vectors(embeddings(spark, rows), compression)
+    short = embeddings(spark, [row for row in rows if row[0] in (900, 902, 905, 915)])
+    later = codebooks.compress(short, compression.scale)
+    assert sorted(later.collect()) == sorted(coded.where("vec_id IN (905, 915)").collect())
+    assert codebooks.compress(short.limit(0), compression.scale).collect() == []
+    with pytest.raises(ValueError, match="8 components"):
+        codebooks.compress(embeddings(spark, [(1, [0.5] * 9, 0)]), compression.scale)
+
+
 def test_rows_without_a_label_share_their_error(spark, tmp_path, no_broadcast):
     rows = [(i, [i / 7, 1 / (i + 1)], None if i % 2 else 1) for i in range(20)]
     embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
