@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ _MOST_WORDS = 1 << 22
 _BIT_SHIFTS = (0, 6, 12)
 _WORD_SHIFT = 18
 
+HashFilter = Callable[[pa.Array], pa.Array]
+
 
 def may_occur_in(table: DataFrame, key: str) -> Column:
     """A condition on a column ``key`` that holds for all its values in a stored table, and for about 1% of the others.
@@ -23,6 +27,16 @@ def may_occur_in(table: DataFrame, key: str) -> Column:
     It is a blocked Bloom filter (Putze, Sanders and Singler, 2007) of at most 32 MB. Beyond 16 million keys it lets
     ever more others pass, but it never rejects a key of the table, so an exact join behind it loses nothing.
     """
+    return as_condition(filter_of_hashes(table, key), key)
+
+
+def as_condition(passes: HashFilter, key: str) -> Column:
+    """A filter of hashes as a condition on a column ``key``."""
+    return F.arrow_udf(passes, "boolean")(F.xxhash64(key))
+
+
+def filter_of_hashes(table: DataFrame, key: str) -> HashFilter:
+    """The filter of ``may_occur_in`` as a function of the keys' ``xxhash64``, for tasks that run in Python anyway."""
     ship_library()
     words = np.zeros(min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(code, {shift}) & 63))" for shift in _BIT_SHIFTS)
@@ -37,4 +51,4 @@ def may_occur_in(table: DataFrame, key: str) -> Column:
         own = shared.value[(hashes >> _WORD_SHIFT) % len(shared.value)]
         return pa.array(np.all([(own >> ((hashes >> shift) & 63)) & 1 for shift in _BIT_SHIFTS], axis=0))
 
-    return F.arrow_udf(passes, "boolean")(F.xxhash64(key))
+    return passes

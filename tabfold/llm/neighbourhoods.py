@@ -16,11 +16,12 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfold.llm.arrays import changes, list_array, offsets_of
-from tabfold.llm.key_filter import may_occur_in
+from tabfold.llm.key_filter import HashFilter, as_condition, filter_of_hashes
 from tabfold.llm.shingles import Similarity
 from tabfold.llm.udfs import clean_text, map_texts, utf8
 from tabfold.operators.reshape import derive, measure
@@ -95,8 +96,20 @@ def describe_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return write_table(rows.withColumn("n_rare", F.size("rare")), f"{workspace(spark, None)}/shingle_prefixes")
 
 
-def _without_exact_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``row, digest, n_shingles, n_rare`` and ``row, rare`` for one row of each text.
+@dataclass(frozen=True)
+class _Prefixes:
+    """Rows of ``row, rare, code``, of which those count whose ``code`` is null or not ``suspect``.
+
+    The task that reads them drops the others itself. A filter before it would need a second Python worker for each
+    core, and executors keep all workers alive, with whatever later steps load into them.
+    """
+
+    rows: DataFrame
+    suspect: HashFilter
+
+
+def _without_exact_copies(sets: DataFrame) -> tuple[DataFrame, _Prefixes]:
+    """``row, digest, n_shingles, n_rare`` and the prefix for one row of each text.
 
     No shingle then counts as shared merely because its text is repeated. Only the prefixes of repeated texts move.
     """
@@ -106,20 +119,25 @@ def _without_exact_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     def first_copies(rows: DataFrame) -> DataFrame:
         return repeated.attach_to(rows, ["digest"], sampled=sets).where("first_row IS NULL OR first_row = row")
 
-    suspect = may_occur_in(repeated.table, "digest")
-    prefixes = sets.where(~suspect).select("row", "rare").union(first_copies(sets.where(suspect)).select("row", "rare"))
-    return first_copies(sets).select("row", "digest", "n_shingles", "n_rare"), prefixes
+    suspect = filter_of_hashes(repeated.table, "digest")
+    cleared = checkpointed(first_copies(sets.where(as_condition(suspect, "digest"))).select("row", "rare"))
+    rows = sets.select("row", "rare", F.xxhash64("digest").alias("code")).unionByName(cleared, allowMissingColumns=True)
+    return first_copies(sets).select("row", "digest", "n_shingles", "n_rare"), _Prefixes(rows, suspect)
 
 
-def _leads_of_rare_shingles(prefixes: DataFrame, postings: int) -> DataFrame:
+def _leads_of_rare_shingles(prefixes: _Prefixes, postings: int) -> DataFrame:
     """``row, region`` for each rare shingle of a prefix that another prefix holds too.
 
     Postings travel in arrays, one for each batch and bucket of shingles, which is far cheaper than a row for each.
     """
-    buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), 2 * shuffle_partitions(prefixes.sparkSession))
+    buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), 2 * shuffle_partitions(prefixes.rows.sparkSession))
+    suspect = prefixes.suspect
+
+    def counting(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pc.or_(batch["code"].is_null(), pc.invert(suspect(batch["code"].fill_null(0)))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(counting, batches):
             shingles = batch["rare"].flatten().to_numpy()
             rows = np.repeat(batch["row"].to_numpy(), batch["rare"].value_lengths().to_numpy())
             bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
@@ -136,7 +154,7 @@ def _leads_of_rare_shingles(prefixes: DataFrame, postings: int) -> DataFrame:
         shared = np.bincount(codes)[codes] > 1
         return pa.table({"row": rows[shared], "region": first_holder[codes[shared]]})
 
-    dealt = prefixes.mapInArrow(deal, "bucket bigint, shingles array<bigint>, rows array<bigint>")
+    dealt = prefixes.rows.mapInArrow(deal, "bucket bigint, shingles array<bigint>, rows array<bigint>")
     return dealt.groupBy("bucket").applyInArrow(lead, "row bigint, region bigint")
 
 
