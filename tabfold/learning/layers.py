@@ -47,6 +47,16 @@ def swapped(x: np.ndarray, share: float, random: np.random.Generator) -> np.ndar
     return noised
 
 
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix product. For a column times a row, ``@`` bypasses BLAS and is many times slower than ``dot``."""
+    return np.dot(left, right) if len(right) == 1 else left @ right
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """``sum(axis=0)``, added in the same order but without its overhead for each of many short rows."""
+    return np.einsum("ij->j", matrix) if matrix.shape[1] > 1 else matrix.sum(axis=0)
+
+
 @dataclass(frozen=True)
 class Network:
     """Hidden layers of rectified units, leaky by ``slope``, and a linear output layer.
@@ -71,8 +81,9 @@ class Network:
         """The input, each hidden layer and the output."""
         values = [x.reshape(-1, 1) if self.shared else x]
         for matrix, bias in zip(weights[:-2:2], weights[1::2]):
-            z = values[-1] @ matrix + bias
-            values.append(np.maximum(z, self.slope * z if self.slope else 0))
+            z = _product(values[-1], matrix)
+            z += bias
+            values.append(np.maximum(z, self.slope * z if self.slope else np.zeros_like(z), out=z))
         return [*values, values[-1].reshape(len(x), len(weights[-2])) @ weights[-2] + weights[-1]]
 
     def gradients(self, weights: Weights, activations: list[np.ndarray], error: np.ndarray) -> Weights:
@@ -80,10 +91,10 @@ class Network:
         found = []
         for layer in reversed(range(len(self.hidden) + 1)):
             below = activations[layer]
-            found = [below.reshape(len(error), -1).T @ error, error.sum(axis=0), *found]
+            found = [below.reshape(len(error), -1).T @ error, _column_sums(error), *found]
             if layer:
-                passed = (error @ weights[2 * layer].T).reshape(below.shape)
-                error = passed * np.maximum(below > 0, np.float32(self.slope))
+                error = _product(error, weights[2 * layer].T).reshape(below.shape)
+                error *= np.maximum(below > 0, np.float32(self.slope)) if self.slope else below > 0
         return found
 
 
@@ -91,21 +102,24 @@ class Descent:
     """Gradient steps with weight decay: plain ones, or by Adam (Kingma and Ba, 2015).
 
     It works on a copy of ``state``, which stacks each array of weights with its two moments after ``steps`` steps.
+    All of them are views of one array, so a step costs the same few operations however many layers there are.
     """
 
     def __init__(self, state: list[np.ndarray], steps: float, rate: float, decay: float, adam: bool):
-        self.state, self.steps = [part.copy() for part in state], steps
+        self._flat, self.steps = np.hstack([part.reshape(len(part), -1) for part in state]), steps
+        pieces = np.split(self._flat, np.cumsum([part[0].size for part in state]), axis=1)
+        self.state = [piece.reshape(part.shape) for piece, part in zip(pieces, state)]
         self.weights = [part[0] for part in self.state]
         self._rate, self._decay, self._adam = rate, decay, adam
 
     def step(self, gradients: Weights) -> None:
         """Move the weights against the gradients."""
         self.steps += 1
-        for (value, mean, square), gradient in zip(self.state, gradients):
-            direction, rate = gradient + self._decay * value, self._rate
-            if self._adam:
-                mean += 0.1 * (direction - mean)
-                square += 0.001 * (direction * direction - square)
-                direction = mean / (np.sqrt(square) + 1e-8)
-                rate *= (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-            value -= rate * direction
+        value, mean, square = self._flat
+        direction, rate = np.concatenate(gradients, axis=None) + self._decay * value, self._rate
+        if self._adam:
+            mean += 0.1 * (direction - mean)
+            square += 0.001 * (direction * direction - square)
+            direction = mean / (np.sqrt(square) + 1e-8)
+            rate *= (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        value -= rate * direction
