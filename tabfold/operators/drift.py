@@ -6,12 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tabfold.functions.numeric import finite, ratio
+from tabfold.functions.numeric import ratio
 from tabfold.operators.metrics import auc_of_counts
+from tabfold.operators.rank_counts import counts_near_ranks
 from tabfold.operators.ranking import running_totals
-from tabfold.operators.reshape import column_name, derive, measure, melt
+from tabfold.operators.reshape import column_name, derive, measure
+from tabfold.sources.storage import checkpointed_without_shuffles
 
 _MISSING_BIN = -1
+_NO_PART = -1
 
 
 def drift_auc(rows: DataFrame, values: str, names: Sequence[str], folds: int, bins: int) -> DataFrame:
@@ -19,15 +22,23 @@ def drift_auc(rows: DataFrame, values: str, names: Sequence[str], folds: int, bi
 
     ``rows`` has a boolean ``origin`` and a ``fold``. The classifier cuts a feature into ``bins`` bins by exact rank,
     plus one for gaps, and scores a row by the share of its bin that has a true origin in the other folds. It needs
-    only counts, so all features and folds are fitted and scored in one job.
+    only counts, so all features and folds are fitted and scored together. Only the values near the end of a bin are
+    told apart; the others are counted where they lie.
     """
+
+    def bin_ends(total: int) -> list[int]:
+        return [(number * total - 1) // bins for number in range(1, bins)]
+
+    part = f"int(coalesce(2 * fold + int(origin), {_NO_PART})) AS part"
+    arrays = checkpointed_without_shuffles(rows.selectExpr(part, f"CAST({values} AS array<double>) AS entries"))
+    cells = counts_near_ranks(arrays, len(names), [range(_NO_PART, 2 * folds)], bin_ends)
     tallies = {
-        f"{kind}_{fold}": f"count_if(fold = {fold} AND {condition})"
+        f"{kind}_{fold}": f"sum(IF(part = {2 * fold + origin}, occurrences, 0))"
         for fold in range(folds)
-        for kind, condition in (("positives", "origin"), ("negatives", "NOT origin"))
+        for kind, origin in (("positives", 1), ("negatives", 0))
     }
-    cells = derive(melt(rows, values, "origin", "fold"), {"value": finite("value")})
-    per_value = measure(cells.groupBy("column_no", "value"), {"present": "count(value)", **tallies})
+    present = "sum(IF(value IS NULL, 0, occurrences))"
+    per_value = measure(cells.groupBy("column_no", "value"), {"present": present, **tallies})
     ranked = running_totals(per_value, ["column_no"], "value", "present")
     binned = derive(ranked, {"bin": f"IF(value IS NULL, {_MISSING_BIN}, ({bins} * below) div total)"})
     per_bin = measure(binned.groupBy("column_no", "bin"), {name: f"sum({name})" for name in tallies})
