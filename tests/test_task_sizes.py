@@ -4,6 +4,8 @@ import pytest
 
 from tabfold.operators import skew
 from tabfold.operators.skew import KeySplit
+from tabfold.plans.features.merchants import merchant_profile
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -24,3 +26,15 @@ def test_the_rows_of_a_task_do_not_grow_with_the_table(spark, small_tasks, size)
 def test_every_key_that_is_too_large_for_a_task_is_hot(spark, small_tasks):
     rows = spark.range(24_000).selectExpr("IF(id < 20000, id div 1000, id) AS key")
     assert len(KeySplit.of(rows, "key").hot) == 20
+
+
+def test_no_shuffle_of_the_merchant_profile_is_left_to_the_sessions_partitions(spark, no_broadcast, request):
+    others = ("1D AS purchase_amount", "1L AS installments", "1D AS category_2", "'A' AS category_3")
+    keys = ("'hist' AS source", "string(id div 4) AS card_id", "string(id % 900) AS merchant_id")
+    purchases = spark.range(8000).selectExpr(*keys, *others)
+    merchants = spark.range(1000).selectExpr("string(id % 800) AS merchant_id", "double(id) AS sales")
+    expected = merchant_profile(purchases, merchants).collect()
+    request.getfixturevalue("small_tasks")
+    profile = merchant_profile(purchases, merchants)
+    assert "ENSURE_REQUIREMENTS" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(profile.collect(), expected)
