@@ -1,9 +1,11 @@
 """Spark ML fits keep their cached rows within the executors' memory. The rows are made up."""
 
+from dataclasses import replace
+
 from pyspark.ml.regression import LinearRegression
 
 from tabfold.learning import estimators
-from tabfold.learning.estimators import SparkLearner
+from tabfold.learning.estimators import BoostedTrees, SparkLearner
 from tabfold.learning.examples import Folds, make_examples
 from tabfold.plans.training import wide_models
 
@@ -23,3 +25,16 @@ def test_the_crossed_model_declares_its_width_and_caches_small_blocks(spark, odd
     crosses, logistic = learner.estimator.getStages()
     assert learner.width == len(crosses.transform(estimators._with_vector(examples.rows, 0.0)).first().crossed)
     assert 0 < logistic.getMaxBlockSizeInMB() < 0.5
+
+
+def test_boosted_trees_take_turns_by_the_size_of_their_binned_rows(spark, monkeypatch):
+    def noting(spark, fits, most):
+        at_once.append(min(most, len(fits)))
+        return [(None, [])] * len(fits)
+
+    table = spark.range(100).selectExpr("id", "id AS a", "id AS b", "id AS y")
+    examples, at_once = make_examples(table, "id", ["a", "b"], "y", Folds(method="hashed")), []
+    monkeypatch.setattr(estimators, "concurrently", noting)
+    for size in (6 * 10**7, 10**8, 10**9):
+        BoostedTrees().fit(replace(examples, size=size))
+    assert at_once == [5, 3, 1]
