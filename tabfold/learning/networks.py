@@ -14,6 +14,9 @@ from tabfold.operators.matrices import map_rows
 from tabfold.operators.reshape import derive
 from tabfold.sources.storage import read_json, write_json
 
+# The hidden layers of so many rows stay in the processor's cache.
+_SCORED_ROWS = 1024
+
 
 def hold_out_rows(rows: DataFrame, key: str, width: int) -> DataFrame:
     """Store rows with ``features``, ``label`` and a ``held_out`` flag for training a single network, model 0."""
@@ -40,14 +43,19 @@ class NetworkModels:
     classify: bool
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``fold_predictions``."""
+        """Add ``fold_predictions``. A row with ``only_fold`` passes through that fold's network alone."""
         network, folds, classify = self.network, self.weights, self.classify
 
-        def predict(x: np.ndarray) -> np.ndarray:
-            outputs = np.hstack([network.activations(weights, x)[-1] for weights in folds])
+        def predict(x: np.ndarray, only_fold: np.ndarray) -> np.ndarray:
+            outputs = np.full((len(x), len(folds)), np.nan, np.result_type(x, folds[0][-1]))
+            for fold, weights in enumerate(folds):
+                wanted = np.flatnonzero(np.isnan(only_fold) | (only_fold == fold))
+                for own in np.split(wanted, range(_SCORED_ROWS, len(wanted), _SCORED_ROWS)):
+                    outputs[own, fold] = network.activations(weights, x[own])[-1][:, 0]
             return sigmoid(outputs) if classify else outputs
 
-        return rows.withColumn("fold_predictions", map_rows("features", predict))
+        only_fold = f"double({'only_fold' if 'only_fold' in rows.columns else 'NULL'})"
+        return rows.withColumn("fold_predictions", map_rows("features", predict, beside=[only_fold]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the shape and the weights as JSON."""
